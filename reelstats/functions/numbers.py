@@ -5,6 +5,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The values of the rating scale.
+STAR_VALUES = tuple(halves / 2 for halves in range(1, 11))
+
 # Spark's casts also accept words such as "NaN" and suffixes such as "4d"; these patterns do not.
 _DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 _INTEGER = r"^[+-]?[0-9]+\z"
@@ -15,6 +18,16 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < math.inf
 
 
+def is_on_scale(rating: Column) -> Column:
+    """Whether a rating lies between the ends of the rating scale."""
+    return rating.between(STAR_VALUES[0], STAR_VALUES[-1])
+
+
+def clip_to_scale(rating: Column) -> Column:
+    """The nearest value between the ends of the rating scale."""
+    return F.greatest(F.lit(STAR_VALUES[0]), F.least(rating, F.lit(STAR_VALUES[-1])))
+
+
 def parse_decimal(text: Column) -> Column:
     """The finite double that ``text`` spells in ASCII digits, else null."""
     value = text.try_cast("double")

@@ -29,6 +29,14 @@ def split_fields(text: Column, sep: str) -> Column:
     return F.when(only_separators, F.array()).otherwise(F.split(body, re.escape(sep)))
 
 
+def field_at(fields: Column, position: int) -> Column:
+    """One trimmed field of an array, null beyond its end."""
+    field = F.get(fields, position)
+    # Looking at both ends is far cheaper than trimming, and most fields are not padded.
+    unpadded = (field >= "!") & (F.substring(field, -1, 1) >= "!")
+    return F.when(unpadded, field).otherwise(trim_blanks(field))
+
+
 def is_quoted_record(line: Column, min_fields: int) -> Column:
     """Whether a line has enough fields and each quoted one is closed properly."""
     return line.rlike(rf"^{_FIELD}(?:,{_FIELD}){{{min_fields - 1},}}+\z")

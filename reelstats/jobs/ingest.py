@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.catalogue import genre_entries
 from reelstats.functions.numbers import parse_decimal, parse_integer
-from reelstats.functions.text import is_quoted_record, quoted_field, trim_blanks
+from reelstats.functions.text import field_at, is_quoted_record, quoted_field
 from reelstats.operators.reshape import bucketize
 from reelstats.sources.delivery import (
     MIN_FIELDS,
@@ -68,8 +68,8 @@ def validate_input_files(delivery: Delivery, output_dir: str) -> DataFrame:
     """
     delivery.refuse_to_replace(output_dir)
     file_name, n_fields = F.col("file_name"), F.size("fields")
-    age = parse_integer(trim_blanks(F.get("fields", USER_FIELDS["age"])))
-    rating = parse_decimal(trim_blanks(F.get("fields", RATING_FIELDS["rating"])))
+    age = parse_integer(field_at(F.col("fields"), USER_FIELDS["age"]))
+    rating = parse_decimal(field_at(F.col("fields"), RATING_FIELDS["rating"]))
     verdict = (
         F.when((n_fields == 2) & (file_name == MOVIE_FILE), "title_only")
         .when(n_fields < MIN_FIELDS, "short")

@@ -23,10 +23,10 @@ Staged = Mapping[str, DataFrame]
 
 @dataclass(frozen=True)
 class Report:
-    """How a report is rendered, which inputs it reads, and whose numbers it depends on."""
+    """How a report is rendered, whether it reads users, and whose numbers it depends on."""
 
     render: Callable[[Staged], DataFrame]
-    reads: tuple[str, ...]
+    reads_users: bool = False
     checks: tuple[str, ...] = ("ratings",)
 
 
@@ -56,10 +56,10 @@ def _render_ages(staged: Staged) -> DataFrame:
 
 
 REPORTS = {
-    "movie": Report(_render_movies, reads=("ratings", "movies")),
-    "genre": Report(_render_genres, reads=("ratings", "movies")),
-    "gender": Report(_render_genders, reads=("ratings", "movies", "users")),
-    "age": Report(_render_ages, reads=("ratings", "movies", "users"), checks=("ratings", "users")),
+    "movie": Report(_render_movies),
+    "genre": Report(_render_genres),
+    "gender": Report(_render_genders, reads_users=True),
+    "age": Report(_render_ages, reads_users=True, checks=("ratings", "users")),
 }
 
 
@@ -117,14 +117,14 @@ def _report(name: str) -> Report:
 
 
 def _parse(delivery: Delivery, wanted: Sequence[Report], strict: bool) -> Staged:
+    """The inputs and columns that the ``wanted`` reports read."""
     checked = {name for report in wanted for name in report.checks if strict}
-    readers = {
-        "ratings": partial(delivery.ratings, strict="ratings" in checked),
-        "users": partial(delivery.users, strict="users" in checked),
-        "movies": partial(delivery.movies, min_fields=2),
-    }
-    needed = {name for report in wanted for name in report.reads}
-    return {name: read() for name, read in readers.items() if name in needed}
+    ratings = delivery.ratings(strict="ratings" in checked).drop("ts")
+    movies = delivery.movies(min_fields=2)
+    if not any(report.reads_users for report in wanted):
+        return {"ratings": ratings.drop("user_id"), "movies": movies}
+    users = delivery.users(strict="users" in checked)
+    return {"ratings": ratings, "movies": movies, "users": users}
 
 
 def _publish(report: Report, staged: Staged, path: str, overwrite: bool) -> DataFrame:

@@ -54,7 +54,8 @@ UNION ALL SELECT 'age', * FROM ({steps.numbered_lines(AGE_REPORT_JOB)})
 
 LOAD_MOVIES = f"""
 WITH lines AS {_movie_lines(3)}
-SELECT movie_id, title, [{trimmed("entry")} FOR entry IN {split("genres", "'|'")}] AS genres, n_lines
+SELECT movie_id, title,
+       [{trimmed("entry")} FOR entry IN {split("genres", "'|'")}] AS genres, n_lines
 FROM {greatest_pair("lines", "movie_id", "title", "genres")}
 JOIN (SELECT movie_id, count(*) AS n_lines FROM lines GROUP BY 1) USING (movie_id)
 """

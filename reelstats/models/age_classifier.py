@@ -2,18 +2,23 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.audience import AGE_GROUPS, age_group_number
+from reelstats.functions.numbers import is_on_scale
 from reelstats.models.holdout import HOLDOUT_SUFFIX, evaluation
-from reelstats.models.profiles import feature_genres, genre_profiles
+from reelstats.models.profiles import common_genres, genre_flags, genre_mask
+from reelstats.operators.filters import filter_present
 from reelstats.operators.joins import dedupe_dimension
 from reelstats.operators.reshape import bucketize
+from reelstats.operators.skew import lookup, spread_by_key
+from reelstats.plans import inputs
 from reelstats.sources.outputs import publish_tables
 from reelstats.sources.scratch import materialize
 
-_MIDDLE_OF_SCALE = 3.0
+# What a missing or off-scale rating counts as.
+_NEUTRAL_RATING = 3.5
 
 
 def predict_age_group(
@@ -32,9 +37,8 @@ def predict_age_group(
     accounts = bucketize(dedupe_dimension(users, "user_id", "age"), "age").select(
         "user_id", "age_group", F.col("user_id").endswith(holdout_suffix).alias("held_out")
     )
-    active = genre_profiles(ratings, movies).where(F.col("n_rated") >= min_movies)
-    profiles = materialize(active.join(accounts, "user_id"))
-    points = profiles.select(*accounts.columns, _features(feature_genres(profiles)))
+    points = materialize(_user_features(ratings, movies, min_movies).join(accounts, "user_id"))
+    points = points.withColumn("features", array_to_vector("features"))
 
     teaches = ~F.col("held_out") & F.col("age_group").isNotNull()
     label = age_group_number(F.col("age_group")).alias("label")
@@ -48,7 +52,7 @@ def predict_age_group(
     predicted = materialize(classified.select(*accounts.columns, group.alias("predicted_group")))
 
     right = F.count_if(F.col("age_group") == F.col("predicted_group"))
-    groups = predicted.where(F.col("age_group").isNotNull()).groupBy("age_group")
+    groups = filter_present(predicted, "age_group").groupBy("age_group")
     groups = groups.agg(F.count("*").alias("n"), right.alias("n_right"))
     n_cases = F.sum("n")
     result = groups.agg(
@@ -58,12 +62,20 @@ def predict_age_group(
     return publish_tables(output_dir, predictions=predictions, evaluation=result)["predictions"]
 
 
-def _features(genres: list[str]) -> Column:
-    """Each genre's share, that share times how much better the user rates it, and their mean."""
-    shares, means, mean = F.col("shares"), F.col("means"), F.col("mean")
-    values = [
-        *(shares[genre] for genre in genres),
-        *(shares[genre] * (means[genre] - mean) for genre in genres),
-        mean - _MIDDLE_OF_SCALE,
-    ]
-    return array_to_vector(F.array(*map(F.zeroifnull, values))).alias("features")
+def _user_features(ratings: DataFrame, movies: DataFrame, min_movies: int) -> DataFrame:
+    """A user's mean, each genre's share of their movies, and how far it lifts their ratings."""
+    listed = materialize(inputs.movie_genre_sets(movies))
+    common = common_genres(listed)
+    rating, n_movies = F.col("rating"), F.count("*")
+    links = filter_present(ratings, "user_id", "movie_id").select("user_id", "movie_id", "rating")
+    vote = F.avg(F.when(is_on_scale(rating), rating).otherwise(_NEUTRAL_RATING))
+    votes = spread_by_key(links, "user_id").groupBy("user_id", "movie_id").agg(vote.alias("rating"))
+    masks = listed.select("movie_id", genre_mask(common))
+    votes = lookup(votes, masks, "movie_id", "left", keys_like=links).fillna(0, "mask")
+
+    flags, mean = genre_flags(common), F.sum(rating) / n_movies
+    shares = [F.sum(flag) / n_movies for flag in flags]
+    lifts = [F.sum(flag * rating) / n_movies - share * mean for flag, share in zip(flags, shares)]
+    features = F.array(mean, *shares, *lifts).alias("features")
+    raters = votes.groupBy("user_id").agg(n_movies.alias("n_movies"), features)
+    return raters.where(F.col("n_movies") >= min_movies).drop("n_movies")

@@ -18,5 +18,6 @@ def cluster_users(users: DataFrame, features: Column, k: int, iterations: int) -
         return users.withColumn("cluster", F.lit(0))
     points = users.withColumn("features", array_to_vector(features))
     by_id = points.repartition(shuffle_partitions(users.sparkSession), "user_id")
-    kmeans = KMeans(k=k, maxIter=iterations, tol=1e-3, seed=0, predictionCol="cluster")
+    # Only the row solver copes with fewer distinct points than clusters.
+    kmeans = KMeans(k=k, maxIter=iterations, solver="row", seed=0, predictionCol="cluster")
     return kmeans.fit(by_id.sortWithinPartitions("user_id")).transform(points).drop("features")

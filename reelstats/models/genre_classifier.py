@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.models.holdout import HOLDOUT_SUFFIX, evaluation
-from reelstats.models.profiles import MAX_FEATURE_GENRES
+from reelstats.models.profiles import common_genres, genre_flags, genre_mask
 from reelstats.operators.graph import RatingGraph, rating_graph
-from reelstats.operators.ordering import top_k
 from reelstats.plans import inputs
 from reelstats.sources.outputs import publish_tables
 from reelstats.sources.scratch import materialize
@@ -14,9 +13,6 @@ from reelstats.sources.scratch import materialize
 # Average movies added to each user's history, so that a short history says little.
 _USER_DAMPING = 2
 
-# The least share of the labelled movies that a genre needs in order to be suggested.
-_MIN_GENRE_SHARE = 0.01
-
 
 def predict_movie_genres(
     ratings: DataFrame,
@@ -35,14 +31,15 @@ def predict_movie_genres(
     listed = materialize(listed.withColumn("held_out", F.col("movie_id").endswith(holdout_suffix)))
     teaches = ~F.col("held_out") & (F.size("genres") > 0)
     labelled = listed.where(teaches)
-    genres = _candidate_genres(labelled)
+    genres = common_genres(labelled)
     links = inputs.rating_links(ratings)
     with rating_graph(links, distinct=True, values_per_node=len(genres)) as graph:
         guesses = _favoured_genres(graph, labelled, genres).where(F.col("n_users") >= min_users)
         predicted = materialize(listed.where(~teaches).join(graph.name_movies(guesses), "movie_id"))
 
     cases = predicted.where(F.size("genres") > 0)
-    n_cases, n_hits = F.col("n_cases"), F.count_if(F.array_contains("genres", cases.predicted_genre))
+    n_cases = F.col("n_cases")
+    n_hits = F.count_if(F.array_contains("genres", F.col("predicted_genre")))
     constant = cases.select(F.explode("genres")).groupBy("col").count().agg(F.max("count")).scalar()
     result = cases.agg(F.count("*").alias("n_cases"), n_hits.alias("n_hits")).select(
         *evaluation(
@@ -53,25 +50,17 @@ def predict_movie_genres(
     return publish_tables(output_dir, predictions=predictions, evaluation=result)["predictions"]
 
 
-def _candidate_genres(labelled: DataFrame) -> list[str]:
-    """The genres worth suggesting, commonest first. This leaves out stray spellings."""
-    counts = labelled.select(F.explode("genres").alias("genre")).groupBy("genre").count()
-    common = top_k(counts, "count", "genre", MAX_FEATURE_GENRES).collect()
-    return [genre for genre, count in common if count >= _MIN_GENRE_SHARE * common[0]["count"]]
-
-
 def _favoured_genres(graph: RatingGraph, labelled: DataFrame, genres: list[str]) -> DataFrame:
-    """``n_users`` and ``predicted_genre`` per movie; the genre is null if there is none to learn."""
+    """``n_users`` and ``predicted_genre`` per movie; null if there is no genre to learn."""
     n_users = F.count("*").alias("n_users")
     if not genres:
         no_genre = F.lit(None).cast("string").alias("predicted_genre")
         return graph.edges.groupBy("movie").agg(n_users, no_genre)
-    columns = {f"genre_{n}": genre for n, genre in enumerate(genres)}
-    flags = {name: F.array_contains("genres", genre) for name, genre in columns.items()}
-    known = graph.movies.join(labelled, "movie_id", "left").withColumns(flags)
-    known = known.select("movie", F.col("genres").isNotNull().alias("labelled"), *columns)
+    columns = [f"genre_{n}" for n in range(len(genres))]
+    masks = graph.movies.join(labelled, "movie_id", "left").select("movie", genre_mask(genres))
+    counts = (F.count_if(flag == 1).alias(name) for name, flag in zip(columns, genre_flags(genres)))
     counted = ("labelled", *columns)
-    histories = materialize(graph.to_users(known, *(F.count_if(c).alias(c) for c in counted)))
+    histories = materialize(graph.to_users(masks, F.count("mask").alias("labelled"), *counts))
 
     overall = histories.agg(*(F.zeroifnull(F.sum(c)).alias(c) for c in counted)).first()
     n = F.col("labelled")
@@ -80,4 +69,5 @@ def _favoured_genres(graph: RatingGraph, labelled: DataFrame, genres: list[str])
     totals = F.array(*map(F.sum, columns)).alias("totals")
     movies = graph.to_movies(histories.select("user", *excess), n_users, totals)
     strongest = F.array_position("totals", F.array_max("totals")).cast("int")
-    return movies.select("movie", "n_users", F.element_at(F.lit(genres), strongest).alias("predicted_genre"))
+    genre = F.element_at(F.lit(genres), strongest)
+    return movies.select("movie", "n_users", genre.alias("predicted_genre"))

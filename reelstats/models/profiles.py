@@ -1,58 +1,32 @@
 """What each user rates, summarised by genre."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.operators.filters import filter_present
 from reelstats.operators.ordering import top_k
-from reelstats.operators.skew import lookup, spread_by_key
-from reelstats.plans import inputs
-from reelstats.plans.audience import STAR_VALUES
-
-# The width of a feature vector. Rarer genres are too thin to learn from.
-MAX_FEATURE_GENRES = 128
-
-
-def genre_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """One row per user, over the distinct movies that they rated.
-
-    ``n_rated`` counts those movies and ``n_movies`` those with a genre. ``shares`` maps each genre
-    to its share of ``n_movies``, and ``means`` to the user's mean on-scale rating there, beside
-    their overall ``mean``.
-    """
-    rating = F.col("rating")
-    links = filter_present(ratings, "user_id", "movie_id").select("user_id", "movie_id", "rating")
-    on_scale = F.when(rating.between(STAR_VALUES[0], STAR_VALUES[-1]), rating)
-    votes = spread_by_key(links, "user_id").groupBy("user_id", "movie_id")
-    votes = votes.agg(F.avg(on_scale).alias("rating"))
-    entries = lookup(votes, inputs.movie_genre_sets(movies), "movie_id", "left", keys_like=links)
-    entries = entries.select("user_id", "rating", F.posexplode_outer("genres").alias("place", "genre"))
-
-    # A movie is in one row per genre, and is counted as a movie in the first of them.
-    first, has_genre = F.zeroifnull("place") == 0, F.col("genre").isNotNull()
-    per_genre = entries.groupBy("user_id", "genre").agg(
-        F.count("*").alias("n"),
-        F.avg(rating).alias("genre_mean"),
-        F.count_if(first).alias("n_first"),
-        F.sum(F.when(first, rating)).alias("sum_first"),
-        F.count(F.when(first, rating)).alias("n_valued"),
-    )
-
-    def by_genre(value: str):
-        return F.map_from_entries(F.collect_list(F.when(has_genre, F.struct("genre", value))))
-
-    users = per_genre.groupBy("user_id").agg(
-        F.sum("n_first").alias("n_rated"),
-        F.sum(F.when(has_genre, F.col("n_first")).otherwise(0)).alias("n_movies"),
-        F.try_divide(F.sum("sum_first"), F.sum("n_valued")).alias("mean"),
-        by_genre("n").alias("shares"),
-        by_genre("genre_mean").alias("means"),
-    )
-    return users.withColumn("shares", F.transform_values("shares", lambda _, n: n / users.n_movies))
-
-
-def feature_genres(profiles: DataFrame) -> list[str]:
-    """The genres that weigh most in the profiles, which become the columns of a feature vector."""
-    shares = profiles.select(F.explode("shares").alias("genre", "share"))
-    weights = shares.groupBy("genre").agg(F.sum("share").alias("weight"))
-    return sorted(row.genre for row in top_k(weights, "weight", "genre", MAX_FEATURE_GENRES).collect())
+
+# The common genres are those of at least this share of the commonest one's movies, up to a number
+# that fits one bit mask. They are the columns of the models' feature vectors.
+_MIN_GENRE_SHARE = 0.01
+_MAX_COMMON_GENRES = 40
+
+
+def common_genres(genre_sets: DataFrame) -> list[str]:
+    """The genres with enough movies to learn from, commonest first. Stray spellings fall out."""
+    counts = genre_sets.select(F.explode("genres").alias("genre")).groupBy("genre").count()
+    top = top_k(counts, "count", "genre", _MAX_COMMON_GENRES).collect()
+    return [genre for genre, count in top if count >= _MIN_GENRE_SHARE * top[0]["count"]]
+
+
+def genre_mask(genres: Sequence[str]) -> Column:
+    """``mask``, in which bit ``n`` says whether the row's ``genres`` hold ``genres[n]``."""
+    held = (F.array_contains("genres", name).cast("long") for name in genres)
+    bits = (F.shiftleft(flag, n) for n, flag in enumerate(held))
+    return sum(bits, F.lit(0).cast("long")).alias("mask")
+
+
+def genre_flags(genres: Sequence[str]) -> list[Column]:
+    """For each of ``genres``, 1 if the row's ``mask`` has it and 0 otherwise."""
+    return [F.getbit("mask", F.lit(n)) for n in range(len(genres))]

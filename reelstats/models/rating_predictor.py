@@ -6,18 +6,16 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstats.functions.numbers import clip_to_scale, is_on_scale
 from reelstats.models.holdout import HOLDOUT_START, evaluation, split_by_time
 from reelstats.operators.filters import filter_present
 from reelstats.operators.graph import rating_graph
 from reelstats.operators.skew import lookup
-from reelstats.plans.audience import STAR_VALUES
 from reelstats.plans.network import fit_offsets
 from reelstats.sources.files import join_path
 from reelstats.sources.outputs import publish_tables
 from reelstats.sources.scratch import materialize
 
-_LOWEST, _HIGHEST = STAR_VALUES[0], STAR_VALUES[-1]
-
 
 @dataclass(frozen=True)
 class RatingModel:
@@ -58,7 +56,7 @@ class RatingModel:
         estimate = self.mean + F.zeroifnull("movie_offset") + F.zeroifnull("user_offset")
         return known.select(
             *pairs.columns,
-            F.greatest(F.lit(_LOWEST), F.least(estimate, F.lit(_HIGHEST))).alias("predicted"),
+            clip_to_scale(estimate).alias("predicted"),
             F.coalesce("movie_mean", F.lit(self.mean)).alias("baseline"),
         )
 
@@ -71,7 +69,7 @@ def predict_ratings(
     Writes ``model``, and under ``holdout`` the ``predictions`` and their ``evaluation``.
     """
     rating = F.col("rating")
-    on_scale = filter_present(ratings, "user_id", "movie_id").where(rating.between(_LOWEST, _HIGHEST))
+    on_scale = filter_present(ratings, "user_id", "movie_id").where(is_on_scale(rating))
     training, held_out = split_by_time(on_scale, holdout_start)
     model = RatingModel.train(training, join_path(output_dir, "model"))
     scored = materialize(model.score(held_out.select("user_id", "movie_id", "rating")))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from reelstats.models.clustering import cluster_users
 from reelstats.models.holdout import HOLDOUT_START, evaluation, split_by_time
 from reelstats.operators.graph import RatingGraph, rating_graph
-from reelstats.operators.sets import union_shards
 from reelstats.operators.unseen import best_unseen
 from reelstats.plans import inputs
 from reelstats.session import concurrently
@@ -48,12 +47,14 @@ def recommend_movies(
     with rating_graph(seen, distinct=True, values_per_node=len(_AXES)) as graph:
         tastes = materialize(graph.users.join(_user_tastes(graph, min_movies), "user"))
         clustered = cluster_users(tastes, _direction(), n_segments, iterations=10)
-        members = materialize(clustered.select("user", "user_id", F.col("cluster").alias("segment")))
+        segment = F.col("cluster").alias("segment")
+        members = materialize(clustered.select("user", "user_id", segment))
         audiences = materialize(graph.edges.groupBy("movie").agg(F.count("*").alias("n_users")))
         scores = materialize(graph.name_movies(_segment_shares(graph, members, audiences)))
     members = members.drop("user")
     everyone = F.lit(0).alias("segment")
-    popularity = graph.name_movies(audiences.select("movie", everyone, audiences.n_users.alias("score")))
+    popularity = audiences.select("movie", everyone, F.col("n_users").alias("score"))
+    popularity = graph.name_movies(popularity)
     picks, baseline = concurrently(
         ratings.sparkSession,
         lambda: materialize(best_unseen(members, scores, seen, k)),

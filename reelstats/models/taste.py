@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.models.clustering import cluster_users
-from reelstats.models.profiles import feature_genres, genre_profiles
-from reelstats.operators.skew import lookup
+from reelstats.models.profiles import common_genres, genre_flags, genre_mask
+from reelstats.operators.skew import lookup, spread_by_key
+from reelstats.plans import inputs
 from reelstats.sources.outputs import publish_tables
-from reelstats.sources.scratch import materialize
+from reelstats.sources.scratch import materialize, materialize_all
 
 
 def taste_clusters(
@@ -15,14 +16,23 @@ def taste_clusters(
 ) -> DataFrame:
     """Each established rater's ``cluster``, and the ``distance`` to its mean genre profile.
 
-    Writes each cluster's size to ``clusters`` and its mean share of each genre to ``profiles``.
-    Means and distances cover all genres, also those too rare to be features.
+    A profile gives each genre's share of the user's movies. Writes each cluster's size to
+    ``clusters`` and its mean profile to ``profiles``. Clusters are found on the common genres;
+    means and distances cover all genres.
     """
-    profiles = genre_profiles(ratings, movies).where(F.col("n_movies") >= min_movies)
-    profiles = materialize(profiles.select("user_id", "n_movies", "shares"))
-    features = F.array(*(F.zeroifnull(F.col("shares")[genre]) for genre in feature_genres(profiles)))
-    members = materialize(cluster_users(profiles, features, k, iterations=15))
-    shares = members.select("*", F.explode("shares").alias("genre", "share")).drop("shares")
+    links = inputs.rating_links(ratings)
+    listed = materialize(inputs.movie_genre_sets(movies)).where(F.size("genres") > 0)
+    common = common_genres(listed)
+    profiles, rare = materialize_all(
+        _common_shares(links, listed, common).where(F.col("n_movies") >= min_movies),
+        _rare_counts(links, listed, common),
+    )
+    members = materialize(cluster_users(profiles, F.col("shares"), k, iterations=12))
+    member = ["user_id", "n_movies", "cluster"]
+    by_name = F.map_from_arrays(F.lit(common).cast("array<string>"), "shares")
+    shares = members.select(*member, F.explode(by_name).alias("genre", "share")).union(
+        members.join(rare, "user_id").select(*member, "genre", F.col("count") / F.col("n_movies"))
+    )
 
     sizes = members.groupBy("cluster").agg(F.count("*").alias("n_users"))
     sums = shares.groupBy("cluster", "genre").agg(F.sum("share").alias("total"))
@@ -33,9 +43,23 @@ def taste_clusters(
     # |p - c|² = |c|² + Σ p(p - 2c), where the sum needs only the genres that the user has.
     share, centre = F.col("share"), F.col("mean_share")
     lengths = means.groupBy("cluster").agg(F.sum(centre * centre).alias("centre_part"))
-    own = lookup(shares, means, ["cluster", "genre"]).groupBy("user_id", "n_movies", "cluster")
+    own = lookup(shares.where(share > 0), means, ["cluster", "genre"]).groupBy(*member)
     own = own.agg(F.sum(share * (share - 2 * centre)).alias("own_part"))
     distance = F.sqrt(F.greatest(F.col("centre_part") + F.col("own_part"), F.lit(0.0)))
     # There is one length per cluster: k rows.
-    located = own.join(F.broadcast(lengths), "cluster")
-    return located.select("user_id", "n_movies", "cluster", distance.alias("distance"))
+    return own.join(F.broadcast(lengths), "cluster").select(*member, distance.alias("distance"))
+
+
+def _common_shares(links: DataFrame, listed: DataFrame, common: list[str]) -> DataFrame:
+    masks = listed.select("movie_id", genre_mask(common))
+    rated = lookup(spread_by_key(links, "user_id").distinct(), masks, "movie_id", keys_like=links)
+    shares = F.array(*(F.sum(flag) / F.count("*") for flag in genre_flags(common)))
+    return rated.groupBy("user_id").agg(
+        F.count("*").alias("n_movies"), shares.cast("array<double>").alias("shares")
+    )
+
+
+def _rare_counts(links: DataFrame, listed: DataFrame, common: list[str]) -> DataFrame:
+    entries = listed.select("movie_id", F.explode("genres").alias("genre"))
+    rated = lookup(links, entries.where(~F.col("genre").isin(common)), "movie_id")
+    return rated.distinct().groupBy("user_id", "genre").count()

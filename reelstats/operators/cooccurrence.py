@@ -27,7 +27,7 @@ def shared_basket_counts(
     min_count: int,
     pairs_per_tile: int = PAIRS_PER_TILE,
 ) -> DataFrame:
-    """``item_a < item_b`` and their exact ``n_common``, for pairs in at least ``min_count`` baskets.
+    """``item_a < item_b`` and their exact ``n_common``, where that is at least ``min_count``.
 
     ``memberships`` has no nulls and is read twice, so it should be a written table.
     """
@@ -76,7 +76,7 @@ def _measure(memberships: DataFrame, basket: Sequence[str], n_probed: int) -> tu
 
 
 def _tile_counter(min_count: int) -> Callable[[pa.Table], pa.Table]:
-    """Build the per-tile function. It is a closure so that executors need not import this package."""
+    """Build the per-tile function, as a closure so that executors need not import this package."""
 
     def decode(pieces: pa.ChunkedArray):
         lists = pieces.combine_chunks()

@@ -3,23 +3,19 @@
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.operators.ordering import number_rows
 from reelstats.operators.skew import HotKeys, broadcast_limit, lookup, spread_by_key
 from reelstats.session import cached, concurrently
-from reelstats.sources.scratch import materialize, materialize_all
+from reelstats.sources.scratch import materialize
 
 _BYTES_PER_NUMBER = 8
 
 
-def numbered_ids(rows: DataFrame, id_column: str, number: str) -> DataFrame:
-    """Each id with its ``n_rows`` and a unique integer. Materialize this to fix the numbers."""
-    ids = rows.groupBy(id_column).agg(F.count("*").alias("n_rows"))
-    return ids.sortWithinPartitions(id_column).withColumn(number, F.monotonically_increasing_id())
-
-
 @dataclass(frozen=True)
 class _Side:
     """The edges, ready to be joined to one value row per user or per movie."""
@@ -72,16 +68,21 @@ def rating_graph(
     pass shuffles only values. Materialize results before leaving the block.
     """
     spark = links.sparkSession
-    users, movies = materialize_all(
-        *(numbered_ids(links, f"{node}_id", node).drop("n_rows") for node in ("user", "movie"))
-    )
-    edges = lookup(lookup(links, movies, "movie_id"), users, "user_id", keys_like=links)
-    edges = edges.drop("user_id", "movie_id")
-    edges = materialize((edges.distinct() if distinct else edges).sortWithinPartitions("user"))
+
+    def number(node: str) -> tuple[DataFrame, int]:
+        ids = links.select(f"{node}_id").distinct()
+        return number_rows(ids.sortWithinPartitions(f"{node}_id"), node)
+
+    numbering = concurrently(spark, partial(number, "user"), partial(number, "movie"))
+    (users, n_users), (movies, n_movies) = numbering
+    edges = lookup(links, movies, "movie_id").drop("movie_id")
+    edges = spread_by_key(edges, "user_id", keys_like=links)
+    edges = lookup(edges.distinct() if distinct else edges, users, "user_id", keys_like=links)
+    edges = materialize(edges.drop("user_id").sortWithinPartitions("user"))
     with ExitStack() as caches:
 
-        def side(nodes: DataFrame, node: str) -> _Side:
-            if nodes.count() * (1 + values_per_node) * _BYTES_PER_NUMBER <= broadcast_limit(spark):
+        def side(node: str, n_nodes: int) -> _Side:
+            if n_nodes * (1 + values_per_node) * _BYTES_PER_NUMBER <= broadcast_limit(spark):
                 return _Side(edges, node, None)
             hot = HotKeys.of(edges, node)
             placed = hot.salt(edges).repartition(hot.partitions, *hot.salted_columns)
@@ -90,4 +91,4 @@ def rating_graph(
             placed.count()
             return _Side(placed, node, hot)
 
-        yield RatingGraph(users, movies, edges, side(users, "user"), side(movies, "movie"))
+        yield RatingGraph(users, movies, edges, side("user", n_users), side("movie", n_movies))

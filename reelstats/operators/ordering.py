@@ -1,5 +1,6 @@
 """Sorting, ranking and top-k, without sending a table or a group through one task."""
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -41,22 +42,28 @@ def top_k_per_group(
     return rows.withColumn("rank", F.row_number().over(group)).where(F.col("rank") <= k)
 
 
+def number_rows(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Materialize ``rows`` numbered from 1 in their present order; also return their count.
+
+    Each partition numbers its own rows and is then shifted by the size of those before it.
+    """
+    stored = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+    partition = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(stored.groupBy(partition).count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+    start = F.get(F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>"), partition)
+    number = start + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
+    return stored.withColumn(name, number), sum(sizes.values())
+
+
 def with_rank(rows: DataFrame, order: Sequence[str | Column], by: Sequence[str] = ()) -> DataFrame:
     """Add ``rank``, from 1 without gaps within each ``by`` group. ``order`` must leave no ties.
 
-    A window would sort each group in one task. Here all tasks sort ranges of the table and
-    number their own rows, and each range is shifted by the size of those before it.
+    A window would sort each group in one task. Here all tasks sort ranges of the whole table.
     """
-    ranges = materialize(
-        rows.orderBy(*by, *order).withColumn("rank", F.monotonically_increasing_id())
-    )
-    range_number = F.shiftright("rank", _ROW_BITS).cast("int")
-    sizes = dict(ranges.groupBy(range_number).count().collect())
-    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
-    in_range = F.col("rank").bitwiseAND((1 << _ROW_BITS) - 1)
-    ranked = ranges.withColumn("rank", F.get(F.lit(list(starts)), range_number) + in_range)
+    ranked, _ = number_rows(rows.orderBy(*by, *order), "rank")
     if not by:
         return ranked
     offsets = ranked.groupBy(*by).agg((F.min("rank") - 1).alias("_offset"))
-    ranked = lookup(ranked, offsets, by).withColumn("rank", F.col("rank") - F.col("_offset"))
-    return ranked.select(*ranges.columns)
+    grouped = lookup(ranked, offsets, by).withColumn("rank", F.col("rank") - F.col("_offset"))
+    return grouped.select(*ranked.columns)

@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.numbers import parse_decimal, parse_integer
-from reelstats.functions.text import split_fields, trim_blanks
+from reelstats.functions.text import field_at, split_fields
 
 _PARSERS = {"double": parse_decimal, "int": parse_integer}
 
 
 def split_lines(lines: DataFrame, sep: str = ",") -> DataFrame:
     """Add ``fields``: the untrimmed pieces of ``line``, without trailing empty ones."""
-    return lines.withColumn("fields", split_fields(F.col("line"), sep))
+    # As a plain column, the split would be copied into every filter on it and run again there.
+    return lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line"), sep))))
 
 
 def drop_short_records(records: DataFrame, min_fields: int) -> DataFrame:
@@ -23,7 +24,7 @@ def drop_short_records(records: DataFrame, min_fields: int) -> DataFrame:
 
 def project_fields(records: DataFrame, positions: Mapping[str, int]) -> DataFrame:
     """Replace ``fields`` by trimmed, named columns; a position beyond the record gives null."""
-    columns = {name: trim_blanks(F.get("fields", place)) for name, place in positions.items()}
+    columns = {name: field_at(F.col("fields"), place) for name, place in positions.items()}
     return records.withColumns(columns).drop("fields")
 
 

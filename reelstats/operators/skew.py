@@ -41,7 +41,7 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, *columns: str) -> "HotKeys":
         """Find the hot values of ``columns`` with one pass over ``rows``."""
-        sample = rows.select(F.xxhash64(*columns).alias("key")).sample(_SAMPLE_FRACTION, seed=0)
+        sample = rows.sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*columns).alias("key"))
         counts = sample.rollup("key").count().where(F.col("count") >= _MIN_SAMPLED_ROWS)
         busiest = dict(counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
         total = busiest.pop(None, 0)

@@ -1,48 +1,76 @@
 """Picking for each user the best movies of a shared list that the user has not seen."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.operators.ordering import top_k_per_group, with_rank
+from reelstats.operators.ordering import best_first, top_k_per_group, with_rank
 from reelstats.operators.skew import lookup
 from reelstats.sources.scratch import materialize
 
 _WORD_BITS = 64
 
 
-def best_unseen(members: DataFrame, scores: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+def best_unseen(
+    members: DataFrame, scores: DataFrame, seen: DataFrame, k: int, head: int = 256
+) -> DataFrame:
     """``user_id``, ``rank``, ``movie_id`` and ``score`` of each member's ``k`` best unseen movies.
 
     ``members`` gives each ``user_id`` a ``segment``, ``scores`` gives a ``score`` to each movie on
     a segment's list, and ``seen`` pairs users with movies. Ties go to the smaller movie id.
 
     Users are never paired with whole lists. What a user has seen becomes a bitmap over the places
-    of their list, and someone who has seen ``n`` of them needs only the first ``n + k`` bits.
+    of their list, and someone who has seen ``n`` of them needs only the first ``n + k`` bits. The
+    first ``head`` places serve nearly everyone; the whole lists are ranked only for the rest.
     """
-    ranked = with_rank(scores, [F.desc("score"), "movie_id"], by=["segment"])
-    lists = materialize(ranked.withColumn("place", F.col("rank") - 1).drop("rank"))
-
-    places = lookup(lookup(seen, members, "user_id"), lists.drop("score"), ["segment", "movie_id"])
-    word = F.floor(F.col("place") / _WORD_BITS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("place") % _WORD_BITS))
-    bitmaps = materialize(
-        places.groupBy("user_id", word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    )
+    order = best_first("score", "movie_id")
+    heads = materialize(top_k_per_group(scores, ["segment"], order, head))
+    words = _bitmap_words(members, heads, seen, k)
+    outruns_head = F.col("n_seen") + k > head
+    picks = _free_places(words.where(~outruns_head), heads, k)
+    others = words.where(outruns_head & (F.col("word") == 0)).select("user_id", "segment")
+    if others.isEmpty():
+        return picks
+    lists = materialize(with_rank(scores, order, by=["segment"]))
+    words = _bitmap_words(materialize(others), lists, seen, k)
+    return picks.unionByName(_free_places(words, lists, k))
+
 
-    n_seen = bitmaps.groupBy("user_id").agg(F.sum(F.bit_count("bits")).alias("n_seen"))
-    last_word = F.floor((F.zeroifnull("n_seen") + k - 1) / _WORD_BITS)
-    words = (
-        members.join(n_seen, "user_id", "left")
+def _bitmap_words(members: DataFrame, lists: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+    """Each member's ``n_seen`` on the list, and ``bits`` for each ``word`` that they may need."""
+    listed = lookup(seen, lists.select("movie_id").distinct(), "movie_id", "semi")
+    placed = lookup(lookup(listed, members, "user_id"), lists, ["segment", "movie_id"])
+    place = F.col("rank") - 1
+    bitmaps = placed.groupBy("user_id", F.floor(place / _WORD_BITS).alias("word"))
+    bitmaps = materialize(bitmaps.agg(F.bit_or(_shifted(1, place % _WORD_BITS)).alias("bits")))
+    counts = bitmaps.groupBy("user_id").agg(F.sum(F.bit_count("bits")).alias("n_seen"))
+    last_word = F.floor((F.col("n_seen") + k - 1) / _WORD_BITS)
+    return materialize(
+        members.join(counts, "user_id", "left")
+        .fillna(0, "n_seen")
         .withColumn("word", F.explode(F.sequence(F.lit(0), last_word)))
         .join(bitmaps, ["user_id", "word"], "left")
+        .fillna(0, "bits")
     )
-    bits = F.zeroifnull("bits")
+
+
+def _free_places(words: DataFrame, lists: DataFrame, k: int) -> DataFrame:
+    """Turn each user's first ``k`` zero bits into picks."""
+    bits, offset = F.col("bits"), F.col("offset")
+    earlier = Window.partitionBy("user_id").orderBy("word")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     offsets = F.sequence(F.lit(0), F.least(F.bit_count(bits) + k, F.lit(_WORD_BITS)) - 1)
+    rank = F.col("word") * _WORD_BITS + offset + 1
+    lower_bits = bits.bitwiseAND(F.bitwise_not(_shifted(-1, offset)))
+    skipped = F.col("seen_earlier") + F.bit_count(lower_bits)
     free = (
-        words.withColumn("offset", F.explode(offsets))
-        .where(F.getbit(bits, F.col("offset")) == 0)
-        .select("user_id", "segment", (F.col("word") * _WORD_BITS + F.col("offset")).alias("place"))
+        words.withColumn("seen_earlier", F.zeroifnull(F.sum(F.bit_count(bits)).over(earlier)))
+        .withColumn("offset", F.explode(offsets))
+        .where((F.getbit(bits, offset) == 0) & (rank - skipped <= k))
+        .select("user_id", "segment", rank.alias("rank"), (rank - skipped).alias("own_rank"))
     )
-    first = top_k_per_group(free, ["user_id"], ["place"], k)
-    picks = lookup(first, lists, ["segment", "place"])
-    return picks.select("user_id", "rank", "movie_id", "score")
+    picks = lookup(free, lists, ["segment", "rank"])
+    return picks.select("user_id", F.col("own_rank").cast("int").alias("rank"), "movie_id", "score")
+
+
+def _shifted(value: int, bits: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(value).cast("long"), bits.cast("int"))

@@ -18,7 +18,7 @@ from reelstats.sources.scratch import materialize
 
 
 def similar_movies(ratings: DataFrame, k: int = 10, min_common: int = 5) -> DataFrame:
-    """Each movie's ``k`` nearest by the Jaccard similarity of their audiences. Every user counts."""
+    """Each movie's ``k`` nearest by the Jaccard similarity of their whole audiences."""
     links = materialize(inputs.rating_links(ratings).distinct())
     pairs = _frequent_pairs(links, _audiences(links, min_common), min_common)
     n_either = F.col("n_a") + F.col("n_b") - F.col("n_common")

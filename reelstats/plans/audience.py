@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.audience import GENDERS, age_group_number
-from reelstats.functions.numbers import sample_variance
+from reelstats.functions.numbers import STAR_VALUES, sample_variance
 from reelstats.operators.aggregates import stats_by_key, stats_by_segment
 from reelstats.operators.filters import MIN_RATINGS, filter_min_support, filter_present
 from reelstats.operators.history import lookup_as_of, validity_periods
@@ -14,9 +14,6 @@ from reelstats.operators.skew import lookup, spread_by_key
 from reelstats.plans import inputs
 from reelstats.sources.scratch import materialize
 
-# The values of the rating scale.
-STAR_VALUES = tuple(halves / 2 for halves in range(1, 11))
-
 SUBTOTAL = "ALL"
 
 

@@ -64,7 +64,7 @@ def approx_busiest_ids(ratings: DataFrame, min_share: float = 0.005) -> DataFram
         counts = ids.groupBy(F.when(F.col("id").isin(candidates), F.col("id")).alias("id")).count()
         total = counts.agg(F.sum("count")).scalar()
         frequent = filter_present(counts, "id").where(F.col("count") / total >= min_share)
-        return frequent.select(F.lit(kind).alias("kind"), "id", F.col("count").alias("approx_ratings"))
+        return frequent.select(F.lit(kind), "id", "count").toDF("kind", "id", "approx_ratings")
 
     return union_shards(
         *concurrently(ratings.sparkSession, lambda: busiest("movie"), lambda: busiest("user"))

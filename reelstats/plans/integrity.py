@@ -3,13 +3,13 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.dates import utc_day
 from reelstats.operators.components import connected_components
 from reelstats.operators.cooccurrence import shared_basket_counts
-from reelstats.operators.sets import union_keys
+from reelstats.operators.filters import filter_present
 from reelstats.operators.skew import lookup, spread_by_key
 from reelstats.plans import inputs
 from reelstats.sources.scratch import materialize
@@ -31,7 +31,8 @@ def approx_copycat_accounts(
     buckets = _shared_buckets(links, min_similarity, min_movies, miss_rate)
     proposals = shared_basket_counts(buckets, ["bucket"], "user_id", min_count=1)
 
-    histories = materialize(lookup(links, buckets.select("user_id").distinct(), "user_id").distinct())
+    suspects = buckets.select("user_id").distinct()
+    histories = materialize(lookup(links, suspects, "user_id").distinct())
     sizes = histories.groupBy("user_id").count().where(F.col("count") >= min_movies)
     pairs = materialize(
         proposals.select(F.col("item_a").alias("user_a"), F.col("item_b").alias("user_b"))
@@ -73,7 +74,8 @@ def _shared_buckets(
         seeds = range(number * length, (number + 1) * length)
         return F.xxhash64(F.lit(number), *(F.min(F.xxhash64(F.lit(n), "movie")) for n in seeds))
 
-    hashed = spread_by_key(links.select("user_id", F.xxhash64("movie_id").alias("movie")), "user_id")
+    hashed = links.select("user_id", F.xxhash64("movie_id").alias("movie"))
+    hashed = spread_by_key(hashed, "user_id")
     accounts = hashed.groupBy("user_id").agg(
         F.count("*").alias("n_links"), F.array(*map(band, range(n_bands))).alias("buckets")
     )
@@ -104,7 +106,7 @@ def find_rings(ratings: DataFrame, min_accounts: int = 5, min_evidence: float =
     votes = inputs.finite_ratings(ratings, "user_id", "ts").select(
         "movie_id", utc_day(F.col("ts")).alias("day"), direction.alias("direction"), "user_id"
     )
-    pushes = _push_evidence(votes.distinct(), min_accounts).where(F.col("evidence") >= min_evidence)
+    pushes = _push_evidence(votes, min_accounts).where(F.col("evidence") >= min_evidence)
     name = F.concat_ws("/", "day", "direction", "movie_id")
     pushes = materialize(pushes.withColumn("push", name))
     members = lookup(votes, pushes, ["movie_id", "day", "direction"])
@@ -154,7 +156,9 @@ def detect_rating_rings(
     return targets.join(restated, "movie_id")
 
 
-def ring_accounts(ratings: DataFrame, min_accounts: int = 5, min_evidence: float = 12.0) -> DataFrame:
+def ring_accounts(
+    ratings: DataFrame, min_accounts: int = 5, min_evidence: float = 12.0
+) -> DataFrame:
     """The accounts of each ring and how many of its pushes each joined, for follow-up."""
     members = find_rings(ratings, min_accounts, min_evidence).members
     return members.groupBy("ring", "user_id").agg(
@@ -165,23 +169,29 @@ def ring_accounts(ratings: DataFrame, min_accounts: int = 5, min_evidence: float
 
 
 def _push_evidence(votes: DataFrame, min_accounts: int) -> DataFrame:
-    """Score each movie, day and direction against the same movie's other days."""
-    sides = ("down", "up")
-    days = votes.groupBy("movie_id", "day").agg(
-        F.count("*").alias("n"), *(F.count_if(F.col("direction") == s).alias(s) for s in sides)
+    """Score each movie, day and direction with enough accounts against the movie's other days."""
+    extreme = filter_present(votes, "direction")
+    days = extreme.groupBy("movie_id", "day", "direction").agg(
+        F.count_distinct("user_id").alias("k"), F.count("*").alias("extreme_that_day")
+    )
+    days = materialize(days.where(F.col("k") >= min_accounts))
+    crowds = (
+        lookup(votes, days, ["movie_id", "day"], "semi")
+        .groupBy("movie_id", "day")
+        .agg(F.count_distinct("user_id").alias("n"), F.count("*").alias("votes_that_day"))
     )
-    movie = Window.partitionBy("movie_id")
-    days = days.withColumns({f"other_{c}": F.sum(c).over(movie) - F.col(c) for c in ("n", *sides)})
-    per_side = (
-        F.struct(F.lit(s).alias("direction"), F.col(s).alias("k"), F.col(f"other_{s}").alias("other_k"))
-        for s in sides
+    history = votes.groupBy("movie_id").agg(
+        F.count("*").alias("votes"),
+        *(F.count_if(F.col("direction") == side).alias(side) for side in ("down", "up")),
     )
-    days = days.select("movie_id", "day", "n", "other_n", F.inline(F.array(*per_side)))
+    days = days.join(crowds, ["movie_id", "day"]).join(history, "movie_id")
 
     k, n = F.col("k"), F.col("n")
+    alike = F.when(F.col("direction") == "down", F.col("down")).otherwise(F.col("up"))
+    other_votes = F.col("votes") - F.col("votes_that_day")
     # One extreme vote in ten is assumed in advance, for movies with little history.
-    usual = (F.col("other_k") + 1) / (F.col("other_n") + 10)
+    usual = (alike - F.col("extreme_that_day") + 1) / (other_votes + 10)
     rest = F.when(k < n, (n - k) * F.log((n - k) / (n * (1 - usual)))).otherwise(0.0)
     evidence = k * F.log(k / (n * usual)) + rest
-    unusual = days.where((k >= min_accounts) & (k > n * usual))
+    unusual = days.where(k > n * usual)
     return unusual.select("movie_id", "day", "direction", evidence.alias("evidence"))

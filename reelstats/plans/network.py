@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from reelstats.operators.components import connected_components
 from reelstats.operators.filters import MIN_RATINGS
-from reelstats.operators.graph import RatingGraph, numbered_ids, rating_graph
+from reelstats.operators.graph import RatingGraph, rating_graph
+from reelstats.operators.ordering import best_first, number_rows
 from reelstats.operators.sets import union_shards
 from reelstats.operators.skew import lookup
 from reelstats.plans import inputs
@@ -82,9 +83,10 @@ def rating_graph_components(ratings: DataFrame) -> DataFrame:
     rated as hub makes most of these ties coincide.
     """
     links = inputs.rating_links(ratings)
-    movies = materialize(numbered_ids(links, "movie_id", "movie"))
+    popular_first = links.groupBy("movie_id").count().orderBy(*best_first("count", "movie_id"))
+    movies, _ = number_rows(popular_first.drop("count"), "movie")
     edges = lookup(links, movies, "movie_id")
-    hubs = materialize(edges.groupBy("user_id").agg(F.max_by("movie", "n_rows").alias("hub")))
+    hubs = materialize(edges.groupBy("user_id").agg(F.min("movie").alias("hub")))
     ties = lookup(edges, hubs, "user_id", keys_like=links).select("movie", "hub").distinct()
     labels = connected_components(ties.toDF("a", "b")).withColumnRenamed("node", "movie")
 

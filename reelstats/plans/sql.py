@@ -393,7 +393,7 @@ _PLAIN_FIGURES = "count(*) AS n_ratings, avg(rating) AS avg_rating"
 
 
 def _iterated(step: str, times: int) -> str:
-    """Common table expressions that repeat ``step``, numbering its tables ``{old}`` and ``{new}``."""
+    """Repeat the table expressions of ``step``, numbering its tables ``{old}`` and ``{new}``."""
     return ",".join(step.format(old=n, new=n + 1) for n in range(times))
 
 
@@ -436,7 +436,8 @@ users_{new} AS MATERIALIZED (
     SELECT user_id, sum(score / n_fans) / count(*) AS share
     FROM likes JOIN movies_{old} USING (movie_id) GROUP BY user_id
 ), movies_{new} AS MATERIALIZED (
-    SELECT movie_id, count(*) AS n_fans, 0.15::DOUBLE / count(*) OVER () + 0.85 * sum(share) AS score
+    SELECT movie_id, count(*) AS n_fans,
+           0.15::DOUBLE / count(*) OVER () + 0.85 * sum(share) AS score
     FROM likes JOIN users_{new} USING (user_id) GROUP BY movie_id
 )"""
 

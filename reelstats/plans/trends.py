@@ -51,7 +51,8 @@ def rater_cohort_retention(ratings: DataFrame, users: DataFrame) -> DataFrame:
     months = filter_present(ratings, "user_id", "ts").select(
         "user_id", utc_month(F.col("ts")).alias("month")
     )
-    active = months.distinct().withColumn("cohort", F.min("month").over(Window.partitionBy("user_id")))
+    first_month = F.min("month").over(Window.partitionBy("user_id"))
+    active = months.distinct().withColumn("cohort", first_month)
     counts = (
         active.join(inputs.user_age_groups(users), "user_id", "left")
         .groupBy(

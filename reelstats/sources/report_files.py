@@ -1,9 +1,12 @@
 """Reports as text: one unquoted line of key, tab and value per row."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.operators.ordering import sort_by_label, with_rank
+from reelstats.session import concurrently
 from reelstats.sources.delivery import scan_delimited
 from reelstats.sources.files import concatenate, join_path, published
 
@@ -23,9 +26,10 @@ def write_report(
     sections = ["section"] if "section" in report.columns else []
     lines = sort_by_label(report, "key", after=sections).select(F.concat_ws("\t", "key", "value"))
     with published(report.sparkSession, path, overwrite) as pending:
-        lines.write.text(pending, compression="none")
+        writes = [partial(lines.write.mode("append").text, pending)]
         if quarantine is not None:
-            quarantine.write.parquet(join_path(pending, QUARANTINE_FOLDER))
+            writes.append(partial(quarantine.write.parquet, join_path(pending, QUARANTINE_FOLDER)))
+        concurrently(report.sparkSession, *writes)
 
 
 def export_merged(spark: SparkSession, report_dir: str, path: str, overwrite: bool = False) -> None:

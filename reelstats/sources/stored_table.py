@@ -7,7 +7,7 @@ stores. A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -74,9 +74,10 @@ class AppendTable(_StoredTable):
         if label not in self.labels():
             self._commit(self._conform(rows, self.schema), _ROWS, label)
 
-    def read(self) -> DataFrame:
-        """All rows appended so far."""
-        return self._scan(self._commits(), self.schema)
+    def read(self, label: str | None = None) -> DataFrame:
+        """All rows appended so far, or only those of one step."""
+        commits = [commit for commit in self._commits() if label in (None, commit.label)]
+        return self._scan(commits, self.schema)
 
 
 @dataclass(frozen=True)
@@ -90,15 +91,22 @@ class KeyedTable(_StoredTable):
     keys: tuple[str, ...]
     compact_after: int = 16
 
-    def read(self) -> DataFrame:
-        """The table as it stands. Later steps do not affect the returned DataFrame."""
-        live = self._live_commits()
-        rows = self._scan(live[:1], self.schema)
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table as it stands. Later steps do not affect the returned DataFrame.
+
+        ``narrow`` filters the stored rows before their versions are reconciled, which spares the
+        rest a shuffle. If it keeps a row, it must also keep that row's later versions.
+        """
+        live, keys = self._live_commits(), list(self.keys)
+        copy = self._scan(live[:1], self.schema)
         if len(live) < 2:
-            return rows
-        changes = self._latest_changes(live[1:])
-        untouched = rows.join(changes, list(self.keys), "anti").select(*rows.columns)
-        return untouched.unionByName(changes.where(~F.col(DELETED)).drop(DELETED))
+            return narrow(copy).select(*copy.columns)
+        steps = [self._scan([commit], self._change_schema) for commit in live[1:]]
+        changed_keys = union_shards(*steps).select(*keys)
+        if not fits_broadcast(changed_keys) or fits_broadcast(copy):
+            return self._latest([copy.withColumn(DELETED, F.lit(False)), *steps], narrow)
+        untouched = narrow(copy).join(F.broadcast(changed_keys), keys, "anti")
+        return self._latest(steps, narrow).unionByName(untouched)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert, replace or remove one row per key, unless this label has been applied."""
@@ -116,9 +124,13 @@ class KeyedTable(_StoredTable):
 
     def beside_stored(self, rows: DataFrame) -> DataFrame:
         """Add ``stored``, a struct of the table's values for the row's key, null for a new key."""
-        table, keys = self.read(), list(self.keys)
-        if not fits_broadcast(table) and fits_broadcast(rows):
-            table = table.join(F.broadcast(rows.select(*keys)), keys, "semi")
+        keys = list(self.keys)
+        wanted = rows.select(*keys)
+        is_large = not fits_broadcast(self._scan(self._live_commits(), self.schema))
+        if is_large and fits_broadcast(rows):
+            table = self.read(lambda stored: stored.join(F.broadcast(wanted), keys, "semi"))
+        else:
+            table = self.read()
         values = [column for column in table.columns if column not in keys]
         return rows.join(table.select(*keys, F.struct(*values).alias("stored")), keys, "left")
 
@@ -152,10 +164,12 @@ class KeyedTable(_StoredTable):
         copies = [n for n, commit in enumerate(commits) if commit.kind == _ROWS]
         return commits[max(copies, default=0) :]
 
-    def _latest_changes(self, commits: Sequence[_Commit]) -> DataFrame:
-        steps = [self._scan([commit], self._change_schema) for commit in commits]
-        if len(steps) == 1:
-            return steps[0]
-        values = [column for column in steps[0].columns if column not in self.keys]
-        changes = union_shards(*(rows.withColumn("_step", F.lit(n)) for n, rows in enumerate(steps)))
-        return changes.groupBy(*self.keys).agg(*(F.max_by(v, "_step").alias(v) for v in values))
+    def _latest(
+        self, steps: Sequence[DataFrame], narrow: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Each key's row from the last of ``steps`` that has one, unless it is a removal."""
+        numbered = (rows.withColumn("_step", F.lit(n)) for n, rows in enumerate(steps))
+        columns = steps[0].columns
+        values = (F.max_by(name, "_step").alias(name) for name in columns if name not in self.keys)
+        latest = narrow(union_shards(*numbered)).groupBy(*self.keys).agg(*values)
+        return latest.where(~F.col(DELETED)).select(*columns).drop(DELETED)

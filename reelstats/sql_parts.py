@@ -49,7 +49,11 @@ def age_group(age: str) -> str:
 
 def two_decimals(value: str) -> str:
     """``value`` printed with two decimals, halves going up."""
-    return f"round(({value})::VARCHAR::DECIMAL(38, 20), 2)::VARCHAR"
+    return (
+        f"CASE {value} WHEN 'nan' THEN 'NaN' WHEN 'inf' THEN 'Infinity' "
+        f"WHEN '-inf' THEN '-Infinity' "
+        f"ELSE round(({value})::VARCHAR::DECIMAL(38, 20), 2)::VARCHAR END"
+    )
 
 
 def utf16_order(text: str) -> str:

@@ -28,7 +28,7 @@ def drop_short_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The named and trimmed fields of those lines, still as text."""
+    """The named and trimmed fields of the rating lines, still as text."""
     return records.project_fields(drop_short_records(spark, data_dir), delivery.RATING_FIELDS)
 
 
@@ -89,7 +89,7 @@ def stats_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those totals under each movie's title, or its id where it has none."""
+    """The movie totals under each movie's title, or its id where it has none."""
     titles = inputs.movie_titles(Tables(spark, data_dir).movies)
     return joins.label_with_fallback(stats_by_key(spark, data_dir), titles, aggregated=True)
 

@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder, a checkpoint, and batches that apply exactly once."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -18,6 +19,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -39,7 +41,7 @@ class StreamJob(ABC):
             .foreachBatch(lambda batch, number: self.store(batch, f"batch-{number}"))
             .option("checkpointLocation", join_path(self.folder, "checkpoint"))
         )
-        with _state_defaults(self.spark):
+        with _starting, _state_defaults(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions.audience import GENDERS, age_group
+from reelstats.functions.dates import utc_day
 from reelstats.jobs.maintenance import VOTE_KEY, VOTE_ORDER, VOTE_SCHEMA, latest_votes
-from reelstats.operators.aggregates import mean_of_totals, stats_by_key, stats_by_tag
+from reelstats.operators.aggregates import mean_of_totals, stats_by_key, stats_by_segment
 from reelstats.operators.joins import join_users
-from reelstats.plans import core, inputs, trends
+from reelstats.operators.skew import lookup
+from reelstats.plans import core, inputs
 from reelstats.session import cached
+from reelstats.sources.scratch import materialize
 from reelstats.streaming.job import StatefulJob, StreamJob
 
 _TOTALS = ("sum_rating", "n_ratings")
@@ -42,13 +45,13 @@ class GenreDaily(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, movies: DataFrame):
         super().__init__(spark, folder)
-        self.genres = inputs.movie_genre_entries(movies)
+        self.genres = materialize(inputs.movie_genre_entries(movies))
         schema = f"genre string, day date, {_TOTALS_SCHEMA}"
         self.table = self._keyed_table("days", schema, ["genre", "day"])
 
     def store(self, batch: DataFrame, label: str) -> None:
-        entries = trends.daily_movie_totals(batch).join(self.genres, "movie_id")
-        days = stats_by_tag(entries, "genre", "day")
+        entries = lookup(inputs.finite_ratings(batch, "ts"), self.genres, "movie_id")
+        days = stats_by_key(entries, "genre", utc_day(F.col("ts")).alias("day"))
         self.table.upsert(self.table.added_to_stored(days, *_TOTALS), label)
 
     def read(self) -> DataFrame:
@@ -61,14 +64,15 @@ class SegmentMeans(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame):
         super().__init__(spark, folder)
         gender = F.when(F.max("gender").isin(*GENDERS), F.max("gender"))
-        segments = F.array_compact(F.array(gender, age_group(F.max("age"))))
-        self.raters = users.groupBy("user_id").agg(segments.alias("segments"))
+        segments = (gender.alias("gender"), age_group(F.max("age")).alias("age_group"))
+        self.raters = materialize(users.groupBy("user_id").agg(*segments))
         schema = f"movie_id string, segment string, {_TOTALS_SCHEMA}"
         self.table = self._keyed_table("cells", schema, ["movie_id", "segment"])
 
     def store(self, batch: DataFrame, label: str) -> None:
         rated = join_users(inputs.given_ratings(batch), self.raters)
-        cells = stats_by_key(rated.withColumn("segment", F.explode("segments")), *self.table.keys)
+        rated = rated.withColumn("segment", F.explode(F.array("gender", "age_group")))
+        cells = stats_by_segment(rated, "movie_id", "segment")
         self.table.upsert(self.table.added_to_stored(cells, *_TOTALS), label)
 
     def read(self) -> DataFrame:

@@ -1,16 +1,17 @@
 """Streams of files that arrive in a folder, and replaying a stored table as such a stream."""
 
 import math
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from reelstats.sources.files import list_names
+from reelstats.sources.files import join_path, list_names, resolve
 from reelstats.sources.scratch import scratch_path
 
-_ROWS_PER_REPLAY_FILE = 5_000_000
+_MIN_ROWS_PER_FILE, _MAX_ROWS_PER_FILE = 25_000, 5_000_000
 
 
 def watch_parquet(
@@ -44,7 +45,15 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
 
 
 def _write_backlog(rows: DataFrame, file_format: str, batches: int) -> tuple[str, int]:
-    folder = scratch_path(rows.sparkSession, "backlog")
-    rows_per_file = min(math.ceil(rows.count() / batches), _ROWS_PER_REPLAY_FILE)
+    spark = rows.sparkSession
+    folder = scratch_path(spark, "backlog")
+    per_batch = math.ceil(rows.count() / batches)
+    per_core = max(per_batch // spark.sparkContext.defaultParallelism, _MIN_ROWS_PER_FILE)
+    rows_per_file = min(per_batch, per_core, _MAX_ROWS_PER_FILE)
     rows.write.format(file_format).option("maxRecordsPerFile", rows_per_file).save(folder)
-    return folder, math.ceil(len(list_names(rows.sparkSession, folder)) / batches)
+    # A file stream takes the oldest files first, so their times are put in the order of the rows.
+    names, now = list_names(spark, folder), time.time_ns() // 1_000_000
+    for age, name in enumerate(reversed(names)):
+        store, file = resolve(spark, join_path(folder, name))
+        store.setTimes(file, now - age, -1)
+    return folder, math.ceil(len(names) / batches)

@@ -5,44 +5,51 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstats.functions.dates import utc_day
 from reelstats.functions.numbers import is_finite
-from reelstats.operators.aggregates import mean_of_totals, stats_by_key
+from reelstats.operators.aggregates import greatest_per_key, mean_of_totals, stats_by_tag
 from reelstats.operators.filters import filter_present
 from reelstats.operators.ordering import best_first, top_k_per_group
-from reelstats.plans import inputs
-from reelstats.session import cached
+from reelstats.plans import trends
 from reelstats.sources.stored_table import DELETED
-from reelstats.streaming.job import StatefulJob, StreamJob
+from reelstats.streaming.job import StreamJob
 
 
-class TrendingMovies(StatefulJob):
-    """The ``k`` most rated movies of every window of ``days`` days that starts at UTC midnight."""
+class TrendingMovies(StreamJob):
+    """The ``k`` most rated movies of every window of ``days`` days that starts at UTC midnight.
+
+    Counts only grow, so a window's new leaders are among its old ones and the movies that the
+    batch rated around that time. Only those are counted again, from a log of daily totals.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, k: int = 10, days: int = 7):
         super().__init__(spark, folder)
         self.k, self.days = k, days
+        totals = "movie_id string, day date, sum_rating double, n_ratings bigint"
+        self.daily = self._append_table("daily", totals)
         schema = "window_start date, rank int, movie_id string, n_ratings bigint, avg_rating double"
-        self.table = self._keyed_table("leaders", schema, ["window_start", "rank"])
+        self.leaders = self._keyed_table("leaders", schema, ["window_start", "rank"])
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        day = utc_day(F.col("ts"))
-        starts = F.array(*(F.date_sub(day, back) for back in range(self.days)))
-        rows = inputs.finite_ratings(stream, "ts").withColumn("window_start", F.explode(starts))
-        return stats_by_key(rows, "window_start", "movie_id").drop("sum_rating")
-
-    def write(self, changed: DataFrame, label: str) -> None:
-        both = self._leaders(changed).unionByName(self.table.read())
-        current = both.groupBy("window_start", "movie_id").agg(
-            F.max("n_ratings").alias("n_ratings"),
-            F.max_by("avg_rating", "n_ratings").alias("avg_rating"),
-        )
-        self.table.upsert(self._leaders(current), label)
+    def store(self, batch: DataFrame, label: str) -> None:
+        self.daily.append(trends.daily_movie_totals(batch), label)
+        stretch = F.floor(F.unix_date("day") / self.days)
+        around = F.explode(F.array(stretch - 1, stretch, stretch + 1)).alias("stretch")
+        touched = self.daily.read(label).select("movie_id", around).distinct()
+        nearby = self.daily.read().withColumn("stretch", stretch)
+        nearby = nearby.join(touched, ["movie_id", "stretch"], "semi")
+
+        starts = F.array(*(F.date_sub("day", back) for back in range(self.days)))
+        windows = nearby.repartition("movie_id").withColumn("window_start", F.explode(starts))
+        recounted = stats_by_tag(windows, "window_start", "movie_id").drop("sum_rating")
+        # A window at the fringe is recounted only in part. It has not changed, so if it matters
+        # its full count is among the stored leaders and wins here.
+        candidates = self._best(recounted).unionByName(self.leaders.read()).drop("rank")
+        current = greatest_per_key(candidates, ["window_start", "movie_id"], ["n_ratings"])
+        self.leaders.upsert(self._best(current), label)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.leaders.read()
 
-    def _leaders(self, cells: DataFrame) -> DataFrame:
+    def _best(self, cells: DataFrame) -> DataFrame:
         return top_k_per_group(cells, ["window_start"], best_first("n_ratings", "movie_id"), self.k)
 
 
@@ -76,7 +83,19 @@ class RatingSessions(StreamJob):
             F.sum("rating").alias("sum_rating"),
             F.lit(True).alias("is_new"),
         )
-        stored = self.table.read().join(batch.select("user_id").distinct(), "user_id", "semi")
+        reach = batch.groupBy("user_id").agg(
+            (F.min(micros) - self.gap_micros).alias("since"),
+            (F.max(micros) + self.gap_micros).alias("until"),
+        )
+
+        def within_reach(sessions: DataFrame) -> DataFrame:
+            """A session's end only moves later, so this keeps later versions of what it keeps."""
+            ends_late = F.unix_micros("session_end") >= F.col("since")
+            starts_early = F.unix_micros("session_start") <= F.col("until")
+            near = sessions.join(reach, "user_id").where(ends_late & starts_early)
+            return near.drop("since", "until")
+
+        stored = self.table.read(within_reach)
         pieces = arrived.drop("slot").unionByName(stored.withColumn("is_new", F.lit(False)))
         self.table.upsert(self._joined_up(pieces), label)
 
