@@ -1,4 +1,4 @@
-"""The named queries: every function of ``(spark, data_dir)``, and its SQL where it has one."""
+"""What can be run by name: queries with their SQL definitions, models and streaming jobs."""
 
 import inspect
 from collections.abc import Callable
@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.jobs import queries as job_queries
 from reelstats.jobs import sql as job_sql
+from reelstats.models import age_classifier, genre_classifier, rating_predictor, recommender, taste
 from reelstats.models import queries as model_queries
 from reelstats.plans import queries as plan_queries
 from reelstats.plans import sql as plan_sql
 from reelstats.steps import queries as step_queries
 from reelstats.steps import sql as step_sql
+from reelstats.streaming import ingest, means, windows
 from reelstats.streaming import queries as stream_queries
 from reelstats.streaming import sql as stream_sql
 
@@ -30,3 +32,25 @@ SQL: dict[str, str] = {
     for name in QUERIES
     if hasattr(module, name.upper())
 }
+
+# Each model with the tables that it takes before its output folder.
+MODELS = {
+    "ratings": (rating_predictor.predict_ratings, ["ratings"]),
+    "recommendations": (recommender.recommend_movies, ["ratings"]),
+    "tastes": (taste.taste_clusters, ["ratings", "movies"]),
+    "genres": (genre_classifier.predict_movie_genres, ["ratings", "movies"]),
+    "ages": (age_classifier.predict_age_group, ["ratings", "users", "movies"]),
+}
+
+# Each streaming job with the kind of rows that arrive and the static tables that it takes.
+STREAMS = {
+    "load-ratings": (ingest.LoadRatings, "rating_lines", []),
+    "dedupe-ratings": (ingest.DedupeRatings, "ratings", []),
+    "user-upserts": (ingest.UserUpserts, "user_changes", ["users"]),
+    "movie-stats": (means.MovieStats, "ratings", ["movies"]),
+    "genre-daily": (means.GenreDaily, "ratings", ["movies"]),
+    "segment-means": (means.SegmentMeans, "ratings", ["users"]),
+    "one-vote-means": (means.OneVoteMeans, "ratings", []),
+    "trending-movies": (windows.TrendingMovies, "ratings", []),
+    "rating-sessions": (windows.RatingSessions, "ratings", []),
+}

@@ -103,8 +103,8 @@ def run_reports(
 
     def deliver(name: str) -> str:
         parts, merged = join_path(output_dir, name), join_path(output_dir, f"{name}.txt")
-        _publish(chosen[name], staged, parts, overwrite=True)
-        export_merged(spark, parts, merged, overwrite=True)
+        rows = _publish(chosen[name], staged, parts, overwrite=True)
+        export_merged(rows, merged, overwrite=True, parts=parts)
         return merged
 
     return dict(zip(chosen, concurrently(spark, *(partial(deliver, name) for name in chosen))))

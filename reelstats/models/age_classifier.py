@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.audience import AGE_GROUPS, age_group_number
 from reelstats.functions.numbers import is_on_scale
-from reelstats.models.holdout import HOLDOUT_SUFFIX, evaluation
+from reelstats.models.holdout import HOLDOUT_SUFFIX, evaluation, publish_evaluated
 from reelstats.models.profiles import common_genres, genre_flags, genre_mask
 from reelstats.operators.filters import filter_present
 from reelstats.operators.joins import dedupe_dimension
 from reelstats.operators.reshape import bucketize
 from reelstats.operators.skew import lookup, spread_by_key
 from reelstats.plans import inputs
-from reelstats.sources.outputs import publish_tables
 from reelstats.sources.scratch import materialize
 
 # What a missing or off-scale rating counts as.
@@ -59,7 +58,7 @@ def predict_age_group(
         *evaluation("accuracy", F.sum("n_right") / n_cases, F.max("n") / n_cases, n_cases)
     )
     predictions = predicted.drop("age_group")
-    return publish_tables(output_dir, predictions=predictions, evaluation=result)["predictions"]
+    return publish_evaluated(output_dir, "predictions", predictions, result)
 
 
 def _user_features(ratings: DataFrame, movies: DataFrame, min_movies: int) -> DataFrame:

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.models.holdout import HOLDOUT_SUFFIX, evaluation
+from reelstats.models.holdout import HOLDOUT_SUFFIX, evaluation, publish_evaluated
 from reelstats.models.profiles import common_genres, genre_flags, genre_mask
 from reelstats.operators.graph import RatingGraph, rating_graph
 from reelstats.plans import inputs
-from reelstats.sources.outputs import publish_tables
 from reelstats.sources.scratch import materialize
 
 # Average movies added to each user's history, so that a short history says little.
@@ -47,7 +46,7 @@ def predict_movie_genres(
         )
     )
     predictions = predicted.select("movie_id", "held_out", "predicted_genre")
-    return publish_tables(output_dir, predictions=predictions, evaluation=result)["predictions"]
+    return publish_evaluated(output_dir, "predictions", predictions, result)
 
 
 def _favoured_genres(graph: RatingGraph, labelled: DataFrame, genres: list[str]) -> DataFrame:

@@ -1,14 +1,19 @@
 """Setting rows aside for evaluation, and stating a model's result beside its baseline's."""
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.sources.outputs import publish_tables
+
 # By default, ratings from this instant on and ids with this ending are never learned from.
 HOLDOUT_START = datetime(2023, 10, 1, tzinfo=timezone.utc)
 HOLDOUT_SUFFIX = "7"
 
+_log = logging.getLogger(__name__)
+
 
 def split_by_time(ratings: DataFrame, start: datetime) -> tuple[DataFrame, DataFrame]:
     """The rows before ``start``, and those from then on. Rows without a time are in neither."""
@@ -24,3 +29,11 @@ def evaluation(metric: str, model: Column, baseline: Column, n_cases: Column) ->
         baseline.cast("double").alias("baseline"),
         F.zeroifnull(n_cases).cast("bigint").alias("n_cases"),
     ]
+
+
+def publish_evaluated(output_dir: str, name: str, rows: DataFrame, result: DataFrame) -> DataFrame:
+    """Publish a model's ``rows`` with the ``evaluation`` in ``result``, and log the latter."""
+    written = publish_tables(output_dir, evaluation=result, **{name: rows})
+    if _log.isEnabledFor(logging.INFO):
+        _log.info("%s is %s, baseline %s, over %d cases", *written["evaluation"].first())
+    return written[name]

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions.numbers import clip_to_scale, is_on_scale
-from reelstats.models.holdout import HOLDOUT_START, evaluation, split_by_time
+from reelstats.models.holdout import HOLDOUT_START, evaluation, publish_evaluated, split_by_time
 from reelstats.operators.filters import filter_present
 from reelstats.operators.graph import rating_graph
 from reelstats.operators.skew import lookup
@@ -77,11 +77,6 @@ def predict_ratings(
     def error(guess: str) -> Column:
         return F.sqrt(F.avg(F.pow(rating - F.col(guess), 2)))
 
-    written = publish_tables(
-        join_path(output_dir, "holdout"),
-        predictions=scored.select("user_id", "movie_id", "predicted").distinct(),
-        evaluation=scored.agg(
-            *evaluation("rmse", error("predicted"), error("baseline"), F.count("*"))
-        ),
-    )
-    return written["predictions"]
+    result = scored.agg(*evaluation("rmse", error("predicted"), error("baseline"), F.count("*")))
+    predictions = scored.select("user_id", "movie_id", "predicted").distinct()
+    return publish_evaluated(join_path(output_dir, "holdout"), "predictions", predictions, result)

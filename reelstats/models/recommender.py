@@ -11,12 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.models.clustering import cluster_users
-from reelstats.models.holdout import HOLDOUT_START, evaluation, split_by_time
+from reelstats.models.holdout import HOLDOUT_START, evaluation, publish_evaluated, split_by_time
 from reelstats.operators.graph import RatingGraph, rating_graph
 from reelstats.operators.unseen import best_unseen
 from reelstats.plans import inputs
 from reelstats.session import concurrently
-from reelstats.sources.outputs import publish_tables
 from reelstats.sources.scratch import materialize
 
 _AXES = tuple(f"axis_{n}" for n in range(8))
@@ -68,7 +67,7 @@ def recommend_movies(
     result = picks.agg(F.count("*").alias("n_picks")).select(
         *evaluation("hits", hits(picks), hits(baseline), F.col("n_picks"))
     )
-    return publish_tables(output_dir, recommendations=picks, evaluation=result)["recommendations"]
+    return publish_evaluated(output_dir, "recommendations", picks, result)
 
 
 def _user_tastes(graph: RatingGraph, min_movies: int) -> DataFrame:

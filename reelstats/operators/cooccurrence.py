@@ -38,11 +38,12 @@ def shared_basket_counts(
     block = F.pmod(F.xxhash64(item), F.lit(n_blocks))
     pieces = memberships.groupBy(*basket, block).agg(F.sort_array(F.collect_set(item)))
     row, column = F.col("row"), F.col("column")
+    tile = (column * (column + 1) / 2 + row).cast("int")
     tiles = (
         pieces.toDF(*basket, "row", "left")
         .join(pieces.toDF(*basket, "column", "right").hint("merge"), list(basket))
         .where((row < column) | ((row == column) & (F.size("left") > 1)))
-        .select((F.shiftright(column * (column + 1), 1) + row).alias("tile"), "left", "right")
+        .select(tile.alias("tile"), "left", "right")
     )
     if n_memberships > pairs_per_tile:
         # Hot items send the same few pieces to their tiles again and again.
@@ -52,7 +53,7 @@ def shared_basket_counts(
 
     item_type = memberships.schema[item].dataType.simpleString()
     counts = (
-        tiles.repartition(4 * partitions, "tile")
+        tiles.repartitionById(min(n_blocks * (n_blocks + 1) // 2, 4 * partitions), "tile")
         .groupBy("tile")
         .applyInArrow(_tile_counter(min_count), f"a {item_type}, b {item_type}, n_common bigint")
     )

@@ -13,6 +13,7 @@ from reelstats.sources.scratch import materialize
 
 # monotonically_increasing_id() holds the partition above this many bits of row number.
 _ROW_BITS = 33
+_ROW_MASK = (1 << _ROW_BITS) - 1
 
 
 def sort_by_label(rows: DataFrame, label: str, after: Sequence[str] = ()) -> DataFrame:
@@ -42,6 +43,11 @@ def top_k_per_group(
     return rows.withColumn("rank", F.row_number().over(group)).where(F.col("rank") <= k)
 
 
+def row_in_partition() -> Column:
+    """The place of a row in its partition, from 0."""
+    return F.monotonically_increasing_id().bitwiseAND(_ROW_MASK)
+
+
 def number_rows(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
     """Materialize ``rows`` numbered from 1 in their present order; also return their count.
 
@@ -52,7 +58,7 @@ def number_rows(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
     sizes = dict(stored.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
     start = F.get(F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>"), partition)
-    number = start + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
+    number = start + F.col(name).bitwiseAND(_ROW_MASK)
     return stored.withColumn(name, number), sum(sizes.values())
 
 

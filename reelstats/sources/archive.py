@@ -2,8 +2,10 @@
 
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.operators.ordering import row_in_partition
 from reelstats.session import concurrently
 from reelstats.sources.delivery import MOVIE_FILE, RATING_FILES, USER_FILE, Delivery
 from reelstats.sources.files import join_path
@@ -16,6 +18,17 @@ ARCHIVED_FILES = {
     "user_lines": (USER_FILE,),
 }
 
+_BYTE_ORDER_MARK = "\ufeff"
+
+
+def write_lines(lines: DataFrame, folder: str, lines_per_file: int = 50_000_000) -> None:
+    """Write the ``line`` column as text files that read back unchanged."""
+    # Readers drop a byte order mark that opens a file, so a line that has one there gets two.
+    line = F.col("line")
+    at_risk = (row_in_partition() % lines_per_file == 0) & line.startswith(_BYTE_ORDER_MARK)
+    text = lines.select(F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line))
+    text.write.option("maxRecordsPerFile", lines_per_file).text(folder)
+
 
 def restore_delivery(tables: Tables, *line_tables: str) -> Delivery:
     """Write the named line tables, unchanged, back to text files in a scratch folder."""
@@ -23,7 +36,7 @@ def restore_delivery(tables: Tables, *line_tables: str) -> Delivery:
 
     def restore(table: str, file_name: str) -> None:
         lines = tables.read(table).where(F.col("file_name") == file_name)
-        lines.select("line").write.text(join_path(folder, file_name))
+        write_lines(lines, join_path(folder, file_name))
 
     files = [(table, name) for table in line_tables for name in ARCHIVED_FILES[table]]
     concurrently(tables.spark, *(partial(restore, *file) for file in files))

@@ -52,12 +52,45 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def count_entries(spark: SparkSession, folder: str) -> int:
+    """The number of entries in a folder; far cheaper than fetching their names."""
+    store, location = resolve(spark, folder)
+    return len(store.listStatus(location)) if store.exists(location) else 0
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; it is an error if it exists."""
     store, location = resolve(spark, path)
     store.create(location, False).close()
 
 
+def can_splice(spark: SparkSession, path: str) -> bool:
+    """Whether the store of ``path`` joins files itself, as HDFS does without copying a byte."""
+    store, location = resolve(spark, path)
+    return store.hasPathCapability(location, "fs.capability.paths.concat")
+
+
+@contextmanager
+def spliced(spark: SparkSession, target: str) -> Iterator[str]:
+    """Yield a new folder to write parts to, and have the store join them into ``target``."""
+    folder = f"{target}-parts-{uuid.uuid4().hex}"
+    store, location = resolve(spark, folder)
+    try:
+        yield folder
+        parts = (resolve(spark, join_path(folder, name))[1] for name in list_names(spark, folder))
+        filled = [part for part in parts if store.getFileStatus(part).getLen()]
+        _, whole = resolve(spark, join_path(folder, "whole"))
+        store.create(whole, False).close()
+        if filled:
+            path_type = spark._jvm.org.apache.hadoop.fs.Path
+            sources = spark.sparkContext._gateway.new_array(path_type, len(filled))
+            sources[:] = filled
+            store.concat(whole, sources)
+        _move(store, whole, resolve(spark, target)[1])
+    finally:
+        store.delete(location, True)
+
+
 def concatenate(spark: SparkSession, folder: str, target: str) -> None:
     """Copy the bytes of a folder's files, in name order, into one new file."""
     copy_bytes = spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
@@ -83,11 +116,6 @@ def published(spark: SparkSession, path: str, overwrite: bool = False) -> Iterat
     _, pending = resolve(spark, join_path(parent, f"_pending-{attempt}"))
     _, kept = resolve(spark, join_path(parent, REPLACED_FOLDER, attempt))
 
-    def move(source, destination) -> None:
-        store.mkdirs(destination.getParent())
-        if not store.rename(source, destination):
-            raise OSError(f"could not move {source} to {destination}")
-
     if not overwrite:
         refuse_existing(spark, path)
     try:
@@ -95,10 +123,16 @@ def published(spark: SparkSession, path: str, overwrite: bool = False) -> Iterat
         if not overwrite:
             refuse_existing(spark, path)
         elif store.exists(target):
-            move(target, kept)
-        move(pending, target)
+            _move(store, target, kept)
+        _move(store, pending, target)
     except BaseException:
         if store.exists(kept) and not store.exists(target):
-            move(kept, target)
+            _move(store, kept, target)
         store.delete(pending, True)
         raise
+
+
+def _move(store, source, destination) -> None:
+    store.mkdirs(destination.getParent())
+    if not store.rename(source, destination):
+        raise OSError(f"could not move {source} to {destination}")

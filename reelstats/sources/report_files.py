@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from reelstats.operators.ordering import sort_by_label, with_rank
 from reelstats.session import concurrently
 from reelstats.sources.delivery import scan_delimited
-from reelstats.sources.files import concatenate, join_path, published
+from reelstats.sources.files import can_splice, concatenate, join_path, published, spliced
+from reelstats.sources.scratch import scratch_path
 
 QUARANTINE_FOLDER = "_quarantine"
 
@@ -23,22 +24,28 @@ def write_report(
     A ``section`` column, if present, is sorted on first. ``quarantine`` rows are published in
     the same step, in a subfolder that readers of the report skip.
     """
-    sections = ["section"] if "section" in report.columns else []
-    lines = sort_by_label(report, "key", after=sections).select(F.concat_ws("\t", "key", "value"))
     with published(report.sparkSession, path, overwrite) as pending:
-        writes = [partial(lines.write.mode("append").text, pending)]
+        writes = [partial(_write_parts, report, pending)]
         if quarantine is not None:
             writes.append(partial(quarantine.write.parquet, join_path(pending, QUARANTINE_FOLDER)))
         concurrently(report.sparkSession, *writes)
 
 
-def export_merged(spark: SparkSession, report_dir: str, path: str, overwrite: bool = False) -> None:
-    """Publish the parts of a written report as one ordered file.
+def export_merged(
+    report: DataFrame, path: str, overwrite: bool = False, parts: str | None = None
+) -> None:
+    """Publish a report as one ordered file, without sorting or formatting it in one task.
 
-    The parts were sorted in parallel; this only streams their bytes through a small buffer.
+    Sorted parts are written in parallel and spliced by the store. Where the store cannot do that,
+    their bytes are streamed into the file; ``parts`` may name a folder that has them already.
     """
+    spark = report.sparkSession
     with published(spark, path, overwrite) as pending:
-        concatenate(spark, report_dir, pending)
+        if can_splice(spark, pending):
+            with spliced(spark, pending) as folder:
+                _write_parts(report, folder)
+        else:
+            concatenate(spark, parts or _write_parts(report, scratch_path(spark, "parts")), pending)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
@@ -67,3 +74,9 @@ def read_numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
     numbered = with_rank(lines, ["file_block_start", "place_in_block"], by=["file_name"])
     return numbered.select("file_name", F.col("rank").alias("line_no"), "line")
+
+
+def _write_parts(report: DataFrame, folder: str) -> str:
+    ordered = sort_by_label(report, "key", after=["section"] if "section" in report.columns else [])
+    ordered.select(F.concat_ws("\t", "key", "value")).write.mode("append").text(folder)
+    return folder

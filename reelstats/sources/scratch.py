@@ -1,35 +1,46 @@
 """Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names.
 
-A written table outlives any executor, cuts a long lineage and tells Spark its true size.
+A written table outlives any executor, cuts a long lineage and tells Spark its true size. Each
+application works in a new subfolder, which it removes when it exits.
 """
 
 import atexit
 import re
-import shutil
 import tempfile
 import threading
 import uuid
+from contextlib import suppress
 from functools import partial
 from pathlib import Path
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.session import concurrently
 from reelstats.sources.files import join_path, resolve
 
-_run_folders: dict[tuple[str, str | None], str] = {}
+_run_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only local mode may leave it unset."""
+    context = spark.sparkContext
+    if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return named
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"file:{Path(tempfile.gettempdir()).as_posix()}"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path that nothing has used yet, inside this application's own scratch folder."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    run = (context.applicationId, shared)
+    shared = shared_folder(spark)
+    run = (spark.sparkContext.applicationId, shared)
     with _lock:
         if run not in _run_folders:
-            root = shared or _local_root(context.master)
-            _run_folders[run] = join_path(root, f"reelstats-{uuid.uuid4().hex}")
+            _run_folders[run] = join_path(shared, f"reelstats-{uuid.uuid4().hex}")
+            atexit.register(_remove_run_folder, *resolve(spark, _run_folders[run]))
         return join_path(_run_folders[run], f"{name}-{uuid.uuid4().hex}")
 
 
@@ -47,16 +58,13 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
 
 
 def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders that this application made. Results not yet saved are lost."""
+    """Remove this application's scratch folder now. Results not yet saved become unreadable."""
     with _lock:
         for run in [run for run in _run_folders if run[0] == spark.sparkContext.applicationId]:
-            store, folder = resolve(spark, _run_folders.pop(run))
-            store.delete(folder, True)
+            _remove_run_folder(*resolve(spark, _run_folders.pop(run)))
 
 
-def _local_root(master: str) -> str:
-    if not re.fullmatch(r"local(\[.*\])?", master):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    folder = tempfile.mkdtemp(prefix="reelstats-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return f"file:{Path(folder).as_posix()}"
+def _remove_run_folder(store, folder) -> None:
+    """Failing to tidy up must not fail a job whose output is already published."""
+    with suppress(Py4JError, ConnectionError):
+        store.delete(folder, True)

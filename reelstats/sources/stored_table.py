@@ -8,7 +8,7 @@ stores. A table has one writer at a time.
 
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from reelstats.operators.sets import union_shards
 from reelstats.operators.skew import fits_broadcast
-from reelstats.sources.files import join_path, list_names, touch
+from reelstats.sources.files import count_entries, join_path, list_names, touch
 
 # An upserted row with this column true removes its key.
 DELETED = "_deleted"
@@ -41,20 +41,26 @@ class _StoredTable:
     spark: SparkSession
     path: str
     schema: str
+    _known: list[_Commit] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def labels(self) -> list[str]:
         """The labels of the steps applied so far, oldest first."""
         return [commit.label for commit in self._commits() if commit.label]
 
     def _commits(self) -> list[_Commit]:
-        names = list_names(self.spark, join_path(self.path, _COMMITS))
-        parts = (name.partition("_") for name in names)
-        return [_Commit(folder, unquote(label)) for folder, _, label in parts]
+        """All recorded steps. Their names are fetched again only when their number has changed."""
+        log = join_path(self.path, _COMMITS)
+        if count_entries(self.spark, log) != len(self._known):
+            parts = (name.partition("_") for name in list_names(self.spark, log))
+            self._known[:] = [_Commit(folder, unquote(label)) for folder, _, label in parts]
+        return list(self._known)
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
-        folder = f"{len(self._commits()):010d}-{kind}-{uuid.uuid4().hex}"
+        earlier = self._commits()
+        folder = f"{len(earlier):010d}-{kind}-{uuid.uuid4().hex}"
         rows.write.parquet(join_path(self.path, folder))
         touch(self.spark, join_path(self.path, _COMMITS, f"{folder}_{quote(label, safe='')}"))
+        self._known[:] = [*earlier, _Commit(folder, label)]
 
     def _scan(self, commits: Sequence[_Commit], schema: str) -> DataFrame:
         if not commits:
@@ -74,10 +80,9 @@ class AppendTable(_StoredTable):
         if label not in self.labels():
             self._commit(self._conform(rows, self.schema), _ROWS, label)
 
-    def read(self, label: str | None = None) -> DataFrame:
-        """All rows appended so far, or only those of one step."""
-        commits = [commit for commit in self._commits() if label in (None, commit.label)]
-        return self._scan(commits, self.schema)
+    def read(self) -> DataFrame:
+        """All rows appended so far."""
+        return self._scan(self._commits(), self.schema)
 
 
 @dataclass(frozen=True)

@@ -193,10 +193,9 @@ def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the movie report as one file and return its numbered lines."""
-    folder, merged = scratch_path(spark, "report"), scratch_path(spark, "merged")
+    merged = scratch_path(spark, "report")
     report = reports.movie_report_with_footer(analyses.movie_rating_stats(spark, data_dir))
-    report_files.write_report(report, folder)
-    report_files.export_merged(spark, folder, merged)
+    report_files.export_merged(report, merged)
     return report_files.read_numbered_lines(spark, [merged]).drop("file_name")
 
 

@@ -1,5 +1,7 @@
 """Streams that keep counts and means current. A late rating simply corrects its cell."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,32 +47,34 @@ class GenreDaily(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, movies: DataFrame):
         super().__init__(spark, folder)
-        self.genres = materialize(inputs.movie_genre_entries(movies))
+        self.movies = movies
         schema = f"genre string, day date, {_TOTALS_SCHEMA}"
         self.table = self._keyed_table("days", schema, ["genre", "day"])
 
     def store(self, batch: DataFrame, label: str) -> None:
-        entries = lookup(inputs.finite_ratings(batch, "ts"), self.genres, "movie_id")
+        entries = lookup(inputs.finite_ratings(batch, "ts"), self._genres, "movie_id")
         days = stats_by_key(entries, "genre", utc_day(F.col("ts")).alias("day"))
         self.table.upsert(self.table.added_to_stored(days, *_TOTALS), label)
 
     def read(self) -> DataFrame:
         return self.table.read().select("genre", "day", "n_ratings", mean_of_totals())
 
+    @cached_property
+    def _genres(self) -> DataFrame:
+        return materialize(inputs.movie_genre_entries(self.movies))
+
 
 class SegmentMeans(StreamJob):
     """Each movie's count and mean per gender and per age group."""
 
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame):
         super().__init__(spark, folder)
-        gender = F.when(F.max("gender").isin(*GENDERS), F.max("gender"))
-        segments = (gender.alias("gender"), age_group(F.max("age")).alias("age_group"))
-        self.raters = materialize(users.groupBy("user_id").agg(*segments))
+        self.users = users
         schema = f"movie_id string, segment string, {_TOTALS_SCHEMA}"
         self.table = self._keyed_table("cells", schema, ["movie_id", "segment"])
 
     def store(self, batch: DataFrame, label: str) -> None:
-        rated = join_users(inputs.given_ratings(batch), self.raters)
+        rated = join_users(inputs.given_ratings(batch), self._raters)
         rated = rated.withColumn("segment", F.explode(F.array("gender", "age_group")))
         cells = stats_by_segment(rated, "movie_id", "segment")
         self.table.upsert(self.table.added_to_stored(cells, *_TOTALS), label)
@@ -78,6 +82,13 @@ class SegmentMeans(StreamJob):
     def read(self) -> DataFrame:
         return self.table.read().select("movie_id", "segment", "n_ratings", mean_of_totals())
 
+    @cached_property
+    def _raters(self) -> DataFrame:
+        """Each user's greatest gender and, chosen separately, the group of their greatest age."""
+        gender = F.when(F.max("gender").isin(*GENDERS), F.max("gender"))
+        segments = (gender.alias("gender"), age_group(F.max("age")).alias("age_group"))
+        return materialize(self.users.groupBy("user_id").agg(*segments))
+
 
 class OneVoteMeans(StreamJob):
     """Movie means in which only each user's latest rating counts.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from reelstats.sources.archive import write_lines
 from reelstats.sources.files import join_path, list_names, resolve
 from reelstats.sources.scratch import scratch_path
 
@@ -29,14 +30,16 @@ def watch_text(spark: SparkSession, folder: str, files_per_batch: int | None = N
 
 def replay_rows(rows: DataFrame, batches: int = 3) -> DataFrame:
     """Stream all of ``rows``, unchanged, in about ``batches`` batches, to backfill a job."""
-    folder, files_per_batch = _write_backlog(rows, "parquet", batches)
-    return watch_parquet(rows.sparkSession, folder, rows.schema, files_per_batch)
+    spark, folder = rows.sparkSession, scratch_path(rows.sparkSession, "backlog")
+    rows.write.option("maxRecordsPerFile", _rows_per_file(rows, batches)).parquet(folder)
+    return watch_parquet(spark, folder, rows.schema, _line_up_files(spark, folder, batches))
 
 
 def replay_lines(lines: DataFrame, batches: int = 3) -> DataFrame:
     """Stream the ``line`` column as text files, in about ``batches`` batches."""
-    folder, files_per_batch = _write_backlog(lines.select("line"), "text", batches)
-    return watch_text(lines.sparkSession, folder, files_per_batch)
+    spark, folder = lines.sparkSession, scratch_path(lines.sparkSession, "backlog")
+    write_lines(lines, folder, _rows_per_file(lines, batches))
+    return watch_text(spark, folder, _line_up_files(spark, folder, batches))
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -44,16 +47,17 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def _write_backlog(rows: DataFrame, file_format: str, batches: int) -> tuple[str, int]:
-    spark = rows.sparkSession
-    folder = scratch_path(spark, "backlog")
-    per_batch = math.ceil(rows.count() / batches)
-    per_core = max(per_batch // spark.sparkContext.defaultParallelism, _MIN_ROWS_PER_FILE)
-    rows_per_file = min(per_batch, per_core, _MAX_ROWS_PER_FILE)
-    rows.write.format(file_format).option("maxRecordsPerFile", rows_per_file).save(folder)
-    # A file stream takes the oldest files first, so their times are put in the order of the rows.
+def _rows_per_file(rows: DataFrame, batches: int) -> int:
+    """Small enough to give each batch a file, and each core one where the rows allow it."""
+    per_batch = max(math.ceil(rows.count() / batches), 1)
+    per_core = per_batch // rows.sparkSession.sparkContext.defaultParallelism
+    return min(per_batch, max(per_core, _MIN_ROWS_PER_FILE), _MAX_ROWS_PER_FILE)
+
+
+def _line_up_files(spark: SparkSession, folder: str, batches: int) -> int:
+    """Date the files in row order, as a stream takes the oldest first; return files per batch."""
     names, now = list_names(spark, folder), time.time_ns() // 1_000_000
     for age, name in enumerate(reversed(names)):
         store, file = resolve(spark, join_path(folder, name))
         store.setTimes(file, now - age, -1)
-    return folder, math.ceil(len(names) / batches)
+    return math.ceil(len(names) / batches)

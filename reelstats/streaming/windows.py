@@ -10,6 +10,7 @@ from reelstats.operators.aggregates import greatest_per_key, mean_of_totals, sta
 from reelstats.operators.filters import filter_present
 from reelstats.operators.ordering import best_first, top_k_per_group
 from reelstats.plans import trends
+from reelstats.session import cached
 from reelstats.sources.stored_table import DELETED
 from reelstats.streaming.job import StreamJob
 
@@ -18,36 +19,54 @@ class TrendingMovies(StreamJob):
     """The ``k`` most rated movies of every window of ``days`` days that starts at UTC midnight.
 
     Counts only grow, so a window's new leaders are among its old ones and the movies that the
-    batch rated around that time. Only those are counted again, from a log of daily totals.
+    batch rated around that time. Only those are counted again, from stored daily totals.
     """
 
     def __init__(self, spark: SparkSession, folder: str, k: int = 10, days: int = 7):
         super().__init__(spark, folder)
         self.k, self.days = k, days
         totals = "movie_id string, day date, sum_rating double, n_ratings bigint"
-        self.daily = self._append_table("daily", totals)
+        self.daily = self._keyed_table("daily", totals, ["movie_id", "day"])
         schema = "window_start date, rank int, movie_id string, n_ratings bigint, avg_rating double"
         self.leaders = self._keyed_table("leaders", schema, ["window_start", "rank"])
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self.daily.append(trends.daily_movie_totals(batch), label)
         stretch = F.floor(F.unix_date("day") / self.days)
         around = F.explode(F.array(stretch - 1, stretch, stretch + 1)).alias("stretch")
-        touched = self.daily.read(label).select("movie_id", around).distinct()
-        nearby = self.daily.read().withColumn("stretch", stretch)
-        nearby = nearby.join(touched, ["movie_id", "stretch"], "semi")
+        arrived = trends.daily_movie_totals(batch).drop("avg_rating")
+        touched = arrived.select("movie_id", around).distinct()
+
+        def nearby(days: DataFrame) -> DataFrame:
+            near = days.withColumn("stretch", stretch).join(touched, touched.columns, "semi")
+            return near.drop("stretch")
+
+        stored = self.daily.read(nearby).withColumn("changed", F.lit(False))
+        days = (
+            stored.unionByName(arrived.withColumn("changed", F.lit(True)))
+            .repartition("movie_id")
+            .groupBy("movie_id", "day")
+            .agg(
+                F.sum("sum_rating").alias("sum_rating"),
+                F.sum("n_ratings").alias("n_ratings"),
+                F.bool_or("changed").alias("changed"),
+            )
+        )
+        with cached(days):
+            # Leaders go first: after a stop in between, the batch is not yet in the daily totals.
+            self.leaders.upsert(self._new_leaders(days), label)
+            self.daily.upsert(days.where("changed"), label)
+
+    def read(self) -> DataFrame:
+        return self.leaders.read()
 
+    def _new_leaders(self, days: DataFrame) -> DataFrame:
         starts = F.array(*(F.date_sub("day", back) for back in range(self.days)))
-        windows = nearby.repartition("movie_id").withColumn("window_start", F.explode(starts))
+        windows = days.withColumn("window_start", F.explode(starts))
         recounted = stats_by_tag(windows, "window_start", "movie_id").drop("sum_rating")
         # A window at the fringe is recounted only in part. It has not changed, so if it matters
         # its full count is among the stored leaders and wins here.
         candidates = self._best(recounted).unionByName(self.leaders.read()).drop("rank")
-        current = greatest_per_key(candidates, ["window_start", "movie_id"], ["n_ratings"])
-        self.leaders.upsert(self._best(current), label)
-
-    def read(self) -> DataFrame:
-        return self.leaders.read()
+        return self._best(greatest_per_key(candidates, ["window_start", "movie_id"], ["n_ratings"]))
 
     def _best(self, cells: DataFrame) -> DataFrame:
         return top_k_per_group(cells, ["window_start"], best_first("n_ratings", "movie_id"), self.k)

@@ -12,7 +12,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelstats.session import build_session
-from reelstats.sources.scratch import release_scratch
 from reelstats.sources.tables import SCHEMAS, Tables
 from tests.awkward import awkward_tables, write_tables
 
@@ -41,7 +40,6 @@ def spark() -> Iterator[SparkSession]:
     session = build_session("reelstats tests", "local[*]", local)
     session.sparkContext.setLogLevel("OFF")
     yield session
-    release_scratch(session)
     session.stop()
 
 

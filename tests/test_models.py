@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from reelstats import cli
 from reelstats.models.age_classifier import predict_age_group
 from reelstats.models.genre_classifier import predict_movie_genres
 from reelstats.models.holdout import HOLDOUT_START
@@ -160,3 +161,8 @@ def test_models_answer_for_odd_rows_without_broadcasts(awkward, no_broadcast, tm
     ):
         rows = result.toPandas()
         assert len(rows) and rows.notna().all(axis=None)
+
+
+def test_the_train_command_logs_the_evaluation(awkward, out, caplog):
+    assert cli.main(["train", "genres", awkward.folder, out]) == 0
+    assert "hit_rate is" in caplog.text

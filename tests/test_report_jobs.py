@@ -12,6 +12,7 @@ from reelstats.jobs import ingest, reports
 from reelstats.jobs.reports import REPORTS, run_report, run_reports
 from reelstats.sources import report_files
 from reelstats.sources.delivery import Delivery
+from reelstats.sources.files import can_splice
 from tests.comparing import assert_rows, rows_of
 from tests.conftest import settings
 
@@ -199,7 +200,24 @@ def test_a_mean_of_zero_wins_no_footer(spark, source, out):
     assert parts_of(out) == b"Beta (2002)\tAverage rating: 0.00 (Total ratings: 5)\n"
 
 
-def test_many_parts_merge_in_utf16_order_and_read_back_numbered(spark, frame, out):
+@pytest.fixture(params=["LocalFileSystem", "RawLocalFileSystem"])
+def either_store(request, spark, out):
+    """The local disk as a store that cannot splice files, and as one that can."""
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set("fs.file.impl", f"org.apache.hadoop.fs.{request.param}")
+    hadoop.set("fs.file.impl.disable.cache", "true")
+    assert can_splice(spark, str(out)) == request.param.startswith("Raw")
+    yield
+    hadoop.unset("fs.file.impl")
+    hadoop.unset("fs.file.impl.disable.cache")
+
+
+def test_an_empty_report_is_an_empty_file(frame, out, either_store):
+    report_files.export_merged(frame("key string, value string", []), str(out))
+    assert out.read_bytes() == b"" and list(out.parent.glob("[!.]*")) == [out]
+
+
+def test_many_parts_merge_in_utf16_order_and_read_back_numbered(spark, frame, out, either_store):
     keys = [f"{first}{n}" for first in ("", "Z", "a", "～", "\U0001f3ac") for n in range(300)]
     lines = [f"{key}\tv" for key in sorted(keys, key=lambda key: key.encode("utf-16-be"))]
     merged = f"{out}.txt"
@@ -210,7 +228,7 @@ def test_many_parts_merge_in_utf16_order_and_read_back_numbered(spark, frame, ou
     with settings(spark, small_parts):
         report = frame("key string, value string", [(key, "v") for key in keys])
         report_files.write_report(report, str(out))
-        report_files.export_merged(spark, str(out), merged)
+        report_files.export_merged(report, merged)
         numbered = report_files.read_numbered_lines(spark, [merged]).drop("file_name")
         assert_rows(numbered, enumerate(lines, 1))
     assert len(list(out.glob("part-*"))) > 4 and Path(merged).read_bytes() == as_bytes(lines)
@@ -266,7 +284,7 @@ def test_validation_lists_every_line_that_is_not_ok(spark, source, out):
     "command, product",
     [
         (["report", "genre"], "part-*"),
-        (["reports", "--names", "genre", "--"], "genre.txt"),
+        (["reports", "--only", "genre"], "genre.txt"),
         (["load", "ratings"], "ratings/part-*"),
         (["load", "users"], "users/part-*"),
         (["load", "movies"], "movies/part-*"),

@@ -37,24 +37,22 @@ def test_scratch_lives_in_the_shared_folder_and_only_it_is_released(spark, tmp_p
 
 def test_without_a_shared_folder_only_local_mode_falls_back_to_a_temporary_one():
     def session(master):
-        context = SimpleNamespace(
-            master=master, applicationId=master, getCheckpointDir=lambda: None
-        )
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
         return SimpleNamespace(conf={}, sparkContext=context)
 
-    assert scratch.scratch_path(session("local[2]"), "table").startswith("file:")
+    assert scratch.shared_folder(session("local[2]")).startswith("file:")
     for master in ("yarn", "local-cluster[2,1,1024]"):
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-            scratch.scratch_path(session(master), "table")
+            scratch.shared_folder(session(master))
 
 
 def test_an_append_is_applied_once(spark, frame, tmp_path):
-    log = AppendTable(spark, str(tmp_path), SCHEMA)
+    writer, log = (AppendTable(spark, str(tmp_path), SCHEMA) for _ in range(2))
     for label in ("a/b_c", "d", "a/b_c"):
-        log.append(frame(SCHEMA, [(label, 1)]), label)
+        writer.append(frame(SCHEMA, [(label, 1)]), label)
+        assert label in log.labels()
     assert log.labels() == ["a/b_c", "d"]
     assert_rows(log.read(), [("a/b_c", 1), ("d", 1)])
-    assert_rows(log.read("d"), [("d", 1)])
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10m", "5k", "-1"])

@@ -7,34 +7,23 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelstats import cli
+from reelstats.catalog import SQL, STREAMS
 from reelstats.sources import stored_table
 from reelstats.sources.tables import SCHEMAS
-from reelstats.streaming import sql
-from reelstats.streaming.ingest import DedupeRatings, LoadRatings, UserUpserts
-from reelstats.streaming.means import GenreDaily, MovieStats, OneVoteMeans, SegmentMeans
-from reelstats.streaming.sources import replay_rows, watch_parquet, watch_text
-from reelstats.streaming.windows import RatingSessions, TrendingMovies
+from reelstats.streaming.ingest import LoadRatings
+from reelstats.streaming.means import GenreDaily, MovieStats, OneVoteMeans
+from reelstats.streaming.sources import replay_lines, replay_rows, watch_parquet, watch_text
+from reelstats.streaming.windows import RatingSessions
 from tests.comparing import assert_matches_sql, assert_rows
 
-# Each job with the table that it streams, its static tables, and its final state.
-JOBS = {
-    LoadRatings: ("rating_lines", [], sql.STREAM_LOAD_RATINGS),
-    DedupeRatings: ("ratings", [], sql.STREAM_DEDUPE_RATINGS),
-    UserUpserts: ("user_changes", ["users"], sql.STREAM_USER_UPSERTS),
-    MovieStats: ("ratings", ["movies"], sql.STREAM_MOVIE_STATS),
-    GenreDaily: ("ratings", ["movies"], sql.STREAM_GENRE_DAILY),
-    SegmentMeans: ("ratings", ["users"], sql.STREAM_SEGMENT_MEANS),
-    OneVoteMeans: ("ratings", [], sql.STREAM_ONE_VOTE_MEANS),
-    TrendingMovies: ("ratings", [], sql.STREAM_TRENDING_MOVIES),
-    RatingSessions: ("ratings", [], sql.STREAM_RATING_SESSIONS),
-}
-
-
-@pytest.mark.parametrize("job_type", JOBS, ids=lambda job_type: job_type.__name__)
+
+@pytest.mark.parametrize("name", STREAMS)
 def test_a_job_resumes_after_stops_before_and_after_a_commit(
-    spark, awkward, tmp_path, monkeypatch, job_type
+    spark, awkward, tmp_path, monkeypatch, name
 ):
-    source, static, definition = JOBS[job_type]
+    job_type, source, static = STREAMS[name]
+    definition = SQL["stream_" + name.replace("-", "_")]
     backlog, inbox = tmp_path / "backlog", tmp_path / "inbox"
     inbox.mkdir()
     shuffled = awkward.read(source).repartition(3)
@@ -76,6 +65,22 @@ def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(spark,
     assert spark.conf.getAll == before
 
 
+def test_a_replayed_line_keeps_a_leading_byte_order_mark(spark, frame, tmp_path):
+    lines = frame("rating_lines", [("\ufeff1,2,3",)] * 7)
+    loaded = LoadRatings(spark, str(tmp_path)).catch_up(replay_lines(lines.coalesce(1)))
+    assert_rows(loaded, [("\ufeff1", "2", 3.0, None)] * 7)
+
+
+def test_the_stream_command_catches_up_once(spark, awkward, tmp_path):
+    inbox, folder = str(tmp_path / "inbox"), str(tmp_path / "job")
+    awkward.ratings.write.parquet(inbox)
+    command = ["stream", "genre-daily", inbox, folder]
+    assert cli.main(command) == 1
+    assert [cli.main([*command, "--tables", awkward.folder]) for _ in range(2)] == [0, 0]
+    stored = GenreDaily(spark, folder, awkward.movies).read()
+    assert_matches_sql(stored, SQL["stream_genre_daily"], awkward.folder)
+
+
 def test_a_running_load_picks_up_new_files_and_quarantines(spark, tmp_path):
     inbox = Path(tmp_path, "inbox")
     inbox.mkdir()
