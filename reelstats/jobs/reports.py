@@ -1,14 +1,20 @@
-"""The report jobs: from a folder of text files to sorted text reports."""
+"""The report jobs: from a folder of text files to sorted text reports.
+
+However many reports are wanted, the ratings are joined to their raters at most once and summed
+once, into tallies per movie and segment. The reports and their quarantines come from the tallies.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelstats.operators.aggregates import pivot_means, stats_by_tag
 from reelstats.operators.filters import filter_present
-from reelstats.operators.sets import union_shards
-from reelstats.plans import core, reports
+from reelstats.operators.skew import fits_broadcast, lookup
+from reelstats.plans import core, inputs, reports
 from reelstats.session import concurrently
 from reelstats.sources.delivery import Delivery, accepted, rejected
 from reelstats.sources.files import join_path, refuse_existing
@@ -18,48 +24,45 @@ from reelstats.sources.scratch import materialize, materialize_all
 
 STAGED_FOLDER = "staged"
 
-Staged = Mapping[str, DataFrame]
-
 
 @dataclass(frozen=True)
 class Report:
-    """How a report is rendered, whether it reads users, and whose numbers it depends on."""
+    """How a report is rendered from tallies and movies, and the raters' segment that it needs."""
 
-    render: Callable[[Staged], DataFrame]
-    reads_users: bool = False
-    checks: tuple[str, ...] = ("ratings",)
+    render: Callable[[DataFrame, DataFrame], DataFrame]
+    segment: str | None = None
 
 
-def _full_movies(staged: Staged) -> DataFrame:
-    """The movie lines with three fields. Only the movie report accepts a title alone."""
-    return filter_present(staged["movies"], "genres")
+def _render_movies(tallies: DataFrame, movies: DataFrame) -> DataFrame:
+    stats = core.titled_stats(stats_by_tag(tallies, "movie_id"), movies)
+    return reports.movie_report_with_footer(stats)
 
 
-def _render_movies(staged: Staged) -> DataFrame:
-    stats = core.movie_rating_stats(accepted(staged["ratings"]), staged["movies"])
-    return reports.movie_report_with_footer(stats)
+def _render_genres(tallies: DataFrame, movies: DataFrame) -> DataFrame:
+    totals = stats_by_tag(tallies, "movie_id")
+    return reports.genre_report(core.genre_stats(totals, _with_three_fields(movies)))
 
 
-def _render_genres(staged: Staged) -> DataFrame:
-    stats = core.genre_rating_stats(accepted(staged["ratings"]), _full_movies(staged))
-    return reports.genre_report(stats)
+def _render_genders(tallies: DataFrame, movies: DataFrame) -> DataFrame:
+    means = pivot_means(tallies, "movie_id", "gender", core.GENDER_COLUMNS)
+    return reports.gender_report(core.with_labels(means, _with_three_fields(movies)))
 
 
-def _render_genders(staged: Staged) -> DataFrame:
-    ratings, users = accepted(staged["ratings"]), staged["users"]
-    return reports.gender_report(core.ratings_by_gender(ratings, users, _full_movies(staged)))
+def _render_ages(tallies: DataFrame, movies: DataFrame) -> DataFrame:
+    means = pivot_means(tallies, "movie_id", "age_group", core.AGE_COLUMNS)
+    return reports.age_report(core.with_labels(means, _with_three_fields(movies)))
 
 
-def _render_ages(staged: Staged) -> DataFrame:
-    ratings, users = accepted(staged["ratings"]), accepted(staged["users"])
-    return reports.age_report(core.ratings_by_age_group(ratings, users, _full_movies(staged)))
+def _with_three_fields(movies: DataFrame) -> DataFrame:
+    """Only the movie report accepts a line that has a title but no genres."""
+    return filter_present(movies, "genres")
 
 
 REPORTS = {
     "movie": Report(_render_movies),
     "genre": Report(_render_genres),
-    "gender": Report(_render_genders, reads_users=True),
-    "age": Report(_render_ages, reads_users=True, checks=("ratings", "users")),
+    "gender": Report(_render_genders, "gender"),
+    "age": Report(_render_ages, "age_group"),
 }
 
 
@@ -73,16 +76,22 @@ def run_report(
 ) -> DataFrame:
     """Publish one report as the folder ``output_dir`` and return its rows.
 
-    A bad number that the report depends on fails a strict run; a lenient run sets the line aside
-    in ``output_dir/_quarantine``. A run that fails publishes nothing.
+    A bad number that the report depends on fails a strict run. A lenient run lists such lines,
+    each with its number of copies, in ``output_dir/_quarantine``. A failed run publishes nothing.
     """
     report, delivery = _report(name), Delivery(spark, input_dir)
     delivery.refuse_to_replace(output_dir)
     if not overwrite:
         refuse_existing(spark, output_dir)
-    parsed = _parse(delivery, [report], strict)
-    staged = dict(zip(parsed, materialize_all(*parsed.values())))
-    return _publish(report, staged, output_dir, overwrite)
+    segments = _segments([report])
+    parsed = _parse(delivery, segments, strict)
+    if segments:
+        parsed["users"] = materialize(parsed["users"])
+        if not fits_broadcast(parsed["users"]):
+            # The search for hot users would parse all the text a second time.
+            parsed["ratings"] = materialize(parsed["ratings"])
+    tallies, parsed["movies"] = materialize_all(_tally(parsed, segments), parsed["movies"])
+    return _publish(report, tallies, parsed, output_dir, overwrite)
 
 
 def run_reports(
@@ -90,20 +99,20 @@ def run_reports(
 ) -> dict[str, str]:
     """Produce the named reports over earlier output and return the path of each one's file.
 
-    The text is parsed once, into ``output_dir/staged``. Each report is published as the folder
-    ``output_dir/<name>`` and as the single file ``output_dir/<name>.txt``. Every piece appears
-    whole or not at all, so a stopped run is completed by starting it again.
+    The input files are staged as typed tables in ``output_dir/staged``. Each report is published
+    as the folder ``output_dir/<name>`` and as the single file ``output_dir/<name>.txt``. Every
+    piece appears whole or not at all, so a stopped run is completed by starting it again.
     """
     chosen = {name: _report(name) for name in names}
-    if not chosen:
-        raise ValueError("name at least one report")
     delivery, staged_dir = Delivery(spark, input_dir), join_path(output_dir, STAGED_FOLDER)
     delivery.refuse_to_replace(staged_dir, *(join_path(output_dir, name) for name in chosen))
-    staged = publish_tables(staged_dir, **_parse(delivery, list(chosen.values()), strict))
+    segments = _segments(list(chosen.values()))
+    staged = publish_tables(staged_dir, **_parse(delivery, segments, strict))
+    tallies = materialize(_tally(staged, segments))
 
     def deliver(name: str) -> str:
         parts, merged = join_path(output_dir, name), join_path(output_dir, f"{name}.txt")
-        rows = _publish(chosen[name], staged, parts, overwrite=True)
+        rows = _publish(chosen[name], tallies, staged, parts, overwrite=True)
         export_merged(rows, merged, overwrite=True, parts=parts)
         return merged
 
@@ -116,19 +125,39 @@ def _report(name: str) -> Report:
     return REPORTS[name]
 
 
-def _parse(delivery: Delivery, wanted: Sequence[Report], strict: bool) -> Staged:
-    """The inputs and columns that the ``wanted`` reports read."""
-    checked = {name for report in wanted for name in report.checks if strict}
-    ratings = delivery.ratings(strict="ratings" in checked).drop("ts")
-    movies = delivery.movies(min_fields=2)
-    if not any(report.reads_users for report in wanted):
-        return {"ratings": ratings.drop("user_id"), "movies": movies}
-    users = delivery.users(strict="users" in checked)
-    return {"ratings": ratings, "movies": movies, "users": users}
+def _segments(wanted: Sequence[Report]) -> list[str]:
+    return [report.segment for report in wanted if report.segment]
+
 
+def _parse(delivery: Delivery, segments: Sequence[str], strict: bool) -> dict[str, DataFrame]:
+    """Users are read only for a segment, and a bad age matters only to age groups."""
+    parsed = {
+        "ratings": delivery.ratings(strict).drop("ts"),
+        "movies": delivery.movies(min_fields=2),
+    }
+    if segments:
+        parsed["users"] = delivery.users(strict and "age_group" in segments)
+    return parsed
 
-def _publish(report: Report, staged: Staged, path: str, overwrite: bool) -> DataFrame:
-    rows = materialize(report.render(staged))
-    bad_lines = union_shards(*(rejected(staged[name]) for name in report.checks))
-    write_report(rows, path, overwrite, quarantine=bad_lines)
+
+def _tally(parsed: Mapping[str, DataFrame], segments: Sequence[str]) -> DataFrame:
+    """Sum the ratings per movie and segment. Each bad line stays a group of its own."""
+    ratings = parsed["ratings"]
+    if segments:
+        raters = inputs.user_attributes(parsed["users"]).select("user_id", *segments)
+        ratings = lookup(ratings, raters, "user_id", "left")
+    bad_file = F.when(F.col("bad_line").isNotNull(), F.col("file_name")).alias("file_name")
+    return ratings.groupBy("movie_id", *segments, bad_file, "bad_line").agg(
+        F.sum("rating").alias("sum_rating"), F.count("*").alias("n_ratings")
+    )
+
+
+def _publish(
+    report: Report, tallies: DataFrame, parsed: Mapping[str, DataFrame], path: str, overwrite: bool
+) -> DataFrame:
+    rows = materialize(report.render(accepted(tallies), parsed["movies"]))
+    bad_lines = rejected(tallies, "n_ratings")
+    if report.segment == "age_group":
+        bad_lines = bad_lines.union(rejected(parsed["users"]).groupBy("file_name", "line").count())
+    write_report(rows, path, overwrite, quarantine=bad_lines.toDF("file_name", "line", "n_lines"))
     return rows

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from reelstats.models.holdout import HOLDOUT_SUFFIX, evaluation, publish_evaluated
 from reelstats.models.profiles import common_genres, genre_flags, genre_mask
-from reelstats.operators.graph import RatingGraph, rating_graph
+from reelstats.operators.skew import lookup, spread_by_key
 from reelstats.plans import inputs
-from reelstats.sources.scratch import materialize
+from reelstats.sources.scratch import materialize, materialize_all
 
 # Average movies added to each user's history, so that a short history says little.
 _USER_DAMPING = 2
@@ -22,51 +22,58 @@ def predict_movie_genres(
 ) -> DataFrame:
     """Predict a genre for each movie with ``min_users`` raters that has none or is held out.
 
-    The prediction is the genre that the movie's raters favour most, compared with all raters.
-    Writes the ``predictions``, and an ``evaluation`` of their hit rate on the held-out movies
-    beside that of the best constant guess.
+    The prediction is the genre that the movie's raters favour most, compared with all raters; it
+    is null only if no movie has a genre to learn from. Writes the ``predictions``, and an
+    ``evaluation`` of their hit rate on the held-out movies beside the best constant guess's.
     """
     listed = inputs.movie_genre_sets(movies)
     listed = materialize(listed.withColumn("held_out", F.col("movie_id").endswith(holdout_suffix)))
     teaches = ~F.col("held_out") & (F.size("genres") > 0)
-    labelled = listed.where(teaches)
-    genres = common_genres(labelled)
-    links = inputs.rating_links(ratings)
-    with rating_graph(links, distinct=True, values_per_node=len(genres)) as graph:
-        guesses = _favoured_genres(graph, labelled, genres).where(F.col("n_users") >= min_users)
-        predicted = materialize(listed.where(~teaches).join(graph.name_movies(guesses), "movie_id"))
-
-    cases = predicted.where(F.size("genres") > 0)
-    n_cases = F.col("n_cases")
-    n_hits = F.count_if(F.array_contains("genres", F.col("predicted_genre")))
-    constant = cases.select(F.explode("genres")).groupBy("col").count().agg(F.max("count")).scalar()
-    result = cases.agg(F.count("*").alias("n_cases"), n_hits.alias("n_hits")).select(
-        *evaluation(
-            "hit_rate", F.try_divide("n_hits", n_cases), F.try_divide(constant, n_cases), n_cases
-        )
+    labelled, targets = listed.where(teaches), listed.where(~teaches)
+    genres, links = common_genres(labelled), inputs.rating_links(ratings)
+    histories, raters = materialize_all(
+        _histories(links, labelled, genres), lookup(links, targets, "movie_id", "semi").distinct()
     )
-    predictions = predicted.select("movie_id", "held_out", "predicted_genre")
-    return publish_evaluated(output_dir, "predictions", predictions, result)
+
+    leanings = _leanings(histories)
+    totals = F.array(*(F.zeroifnull(F.sum(column)) for column in leanings.columns[1:]))
+    audiences = lookup(raters, leanings, "user_id", "left").groupBy("movie_id")
+    audiences = audiences.agg(F.count("*").alias("n"), totals.cast("array<double>").alias("totals"))
+    strongest = (F.array_position("totals", F.array_max("totals")) - 1).cast("int")
+    guess = F.get(F.lit(genres).cast("array<string>"), strongest).alias("predicted_genre")
+    guesses = audiences.where(F.col("n") >= min_users).select("movie_id", guess)
+    predicted = materialize(targets.join(guesses, "movie_id"))
+    predictions = predicted.drop("genres")
+    return publish_evaluated(output_dir, "predictions", predictions, _hit_rates(predicted))
 
 
-def _favoured_genres(graph: RatingGraph, labelled: DataFrame, genres: list[str]) -> DataFrame:
-    """``n_users`` and ``predicted_genre`` per movie; null if there is no genre to learn."""
-    n_users = F.count("*").alias("n_users")
-    if not genres:
-        no_genre = F.lit(None).cast("string").alias("predicted_genre")
-        return graph.edges.groupBy("movie").agg(n_users, no_genre)
-    columns = [f"genre_{n}" for n in range(len(genres))]
-    masks = graph.movies.join(labelled, "movie_id", "left").select("movie", genre_mask(genres))
-    counts = (F.count_if(flag == 1).alias(name) for name, flag in zip(columns, genre_flags(genres)))
-    counted = ("labelled", *columns)
-    histories = materialize(graph.to_users(masks, F.count("mask").alias("labelled"), *counts))
+def _histories(links: DataFrame, labelled: DataFrame, genres: list[str]) -> DataFrame:
+    """Per user, ``n`` ratings of labelled movies, then a column per genre that counts its own."""
+    rated = lookup(links, labelled.select("movie_id", genre_mask(genres)), "movie_id")
+    counts = (F.sum(flag).alias(f"genre_{n}") for n, flag in enumerate(genre_flags(genres)))
+    by_user = spread_by_key(rated, "user_id", keys_like=links).groupBy("user_id")
+    return by_user.agg(F.count("*").alias("n"), *counts)
 
-    overall = histories.agg(*(F.zeroifnull(F.sum(c)).alias(c) for c in counted)).first()
-    n = F.col("labelled")
-    usual = {name: overall[name] / max(overall["labelled"], 1) for name in columns}
-    excess = (((F.col(c) - n * usual[c]) / (n + _USER_DAMPING)).alias(c) for c in columns)
-    totals = F.array(*map(F.sum, columns)).alias("totals")
-    movies = graph.to_movies(histories.select("user", *excess), n_users, totals)
-    strongest = F.array_position("totals", F.array_max("totals")).cast("int")
-    genre = F.element_at(F.lit(genres), strongest)
-    return movies.select("movie", "n_users", genre.alias("predicted_genre"))
+
+def _leanings(histories: DataFrame) -> DataFrame:
+    """How much larger each genre's share is in a user's history than in everyone's."""
+    _, *counted = histories.columns
+    total, *totals = histories.agg(*(F.zeroifnull(F.sum(name)) for name in counted)).first()
+    n = F.col("n")
+    excess = (
+        ((F.col(name) - n * (overall / max(total, 1))) / (n + _USER_DAMPING)).alias(name)
+        for name, overall in zip(counted[1:], totals)
+    )
+    return histories.select("user_id", *excess)
+
+
+def _hit_rates(predicted: DataFrame) -> DataFrame:
+    entries = predicted.select("predicted_genre", F.posexplode("genres").alias("place", "genre"))
+    per_genre = entries.groupBy("genre").agg(
+        F.count("*").alias("n_movies"),
+        F.count_if(F.col("genre") == F.col("predicted_genre")).alias("n_hits"),
+        F.count_if(F.col("place") == 0).alias("n_first"),
+    )
+    n_cases = F.sum("n_first")
+    rates = F.sum("n_hits") / n_cases, F.max("n_movies") / n_cases
+    return per_genre.agg(*evaluation("hit_rate", *rates, n_cases))

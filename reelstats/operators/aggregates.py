@@ -44,9 +44,19 @@ def conditional_means(
 
 
 def pivot_means(cells: DataFrame, key: str, segment: str, columns: Mapping[str, str]) -> DataFrame:
-    """Widen ``stats_by_segment`` rows; a segment that nobody is in still gets its column."""
-    wide = cells.groupBy(key).pivot(segment, list(columns)).agg(F.max("avg_rating"))
-    return wide.toDF(key, *columns.values())
+    """The same wide form from rows of ``sum_rating`` and ``n_ratings``; other segments drop.
+
+    A segment that nobody is in still gets its column. ``GroupedData.pivot`` would shuffle twice.
+    """
+
+    def total(value: str, column: str) -> Column:
+        return F.sum(F.when(F.col(segment) == value, F.col(column)))
+
+    means = (
+        F.try_divide(total(value, "sum_rating"), total(value, "n_ratings")).alias(name)
+        for value, name in columns.items()
+    )
+    return cells.where(F.col(segment).isin(*columns)).groupBy(key).agg(*means)
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

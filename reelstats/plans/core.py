@@ -1,13 +1,12 @@
 """The analyses behind the four reports, as typed tables with unrounded means."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.audience import AGE_GROUPS, GENDERS
 from reelstats.operators.aggregates import (
     conditional_means,
+    mean_of_totals,
     stats_by_key,
     stats_by_segment,
     stats_by_tag,
@@ -32,10 +31,26 @@ def with_titles(totals: DataFrame, movies: DataFrame) -> DataFrame:
     return join_movies(totals, filter_titled(inputs.movie_titles(movies)), aggregated=True)
 
 
+def with_labels(means: DataFrame, movies: DataFrame) -> DataFrame:
+    """Add ``title`` after ``movie_id`` in per-movie rows; an unknown movie is titled by its id."""
+    titled = label_with_fallback(means, inputs.movie_titles(movies), aggregated=True)
+    return titled.select("movie_id", "title", *means.drop("movie_id").columns)
+
+
+def titled_stats(totals: DataFrame, movies: DataFrame) -> DataFrame:
+    """``movie_rating_stats`` from each movie's ``sum_rating`` and ``n_ratings``."""
+    return with_titles(totals, movies).select("movie_id", "title", mean_of_totals(), "n_ratings")
+
+
+def genre_stats(totals: DataFrame, movies: DataFrame) -> DataFrame:
+    """``genre_rating_stats`` from each movie's ``sum_rating`` and ``n_ratings``."""
+    entries = totals.join(inputs.movie_genre_entries(movies), "movie_id")
+    return stats_by_tag(entries, "genre").select("genre", "avg_rating", "n_ratings")
+
+
 def movie_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Mean and count per rated, titled movie. Movies that share a title stay apart."""
-    stats = with_titles(movie_totals(ratings), movies)
-    return stats.select("movie_id", "title", "avg_rating", "n_ratings")
+    return titled_stats(movie_totals(ratings), movies)
 
 
 def contenders(stats: DataFrame, min_count: int = MIN_RATINGS) -> DataFrame:
@@ -61,18 +76,19 @@ def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
     Ratings are summed per movie first, so only those sums are joined and repeated.
     """
-    entries = movie_totals(ratings).join(inputs.movie_genre_entries(movies), "movie_id")
-    return stats_by_tag(entries, "genre").select("genre", "avg_rating", "n_ratings")
+    return genre_stats(movie_totals(ratings), movies)
 
 
 def ratings_by_gender(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Each movie's mean among men and among women. Unknown movies are titled by their id."""
-    return _cross_tab(ratings, inputs.user_genders(users), movies, "gender", GENDER_COLUMNS)
+    rated = join_users(inputs.given_ratings(ratings), inputs.user_genders(users))
+    return with_labels(conditional_means(rated, "movie_id", "gender", GENDER_COLUMNS), movies)
 
 
 def ratings_by_age_group(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Each movie's mean in each age group. Unknown movies are titled by their id."""
-    return _cross_tab(ratings, inputs.user_age_groups(users), movies, "age_group", AGE_COLUMNS)
+    rated = join_users(inputs.given_ratings(ratings), inputs.user_age_groups(users))
+    return with_labels(conditional_means(rated, "movie_id", "age_group", AGE_COLUMNS), movies)
 
 
 def movie_age_group_stats(ratings: DataFrame, users: DataFrame) -> DataFrame:
@@ -88,16 +104,3 @@ def enrich_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> D
     return enriched.withColumnRenamed("title", "label").select(
         "user_id", "movie_id", "rating", "ts", "gender", "age_group", "label", "genres"
     )
-
-
-def _cross_tab(
-    ratings: DataFrame,
-    raters: DataFrame,
-    movies: DataFrame,
-    segment: str,
-    columns: Mapping[str, str],
-) -> DataFrame:
-    rated = join_users(inputs.given_ratings(ratings), raters)
-    means = conditional_means(rated, "movie_id", segment, columns)
-    titled = label_with_fallback(means, inputs.movie_titles(movies), aggregated=True)
-    return titled.select("movie_id", "title", *columns.values())

@@ -12,7 +12,7 @@ from reelstats.operators.ordering import with_rank
 from reelstats.operators.sets import union_shards
 from reelstats.operators.skew import lookup
 from reelstats.plans import inputs
-from reelstats.session import concurrently
+from reelstats.session import concurrently, shuffle_partitions
 
 # Sketches hold 2**14 entries, for a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -38,9 +38,14 @@ def approx_audience_overlap(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     raters = _genre_raters(ratings, movies).groupBy("genre")
     sketches = raters.agg(F.theta_sketch_agg("rater", SKETCH_BITS).alias("sketch"))
     sketches = with_rank(sketches, ["genre"])
-    later = sketches.toDF("genre_b", "sketch_b", "rank_b").where(F.col("rank_b") > 1)
-    later = later.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("rank_b") - 1)))
-    pairs = later.join(sketches.toDF("genre_a", "sketch_a", "rank"), "rank")
+    # Each result row starts as two numbers, and gets its sketches only once the rows are spread.
+    rank_b = F.col("rank_b")
+    pairs = sketches.select(F.col("rank").alias("rank_b")).where(rank_b > 1)
+    pairs = pairs.withColumn("rank_a", F.explode(F.sequence(F.lit(1), rank_b - 1)))
+    pairs = pairs.repartition(shuffle_partitions(ratings.sparkSession), "rank_a", "rank_b")
+    for side in "ab":
+        named = sketches.toDF(*(f"{column}_{side}" for column in sketches.columns))
+        pairs = lookup(pairs, named, f"rank_{side}")
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return pairs.select(

@@ -6,7 +6,7 @@ Repeated ratings always count. Ids are text and match exactly.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.functions.audience import GENDERS
+from reelstats.functions.audience import GENDERS, age_group
 from reelstats.functions.catalogue import genre_entries, genre_set
 from reelstats.functions.numbers import is_finite
 from reelstats.operators.filters import filter_categories, filter_present
@@ -75,6 +75,13 @@ def user_age_groups(users: DataFrame) -> DataFrame:
     return bucketize(ages, "age").drop("age")
 
 
+def user_attributes(users: DataFrame) -> DataFrame:
+    """``user_genders`` and ``user_age_groups`` in one table, null where either drops the user."""
+    gender = F.when(F.max("gender").isin(*GENDERS), F.max("gender"))
+    accounts = filter_present(users, "user_id").groupBy("user_id")
+    return accounts.agg(gender.alias("gender"), age_group(F.max("age")).alias("age_group"))
+
+
 def user_profiles(users: DataFrame) -> DataFrame:
     """Each user's greatest pair of gender and age, as ``gender`` and ``age_group``."""
     return bucketize(dedupe_dimension(users, "user_id", "gender", "age"), "age").drop("age")

@@ -43,10 +43,10 @@ def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("bad_line").isNull()).drop("bad_line")
 
 
-def rejected(parsed: DataFrame) -> DataFrame:
-    """The ``file_name`` and ``line`` of the parsed rows whose number is bad."""
-    bad_line = F.col("bad_line")
-    return parsed.where(bad_line.isNotNull()).select("file_name", bad_line.alias("line"))
+def rejected(parsed: DataFrame, *columns: str) -> DataFrame:
+    """The ``file_name``, ``line`` and any other ``columns`` of the rows whose number is bad."""
+    bad = parsed.where(F.col("bad_line").isNotNull())
+    return bad.select("file_name", F.col("bad_line").alias("line"), *columns)
 
 
 def _parse(

@@ -5,7 +5,6 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.functions.audience import GENDERS, age_group
 from reelstats.functions.dates import utc_day
 from reelstats.jobs.maintenance import VOTE_KEY, VOTE_ORDER, VOTE_SCHEMA, latest_votes
 from reelstats.operators.aggregates import mean_of_totals, stats_by_key, stats_by_segment
@@ -36,8 +35,7 @@ class MovieStats(StatefulJob):
 
     def read(self) -> DataFrame:
         """``is_top`` is worked out from the stored totals, so no former leader keeps the flag."""
-        titled = core.with_titles(self.table.read(), self.movies)
-        stats = titled.select("movie_id", "title", mean_of_totals(), "n_ratings")
+        stats = core.titled_stats(self.table.read(), self.movies)
         leader = core.best_movie(stats).select("movie_id").scalar()
         return stats.withColumn("is_top", F.col("movie_id").eqNullSafe(leader))
 
@@ -84,10 +82,7 @@ class SegmentMeans(StreamJob):
 
     @cached_property
     def _raters(self) -> DataFrame:
-        """Each user's greatest gender and, chosen separately, the group of their greatest age."""
-        gender = F.when(F.max("gender").isin(*GENDERS), F.max("gender"))
-        segments = (gender.alias("gender"), age_group(F.max("age")).alias("age_group"))
-        return materialize(self.users.groupBy("user_id").agg(*segments))
+        return materialize(inputs.user_attributes(self.users))
 
 
 class OneVoteMeans(StreamJob):

@@ -32,9 +32,10 @@ class TrendingMovies(StreamJob):
 
     def store(self, batch: DataFrame, label: str) -> None:
         stretch = F.floor(F.unix_date("day") / self.days)
-        around = F.explode(F.array(stretch - 1, stretch, stretch + 1)).alias("stretch")
         arrived = trends.daily_movie_totals(batch).drop("avg_rating")
-        touched = arrived.select("movie_id", around).distinct()
+        touched = arrived.select("movie_id", stretch.alias("own")).distinct()
+        around = F.explode(F.sequence(F.col("own") - 1, F.col("own") + 1))
+        touched = touched.select("movie_id", around.alias("stretch"))
 
         def nearby(days: DataFrame) -> DataFrame:
             near = days.withColumn("stretch", stretch).join(touched, touched.columns, "semi")

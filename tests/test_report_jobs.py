@@ -136,12 +136,13 @@ def test_a_bad_age_fails_only_the_age_report(spark, source, out):
 
 
 def test_lenient_run_quarantines_bad_lines(spark, source, out):
+    add_line(source / "ratings_1.txt", "1,2,,0")
     add_line(source / "ratings_1.txt", "1,2,,0")
     add_line(source / "users.txt", "1,M,old")
     run_report(spark, "age", str(source), str(out), strict=False)
     assert parts_of(out) == as_bytes(EXPECTED["age"])
     quarantine = spark.read.parquet(str(out / "_quarantine"))
-    assert_rows(quarantine, [("ratings_1.txt", "1,2,,0"), ("users.txt", "1,M,old")])
+    assert_rows(quarantine, [("ratings_1.txt", "1,2,,0", 2), ("users.txt", "1,M,old", 1)])
     assert report_files.read_report(spark, str(out)).count() == len(EXPECTED["age"])
 
 
