@@ -2,10 +2,10 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.operators.skew import lookup
+from reelstats.operators.skew import fits_broadcast, lookup
 from reelstats.sources.scratch import materialize
 
 
@@ -31,6 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         else:
             renamed = lookup(labels, names.toDF("label", "merged"), "label", "left")
             labels = renamed.select("node", F.coalesce("merged", "label").alias("label"))
+            if not fits_broadcast(names):
+                labels = materialize(labels)
 
         merged = lookup(edges, names.toDF("a", "x"), "a")
         merged = lookup(merged, names.toDF("b", "y"), "b", keys_like=edges)
@@ -42,5 +44,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def _ends(node: str, neighbour: str):
+def _ends(node: str, neighbour: str) -> Column:
     return F.struct(F.col(node).alias("node"), F.col(neighbour).alias("neighbour"))

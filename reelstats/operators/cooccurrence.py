@@ -8,6 +8,7 @@ shared among all tiles, and no basket is capped or left out.
 
 import math
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,18 @@ from reelstats.session import shuffle_partitions
 # The number of item pairs that one tile is expected to count; it bounds a task's memory.
 PAIRS_PER_TILE = 8_000_000
 
+# Tiles may be this many times smaller in order to keep all cores busy.
+_MAX_TILE_SPLIT = 16
+
+# The number of items that the largest basket is expected to have in one block.
+_ITEMS_PER_PIECE = 500_000
+
+
+class _Size(NamedTuple):
+    n_memberships: int
+    n_pairs: float
+    largest_basket: int
+
 
 def shared_basket_counts(
     memberships: DataFrame,
@@ -31,9 +44,11 @@ def shared_basket_counts(
 
     ``memberships`` has no nulls and is read twice, so it should be a written table.
     """
-    n_memberships, n_pairs = _measure(memberships, basket, min_count - 1)
+    size = _measure(memberships, basket, min_count - 1)
     partitions = shuffle_partitions(memberships.sparkSession)
-    n_blocks = math.ceil(math.sqrt(max(n_pairs / pairs_per_tile, partitions)))
+    full_tiles = (size.n_pairs + size.n_memberships) / pairs_per_tile
+    n_tiles = max(full_tiles, min(partitions, full_tiles * _MAX_TILE_SPLIT), 1)
+    n_blocks = math.ceil(max(math.sqrt(n_tiles), size.largest_basket / _ITEMS_PER_PIECE))
 
     block = F.pmod(F.xxhash64(item), F.lit(n_blocks))
     pieces = memberships.groupBy(*basket, block).agg(F.sort_array(F.collect_set(item)))
@@ -45,7 +60,7 @@ def shared_basket_counts(
         .where((row < column) | ((row == column) & (F.size("left") > 1)))
         .select(tile.alias("tile"), "left", "right")
     )
-    if n_memberships > pairs_per_tile:
+    if size.n_memberships > pairs_per_tile:
         # Hot items send the same few pieces to their tiles again and again.
         tiles = tiles.groupBy(*tiles.columns).agg(F.count("*").alias("copies"))
     else:
@@ -62,18 +77,19 @@ def shared_basket_counts(
     )
 
 
-def _measure(memberships: DataFrame, basket: Sequence[str], n_probed: int) -> tuple[int, float]:
-    """Count the memberships, and the pairs in all baskets but the ``n_probed`` largest."""
+def _measure(memberships: DataFrame, basket: Sequence[str], n_probed: int) -> _Size:
+    """Size up the work from one row per power of two; the ``n_probed`` largest form no pairs."""
     sizes = memberships.groupBy(*basket).agg(F.count("*").alias("size"))
     magnitudes = sizes.groupBy(F.floor(F.log2("size"))).agg(
-        F.count("*"), F.sum("size"), F.sum(F.pow("size", 2))
+        F.max("size"), F.count("*"), F.sum("size"), F.sum(F.pow("size", 2))
     )
-    n_baskets, n_memberships, n_pairs = 0, 0, 0.0
-    for _, baskets, members, pairs in sorted(magnitudes.collect(), reverse=True):
+    n_baskets, n_memberships, n_pairs, largest_basket = 0, 0, 0.0, 0
+    for _, largest, baskets, members, pairs in sorted(magnitudes.collect(), reverse=True):
         n_baskets += baskets
         n_memberships += members
         n_pairs += pairs if n_baskets > n_probed else 0
-    return n_memberships, n_pairs
+        largest_basket = max(largest_basket, largest)
+    return _Size(n_memberships, n_pairs, largest_basket)
 
 
 def _tile_counter(min_count: int) -> Callable[[pa.Table], pa.Table]:

@@ -103,4 +103,4 @@ def spread_by_key(rows: DataFrame, key: str, keys_like: DataFrame | None = None)
     Later groupings that include ``key`` share this one shuffle when no key is hot.
     """
     hot = HotKeys.of(rows if keys_like is None else keys_like, key)
-    return hot.salt(rows).repartition(hot.partitions, *hot.salted_columns).drop(_SALT)
+    return hot.salt(rows).repartition(*hot.salted_columns).drop(_SALT)

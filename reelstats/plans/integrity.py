@@ -18,6 +18,10 @@ from reelstats.sources.scratch import materialize
 LOW_VOTE = 1.0
 HIGH_VOTE = 5.0
 
+# A push has at least this many times the usual share of such votes. On a very popular movie a far
+# smaller rise would be beyond chance too, yet most of its voters would be ordinary ones.
+_MIN_EXCESS = 2
+
 
 def approx_copycat_accounts(
     ratings: DataFrame, min_similarity: float = 0.8, min_movies: int = 10, miss_rate: float = 0.01
@@ -75,11 +79,11 @@ def _shared_buckets(
         return F.xxhash64(F.lit(number), *(F.min(F.xxhash64(F.lit(n), "movie")) for n in seeds))
 
     hashed = links.select("user_id", F.xxhash64("movie_id").alias("movie"))
-    hashed = spread_by_key(hashed, "user_id")
+    hashed = spread_by_key(hashed, "user_id").distinct()
     accounts = hashed.groupBy("user_id").agg(
-        F.count("*").alias("n_links"), F.array(*map(band, range(n_bands))).alias("buckets")
+        F.count("*").alias("n_movies"), F.array(*map(band, range(n_bands))).alias("buckets")
     )
-    active = accounts.where(F.col("n_links") >= min_movies)
+    active = accounts.where(F.col("n_movies") >= min_movies)
     buckets = materialize(active.select("user_id", F.explode("buckets").alias("bucket")))
     shared = buckets.groupBy("bucket").count().where(F.col("count") > 1)
     return materialize(lookup(buckets, shared, "bucket", "semi"))
@@ -193,5 +197,5 @@ def _push_evidence(votes: DataFrame, min_accounts: int) -> DataFrame:
     usual = (alike - F.col("extreme_that_day") + 1) / (other_votes + 10)
     rest = F.when(k < n, (n - k) * F.log((n - k) / (n * (1 - usual)))).otherwise(0.0)
     evidence = k * F.log(k / (n * usual)) + rest
-    unusual = days.where(k > n * usual)
+    unusual = days.where(k >= _MIN_EXCESS * n * usual)
     return unusual.select("movie_id", "day", "direction", evidence.alias("evidence"))

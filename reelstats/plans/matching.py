@@ -1,6 +1,6 @@
 """Finding catalogue entries that are one movie under different ids and spellings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.catalogue import genre_set, plain_name, release_year
@@ -90,7 +90,7 @@ def _slip_keys(entries: DataFrame) -> DataFrame:
     return cuts.select("movie_id", *_key("context", shortened))
 
 
-def _key(*parts):
+def _key(*parts: str | Column) -> list[Column]:
     """A 128-bit digest in two columns, wide enough that unrelated entries never meet."""
     return [F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low")]
 

@@ -2,13 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.operators.components import connected_components
 from reelstats.operators.filters import MIN_RATINGS
 from reelstats.operators.graph import RatingGraph, rating_graph
 from reelstats.operators.ordering import best_first, number_rows
+from reelstats.operators.peeling import peel
 from reelstats.operators.sets import union_shards
 from reelstats.operators.skew import lookup
 from reelstats.plans import inputs
@@ -26,9 +27,10 @@ class Offsets:
 
 def fit_offsets(graph: RatingGraph, iterations: int, damping: float) -> Offsets:
     """Alternate between movie and user offsets, each damped by ``damping`` neutral ratings."""
-    _require_iterations(iterations)
+    if iterations < 1:
+        raise ValueError("at least one iteration is needed")
     mean = graph.edges.agg(F.zeroifnull(F.avg("rating"))).first()[0]
-    offset = (F.sum(F.col("rating") - mean - F.col("offset")) / (F.count("*") + damping))
+    offset = F.sum(F.col("rating") - mean - F.col("offset")) / (F.count("*") + damping)
     figures = (offset.alias("offset"), *_plain_figures())
     movies = graph.edges.withColumn("offset", F.lit(0.0)).groupBy("movie").agg(*figures)
     for _ in range(iterations):
@@ -102,16 +104,8 @@ def rating_graph_components(ratings: DataFrame) -> DataFrame:
 
 def dense_rating_core(ratings: DataFrame, min_degree: int = MIN_RATINGS) -> DataFrame:
     """The largest set of users and movies in which each has ``min_degree`` partners in the set."""
-    degree = F.count("*").alias("degree")
-    qualifies = F.col("degree") >= min_degree
     with rating_graph(inputs.rating_links(ratings), distinct=True) as graph:
-        movies = materialize(graph.edges.groupBy("movie").agg(degree).where(qualifies))
-        n_before, n_movies = None, movies.count()
-        # Movies only ever leave, so an unchanged count means that nothing more will.
-        while n_movies != n_before:
-            users = materialize(graph.to_users(movies.select("movie"), degree).where(qualifies))
-            movies = materialize(graph.to_movies(users.select("user"), degree).where(qualifies))
-            n_before, n_movies = n_movies, movies.count()
+        users, movies = peel(graph, min_degree)
         members = {"user": graph.name_users(users), "movie": graph.name_movies(movies)}
     return union_shards(
         *(
@@ -125,10 +119,5 @@ def _rated_links(ratings: DataFrame) -> DataFrame:
     return inputs.finite_ratings(ratings, "user_id").select("user_id", "movie_id", "rating")
 
 
-def _plain_figures():
+def _plain_figures() -> tuple[Column, Column]:
     return F.count("*").alias("n_ratings"), F.avg("rating").alias("avg_rating")
-
-
-def _require_iterations(iterations: int) -> None:
-    if iterations < 1:
-        raise ValueError("at least one iteration is needed")

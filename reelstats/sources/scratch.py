@@ -5,7 +5,6 @@ application works in a new subfolder, which it removes when it exits.
 """
 
 import atexit
-import re
 import tempfile
 import threading
 import uuid
@@ -16,7 +15,7 @@ from pathlib import Path
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.session import concurrently
+from reelstats.session import concurrently, is_local
 from reelstats.sources.files import join_path, resolve
 
 _run_folders: dict[tuple[str, str], str] = {}
@@ -28,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return named
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return f"file:{Path(tempfile.gettempdir()).as_posix()}"
 

@@ -28,10 +28,11 @@ def test_copycats_are_exact_and_few_are_missed(sample):
     assert set(found) <= wanted and len(found) == len(set(found)) >= 0.9 * len(wanted) > 0
 
 
-def test_a_crowd_of_identical_accounts_is_paired_in_full(frame):
+def test_identical_accounts_are_paired_in_full_but_fans_of_one_movie_are_not(frame):
     clones = ["", *(f"clone{n}" for n in range(39))]
     rows = [(user, f"m{n}") for user in [*clones, None] for n in range(10)]
     rows += [(user, f"s{n}") for user in ("short1", "short2") for n in range(9)] * 2
+    rows += [(f"fan{n}", "m0") for n in range(20_000)] * 10
     found = integrity.approx_copycat_accounts(frame("ratings", rows))
     assert_rows(found, [(a, b, 10, 1.0) for a, b in combinations(sorted(clones), 2)])
 

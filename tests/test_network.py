@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from reelstats.operators import peeling
 from reelstats.plans import inputs, network
 from tests.comparing import assert_rows, rows_of
 
@@ -45,3 +46,15 @@ def test_dense_core(ratings):
     expected = [("user", *member) for member in users.items()]
     expected += [("movie", *member) for member in movies.items()]
     assert_rows(network.dense_rating_core(ratings), expected)
+
+
+@pytest.mark.parametrize("edges_per_slice, length", [(1_000_000, 5000), (100, 30)])
+def test_a_long_cascade_is_followed_to_its_end(frame, monkeypatch, edges_per_slice, length):
+    monkeypatch.setattr(peeling, "_EDGES_PER_SLICE", edges_per_slice)
+    loose_band = [(f"u{n}", f"m{n + step}") for n in range(length) for step in range(5)]
+    closed_band = [(str(n), str((n + step) % 40)) for n in range(40) for step in range(5)]
+    hubs = [(f"v{n}", str(movie)) for n in range(length) for movie in range(3)]
+    hubs += [(str(user), f"w{n}") for n in range(length + 1) for user in range(3)]
+    chain = [(f"v{n}", f"w{n + step}") for n in range(length) for step in (0, 1)]
+    core = network.dense_rating_core(frame("ratings", loose_band + closed_band + hubs + chain))
+    assert_rows(core, [(kind, str(n), 5) for kind in ("user", "movie") for n in range(40)])
