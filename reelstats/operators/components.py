@@ -2,47 +2,73 @@
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.operators.reshape import both_ways
 from reelstats.operators.skew import fits_broadcast, lookup
 from reelstats.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, remainder: int = 100_000) -> DataFrame:
     """``node`` and ``label`` for each end of the edges ``a``-``b``; a label names one component.
 
     In each pass every node takes the name of its neighbour, or itself, with the lowest hash, and
     nodes of one name merge. The graph shrinks by a constant factor, so even a long chain needs
-    only a logarithmic number of passes. A label is some node of its component.
+    only a logarithmic number of passes. Once the passes have left at most ``remainder`` edges, one
+    task finishes those. A label is some node of its component.
     """
     edges = materialize(edges.select("a", "b"))
-    labels = None
-    for seed in count():
-        neighbours = edges.select(F.inline(F.array(_ends("a", "b"), _ends("b", "a"))))
-        node, neighbour = F.col("node"), F.col("neighbour")
-        priority = F.xxhash64(F.lit(seed), neighbour)
-        best = neighbours.groupBy("node").agg(F.min_by(neighbour, priority).alias("neighbour"))
-        name = F.when(priority < F.xxhash64(F.lit(seed), node), neighbour).otherwise(node)
-        names = materialize(best.select("node", name.alias("label")))
-
-        if labels is None:
-            labels = names
-        else:
-            renamed = lookup(labels, names.toDF("label", "merged"), "label", "left")
-            labels = renamed.select("node", F.coalesce("merged", "label").alias("label"))
-            if not fits_broadcast(names):
-                labels = materialize(labels)
-
-        merged = lookup(edges, names.toDF("a", "x"), "a")
-        merged = lookup(merged, names.toDF("b", "y"), "b", keys_like=edges)
-        merged = merged.where(F.col("x") != F.col("y"))
-        edges = materialize(
-            merged.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-        )
-        if edges.isEmpty():
+    labels = names = materialize(_lowest_neighbours(edges, seed=0))
+    for seed in count(1):
+        edges = materialize(_contracted(edges, names))
+        n_edges = edges.count()
+        if n_edges == 0:
             return labels
+        if n_edges <= remainder:
+            return _relabelled(labels, materialize(_roots(edges)))
+        names = materialize(_lowest_neighbours(edges, seed))
+        labels = _relabelled(labels, names)
 
 
-def _ends(node: str, neighbour: str) -> Column:
-    return F.struct(F.col(node).alias("node"), F.col(neighbour).alias("neighbour"))
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    node, neighbour = F.col("node"), F.col("neighbour")
+    priority = F.xxhash64(F.lit(seed), neighbour)
+    neighbours = edges.select(both_ways("a", "b").alias("node", "neighbour"))
+    best = neighbours.groupBy("node").agg(F.min_by(neighbour, priority).alias("neighbour"))
+    name = F.when(priority < F.xxhash64(F.lit(seed), node), neighbour).otherwise(node)
+    return best.select("node", name.alias("label"))
+
+
+def _contracted(edges: DataFrame, names: DataFrame) -> DataFrame:
+    renamed = lookup(edges, names.toDF("a", "x"), "a")
+    renamed = lookup(renamed, names.toDF("b", "y"), "b", keys_like=edges)
+    between = renamed.where(F.col("x") != F.col("y"))
+    return between.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
+def _relabelled(labels: DataFrame, names: DataFrame) -> DataFrame:
+    renamed = lookup(labels, names.toDF("label", "merged"), "label", "left")
+    renamed = renamed.select("node", F.coalesce("merged", "label").alias("label"))
+    return renamed if fits_broadcast(names) else materialize(renamed)
+
+
+def _roots(edges: DataFrame) -> DataFrame:
+    """Each node of a small graph with the root of its component, by union-find."""
+
+    def find_roots(table: pa.Table) -> pa.Table:
+        parents = {}
+
+        def root(node):
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for a, b in zip(table["a"].to_pylist(), table["b"].to_pylist()):
+            parents[root(a)] = root(b)
+        nodes = list(parents)
+        return pa.table([nodes, [root(node) for node in nodes]], schema=table.schema)
+
+    return edges.groupBy().applyInArrow(find_roots, edges.schema)

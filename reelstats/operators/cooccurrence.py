@@ -12,10 +12,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.operators.skew import lookup
 from reelstats.session import shuffle_partitions
+from reelstats.sources.scratch import materialize
 
 # The number of item pairs that one tile is expected to count; it bounds a task's memory.
 PAIRS_PER_TILE = 8_000_000
@@ -42,24 +44,22 @@ def shared_basket_counts(
 ) -> DataFrame:
     """``item_a < item_b`` and their exact ``n_common``, where that is at least ``min_count``.
 
-    ``memberships`` has no nulls and is read twice, so it should be a written table.
+    ``memberships`` has no nulls and is read more than once, so it should be a written table.
     """
-    size = _measure(memberships, basket, min_count - 1)
+    baskets = memberships.groupBy(*basket).agg(F.count("*").alias("size"))
+    size = _measure(baskets, min_count - 1)
     partitions = shuffle_partitions(memberships.sparkSession)
     full_tiles = (size.n_pairs + size.n_memberships) / pairs_per_tile
     n_tiles = max(full_tiles, min(partitions, full_tiles * _MAX_TILE_SPLIT), 1)
     n_blocks = math.ceil(max(math.sqrt(n_tiles), size.largest_basket / _ITEMS_PER_PIECE))
 
     block = F.pmod(F.xxhash64(item), F.lit(n_blocks))
-    pieces = memberships.groupBy(*basket, block).agg(F.sort_array(F.collect_set(item)))
-    row, column = F.col("row"), F.col("column")
-    tile = (column * (column + 1) / 2 + row).cast("int")
-    tiles = (
-        pieces.toDF(*basket, "row", "left")
-        .join(pieces.toDF(*basket, "column", "right").hint("merge"), list(basket))
-        .where((row < column) | ((row == column) & (F.size("left") > 1)))
-        .select(tile.alias("tile"), "left", "right")
-    )
+    pieces = memberships.groupBy(*basket, block.alias("block"))
+    pieces = pieces.agg(F.sort_array(F.collect_set(item)).alias("items"))
+    huge = None
+    if size.largest_basket * n_blocks > pairs_per_tile:
+        huge = materialize(baskets.where(F.col("size") * n_blocks > pairs_per_tile))
+    tiles = _tile_rows(pieces, basket, n_blocks, huge)
     if size.n_memberships > pairs_per_tile:
         # Hot items send the same few pieces to their tiles again and again.
         tiles = tiles.groupBy(*tiles.columns).agg(F.count("*").alias("copies"))
@@ -77,10 +77,40 @@ def shared_basket_counts(
     )
 
 
-def _measure(memberships: DataFrame, basket: Sequence[str], n_probed: int) -> _Size:
+def _tile_rows(
+    pieces: DataFrame, basket: Sequence[str], n_blocks: int, huge: DataFrame | None
+) -> DataFrame:
+    """``tile`` and the ``left`` and ``right`` piece, for each tile in which a basket has a pair.
+
+    A basket's pieces normally meet in one task. Those of ``huge`` baskets meet tile by tile.
+    """
+    keys, block = list(basket), F.col("block")
+    left = right = pieces
+    if huge is not None:
+        marked = lookup(pieces, huge, basket, "left")
+
+        def blocks(first: Column, last: Column) -> Column:
+            is_huge = F.col("size").isNotNull()
+            return F.explode(F.when(is_huge, F.sequence(first, last)).otherwise(F.lit([-1])))
+
+        own = blocks(block, block)
+        left = marked.withColumn("i", own).withColumn("j", blocks(block, F.lit(n_blocks - 1)))
+        right = marked.withColumn("i", blocks(F.lit(0), block)).withColumn("j", own)
+        keys += ["i", "j"]
+
+    row, column = F.col("row"), F.col("column")
+    left = left.withColumnsRenamed({"block": "row", "items": "left"})
+    right = right.withColumnsRenamed({"block": "column", "items": "right"})
+    return (
+        left.join(right.hint("merge"), keys)
+        .where((row < column) | ((row == column) & (F.size("left") > 1)))
+        .select((column * (column + 1) / 2 + row).cast("int").alias("tile"), "left", "right")
+    )
+
+
+def _measure(baskets: DataFrame, n_probed: int) -> _Size:
     """Size up the work from one row per power of two; the ``n_probed`` largest form no pairs."""
-    sizes = memberships.groupBy(*basket).agg(F.count("*").alias("size"))
-    magnitudes = sizes.groupBy(F.floor(F.log2("size"))).agg(
+    magnitudes = baskets.groupBy(F.floor(F.log2("size"))).agg(
         F.max("size"), F.count("*"), F.sum("size"), F.sum(F.pow("size", 2))
     )
     n_baskets, n_memberships, n_pairs, largest_basket = 0, 0, 0.0, 0

@@ -1,6 +1,6 @@
 """The network of users and movies, laid out for passing values along it many times."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -14,6 +14,7 @@ from reelstats.session import cached, concurrently
 from reelstats.sources.scratch import materialize
 
 _BYTES_PER_NUMBER = 8
+_STEPS_PER_TABLE = 3
 
 
 @dataclass(frozen=True)
@@ -92,3 +93,10 @@ def rating_graph(
             return _Side(placed, node, hot)
 
         yield RatingGraph(users, movies, edges, side("user", n_users), side("movie", n_movies))
+
+
+def iterate(values: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
+    """Apply ``step`` repeatedly. The result is materialized, as is every third one before it."""
+    for done in range(times):
+        values = step(materialize(values) if done and done % _STEPS_PER_TABLE == 0 else values)
+    return materialize(values)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.audience import AGE_GROUPS, AGE_UPPER_BOUNDS, bucket_label
@@ -24,6 +24,12 @@ def explode_tags(rows: DataFrame, column: str = "genres", tag: str = "genre") ->
     return rows.withColumn(tag, F.explode(genre_entries(F.col(column)))).drop(column)
 
 
+def both_ways(a: str, b: str) -> Column:
+    """A generator of two columns that gives a pair once as it is and once swapped."""
+    ends = (F.struct(F.col(x).alias(a), F.col(y).alias(b)) for x, y in ((a, b), (b, a)))
+    return F.inline(F.array(*ends))
+
+
 def fill_missing(rows: DataFrame, columns: Sequence[str], value: float | str) -> DataFrame:
     """Put ``value`` in place of nulls. Unlike ``fillna``, this leaves NaN alone."""
     return rows.withColumns({column: F.coalesce(column, F.lit(value)) for column in columns})

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.operators.aggregates import stats_by_key
@@ -10,6 +10,7 @@ from reelstats.operators.cooccurrence import shared_basket_counts
 from reelstats.operators.filters import MIN_RATINGS, filter_min_support
 from reelstats.operators.joins import join_users
 from reelstats.operators.ordering import best_first, top_k_per_group
+from reelstats.operators.reshape import both_ways
 from reelstats.operators.sets import union_shards
 from reelstats.operators.skew import lookup
 from reelstats.operators.unseen import best_unseen
@@ -23,7 +24,7 @@ def similar_movies(ratings: DataFrame, k: int = 10, min_common: int = 5) -> Data
     pairs = _frequent_pairs(links, _audiences(links, min_common), min_common)
     n_either = F.col("n_a") + F.col("n_b") - F.col("n_common")
     neighbours = pairs.select(
-        _both_ways("movie_id", "other_movie_id", "item_a", "item_b"),
+        both_ways("item_a", "item_b").alias("movie_id", "other_movie_id"),
         "n_common",
         (F.col("n_common") / n_either).alias("similarity"),
     )
@@ -113,8 +114,3 @@ def _frequent_triples(likes: DataFrame, pairs: DataFrame, min_users: int) -> Dat
     )
     movies = F.sort_array(F.array("anchor", "second", "third"))
     return triples.select(movies.alias("movies"), F.col("n_common").alias("n_users"))
-
-
-def _both_ways(own: str, other: str, a: str, b: str) -> Column:
-    ends = (F.struct(F.col(x).alias(own), F.col(y).alias(other)) for x, y in ((a, b), (b, a)))
-    return F.inline(F.array(*ends))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelstats.operators.components import connected_components
 from reelstats.operators.filters import MIN_RATINGS
-from reelstats.operators.graph import RatingGraph, rating_graph
+from reelstats.operators.graph import RatingGraph, iterate, rating_graph
 from reelstats.operators.ordering import best_first, number_rows
 from reelstats.operators.peeling import peel
 from reelstats.operators.sets import union_shards
@@ -32,12 +32,16 @@ def fit_offsets(graph: RatingGraph, iterations: int, damping: float) -> Offsets:
     mean = graph.edges.agg(F.zeroifnull(F.avg("rating"))).first()[0]
     offset = F.sum(F.col("rating") - mean - F.col("offset")) / (F.count("*") + damping)
     figures = (offset.alias("offset"), *_plain_figures())
-    movies = graph.edges.withColumn("offset", F.lit(0.0)).groupBy("movie").agg(*figures)
-    for _ in range(iterations):
-        settled = materialize(movies)
-        users = graph.to_users(settled.select("movie", "offset"), offset.alias("offset"))
-        movies = graph.to_movies(users, *figures)
-    return Offsets(mean, settled, users)
+
+    def user_offsets(movies: DataFrame) -> DataFrame:
+        return graph.to_users(movies.select("movie", "offset"), offset.alias("offset"))
+
+    def step(movies: DataFrame) -> DataFrame:
+        return graph.to_movies(user_offsets(movies), *figures)
+
+    first = graph.edges.withColumn("offset", F.lit(0.0)).groupBy("movie").agg(*figures)
+    movies = iterate(first, step, iterations - 1)
+    return Offsets(mean, movies, user_offsets(movies))
 
 
 def bias_adjusted_scores(ratings: DataFrame, iterations: int = 10, damping: float = 5) -> DataFrame:
@@ -56,12 +60,13 @@ def reputation_weighted_means(
     reputation = 1 / (tolerance + F.avg(F.pow(rating - F.col("score"), 2)))
     weighted_mean = F.sum(weight * rating) / F.sum(weight)
     with rating_graph(_rated_links(ratings)) as graph:
-        movies = graph.edges.groupBy("movie").agg(*_plain_figures(), F.avg(rating).alias("score"))
-        for _ in range(iterations):
+
+        def step(movies: DataFrame) -> DataFrame:
             users = graph.to_users(movies.select("movie", "score"), reputation.alias("weight"))
-            movies = graph.to_movies(users, *_plain_figures(), weighted_mean.alias("score"))
-            movies = materialize(movies)
-        return graph.name_movies(movies)
+            return graph.to_movies(users, *_plain_figures(), weighted_mean.alias("score"))
+
+        plain = graph.edges.groupBy("movie").agg(*_plain_figures(), F.avg(rating).alias("score"))
+        return graph.name_movies(iterate(plain, step, iterations))
 
 
 def movie_centrality(ratings: DataFrame, iterations: int = 10, restart: float = 0.15) -> DataFrame:
@@ -70,12 +75,14 @@ def movie_centrality(ratings: DataFrame, iterations: int = 10, restart: float =
     with rating_graph(inputs.like_links(ratings), distinct=True) as graph:
         even_score = 1 / max(graph.movies.count(), 1)
         score = restart * even_score + (1 - restart) * F.sum("share")
-        movies = graph.edges.groupBy("movie").agg(n_links, F.lit(even_score).alias("score"))
-        for _ in range(iterations):
+
+        def step(movies: DataFrame) -> DataFrame:
             shares = movies.select("movie", (F.col("score") / F.col("n_fans")).alias("share"))
             users = graph.to_users(shares, F.avg("share").alias("share"))
-            movies = materialize(graph.to_movies(users, n_links, score.alias("score")))
-        return graph.name_movies(movies)
+            return graph.to_movies(users, n_links, score.alias("score"))
+
+        even = graph.edges.groupBy("movie").agg(n_links, F.lit(even_score).alias("score"))
+        return graph.name_movies(iterate(even, step, iterations))
 
 
 def rating_graph_components(ratings: DataFrame) -> DataFrame:

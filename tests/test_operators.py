@@ -97,10 +97,12 @@ def test_a_basket_of_every_item_is_counted_without_forming_its_pairs(spark, fram
     assert_rows(shared_basket_counts(everything.union(few), ["basket"], "item", 5), [(10, 20, 5)])
 
 
-def test_components_of_long_chains_stars_and_loops(frame):
+@pytest.mark.parametrize("remainder", [0, 100])
+def test_components_of_long_chains_stars_and_loops(frame, remainder):
     edges = [(n, n + 1) for n in range(500)] + [(1000, n) for n in range(1001, 1200)] + [(-1, -1)]
     groups = defaultdict(list)
-    for node, label in sorted(rows_of(connected_components(frame("a bigint, b bigint", edges)))):
+    labels = connected_components(frame("a bigint, b bigint", edges), remainder)
+    for node, label in sorted(rows_of(labels)):
         groups[label].append(node)
     assert list(groups.values()) == [[-1], list(range(501)), list(range(1000, 1200))]
 
