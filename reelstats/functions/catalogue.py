@@ -9,6 +9,7 @@ from reelstats.functions.text import split_fields, trim_blanks
 
 _YEAR_SUFFIX = r"\(([0-9]{4})\)\z"
 _EDITION_SUFFIX = r"\s\(?(?:recut|remastered|extended (?:cut|edition)|director'?s cut)\)?\s*\z"
+_COMBINING_ACCENT = r"[\u0300-\u036f]"
 _ARTICLE = r"^(?:the|an?)\s|,\s*(?:the|an?)\s*\z"
 
 # Accented Latin letters and their plain forms. Stroked letters have no decomposition.
@@ -38,7 +39,7 @@ def plain_name(title: Column) -> Column:
     """A title's words without year, edition, article, case, accents or punctuation."""
     name = F.lower(F.regexp_replace(trim_blanks(title), _YEAR_SUFFIX, ""))
     name = F.translate(name, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    name = F.regexp_replace(name, r"[̀-ͯ]", "")
+    name = F.regexp_replace(name, _COMBINING_ACCENT, "")
     name = F.regexp_replace(F.regexp_replace(name, _EDITION_SUFFIX, ""), _ARTICLE, "")
     name = F.replace(name, F.lit("&"), F.lit(" and "))
     return F.trim(F.regexp_replace(name, r"[\p{P}\p{Z}\p{Cc}]+", " "))

@@ -15,7 +15,7 @@ from reelstats.operators.history import CHANGE_ORDER, DELETE, last_changes, vali
 from reelstats.operators.joins import dedupe_dimension
 from reelstats.operators.skew import lookup
 from reelstats.plans import core, estimates, inputs
-from reelstats.sources.files import join_path, published
+from reelstats.sources.files import join_path
 from reelstats.sources.outputs import publish_tables
 from reelstats.sources.scratch import materialize
 from reelstats.sources.stored_table import AppendTable, KeyedTable
@@ -156,23 +156,21 @@ def publish_profile_history(users: DataFrame, changes: DataFrame, output_dir: st
 
 
 def erase_closed_accounts(ratings: DataFrame, changes: DataFrame, output_dir: str) -> DataFrame:
-    """Replace ``output_dir`` by ``ratings`` without closed accounts; return the effect per movie.
+    """Replace ``output_dir`` by ``ratings`` without closed accounts and its ``effect`` per movie.
 
     An account is closed if its last change is a delete. The written rows are checked before they
-    are published. The input and any replaced output still hold the erased rows until their owner
-    removes them.
+    are published, and the effect is returned. The input and any replaced output still hold the
+    erased rows until their owner removes them.
     """
-    spark = ratings.sparkSession
     last = last_changes(changes.select("user_id", "op", *CHANGE_ORDER), "user_id")
     closed = last.where(F.col("op") == DELETE).select("user_id", F.lit(True).alias("closed"))
     closed = materialize(closed)
-    with published(spark, output_dir, overwrite=True) as pending:
-        path = join_path(pending, "ratings")
-        lookup(ratings, closed, "user_id", "anti").select(*ratings.columns).write.parquet(path)
-        written = spark.read.schema(ratings.schema).parquet(path)
-        if remaining := lookup(written, closed, "user_id", "semi").count():
+
+    def verify(written: dict[str, DataFrame]) -> None:
+        if remaining := lookup(written["ratings"], closed, "user_id", "semi").count():
             raise RuntimeError(f"{remaining} ratings of closed accounts were not erased")
 
+    kept = lookup(ratings, closed, "user_id", "anti").select(*ratings.columns)
     flagged = lookup(inputs.finite_ratings(ratings), closed, "user_id", "left")
     left = F.when(F.col("closed").isNull(), F.col("rating"))
     effect = flagged.groupBy("movie_id").agg(
@@ -181,4 +179,5 @@ def erase_closed_accounts(ratings: DataFrame, changes: DataFrame, output_dir: st
         F.avg("rating").alias("avg_before"),
         F.avg(left).alias("avg_after"),
     )
-    return effect.where(F.col("n_erased") > 0)
+    effect = effect.where(F.col("n_erased") > 0)
+    return publish_tables(output_dir, verify, ratings=kept, effect=effect)["effect"]

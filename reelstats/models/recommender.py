@@ -51,23 +51,26 @@ def recommend_movies(
         audiences = materialize(graph.edges.groupBy("movie").agg(F.count("*").alias("n_users")))
         scores = materialize(graph.name_movies(_segment_shares(graph, members, audiences)))
     members = members.drop("user")
-    everyone = F.lit(0).alias("segment")
-    popularity = audiences.select("movie", everyone, F.col("n_users").alias("score"))
-    popularity = graph.name_movies(popularity)
     picks, baseline = concurrently(
         ratings.sparkSession,
         lambda: materialize(best_unseen(members, scores, seen, k)),
-        lambda: best_unseen(members.select("user_id", everyone), popularity, seen, k),
+        lambda: _most_popular(members, graph.name_movies(audiences), seen, k),
     )
+    return publish_evaluated(output_dir, "recommendations", picks, _hits(picks, baseline, later))
 
-    def hits(recommended: DataFrame) -> Column:
-        found = recommended.join(later.distinct(), ["user_id", "movie_id"], "semi")
-        return found.agg(F.count("*")).scalar()
 
-    result = picks.agg(F.count("*").alias("n_picks")).select(
-        *evaluation("hits", hits(picks), hits(baseline), F.col("n_picks"))
-    )
-    return publish_evaluated(output_dir, "recommendations", picks, result)
+def _most_popular(members: DataFrame, audiences: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+    everyone = F.lit(0).alias("segment")
+    popularity = audiences.select(everyone, "movie_id", F.col("n_users").alias("score"))
+    return best_unseen(members.select("user_id", everyone), popularity, seen, k)
+
+
+def _hits(picks: DataFrame, baseline: DataFrame, later: DataFrame) -> DataFrame:
+    own, hit = F.col("own"), F.col("hit")
+    both = picks.withColumn("own", F.lit(True)).union(baseline.withColumn("own", F.lit(False)))
+    rated = later.distinct().withColumn("hit", F.lit(True))
+    counts = F.count_if(own & hit), F.count_if(~own & hit), F.count_if(own)
+    return both.join(rated, ["user_id", "movie_id"], "left").agg(*evaluation("hits", *counts))
 
 
 def _user_tastes(graph: RatingGraph, min_movies: int) -> DataFrame:

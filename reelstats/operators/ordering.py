@@ -37,8 +37,12 @@ def top_k_per_group(
     """Each group's first ``k`` rows with their ``rank``. ``order`` must leave no ties.
 
     Spark applies the limit to every input partition before the shuffle (``WindowGroupLimit``),
-    so a group's task receives at most ``k`` rows from each, however large the group is.
+    so a group's task receives at most ``k`` rows from each, however large the group is. It does
+    so only for a small ``k``; for a larger one, all rows are ranked in parallel.
     """
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        first = with_rank(rows, order, by).where(F.col("rank") <= k)
+        return first.withColumn("rank", F.col("rank").cast("int"))
     group = Window.partitionBy(*by).orderBy(*order)
     return rows.withColumn("rank", F.row_number().over(group)).where(F.col("rank") <= k)
 

@@ -24,10 +24,14 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate, which starts from the sizes of the files read. No job is run."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size statistics put ``rows`` within the session's broadcast limit."""
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= broadcast_limit(rows.sparkSession)
+    """Whether the estimated size of ``rows`` is within the session's broadcast limit."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,6 @@
 """Publishing the Parquet tables of one job together."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,16 +9,27 @@ from reelstats.session import concurrently
 from reelstats.sources.files import join_path, published
 
 
-def publish_tables(output_dir: str, **tables: DataFrame) -> dict[str, DataFrame]:
+def publish_tables(
+    output_dir: str,
+    verify: Callable[[dict[str, DataFrame]], None] | None = None,
+    **tables: DataFrame,
+) -> dict[str, DataFrame]:
     """Replace ``output_dir`` by a folder with one subfolder per table, and read them back.
 
-    Readers see all the new tables or none of them.
+    Readers see all the new tables or none of them. ``verify`` is given the written tables before
+    they are published, and prevents that by raising.
     """
     spark = next(iter(tables.values())).sparkSession
+
+    def read(folder: str) -> dict[str, DataFrame]:
+        return {
+            name: spark.read.schema(rows.schema).parquet(join_path(folder, name))
+            for name, rows in tables.items()
+        }
+
     with published(spark, output_dir, overwrite=True) as pending:
         paths = {name: join_path(pending, name) for name in tables}
         concurrently(spark, *(partial(tables[name].write.parquet, paths[name]) for name in tables))
-    return {
-        name: spark.read.schema(rows.schema).parquet(join_path(output_dir, name))
-        for name, rows in tables.items()
-    }
+        if verify:
+            verify(read(pending))
+    return read(output_dir)

@@ -17,14 +17,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelstats.operators.sets import union_shards
-from reelstats.operators.skew import fits_broadcast
+from reelstats.operators.skew import estimated_bytes, fits_broadcast
 from reelstats.sources.files import count_entries, join_path, list_names, touch
 
 # An upserted row with this column true removes its key.
 DELETED = "_deleted"
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 _COMMITS = "_commits"
-_ROWS, _CHANGES = "rows", "changes"
+
+# A folder holds plain rows, the changes of one upsert, or all changes since the last full copy.
+_ROWS, _CHANGES, _MERGED = "rows", "changes", "merged"
+
+# A full copy is worth writing once the changes have grown to this share of the last one.
+_REWRITE_SHARE = 0.25
 
 
 class _Commit(NamedTuple):
@@ -47,6 +54,10 @@ class _StoredTable:
         """The labels of the steps applied so far, oldest first."""
         return [commit.label for commit in self._commits() if commit.label]
 
+    @property
+    def _change_schema(self) -> str:
+        return f"{self.schema}, {DELETED} boolean"
+
     def _commits(self) -> list[_Commit]:
         """All recorded steps. Their names are fetched again only when their number has changed."""
         log = join_path(self.path, _COMMITS)
@@ -56,9 +67,11 @@ class _StoredTable:
         return list(self._known)
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
+        """Write the table's columns of ``rows``, ignoring any others, and record the step."""
         earlier = self._commits()
+        schema = StructType.fromDDL(self.schema if kind == _ROWS else self._change_schema)
         folder = f"{len(earlier):010d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(join_path(self.path, folder))
+        rows.to(schema).write.parquet(join_path(self.path, folder))
         touch(self.spark, join_path(self.path, _COMMITS, f"{folder}_{quote(label, safe='')}"))
         self._known[:] = [*earlier, _Commit(folder, label)]
 
@@ -68,9 +81,6 @@ class _StoredTable:
         folders = (join_path(self.path, commit.folder) for commit in commits)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _conform(self, rows: DataFrame, schema: str) -> DataFrame:
-        return rows.to(StructType.fromDDL(schema))
-
 
 class AppendTable(_StoredTable):
     """A table that only grows."""
@@ -78,7 +88,7 @@ class AppendTable(_StoredTable):
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows``, unless a step with this label has been applied."""
         if label not in self.labels():
-            self._commit(self._conform(rows, self.schema), _ROWS, label)
+            self._commit(rows, _ROWS, label)
 
     def read(self) -> DataFrame:
         """All rows appended so far."""
@@ -89,29 +99,30 @@ class AppendTable(_StoredTable):
 class KeyedTable(_StoredTable):
     """A table with one row per value of its non-null ``keys``.
 
-    An upsert writes only the changed rows, which readers lay over the last full copy. After
-    ``compact_after`` upserts a new full copy is written.
+    An upsert writes only the changed rows, which readers lay over the last full copy. Once
+    ``compact_after`` folders of changes have piled up, they are compacted.
     """
 
     keys: tuple[str, ...]
     compact_after: int = 16
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(self, narrow: Narrowing = lambda rows: rows) -> DataFrame:
         """The table as it stands. Later steps do not affect the returned DataFrame.
 
         ``narrow`` filters the stored rows before their versions are reconciled, which spares the
         rest a shuffle. If it keeps a row, it must also keep that row's later versions.
         """
-        live, keys = self._live_commits(), list(self.keys)
-        copy = self._scan(live[:1], self.schema)
-        if len(live) < 2:
+        copy, steps = self._layers()
+        if not steps:
             return narrow(copy).select(*copy.columns)
-        steps = [self._scan([commit], self._change_schema) for commit in live[1:]]
-        changed_keys = union_shards(*steps).select(*keys)
-        if not fits_broadcast(changed_keys) or fits_broadcast(copy):
-            return self._latest([copy.withColumn(DELETED, F.lit(False)), *steps], narrow)
-        untouched = narrow(copy).join(F.broadcast(changed_keys), keys, "anti")
-        return self._latest(steps, narrow).unionByName(untouched)
+        unchanged = copy.withColumn(DELETED, F.lit(False))
+        changed_keys = union_shards(*steps).select(*self.keys)
+        if fits_broadcast(changed_keys) and not fits_broadcast(copy):
+            untouched = narrow(unchanged).join(F.broadcast(changed_keys), list(self.keys), "anti")
+            rows = self._latest(steps, narrow).unionByName(untouched)
+        else:
+            rows = self._latest([unchanged, *steps], narrow)
+        return rows.where(~F.col(DELETED)).drop(DELETED)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert, replace or remove one row per key, unless this label has been applied."""
@@ -121,9 +132,9 @@ class KeyedTable(_StoredTable):
             rows = rows.withColumn(DELETED, F.lit(False))
         n_live = len(self._live_commits())
         if n_live == 0:
-            self._commit(self._conform(rows.where(~F.col(DELETED)), self.schema), _ROWS, label)
+            self._commit(rows.where(~F.col(DELETED)), _ROWS, label)
             return
-        self._commit(self._conform(rows, self._change_schema), _CHANGES, label)
+        self._commit(rows, _CHANGES, label)
         if n_live >= self.compact_after:
             self.compact()
 
@@ -151,30 +162,36 @@ class KeyedTable(_StoredTable):
         return self.beside_stored(rows).withColumns(sums)
 
     def compact(self) -> None:
-        """Write a full copy, so that readers need no earlier folder."""
-        self._commit(self.read(), _ROWS, "")
+        """Merge the changes into one folder, or into a new full copy if they have grown large."""
+        copy, steps = self._layers()
+        if not steps:
+            return
+        if sum(map(estimated_bytes, steps)) < _REWRITE_SHARE * estimated_bytes(copy):
+            self._commit(self._latest(steps), _MERGED, "")
+        else:
+            self._commit(self.read(), _ROWS, "")
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for a retention job to expire."""
-        commits = self._commits()
-        old = commits[: len(commits) - len(self._live_commits())]
-        return [join_path(self.path, commit.folder) for commit in old]
-
-    @property
-    def _change_schema(self) -> str:
-        return f"{self.schema}, {DELETED} boolean"
+        old = set(self._commits()) - set(self._live_commits())
+        return sorted(join_path(self.path, commit.folder) for commit in old)
 
     def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        copies = [n for n, commit in enumerate(commits) if commit.kind == _ROWS]
-        return commits[max(copies, default=0) :]
-
-    def _latest(
-        self, steps: Sequence[DataFrame], narrow: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Each key's row from the last of ``steps`` that has one, unless it is a removal."""
+        live = []
+        for commit in self._commits():
+            still_needed = {_ROWS: 0, _MERGED: 1, _CHANGES: len(live)}[commit.kind]
+            live[still_needed:] = [commit]
+        return live
+
+    def _layers(self) -> tuple[DataFrame, list[DataFrame]]:
+        """The last full copy, and the changes since then, oldest first."""
+        live = self._live_commits()
+        steps = [self._scan([commit], self._change_schema) for commit in live[1:]]
+        return self._scan(live[:1], self.schema), steps
+
+    def _latest(self, steps: list[DataFrame], narrow: Narrowing = lambda rows: rows) -> DataFrame:
+        """Each key's row or removal from the last of ``steps`` that has one."""
         numbered = (rows.withColumn("_step", F.lit(n)) for n, rows in enumerate(steps))
         columns = steps[0].columns
         values = (F.max_by(name, "_step").alias(name) for name in columns if name not in self.keys)
-        latest = narrow(union_shards(*numbered)).groupBy(*self.keys).agg(*values)
-        return latest.where(~F.col(DELETED)).select(*columns).drop(DELETED)
+        return narrow(union_shards(*numbered)).groupBy(*self.keys).agg(*values).select(*columns)

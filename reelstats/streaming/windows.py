@@ -31,17 +31,8 @@ class TrendingMovies(StreamJob):
         self.leaders = self._keyed_table("leaders", schema, ["window_start", "rank"])
 
     def store(self, batch: DataFrame, label: str) -> None:
-        stretch = F.floor(F.unix_date("day") / self.days)
         arrived = trends.daily_movie_totals(batch).drop("avg_rating")
-        touched = arrived.select("movie_id", stretch.alias("own")).distinct()
-        around = F.explode(F.sequence(F.col("own") - 1, F.col("own") + 1))
-        touched = touched.select("movie_id", around.alias("stretch"))
-
-        def nearby(days: DataFrame) -> DataFrame:
-            near = days.withColumn("stretch", stretch).join(touched, touched.columns, "semi")
-            return near.drop("stretch")
-
-        stored = self.daily.read(nearby).withColumn("changed", F.lit(False))
+        stored = self._stored_days_near(arrived).withColumn("changed", F.lit(False))
         days = (
             stored.unionByName(arrived.withColumn("changed", F.lit(True)))
             .repartition("movie_id")
@@ -60,6 +51,19 @@ class TrendingMovies(StreamJob):
     def read(self) -> DataFrame:
         return self.leaders.read()
 
+    def _stored_days_near(self, arrived: DataFrame) -> DataFrame:
+        """At least the stored days that share a movie and a window with an arrived one."""
+        stretch = F.floor(F.unix_date("day") / self.days)
+        touched = arrived.select("movie_id", stretch.alias("own")).distinct()
+        around = F.explode(F.sequence(F.col("own") - 1, F.col("own") + 1))
+        touched = touched.select("movie_id", around.alias("stretch"))
+
+        def nearby(days: DataFrame) -> DataFrame:
+            near = days.withColumn("stretch", stretch).join(touched, touched.columns, "semi")
+            return near.drop("stretch")
+
+        return self.daily.read(nearby)
+
     def _new_leaders(self, days: DataFrame) -> DataFrame:
         starts = F.array(*(F.date_sub("day", back) for back in range(self.days)))
         windows = days.withColumn("window_start", F.explode(starts))

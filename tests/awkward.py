@@ -19,14 +19,14 @@ _ARROW_TYPES = {
 }
 _START = datetime(2023, 8, 20, tzinfo=timezone.utc)
 
-_ODD_IDS = ["", " 1", "01", "L7", "é", "～", "\U0001f3ac", "900000000007"]
+_ODD_IDS = ["", " 1", "01", "L7", "é", "\uff5e", "\U0001f3ac", "900000000007"]
 _TITLES = [
     *(None, "", " ", "Twin (2004)", "Twin (2004)", "twin (2004)", "Tab\there (1999)", "RESULT"),
-    *("Padded (1987) \t", "No year", "(20x4)", "～ (2001)", "\U0001f3ac (2001)", "100% (0007)"),
+    *("Padded (1987) \t", "No year", "(20x4)", "\uff5e (2001)", "\U0001f3ac (2001)", "100% (0007)"),
 ]
 _GENRES = [
     *(None, "", "|", "||", " ", "|Noir", "Noir|", "Noir||Saga", "Noir|Noir", " Noir |\tSaga"),
-    *("noir", "Saga| ", "Farce|Saga|Noir", "Farce", " Farce", "A.B|`x`"),
+    *("noir", "Saga| ", "Farce|Saga|Noir", "Farce", "\u00a0Farce", "A.B|`x`"),
 ]
 _GENDERS = ["M", "F"] * 6 + [None, "", "m", "X", "Female"]
 _AGES = [None, -1, 0, 18, 19, 25, 25, 35, 36, 50, 51, 999]
@@ -34,11 +34,11 @@ _RATINGS = [halves / 2 for halves in range(1, 11)] * 6 + [4.0, 5.0] * 15 + [None
 _RATING_TEXTS = [
     *(["4", "3.5", "5.0", "0.5", "2"] * 8),
     *("+4.5", "3.5e+00", ".25", "4.", "04.0", " 3\t", "\x013", "", "n/a", "4 stars", "NaN", "inf"),
-    *("Infinity", "1e999", "4d", "4f", "0x1p2", "４", " 4", '"4"', "-", ".", "1_0", "1e"),
+    *("Infinity", "1e999", "4d", "4f", "0x1p2", "\uff14", "\u00a04", '"4"', "-", ".", "1_0", "1e"),
 ]
 _AGE_TEXTS = [
     *(["18", "19", "35", "36", "50", "51"] * 3),
-    *("+025", "-3", " 7 ", "25.0", "", "unknown", "2147483647", "2147483648", "２"),
+    *("+025", "-3", " 7 ", "25.0", "", "unknown", "2147483647", "2147483648", "\uff12"),
 ]
 _TITLE_TEXTS = [
     *(title for title in _TITLES if title is not None),

@@ -44,7 +44,7 @@ def test_fields_are_split_and_trimmed_as_python_does_it(evaluate, lines):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_only_plain_finite_numbers_parse(spark, evaluate, ansi):
-    bad = ["", "n/a", "NaN", "Infinity", "1e999", "4d", "0x1p2", "４", "4\n", ".", "1e", None]
+    bad = ["", "n/a", "NaN", "Infinity", "1e999", "4d", "0x1p2", "\uff14", "4\n", ".", "1e", None]
     decimals = {"4": 4.0, "+4.5": 4.5, "-.25": -0.25, "3.": 3.0, "35e-1": 3.5, "04.0": 4.0}
     integers = {"+025": 25, "-2147483648": -(2**31), "2147483648": None, "25.0": None}
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):

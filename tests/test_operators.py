@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelstats.operators import aggregates, joins
 from reelstats.operators.components import connected_components
 from reelstats.operators.cooccurrence import shared_basket_counts
-from reelstats.operators.ordering import with_rank
+from reelstats.operators.ordering import top_k_per_group, with_rank
 from reelstats.operators.skew import HotKeys, lookup, spread_by_key
 from reelstats.operators.unseen import best_unseen
 from tests.comparing import assert_rows, rows_of
@@ -74,6 +74,9 @@ def test_ranks_run_on_across_partitions(frame, fixed_partitions):
     groups = ([row for row in ordered if row[0] == kind] for kind in "ab")
     by_kind = [(*row, n) for group in groups for n, row in enumerate(group, 1)]
     assert_rows(with_rank(table, order, by=["kind"]), by_kind)
+    for k in (3, 1200):
+        first = [row for row in by_kind if row[-1] <= k]
+        assert_rows(top_k_per_group(table, ["kind"], order, k), first)
 
 
 @pytest.mark.parametrize("min_count, pairs_per_tile", [(1, 10**6), (5, 10**6), (5, 300), (2, 300)])

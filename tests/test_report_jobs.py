@@ -219,7 +219,7 @@ def test_an_empty_report_is_an_empty_file(frame, out, either_store):
 
 
 def test_many_parts_merge_in_utf16_order_and_read_back_numbered(spark, frame, out, either_store):
-    keys = [f"{first}{n}" for first in ("", "Z", "a", "～", "\U0001f3ac") for n in range(300)]
+    keys = [f"{first}{n}" for first in ("", "Z", "a", "\uff5e", "\U0001f3ac") for n in range(300)]
     lines = [f"{key}\tv" for key in sorted(keys, key=lambda key: key.encode("utf-16-be"))]
     merged = f"{out}.txt"
     small_parts = {

@@ -60,10 +60,11 @@ def test_upserts_and_removals_survive_compaction(spark, table, frame, broadcast_
     expected = {}
     steps = [
         [(f"k{n}", n, False) for n in range(5000)] + [("never", 0, True)],
-        [("k1", None, False), ("k2", 0, True), ("new", 1, False)],
+        [("k1", None, False), ("k2", 0, True), ("k4", 0, True), ("new", 1, False)],
         [("k2", 22, False), ("new", 0, True)],
         [("k3", 33, False)],
         [("k3", 0, True), ("new", 2, False)],
+        [(f"k{n}", -n, n % 2 == 0) for n in range(10, 5000)],
     ]
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         for number, step in enumerate(steps):
@@ -75,7 +76,8 @@ def test_upserts_and_removals_survive_compaction(spark, table, frame, broadcast_
         added = table.added_to_stored(frame(SCHEMA, [("k2", 1), ("k3", 1)]), "value")
         assert_rows(added.drop("stored"), [("k2", 23), ("k3", 1)])
     old = table.superseded()
-    assert len(old) == 4
+    kinds = [Path(folder).name.split("-")[1] for folder in old]
+    assert kinds == ["rows", *["changes"] * 3, "merged", *["changes"] * 2]
     assert not any(folder in file for folder in old for file in table.read().inputFiles())
 
 
@@ -134,3 +136,13 @@ def test_erasure_leaves_all_other_rows_unchanged(spark, frame, tmp_path):
         effect = maintenance.erase_closed_accounts(ratings, feed, str(out))
         assert_rows(spark.read.parquet(str(out / "ratings")), kept * 2)
     assert rows_of(effect) == [("m", 1, 4, 2.4, 1.5)]
+
+
+def test_erasure_can_replace_the_table_that_it_reads(spark, frame, tmp_path):
+    stored = str(tmp_path / "store" / "ratings")
+    frame("ratings", [("closed", "m", 1.0), ("open", "m", 3.0)]).write.parquet(stored)
+    feed = frame("user_changes", [(1, "closed", "delete", None, None, day(2))])
+    ratings = spark.read.parquet(stored)
+    effect = maintenance.erase_closed_accounts(ratings, feed, str(tmp_path / "store"))
+    assert_rows(effect, [("m", 1, 1, 2.0, 3.0)])
+    assert_rows(spark.read.parquet(stored), [("open", "m", 3.0, None, None)])
