@@ -103,6 +103,7 @@ def _direction() -> Column:
 
 def _segment_shares(graph: RatingGraph, members: DataFrame, audiences: DataFrame) -> DataFrame:
     """Score every movie for every segment by the smoothed share of its users who rated it."""
+    # One row per segment.
     sizes = dict(members.groupBy("segment").count().collect()) or {0: 0}
     counts = graph.to_movies(
         members.select("user", "segment"),

@@ -55,7 +55,8 @@ def row_in_partition() -> Column:
 def number_rows(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
     """Materialize ``rows`` numbered from 1 in their present order; also return their count.
 
-    Each partition numbers its own rows and is then shifted by the size of those before it.
+    Each partition numbers its own rows and is then shifted by the size of those before it. Only
+    those sizes, one number per partition, are collected.
     """
     stored = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _ROW_BITS).cast("int")
