@@ -1,12 +1,13 @@
 """Toxicity by a linear classifier on character n-grams scaled by naive Bayes log-count ratios.
 
 The method is that of Wang and Manning (ACL 2012), with logistic loss so that scores are chances.
-A feature is the presence of an n-gram anywhere in the text, so a few insults are not diluted by a
-long document around them. Executors count the n-grams of the training sample; only the most
-telling ones, and one bit per example for each, are gathered for the fit.
+A feature says whether an n-gram occurs never, once, twice or more often in the whole text. It is
+not divided by the length, so a few insults are not diluted by a long document around them.
+Executors count the n-grams of the training sample, and only the most telling ones are gathered.
 """
 
 import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -16,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.llm.columns import flat_bytes, map_slices, readable
+from reelstats.llm.columns import map_slices, readable
 from reelstats.llm.training import fit_logistic, labelled_examples, sigmoid
 
-_SHORTEST, _LONGEST = 3, 5
-_HASH_BITS = 22
+_SHORTEST, _LONGEST = 3, 7
+_OFTEN = 3
+_HASH_BITS = 24
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CHARACTERS_AT_ONCE = 1 << 18
 # A large scale leaves the intercept almost free of the penalty.
@@ -33,12 +35,12 @@ class NgramSet:
 
     hashes: np.ndarray
 
-    def present_in(self, text: str) -> np.ndarray:
-        """For each n-gram, whether the text holds it."""
-        present = np.zeros(len(self.hashes) + 1, bool)
+    def features(self, text: str) -> np.ndarray:
+        """For each n-gram, how often the text holds it, from 0 for never to 3 for often."""
+        counts = np.zeros(len(self.hashes) + 1, np.int64)
         for hashes in _ngram_hashes(text):
-            present[self._places.take(hashes)] = True
-        return present[1:]
+            counts += np.bincount(self._places.take(hashes), minlength=len(counts))
+        return np.minimum(counts[1:], _OFTEN).astype(np.uint8)
 
     @cached_property
     def _places(self) -> np.ndarray:
@@ -59,7 +61,7 @@ class ToxicityModel:
         """The chance that a whole text is toxic; null counts as empty."""
 
         def scores(texts: pa.Array) -> pa.Array:
-            sums = [math.fsum(self.weights[self.ngrams.present_in(text.as_py())]) for text in texts]
+            sums = [np.sum(self.weights * self.ngrams.features(text.as_py())) for text in texts]
             return pa.array(sigmoid(np.array(sums) + self.intercept))
 
         return map_slices(scores, readable(text), "double")
@@ -84,16 +86,15 @@ def fit_toxicity(
     chosen = _telling_ngrams(examples, sizes[1], sizes[0]).limit(max_features).toArrow()
     ngrams = NgramSet(chosen["ngram"].to_numpy())
 
-    def presence(texts: pa.Array) -> pa.Array:
-        rows = (np.append(ngrams.present_in(text.as_py()), True) for text in texts)
-        return pa.array([np.packbits(row).tobytes() for row in rows], pa.binary())
+    def compressed_rows(texts: pa.Array) -> pa.Array:
+        rows = (ngrams.features(text.as_py()).tobytes() + b"\x01" for text in texts)
+        return pa.array([zlib.compress(row, 1) for row in rows], pa.binary())
 
-    bits = map_slices(presence, F.col("text"), "binary").alias("bits")
-    sample = examples.select("key", "label", bits).toArrow()
+    row = map_slices(compressed_rows, F.col("text"), "binary").alias("row")
+    sample = examples.select("key", "label", row).toArrow()
     sample = sample.sort_by([("key", "ascending"), ("label", "ascending")])
-    packed = flat_bytes(sample["bits"].combine_chunks())[0].reshape(len(sample), -1)
+    rows = np.stack([np.frombuffer(zlib.decompress(row.as_py()), np.uint8) for row in sample["row"]])
     scales = np.append(chosen["ratio"].to_numpy(), _INTERCEPT_SCALE)
-    rows = np.unpackbits(packed, axis=1, count=len(scales))
     weights = fit_logistic(rows, 2 * sample["label"].to_numpy() - 1, scales, penalty)
     return ToxicityModel(ngrams, weights[:-1], float(weights[-1]))
 
@@ -123,19 +124,21 @@ def _ngram_hashes(text: str) -> Iterator[np.ndarray]:
 
 def _telling_ngrams(examples: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
     """Each ``ngram`` with its smoothed log-count ``ratio``, the most telling first."""
+    n = n_toxic + n_clean
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        clean, toxic = counts = np.zeros((2, 1 << _HASH_BITS), np.int32)
+        counts = np.zeros((2, 1 << _HASH_BITS), np.min_scalar_type(n))
         for batch in batches:
             for label, text in zip(batch["label"].to_pylist(), batch["text"]):
                 # An index that is repeated adds one only once.
                 counts[label][np.concatenate(list(_ngram_hashes(text.as_py())))] += 1
         seen = np.flatnonzero(counts.any(axis=0))
-        yield pa.record_batch({"ngram": seen, "clean": clean[seen], "toxic": toxic[seen]})
+        clean, toxic = counts[:, seen].astype(np.int32)
+        yield pa.record_batch({"ngram": seen, "clean": clean, "toxic": toxic})
 
     partial = examples.select("label", "text").mapInArrow(count, "ngram long, clean int, toxic int")
     totals = partial.groupBy("ngram").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic")))
-    clean, toxic, n = F.col("clean"), F.col("toxic"), n_toxic + n_clean
+    clean, toxic = F.col("clean"), F.col("toxic")
     share = (clean + toxic) / n
     dependence = (toxic / n_toxic - clean / n_clean) ** 2 / (share * (1 - share) + 1 / n)
     smoothing = 1 / min(n_toxic, n_clean)
