@@ -25,6 +25,8 @@ _OFTEN = 3
 _HASH_BITS = 24
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CHARACTERS_AT_ONCE = 1 << 18
+# The G statistic that chance exceeds once in a thousand. Tiny samples get a lower bar.
+_BEYOND_CHANCE = 10.83
 # A large scale leaves the intercept almost free of the penalty.
 _INTERCEPT_SCALE = 10.0
 
@@ -72,11 +74,12 @@ def fit_toxicity(
     labels: DataFrame,
     max_per_label: int = 10_000,
     max_features: int = 2048,
-    penalty: float = 10.0,
+    penalty: float = 5.0,
 ) -> ToxicityModel:
     """Learn from at most ``max_per_label`` documents each with ``label`` 1 (toxic) and 0.
 
-    The model has the ``max_features`` n-grams that depend most on the label, by chi-squared.
+    The model has up to ``max_features`` n-grams, those that depend most on the label by a G-test.
+    Others would only add noise, which piles up in a long text that holds nearly all of them.
     Without examples of both labels there is nothing to learn, and no text is called toxic.
     """
     examples = labelled_examples(docs, labels, max_per_label)
@@ -139,8 +142,13 @@ def _telling_ngrams(examples: DataFrame, n_toxic: int, n_clean: int) -> DataFram
     partial = examples.select("label", "text").mapInArrow(count, "ngram long, clean int, toxic int")
     totals = partial.groupBy("ngram").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic")))
     clean, toxic = F.col("clean"), F.col("toxic")
-    share = (clean + toxic) / n
-    dependence = (toxic / n_toxic - clean / n_clean) ** 2 / (share * (1 - share) + 1 / n)
+
+    def log_likelihood(hits: Column, size: int) -> Column:
+        return sum(F.zeroifnull(part * F.log(part / size)) for part in (hits, size - hits))
+
+    apart = log_likelihood(toxic, n_toxic) + log_likelihood(clean, n_clean)
+    dependence = 2 * (apart - log_likelihood(clean + toxic, n))
     smoothing = 1 / min(n_toxic, n_clean)
     ratio = F.log((toxic / n_toxic + smoothing) / (clean / n_clean + smoothing))
-    return totals.orderBy(dependence.desc(), "ngram").select("ngram", ratio.alias("ratio"))
+    telling = totals.where(dependence >= min(_BEYOND_CHANCE, 2 * min(n_toxic, n_clean)))
+    return telling.orderBy(dependence.desc(), "ngram").select("ngram", ratio.alias("ratio"))
