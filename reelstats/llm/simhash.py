@@ -66,8 +66,8 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = 4, bucket_size: int
     def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             buckets = (members.values.to_numpy() for members in batch["members"])
-            edges = {edge for members in buckets for edge in _spanning_forest(members, radius)}
-            ends = np.array(list(edges), np.int64).reshape(-1, 2)
+            edges = (edge for members in buckets for edge in _spanning_forest(members, radius))
+            ends = np.array(list(_without_cycles(edges)), np.int64).reshape(-1, 2)
             yield pa.record_batch([ends[:, 0], ends[:, 1]], names=["a", "b"])
 
     placed = _in_buckets(fingerprints.select("fingerprint"), radius, bucket_size)
@@ -175,3 +175,19 @@ def _spanning_forest(members: np.ndarray, radius: int) -> Iterator[tuple[int, in
             reached, unreached = unreached[is_near].tolist(), unreached[~is_near]
             frontier += reached
             yield from zip(repeat(root), reached)
+
+
+def _without_cycles(edges: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The edges that join what is not yet joined; near copies meet again in many tables."""
+    parents = {}
+
+    def root(node: int) -> int:
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
+
+    for a, b in edges:
+        if root(a) != root(b):
+            parents[root(b)] = root(a)
+            yield a, b
