@@ -1,16 +1,17 @@
 """Packing documents into training sequences by minimum bin slack (Gupta and Ho, 1999).
 
-A document is cut only where it is longer than a sequence. Each sequence then takes the longest
-piece left (Fleszar and Hindi, 2002), and a subset-sum search picks the lengths that fill the rest
-most closely. The search needs only the number of pieces of each length: a table no longer than
-the capacity, whatever the size of the corpus. One plan thus covers all documents, and the pieces
-look up their places in it in parallel.
+A document is cut only where it is longer than a sequence. Each sequence then starts with the piece
+that is hardest to place (Fleszar and Hindi, 2002), and a subset-sum search picks the lengths that
+fill the rest most closely. The search needs only the number of pieces of each length: a table no
+longer than the capacity, whatever the size of the corpus. One plan thus covers all documents, and
+the pieces look up their places in it in parallel.
 """
 
-from bisect import bisect_right
+from bisect import insort
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import accumulate
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -90,26 +91,20 @@ def build_sequences(packed: DataFrame, pad_id: int, capacity: int = 4096) -> Dat
     )
 
 
-def plan_sequences(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
+def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[tuple[Counter, int]]:
     """Fillings, as pieces per length, each with the number of sequences that are filled so.
 
-    A filling is repeated until one of its lengths runs short, so their number depends on the
-    capacity and not on the number of pieces.
+    Long pieces should go first, while there is a choice of partners, but so should a length that
+    very many pieces have. Both orders are tried, unless the first cannot be bettered.
     """
-    left, lengths = Counter(counts), sorted(counts)
-    while lengths:
-        longest = lengths[-1]
-        left[longest] -= 1
-        room = capacity - longest
-        filling = fullest_filling(reversed(lengths[: bisect_right(lengths, room)]), left, room)
-        filling[longest] += 1
-        left[longest] += 1
-        repeats = min(left[length] // copies for length, copies in filling.items())
-        for length, copies in filling.items():
-            left[length] -= copies * repeats
-            if not left[length]:
-                lengths.remove(length)
-        yield filling, repeats
+
+    def n_sequences(plan: list[tuple[Counter, int]]) -> int:
+        return sum(repeats for _, repeats in plan)
+
+    longest_first = list(_fillings(counts, capacity, lambda length, _: length))
+    if (n_sequences(longest_first) - 1) * capacity < sum(map(mul, counts, counts.values())):
+        return longest_first
+    return min(longest_first, list(_fillings(counts, capacity, mul)), key=n_sequences)
 
 
 def fullest_filling(lengths: Iterable[int], counts: Mapping[int, int], room: int) -> Counter:
@@ -136,6 +131,38 @@ def fullest_filling(lengths: Iterable[int], counts: Mapping[int, int], room: int
     return filling
 
 
+def _fillings(
+    counts: Mapping[int, int], capacity: int, urgency: Callable[[int, int], int]
+) -> Iterator[tuple[Counter, int]]:
+    """Start each filling with its fair share of the most urgent length, and fill the rest.
+
+    A filling is repeated until one of its lengths runs short, so their number depends on the
+    capacity and not on the number of pieces.
+    """
+
+    def order(length: int) -> tuple[int, int]:
+        return -urgency(length, left[length]), -length
+
+    left = Counter(counts)
+    lengths, tokens = sorted(left, key=order), sum(map(mul, left, left.values()))
+    while lengths:
+        first = lengths[0]
+        share = min(-(-left[first] * capacity // tokens), capacity // first, left[first])
+        room = capacity - share * first
+        left[first] -= share
+        filling = fullest_filling((length for length in lengths if length <= room), left, room)
+        filling[first] += share
+        left[first] += share
+        repeats = min(left[length] // copies for length, copies in filling.items())
+        for length, copies in filling.items():
+            lengths.remove(length)
+            left[length] -= copies * repeats
+            tokens -= length * copies * repeats
+            if left[length]:
+                insort(lengths, length, key=order)
+        yield filling, repeats
+
+
 def _drops_white_space(tokenizer: Tokenizer) -> bool:
     """Whether a text's ids are those of its words in turn, whatever white space parts them."""
     probe = " One  two,\tthree\n\n4 's\r\nfive\x0bsix\x0cseven "
