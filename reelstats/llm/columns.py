@@ -27,9 +27,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Cut texts or bytes into runs of a few megabytes. A longer value is never cut."""
-    steps = np.cumsum(pc.binary_length(values).to_numpy()) // _SLICE_BYTES
+def slices(values: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
+    """Cut texts or bytes into runs of about ``size`` bytes. A longer value is never cut."""
+    steps = np.cumsum(pc.binary_length(values).to_numpy()) // size
     starts = np.flatnonzero(np.diff(steps, prepend=-1)).tolist()
     return (slice(start, end) for start, end in pairwise([*starts, len(values)]))
 

@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelstats.llm.columns import cut_bytes, flat_bytes, readable, slices
-from reelstats.llm.word_encoder import ID_BYTES, ID_TYPE, WordEncoder, pack_ids
+from reelstats.llm.word_encoder import ID_BYTES, ID_TYPE, WordEncoder
 from reelstats.operators.ordering import number_rows
 from reelstats.sources.scratch import materialize
 
 _PIECE_COLUMNS = "doc_id long, start long, length long, doc_tokens long, ids binary"
+_SLICE_BYTES = 6 << 20
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096) -> DataFrame:
@@ -38,17 +39,17 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    encoder, by_word = WordEncoder(docs.sparkSession, tokenizer), _drops_white_space(tokenizer)
+    encoder = WordEncoder(docs.sparkSession, tokenizer)
 
     def encode(texts: pa.Array) -> pa.Array:
-        if not by_word:
+        if not encoder.drops_white_space:
             return encoder.encode(texts, np.arange(len(texts) + 1))
         words = pc.ascii_split_whitespace(texts)
         return encoder.encode(words.values, words.offsets.to_numpy())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch["text"]):
+            for rows in slices(batch["text"], _SLICE_BYTES):
                 yield _pieces(batch["doc_id"][rows], encode(batch["text"][rows]), end_id, capacity)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), readable("text").alias("text"))
@@ -81,7 +82,7 @@ def build_sequences(packed: DataFrame, pad_id: int, capacity: int = 4096) -> Dat
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), pieces)
     missing = F.when(F.bit_count("n_tokens") == 1, 0).otherwise(capacity - F.col("n_tokens"))
-    padding = F.unhex(F.repeat(F.lit(pack_ids([pad_id]).hex()), missing.cast("int")))
+    padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(ID_BYTES, "little").hex()), missing.cast("int")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, piece: F.concat(before, piece))
     return sequences.select(
         "sequence_id",
@@ -163,15 +164,6 @@ def _fillings(
         yield filling, repeats
 
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether a text's ids are those of its words in turn, whatever white space parts them."""
-    probe = " One  two,\tthree\n\n4 's\r\nfive\x0bsix\x0cseven "
-    whole, *words = (
-        tokenizer.encode(text, add_special_tokens=False).ids for text in (probe, *probe.split())
-    )
-    return tokenizer.pre_tokenizer is not None and whole == sum(words, [])
-
-
 def _pieces(doc_ids: pa.Array, packed: pa.Array, end_id: int, capacity: int) -> pa.RecordBatch:
     data, bounds = flat_bytes(packed)
     ids = np.insert(data.view(ID_TYPE), bounds[1:] // ID_BYTES, end_id)

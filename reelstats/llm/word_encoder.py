@@ -5,11 +5,13 @@ Token ids are *packed* throughout: the bytes of little-endian unsigned 32-bit in
 """
 
 import os
-import struct
-from itertools import batched
+from collections.abc import Iterator
+from itertools import batched, chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -18,9 +20,9 @@ from reelstats.llm.columns import cut_bytes, flat_bytes
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
 
-_REMEMBERED_WORDS = 300_000
+_REMEMBERED_BYTES = 64 << 20
 _LONGEST_REMEMBERED = 32
-_WORDS_AT_ONCE = 4096
+_WORDS_AT_ONCE = 256
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -28,39 +30,69 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def pack_ids(ids: list[int]) -> bytes:
-    """Token ids in packed form."""
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 class WordEncoder:
     """Encodes texts that are already cut at places which no token can span.
 
-    Most words of a corpus are repeats. Each worker process keeps the ids of a bounded number of
-    words beside its copy of the tokenizer, so that they outlast a task.
+    Most words of a corpus are repeats. Each worker process keeps a bounded table of words and
+    their ids beside its copy of the tokenizer, so that the table outlasts a task.
     """
 
     def __init__(self, spark: SparkSession, tokenizer: Tokenizer) -> None:
-        self._per_worker = spark.sparkContext.broadcast((tokenizer, {}))
+        self.drops_white_space = _drops_white_space(tokenizer)
+        self._per_worker = spark.sparkContext.broadcast((tokenizer, []))
 
     def encode(self, words: pa.Array, text_bounds: np.ndarray) -> pa.Array:
         """The packed ids of each text; its ``words`` lie between consecutive ``text_bounds``."""
         coded = words.dictionary_encode()
-        distinct = self._packed(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        data, word_bounds = flat_bytes(pa.array(distinct, pa.large_binary()).take(coded.indices))
+        data, word_bounds = flat_bytes(self._packed(coded.dictionary).take(coded.indices))
         return cut_bytes(data, word_bounds[text_bounds])
 
-    def _packed(self, words: list[str]) -> list[bytes]:
+    def _packed(self, distinct: pa.Array) -> pa.Array:
+        tokenizer, remembered = self._per_worker.value
+        schema = pa.schema({"word": distinct.type, "ids": pa.large_binary()})
+        known = pa.Table.from_batches(remembered, schema)
+        wanted_at = pc.index_in(known["word"], distinct)
+        found_at = wanted_at.drop_null().to_numpy()
+        new_at = np.delete(np.arange(len(distinct)), found_at)
+        new_words = distinct.take(new_at)
+        new = pa.record_batch([new_words, self._tokenize(tokenizer, new_words)], schema)
+        if known.nbytes < _REMEMBERED_BYTES:
+            is_short = pc.less_equal(pc.binary_length(new_words), _LONGEST_REMEMBERED)
+            remembered += filter(len, [new.filter(is_short)])
+        ids = pa.concat_arrays([*known["ids"].filter(wanted_at.is_valid()).chunks, new["ids"]])
+        return ids.take(np.argsort(np.concatenate([found_at, new_at])))
+
+    def _tokenize(self, tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, remembered = self._per_worker.value
-        packed = list(map(remembered.get, words))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for places in batched(unknown, _WORDS_AT_ONCE):
-            new = [words[place] for place in places]
-            encodings = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for place, word, encoding in zip(places, new, encodings):
-                packed[place] = pack_ids(encoding.ids)
-                if len(remembered) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
-                    remembered[word] = packed[place]
-        return packed
+        encode = _encode_joined if self.drops_white_space else _encode_singly
+        ids, bounds = [], [[0]]
+        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_AT_ONCE):
+            new_ids, ends = encode(tokenizer, some)
+            bounds.append(len(ids) + ends)
+            ids += new_ids
+        return cut_bytes(np.array(ids, ID_TYPE).view(np.uint8), np.concatenate(bounds) * ID_BYTES)
+
+
+def _drops_white_space(tokenizer: Tokenizer) -> bool:
+    """Whether a text's ids are those of its words in turn, whatever white space parts them."""
+    probe = " One  two,\tthree\n\n4 's\r\nfive\x0bsix\x0cseven "
+    whole, *words = (
+        tokenizer.encode(text, add_special_tokens=False).ids for text in (probe, *probe.split())
+    )
+    return tokenizer.pre_tokenizer is not None and whole == sum(words, [])
+
+
+def _encode_singly(tokenizer: Tokenizer, words: tuple[str, ...]) -> tuple[Iterator, np.ndarray]:
+    """The ids of all words in turn, and how many of them have gone by after each word."""
+    encodings = tokenizer.encode_batch_fast(list(words), add_special_tokens=False)
+    ids = [encoding.ids for encoding in encodings]
+    return chain.from_iterable(ids), np.cumsum(list(map(len, ids)))
+
+
+def _encode_joined(tokenizer: Tokenizer, words: tuple[str, ...]) -> tuple[list, np.ndarray]:
+    """The same from one spaced text, which halves the cost; offsets tell the words apart."""
+    encoding = tokenizer.encode(" ".join(words), add_special_tokens=False)
+    starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+    next_words = np.cumsum(np.fromiter(map(len, words), np.int64) + 1)
+    return encoding.ids, np.searchsorted(starts, next_words)
