@@ -1,4 +1,4 @@
-"""What can be run by name: queries with their SQL definitions, models and streaming jobs."""
+"""What can be run by name: queries, models and streaming jobs."""
 
 import inspect
 from collections.abc import Callable
@@ -6,16 +6,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.jobs import queries as job_queries
-from reelstats.jobs import sql as job_sql
 from reelstats.models import age_classifier, genre_classifier, rating_predictor, recommender, taste
 from reelstats.models import queries as model_queries
 from reelstats.plans import queries as plan_queries
-from reelstats.plans import sql as plan_sql
 from reelstats.steps import queries as step_queries
-from reelstats.steps import sql as step_sql
 from reelstats.streaming import ingest, means, windows
 from reelstats.streaming import queries as stream_queries
-from reelstats.streaming import sql as stream_sql
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -26,13 +22,6 @@ QUERIES: dict[str, Query] = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
-SQL: dict[str, str] = {
-    name: getattr(module, name.upper())
-    for module in (job_sql, plan_sql, stream_sql, step_sql)
-    for name in QUERIES
-    if hasattr(module, name.upper())
-}
-
 # Each model with the tables that it takes before its output folder.
 MODELS = {
     "ratings": (rating_predictor.predict_ratings, ["ratings"]),

@@ -10,7 +10,8 @@ from contextlib import contextmanager
 
 import pytest
 
-from reelstats.catalog import QUERIES, SQL
+from reelstats.catalog import QUERIES
+from reelstats.definitions import SQL
 from tests.awkward import write_tables
 from tests.comparing import assert_matches_sql
 from tests.conftest import NO_BROADCAST, settings
@@ -69,3 +70,12 @@ class TestEmptyTables:
     @pytest.mark.parametrize("name", QUERIES)
     def test_query_returns_nothing(self, on_empty_tables, name):
         assert on_empty_tables[name].result() == []
+
+
+@pytest.mark.parametrize("name", ["sort_by_label", "append_footer"])
+def test_report_lines_come_in_utf16_order_with_any_footer_last(spark, awkward, name):
+    rows = QUERIES[name](spark, awkward.folder).collect()
+    if name == "append_footer":
+        assert "is the highest rated movie" in rows.pop().value
+    keys = [row.key for row in rows]
+    assert keys == sorted(keys, key=lambda key: key.encode("utf-16-be")) != sorted(keys)
