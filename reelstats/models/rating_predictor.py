@@ -10,7 +10,7 @@ from reelstats.functions.numbers import clip_to_scale, is_on_scale
 from reelstats.models.holdout import HOLDOUT_START, evaluation, publish_evaluated, split_by_time
 from reelstats.operators.filters import filter_present
 from reelstats.operators.graph import rating_graph
-from reelstats.operators.skew import lookup
+from reelstats.operators.skew import Skew, lookup
 from reelstats.plans.network import fit_offsets
 from reelstats.sources.files import join_path
 from reelstats.sources.outputs import publish_tables
@@ -51,8 +51,9 @@ class RatingModel:
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted``, and the movie's plain mean as ``baseline``. New ids have no offset."""
-        known = lookup(pairs, self.movies, "movie_id", "left")
-        known = lookup(known, self.users, "user_id", "left", keys_like=pairs)
+        skew = Skew.sampled(pairs)
+        known = lookup(pairs, self.movies, "movie_id", "left", skew)
+        known = lookup(known, self.users, "user_id", "left", skew)
         estimate = self.mean + F.zeroifnull("movie_offset") + F.zeroifnull("user_offset")
         return known.select(
             *pairs.columns,

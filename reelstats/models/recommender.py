@@ -7,12 +7,14 @@ iteration clustering, Lin and Cohen, ICML 2010). Every step is linear in the rat
 
 from datetime import datetime
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.models.clustering import cluster_users
 from reelstats.models.holdout import HOLDOUT_START, evaluation, publish_evaluated, split_by_time
 from reelstats.operators.graph import RatingGraph, rating_graph
+from reelstats.operators.skew import Skew, lookup
 from reelstats.operators.unseen import best_unseen
 from reelstats.plans import inputs
 from reelstats.session import concurrently
@@ -42,27 +44,33 @@ def recommend_movies(
     ``recommendations``, and an ``evaluation`` of their hits among the later ratings beside the
     hits of recommending the most popular movies.
     """
-    seen, later = map(inputs.rating_links, split_by_time(ratings, holdout_start))
-    with rating_graph(seen, distinct=True, values_per_node=len(_AXES)) as graph:
+    earlier, later = map(inputs.rating_links, split_by_time(ratings, holdout_start))
+    with rating_graph(earlier, distinct=True, values_per_node=len(_AXES)) as graph:
         tastes = materialize(graph.users.join(_user_tastes(graph, min_movies), "user"))
-        clustered = cluster_users(tastes, _direction(), n_segments, iterations=10)
+        points = tastes.withColumn("features", array_to_vector(_direction()))
+        clustered = cluster_users(points, n_segments, iterations=10)
         segment = F.col("cluster").alias("segment")
         members = materialize(clustered.select("user", "user_id", segment))
         audiences = materialize(graph.edges.groupBy("movie").agg(F.count("*").alias("n_users")))
         scores = materialize(graph.name_movies(_segment_shares(graph, members, audiences)))
+    seen = lookup(graph.edges, members, "user", skew=graph.skew)
+    seen = materialize(lookup(seen, graph.movies, "movie", skew=graph.skew).drop("user", "movie"))
     members = members.drop("user")
     picks, baseline = concurrently(
         ratings.sparkSession,
-        lambda: materialize(best_unseen(members, scores, seen, k)),
-        lambda: _most_popular(members, graph.name_movies(audiences), seen, k),
+        lambda: materialize(best_unseen(members, scores, seen, k, skew=graph.skew)),
+        lambda: _most_popular(members, graph.name_movies(audiences), seen, k, graph.skew),
     )
     return publish_evaluated(output_dir, "recommendations", picks, _hits(picks, baseline, later))
 
 
-def _most_popular(members: DataFrame, audiences: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+def _most_popular(
+    members: DataFrame, audiences: DataFrame, seen: DataFrame, k: int, skew: Skew
+) -> DataFrame:
     everyone = F.lit(0).alias("segment")
     popularity = audiences.select(everyone, "movie_id", F.col("n_users").alias("score"))
-    return best_unseen(members.select("user_id", everyone), popularity, seen, k)
+    members, seen = (rows.withColumn("segment", everyone) for rows in (members, seen))
+    return best_unseen(members, popularity, seen, k, skew=skew)
 
 
 def _hits(picks: DataFrame, baseline: DataFrame, later: DataFrame) -> DataFrame:

@@ -1,38 +1,21 @@
-"""Counting how many baskets two items share, as a tiled sparse matrix product.
+"""Counting how many baskets two items share.
 
-Items are hashed into blocks, and each two blocks form a tile of the item-by-item matrix. A basket
-sends its two pieces to each tile that it touches, the tile counts them in memory, and only pairs
-that reach the threshold become rows. So a basket's pairs are never shuffled, a large basket is
-shared among all tiles, and no basket is capped or left out.
+Pairs are formed where a basket lies, summed there, and cross one shuffle; they are never stored.
+A large basket is cut into pieces, and every two of its pieces meet in a task of their own. No
+basket is capped or left out. Pairs are cheapest to count when the items are integers.
 """
 
-import math
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.operators.skew import lookup
 from reelstats.session import shuffle_partitions
 from reelstats.sources.scratch import materialize
 
-# The number of item pairs that one tile is expected to count; it bounds a task's memory.
-PAIRS_PER_TILE = 8_000_000
-
-# Tiles may be this many times smaller in order to keep all cores busy.
-_MAX_TILE_SPLIT = 16
-
-# The number of items that the largest basket is expected to have in one block.
-_ITEMS_PER_PIECE = 500_000
-
-
-class _Size(NamedTuple):
-    n_memberships: int
-    n_pairs: float
-    largest_basket: int
+# The baskets that are only probed each take a bit of one 64-bit integer.
+_MAX_PROBED = 63
 
 
 def shared_basket_counts(
@@ -40,133 +23,75 @@ def shared_basket_counts(
     basket: Sequence[str],
     item: str,
     min_count: int,
-    pairs_per_tile: int = PAIRS_PER_TILE,
+    carry: Sequence[str] = (),
+    piece_size: int = 1000,
 ) -> DataFrame:
     """``item_a < item_b`` and their exact ``n_common``, where that is at least ``min_count``.
 
+    The ``carry`` columns describe an item and come back for both, ending in ``_a`` and ``_b``.
     ``memberships`` has no nulls and is read more than once, so it should be a written table.
     """
-    baskets = memberships.groupBy(*basket).agg(F.count("*").alias("size"))
-    size = _measure(baskets, min_count - 1)
-    partitions = shuffle_partitions(memberships.sparkSession)
-    full_tiles = (size.n_pairs + size.n_memberships) / pairs_per_tile
-    n_tiles = max(full_tiles, min(partitions, full_tiles * _MAX_TILE_SPLIT), 1)
-    n_blocks = math.ceil(max(math.sqrt(n_tiles), size.largest_basket / _ITEMS_PER_PIECE))
-
-    block = F.pmod(F.xxhash64(item), F.lit(n_blocks))
-    pieces = memberships.groupBy(*basket, block.alias("block"))
-    pieces = pieces.agg(F.sort_array(F.collect_set(item)).alias("items"))
-    huge = None
-    if size.largest_basket * n_blocks > pairs_per_tile:
-        huge = materialize(baskets.where(F.col("size") * n_blocks > pairs_per_tile))
-    tiles = _tile_rows(pieces, basket, n_blocks, huge)
-    if size.n_memberships > pairs_per_tile:
-        # Hot items send the same few pieces to their tiles again and again.
-        tiles = tiles.groupBy(*tiles.columns).agg(F.count("*").alias("copies"))
+    rows = memberships.select(*basket, F.col(item).alias("item"), *carry)
+    sizes = rows.groupBy(*basket).agg(F.ceil(F.count("*") / piece_size).alias("n_pieces"))
+    large = materialize(sizes.where(F.col("n_pieces") > 1))
+    fields = ["item", *carry]
+    if large.isEmpty():
+        whole = _pieces(rows, basket, fields)
+        meetings = whole.select(F.col("items").alias("left"), F.col("items").alias("right"))
+        probed_count = F.lit(0)
     else:
-        tiles = tiles.withColumn("copies", F.lit(1))
-
-    item_type = memberships.schema[item].dataType.simpleString()
-    counts = (
-        tiles.repartitionById(min(n_blocks * (n_blocks + 1) // 2, 4 * partitions), "tile")
-        .groupBy("tile")
-        .applyInArrow(_tile_counter(min_count), f"a {item_type}, b {item_type}, n_common bigint")
+        rows = _with_probes(rows, basket, large, min(min_count - 1, _MAX_PROBED))
+        fields.append("probes")
+        meetings = _meetings(rows, basket, fields)
+        probed_count = F.bit_count(F.col("probes_a").bitwiseAND(F.col("probes_b")))
+
+    lower, upper = ([f"{name}_{side}" for name in fields] for side in "ab")
+    pairs = (
+        meetings.select("right", F.inline("left").alias(*lower))
+        .select(*lower, F.inline("right").alias(*upper))
+        .where(F.col("item_a") < F.col("item_b"))
     )
-    return counts.select(
-        F.least("a", "b").alias("item_a"), F.greatest("a", "b").alias("item_b"), "n_common"
+    counts = pairs.groupBy(*lower, *upper).agg((F.count("*") + probed_count).alias("n_common"))
+    carried = (f"{name}_{side}" for name in carry for side in "ab")
+    return counts.where(F.col("n_common") >= min_count).select(
+        "item_a", "item_b", "n_common", *carried
     )
 
 
-def _tile_rows(
-    pieces: DataFrame, basket: Sequence[str], n_blocks: int, huge: DataFrame | None
-) -> DataFrame:
-    """``tile`` and the ``left`` and ``right`` piece, for each tile in which a basket has a pair.
+def _pieces(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    # A fixed number, as adaptive execution sizes partitions by their items and not their pairs.
+    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return dealt.groupBy(*keys).agg(F.collect_set(F.struct(*fields)).alias("items"))
 
-    A basket's pieces normally meet in one task. Those of ``huge`` baskets meet tile by tile.
-    """
-    keys, block = list(basket), F.col("block")
-    left = right = pieces
-    if huge is not None:
-        marked = lookup(pieces, huge, basket, "left")
-
-        def blocks(first: Column, last: Column) -> Column:
-            is_huge = F.col("size").isNotNull()
-            return F.explode(F.when(is_huge, F.sequence(first, last)).otherwise(F.lit([-1])))
-
-        own = blocks(block, block)
-        left = marked.withColumn("i", own).withColumn("j", blocks(block, F.lit(n_blocks - 1)))
-        right = marked.withColumn("i", blocks(F.lit(0), block)).withColumn("j", own)
-        keys += ["i", "j"]
-
-    row, column = F.col("row"), F.col("column")
-    left = left.withColumnsRenamed({"block": "row", "items": "left"})
-    right = right.withColumnsRenamed({"block": "column", "items": "right"})
-    return (
-        left.join(right.hint("merge"), keys)
-        .where((row < column) | ((row == column) & (F.size("left") > 1)))
-        .select((column * (column + 1) / 2 + row).cast("int").alias("tile"), "left", "right")
-    )
 
+def _with_probes(
+    rows: DataFrame, basket: Sequence[str], large: DataFrame, n_probed: int
+) -> DataFrame:
+    """Add ``n_pieces``, and replace the largest baskets by ``probes``: a bit on each of their items.
 
-def _measure(baskets: DataFrame, n_probed: int) -> _Size:
-    """Size up the work from one row per power of two; the ``n_probed`` largest form no pairs."""
-    magnitudes = baskets.groupBy(F.floor(F.log2("size"))).agg(
-        F.max("size"), F.count("*"), F.sum("size"), F.sum(F.pow("size", 2))
-    )
-    n_baskets, n_memberships, n_pairs, largest_basket = 0, 0, 0.0, 0
-    for _, largest, baskets, members, pairs in sorted(magnitudes.collect(), reverse=True):
-        n_baskets += baskets
-        n_memberships += members
-        n_pairs += pairs if n_baskets > n_probed else 0
-        largest_basket = max(largest_basket, largest)
-    return _Size(n_memberships, n_pairs, largest_basket)
-
-
-def _tile_counter(min_count: int) -> Callable[[pa.Table], pa.Table]:
-    """Build the per-tile function, as a closure so that executors need not import this package."""
-
-    def decode(pieces: pa.ChunkedArray):
-        lists = pieces.combine_chunks()
-        items = lists.flatten().dictionary_encode()
-        sizes = lists.value_lengths().to_numpy().astype(np.int64)
-        return items.dictionary, items.indices.to_numpy().astype(np.int64), sizes
-
-    def count(tile: pa.Table) -> pa.Table:
-        left_items, left, left_sizes = decode(tile["left"])
-        right_items, right, right_sizes = decode(tile["right"])
-        left_owner = np.repeat(np.arange(tile.num_rows), left_sizes)
-        right_starts = np.cumsum(right_sizes) - right_sizes
-        copies = tile["copies"].to_numpy()
-
-        def cells_of(baskets: np.ndarray) -> np.ndarray:
-            fan_out = (right_sizes * baskets)[left_owner]
-            skip = right_starts[left_owner] - (np.cumsum(fan_out) - fan_out)
-            partners = right[np.repeat(skip, fan_out) + np.arange(fan_out.sum())]
-            return np.repeat(left * len(right_items), fan_out) + partners
-
-        # Fewer than min_count baskets cannot make a pair frequent by themselves, so the largest
-        # are only probed for the pairs that the others contain.
-        work = left_sizes * right_sizes
-        largest = np.argsort(-work)[: min_count - 1]
-        probed = largest[np.cumsum(copies[largest]) < min_count]
-        expanded = np.ones(tile.num_rows, dtype=bool)
-        expanded[probed] = False
-
-        cells, counts = np.unique(cells_of(expanded), return_counts=True)
-        repeated = expanded & (copies > 1)
-        further_copies = np.repeat(copies[repeated] - 1, work[repeated])
-        np.add.at(counts, np.searchsorted(cells, cells_of(repeated)), further_copies)
-        a, b = np.divmod(cells, len(right_items))
-        for basket in probed:
-            in_left, in_right = np.zeros(len(left_items), bool), np.zeros(len(right_items), bool)
-            in_left[left[left_owner == basket]] = True
-            in_right[right[right_starts[basket] :][: right_sizes[basket]]] = True
-            counts[in_left[a] & in_right[b]] += copies[basket]
-
-        keep = counts >= min_count
-        if left_items.equals(right_items):
-            keep &= a < b
-        pairs = {"a": left_items.take(a[keep]), "b": right_items.take(b[keep])}
-        return pa.table({**pairs, "n_common": counts[keep]})
-
-    return count
+    Fewer than ``min_count`` baskets cannot make a pair frequent, so they need form no pairs.
+    """
+    largest_first = [F.desc("n_pieces"), *basket]
+    place = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*largest_first))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place - 1)
+    probed = materialize(large.orderBy(*largest_first).limit(n_probed).select(*basket, bit.alias("bit")))
+    held = rows.join(F.broadcast(probed), list(basket))
+    probes = materialize(held.groupBy("item").agg(F.bit_or("bit").alias("probes")))
+    others = rows.join(F.broadcast(probed), list(basket), "anti")
+    marked = lookup(lookup(others, probes, "item", "left"), large, basket, "left")
+    return marked.fillna({"probes": 0, "n_pieces": 1})
+
+
+def _meetings(rows: DataFrame, basket: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """The items ``left`` and ``right`` for every two pieces of a basket, in either order."""
+    pieced = rows.withColumn("piece", F.pmod(F.xxhash64("item"), "n_pieces"))
+    pieces, is_whole = _pieces(pieced, [*basket, "n_pieces", "piece"], fields), F.col("n_pieces") == 1
+    cell, partitions = [*basket, "row", "column"], shuffle_partitions(rows.sparkSession)
+
+    def side(name: str, own: str, other: str) -> DataFrame:
+        others = F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)).alias(other)
+        named = F.col("items").alias(name), F.col("piece").alias(own)
+        return pieces.where(~is_whole).select(*basket, *named, others).repartition(partitions, *cell)
+
+    met = side("left", "row", "column").join(side("right", "column", "row"), cell)
+    return met.select("left", "right").union(pieces.where(is_whole).select("items", "items"))

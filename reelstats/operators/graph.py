@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.operators.ordering import number_rows
-from reelstats.operators.skew import HotKeys, broadcast_limit, lookup, spread_by_key
+from reelstats.operators.skew import HotKeys, Skew, broadcast_limit, lookup, spread_by_key
 from reelstats.session import cached, concurrently
 from reelstats.sources.scratch import materialize
 
@@ -38,6 +38,7 @@ class RatingGraph:
     users: DataFrame
     movies: DataFrame
     edges: DataFrame
+    skew: Skew
     _by_user: _Side
     _by_movie: _Side
 
@@ -66,33 +67,38 @@ def rating_graph(
 
     Where one side's values fit the broadcast limit they travel to the edges. Otherwise the edges
     are partitioned once by that side, with hot nodes salted, and cached for the block, so that a
-    pass shuffles only values. Materialize results before leaving the block.
+    pass shuffles only values. Materialize results before leaving the block. ``links`` is read twice.
     """
     spark = links.sparkSession
+    ends = links.select(F.posexplode(F.array("user_id", "movie_id")).alias("end", "id"))
+    counts = materialize(ends.groupBy("end", "id").count())
 
-    def number(node: str) -> tuple[DataFrame, int]:
-        ids = links.select(f"{node}_id").distinct()
+    def number(end: int, node: str) -> tuple[DataFrame, int]:
+        ids = counts.where(F.col("end") == end).select(F.col("id").alias(f"{node}_id"), "count")
         return number_rows(ids.sortWithinPartitions(f"{node}_id"), node)
 
-    numbering = concurrently(spark, partial(number, "user"), partial(number, "movie"))
+    numbering = concurrently(spark, partial(number, 0, "user"), partial(number, 1, "movie"))
     (users, n_users), (movies, n_movies) = numbering
-    edges = lookup(links, movies, "movie_id").drop("movie_id")
-    edges = spread_by_key(edges, "user_id", keys_like=links)
-    edges = lookup(edges.distinct() if distinct else edges, users, "user_id", keys_like=links)
+    skew = Skew.counted({"user_id": users, "user": users, "movie_id": movies, "movie": movies})
+    users, movies = users.drop("count"), movies.drop("count")
+    edges = lookup(links, movies, "movie_id", skew=skew).drop("movie_id")
+    edges = spread_by_key(edges, "user_id", skew)
+    edges = lookup(edges.distinct() if distinct else edges, users, "user_id", skew=skew)
     edges = materialize(edges.drop("user_id").sortWithinPartitions("user"))
     with ExitStack() as caches:
 
         def side(node: str, n_nodes: int) -> _Side:
             if n_nodes * (1 + values_per_node) * _BYTES_PER_NUMBER <= broadcast_limit(spark):
                 return _Side(edges, node, None)
-            hot = HotKeys.of(edges, node)
+            hot = skew.hot_keys(node)
             placed = hot.salt(edges).repartition(hot.partitions, *hot.salted_columns)
             placed = caches.enter_context(cached(placed.sortWithinPartitions(*hot.salted_columns)))
             # Spark knows the layout of a cached table only once the cache is filled.
             placed.count()
             return _Side(placed, node, hot)
 
-        yield RatingGraph(users, movies, edges, side("user", n_users), side("movie", n_movies))
+        sides = side("user", n_users), side("movie", n_movies)
+        yield RatingGraph(users, movies, edges, skew, *sides)
 
 
 def iterate(values: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelstats.operators.aggregates import greatest_per_key
 from reelstats.operators.filters import filter_present
-from reelstats.operators.skew import lookup
+from reelstats.operators.skew import Skew, lookup
 
 
 def dedupe_dimension(dimension: DataFrame, key: str, *attributes: str) -> DataFrame:
@@ -33,13 +33,17 @@ def join_movies(facts: DataFrame, movies: DataFrame, aggregated: bool = False) -
     return _join_movies(facts, movies, "inner", aggregated)
 
 
-def label_with_fallback(facts: DataFrame, movies: DataFrame, aggregated: bool = False) -> DataFrame:
+def label_with_fallback(
+    facts: DataFrame, movies: DataFrame, aggregated: bool = False, skew: Skew | None = None
+) -> DataFrame:
     """Like ``join_movies``, but a movie that is unknown or has a null title is titled by its id."""
-    joined = _join_movies(facts, movies, "left", aggregated)
+    joined = _join_movies(facts, movies, "left", aggregated, skew)
     return joined.withColumn("title", F.coalesce("title", "movie_id"))
 
 
-def _join_movies(facts: DataFrame, movies: DataFrame, how: str, aggregated: bool) -> DataFrame:
+def _join_movies(
+    facts: DataFrame, movies: DataFrame, how: str, aggregated: bool, skew: Skew | None = None
+) -> DataFrame:
     if aggregated:
         return facts.join(movies, "movie_id", how)
-    return lookup(facts, movies, "movie_id", how)
+    return lookup(facts, movies, "movie_id", how, skew)

@@ -5,18 +5,20 @@ shuffle, which a deduplicated dimension does not. So hot keys are found from a s
 The sample decides only where rows go, never which rows are in the result.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstats.operators.sets import union_shards
 from reelstats.session import shuffle_partitions
+from reelstats.sources.scratch import materialize
 
 _SALT = "_salt"
 _SAMPLE_FRACTION = 0.01
-_MIN_SAMPLED_ROWS = 20
-_MAX_HOT_KEYS = 1000
+_MIN_HOT_ROWS = 2000
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -36,22 +38,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The key values that would each fill more than half of an even shuffle partition."""
+    """The values of ``hashed`` that would each fill more than half of an even shuffle partition.
+
+    There are fewer than two per partition. Rows are placed by ``columns``, which include those.
+    """
 
     columns: tuple[str, ...]
+    hashed: tuple[str, ...]
     hashes: tuple[int, ...]
     partitions: int
 
     @classmethod
     def of(cls, rows: DataFrame, *columns: str) -> "HotKeys":
         """Find the hot values of ``columns`` with one pass over ``rows``."""
-        sample = rows.sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*columns).alias("key"))
-        counts = sample.rollup("key").count().where(F.col("count") >= _MIN_SAMPLED_ROWS)
-        busiest = dict(counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
-        total = busiest.pop(None, 0)
-        partitions = shuffle_partitions(rows.sparkSession)
-        hot = tuple(key for key, count in busiest.items() if 2 * partitions * count > total)
-        return cls(columns, hot, partitions)
+        return _sampled_hot_keys(_sample(rows), [columns])[0]
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -79,7 +79,44 @@ class HotKeys:
         return salted.join(dimension, self.salted_columns, how).drop(_SALT)
 
     def _is_hot(self) -> Column:
-        return F.xxhash64(*self.columns).isin(*self.hashes)
+        return F.xxhash64(*self.hashed).isin(*self.hashes)
+
+
+class Skew:
+    """The hot keys of several columns, for all the joins of one query to share.
+
+    They are found together, and only once a join needs them.
+    """
+
+    def __init__(self, find: Callable[[], list[HotKeys]]):
+        self._find = cache(find)
+
+    @classmethod
+    def sampled(
+        cls, rows: DataFrame, *columns: str, derive: dict[str, Column] | None = None
+    ) -> "Skew":
+        """By one pass over ``rows``; by default for its users and movies.
+
+        The columns in ``derive`` are computed for the sampled rows only.
+        """
+        keys = [(column,) for column in columns or ("user_id", "movie_id")]
+        return cls(lambda: _sampled_hot_keys(_sample(rows).withColumns(derive or {}), keys))
+
+    @classmethod
+    def counted(cls, counts: Mapping[str, DataFrame]) -> "Skew":
+        """Without a pass, from a table for each column that has the ``count`` of every value."""
+        weighed = [
+            table.select(F.lit(n).alias("key"), F.xxhash64(column).alias("hash"), "count")
+            for n, (column, table) in enumerate(counts.items())
+        ]
+        return cls(partial(_hot_keys, weighed, [(column,) for column in counts]))
+
+    def hot_keys(self, *columns: str) -> HotKeys:
+        """For a key that holds one of the columns; it can be hot only where that column is."""
+        for hot in self._find():
+            if hot.hashed[0] in columns:
+                return replace(hot, columns=columns)
+        raise ValueError(f"the skew of {columns} is not known")
 
 
 def lookup(
@@ -87,24 +124,73 @@ def lookup(
     dimension: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    keys_like: DataFrame | None = None,
+    skew: Skew | None = None,
 ) -> DataFrame:
     """Join facts to a table with few rows per key: broadcast if it is small, else salted.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Looking for hot keys computes the facts
-    once more, unless ``keys_like`` gives a cheaper table with the same key frequencies.
+    once more, unless their ``skew`` is given.
     """
     columns = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), columns, how)
-    hot = HotKeys.of(facts if keys_like is None else keys_like, *columns)
+    hot = skew.hot_keys(*columns) if skew else HotKeys.of(facts, *columns)
     return hot.join(hot.salt(facts), dimension, how)
 
 
-def spread_by_key(rows: DataFrame, key: str, keys_like: DataFrame | None = None) -> DataFrame:
+def spread_by_key(rows: DataFrame, key: str, skew: Skew | None = None) -> DataFrame:
     """Bring each key's rows together, but leave a hot key's rows spread over many partitions.
 
     Later groupings that include ``key`` share this one shuffle when no key is hot.
     """
-    hot = HotKeys.of(rows if keys_like is None else keys_like, key)
+    hot = skew.hot_keys(key) if skew else HotKeys.of(rows, key)
     return hot.salt(rows).repartition(*hot.salted_columns).drop(_SALT)
+
+
+def fan_out(left: DataFrame, right: DataFrame, key: str, side: int = 2000) -> DataFrame:
+    """Join two written tables of distinct rows, in either of which a ``key`` may have very many.
+
+    Such a key's matches are cut into a grid with about ``side`` rows of each table in a cell.
+    """
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    rows, columns = (
+        F.greatest(F.ceil(F.count_if(counts) / side), F.lit(1)).alias(name)
+        for name, counts in (("_rows", F.col("is_left")), ("_columns", ~F.col("is_left")))
+    )
+    grids = sides.groupBy(key).agg(rows, columns)
+    grids = materialize(grids.where(F.col("_rows") * F.col("_columns") > 1))
+    cell, partitions = [key, "_rows", "_columns"], shuffle_partitions(left.sparkSession)
+
+    def on_grid(table: DataFrame, own: str, other: str) -> DataFrame:
+        sized = lookup(table, grids, key, "left").fillna(1, [own, other])
+        placed = sized.withColumn(own, F.pmod(F.xxhash64(*table.columns), own))
+        repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        # A fixed number, as adaptive execution sizes partitions by their input, not their matches.
+        return repeated.repartition(partitions, *cell)
+
+    matches = on_grid(left, "_rows", "_columns").join(on_grid(right, "_columns", "_rows"), cell)
+    return matches.drop("_rows", "_columns")
+
+
+def _sample(rows: DataFrame) -> DataFrame:
+    return rows.sample(_SAMPLE_FRACTION, seed=0)
+
+
+def _sampled_hot_keys(sample: DataFrame, keys: Sequence[tuple[str, ...]]) -> list[HotKeys]:
+    hashes = F.posexplode(F.array(*(F.xxhash64(*key) for key in keys))).alias("key", "hash")
+    stands_for = F.lit(round(1 / _SAMPLE_FRACTION)).alias("count")
+    return _hot_keys([sample.select(hashes, stands_for)], keys)
+
+
+def _hot_keys(weighed: list[DataFrame], keys: Sequence[tuple[str, ...]]) -> list[HotKeys]:
+    """From rows with the number of a ``key``, the ``hash`` of a value, and its ``count``."""
+    partitions = shuffle_partitions(weighed[0].sparkSession)
+    grouped = union_shards(*weighed).groupingSets([["key", "hash"], ["key"]], "key", "hash")
+    counts = grouped.agg(F.sum("count").alias("count")).where(F.col("count") >= _MIN_HOT_ROWS)
+    busiest = counts.orderBy(F.desc("count")).take(len(keys) * (2 * partitions + 1))
+    totals = {key: count for key, value, count in busiest if value is None}
+    hashes = [[] for _ in keys]
+    for key, value, count in busiest:
+        if value is not None and 2 * partitions * count > totals[key]:
+            hashes[key].append(value)
+    return [HotKeys(key, key, tuple(hot), partitions) for key, hot in zip(keys, hashes)]

@@ -4,19 +4,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.operators.ordering import best_first, top_k_per_group, with_rank
-from reelstats.operators.skew import lookup
+from reelstats.operators.skew import Skew, lookup
 from reelstats.sources.scratch import materialize
 
 _WORD_BITS = 64
 
 
 def best_unseen(
-    members: DataFrame, scores: DataFrame, seen: DataFrame, k: int, head: int = 256
+    members: DataFrame,
+    scores: DataFrame,
+    seen: DataFrame,
+    k: int,
+    head: int = 256,
+    skew: Skew | None = None,
 ) -> DataFrame:
     """``user_id``, ``rank``, ``movie_id`` and ``score`` of each member's ``k`` best unseen movies.
 
     ``members`` gives each ``user_id`` a ``segment``, ``scores`` gives a ``score`` to each movie on
-    a segment's list, and ``seen`` pairs users with movies. Ties go to the smaller movie id.
+    a segment's list, and ``seen`` pairs members, with their segments, with movies. Ties go to the
+    smaller movie id. ``skew`` is that of the movies in ``seen``.
 
     Users are never paired with whole lists. What a user has seen becomes a bitmap over the places
     of their list, and someone who has seen ``n`` of them needs only the first ``n + k`` bits. The
@@ -24,21 +30,22 @@ def best_unseen(
     """
     order = best_first("score", "movie_id")
     heads = materialize(top_k_per_group(scores, ["segment"], order, head))
-    words = _bitmap_words(members, heads, seen, k)
+    words = _bitmap_words(members, heads, seen, k, skew)
     outruns_head = F.col("n_seen") + k > head
     picks = _free_places(words.where(~outruns_head), heads, k)
     others = words.where(outruns_head & (F.col("word") == 0)).select("user_id", "segment")
     if others.isEmpty():
         return picks
     lists = materialize(with_rank(scores, order, by=["segment"]))
-    words = _bitmap_words(materialize(others), lists, seen, k)
+    words = _bitmap_words(materialize(others), lists, seen, k, skew)
     return picks.unionByName(_free_places(words, lists, k))
 
 
-def _bitmap_words(members: DataFrame, lists: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+def _bitmap_words(
+    members: DataFrame, lists: DataFrame, seen: DataFrame, k: int, skew: Skew | None
+) -> DataFrame:
     """Each member's ``n_seen`` on the list, and ``bits`` for each ``word`` that they may need."""
-    listed = lookup(seen, lists.select("movie_id").distinct(), "movie_id", "semi")
-    placed = lookup(lookup(listed, members, "user_id"), lists, ["segment", "movie_id"])
+    placed = lookup(seen, lists, ["segment", "movie_id"], skew=skew)
     place = F.col("rank") - 1
     bitmaps = placed.groupBy("user_id", F.floor(place / _WORD_BITS).alias("word"))
     bitmaps = materialize(bitmaps.agg(F.bit_or(_shifted(1, place % _WORD_BITS)).alias("bits")))

@@ -2,17 +2,16 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.operators.aggregates import stats_by_key
 from reelstats.operators.cooccurrence import shared_basket_counts
-from reelstats.operators.filters import MIN_RATINGS, filter_min_support
-from reelstats.operators.joins import join_users
-from reelstats.operators.ordering import best_first, top_k_per_group
+from reelstats.operators.filters import MIN_RATINGS, filter_min_support, filter_present
+from reelstats.operators.ordering import best_first, number_rows, top_k_per_group
 from reelstats.operators.reshape import both_ways
 from reelstats.operators.sets import union_shards
-from reelstats.operators.skew import lookup
+from reelstats.operators.skew import Skew, fan_out, lookup
 from reelstats.operators.unseen import best_unseen
 from reelstats.plans import inputs
 from reelstats.sources.scratch import materialize
@@ -20,16 +19,17 @@ from reelstats.sources.scratch import materialize
 
 def similar_movies(ratings: DataFrame, k: int = 10, min_common: int = 5) -> DataFrame:
     """Each movie's ``k`` nearest by the Jaccard similarity of their whole audiences."""
-    links = materialize(inputs.rating_links(ratings).distinct())
-    pairs = _frequent_pairs(links, _audiences(links, min_common), min_common)
-    n_either = F.col("n_a") + F.col("n_b") - F.col("n_common")
-    neighbours = pairs.select(
-        both_ways("item_a", "item_b").alias("movie_id", "other_movie_id"),
+    movies, links = _frequent_movies(materialize(inputs.rating_links(ratings).distinct()), min_common)
+    n_either = F.col("n_users_a") + F.col("n_users_b") - F.col("n_common")
+    neighbours = _frequent_pairs(links, min_common).select(
+        both_ways("item_a", "item_b").alias("movie", "other"),
         "n_common",
         (F.col("n_common") / n_either).alias("similarity"),
     )
-    best = top_k_per_group(neighbours, ["movie_id"], best_first("similarity", "other_movie_id"), k)
-    return best.select("movie_id", "rank", "other_movie_id", "n_common", "similarity")
+    best = materialize(top_k_per_group(neighbours, ["movie"], best_first("similarity", "other"), k))
+    ids = movies.select("movie", "movie_id")
+    named = lookup(best, ids.toDF("other", "other_movie_id"), "other").join(ids, "movie")
+    return named.select("movie_id", "rank", "other_movie_id", "n_common", "similarity")
 
 
 def liked_together_rules(
@@ -42,12 +42,16 @@ def liked_together_rules(
     likes = materialize(inputs.like_links(ratings).distinct())
     n_likers = likes.select("user_id").distinct().count()
     support = max(min_users, math.ceil(n_likers / one_user_in))
-    audiences = _audiences(likes, support)
-    pairs = materialize(_frequent_pairs(likes, audiences, support))
+    movies, likes = _frequent_movies(likes, support)
+    audiences = movies.select("movie_id", "n_users")
+    pairs = materialize(_frequent_pairs(likes, support))
+    for side in "ab":
+        ids = movies.select("movie", "movie_id").toDF(f"item_{side}", f"id_{side}")
+        pairs = materialize(lookup(pairs, ids, f"item_{side}"))
 
     itemsets = union_shards(
         audiences.select(F.array("movie_id").alias("movies"), "n_users"),
-        pairs.select(F.array("item_a", "item_b").alias("movies"), pairs.n_common.alias("n_users")),
+        pairs.select(F.array("id_a", "id_b").alias("movies"), pairs.n_common.alias("n_users")),
     )
     candidates = (
         union_shards(itemsets, _frequent_triples(likes, pairs, support))
@@ -72,25 +76,29 @@ def unseen_segment_picks(
     """For each user, the ``k`` unrated movies that their gender and age group rates best."""
     segment = F.concat_ws(" ", "gender", "age_group").alias("segment")
     members = materialize(inputs.user_segments(users).select("user_id", segment))
-    stats = stats_by_key(join_users(inputs.finite_ratings(ratings), members), "segment", "movie_id")
+    links = filter_present(ratings, "user_id", "movie_id").select("user_id", "movie_id", "rating")
+    skew = Skew.sampled(links)
+    seen = materialize(lookup(links, members, "user_id", skew=skew))
+    stats = stats_by_key(inputs.finite_ratings(seen), "segment", "movie_id")
     scores = filter_min_support(stats, min_count).select(
         "segment", "movie_id", F.col("avg_rating").alias("score")
     )
-    picks = best_unseen(members, scores, inputs.rating_links(ratings), k)
+    picks = best_unseen(members, materialize(scores), seen, k, skew=skew)
     return picks.withColumnRenamed("score", "segment_avg")
 
 
-def _audiences(links: DataFrame, min_users: int) -> DataFrame:
-    audiences = links.groupBy("movie_id").agg(F.count("*").alias("n_users"))
-    return materialize(audiences.where(F.col("n_users") >= min_users))
+def _frequent_movies(links: DataFrame, min_users: int) -> tuple[DataFrame, DataFrame]:
+    """The movies with enough ``n_users``, numbered as ``movie`` in id order, and their links."""
+    audiences = materialize(links.groupBy("movie_id").count())
+    frequent = audiences.where(F.col("count") >= min_users).withColumnRenamed("count", "n_users")
+    movies, _ = number_rows(frequent.orderBy("movie_id"), "movie")
+    numbered = lookup(links, movies, "movie_id", skew=Skew.counted({"movie_id": audiences}))
+    return movies, materialize(numbered.drop("movie_id"))
 
 
-def _frequent_pairs(links: DataFrame, audiences: DataFrame, min_users: int) -> DataFrame:
-    """Pairs of movies that share ``min_users`` users, with their audiences ``n_a`` and ``n_b``."""
-    frequent = lookup(links, audiences, "movie_id", "semi")
-    pairs = materialize(shared_basket_counts(frequent, ["user_id"], "movie_id", min_users))
-    sized = lookup(pairs, audiences.toDF("item_a", "n_a"), "item_a")
-    return lookup(sized, audiences.toDF("item_b", "n_b"), "item_b", keys_like=pairs)
+def _frequent_pairs(links: DataFrame, min_users: int) -> DataFrame:
+    """Pairs of movie numbers that share ``min_users`` users, with the audience of each."""
+    return shared_basket_counts(links, ["user_id"], "movie", min_users, carry=["n_users"])
 
 
 def _frequent_triples(likes: DataFrame, pairs: DataFrame, min_users: int) -> DataFrame:
@@ -99,18 +107,22 @@ def _frequent_triples(likes: DataFrame, pairs: DataFrame, min_users: int) -> Dat
     Starting from the rarer movie keeps the work small: the more fans a movie has, the fewer
     movies are more popular.
     """
-    a_is_rarer = F.col("n_a") <= F.col("n_b")
-    steps = pairs.select(
-        F.when(a_is_rarer, F.col("item_a")).otherwise(F.col("item_b")).alias("anchor"),
-        F.when(a_is_rarer, F.col("item_b")).otherwise(F.col("item_a")).alias("movie_id"),
-    )
+
+    def oriented(name: str, first: str, second: str) -> tuple[Column, Column]:
+        a, b = F.col(f"{name}_a"), F.col(f"{name}_b")
+        a_is_rarer = F.col("n_users_a") <= F.col("n_users_b")
+        rarer, other = F.when(a_is_rarer, a).otherwise(b), F.when(a_is_rarer, b).otherwise(a)
+        return rarer.alias(first), other.alias(second)
+
+    steps = pairs.select(*oriented("item", "anchor", "movie"), *oriented("id", "first", "second"))
     steps = materialize(steps.withColumn("step", F.monotonically_increasing_id()))
-    offered = lookup(likes.withColumnRenamed("movie_id", "anchor"), steps, "anchor")
-    taken = materialize(offered.join(likes, ["user_id", "movie_id"], "semi").drop("movie_id"))
+    anchored = likes.select("user_id", F.col("movie").alias("anchor"))
+    offered = fan_out(anchored, steps.select("anchor", "movie", "step"), "anchor")
+    taken = materialize(offered.join(likes, ["user_id", "movie"], "semi").drop("movie"))
     triples = (
         shared_basket_counts(taken, ["user_id", "anchor"], "step", min_users)
-        .join(steps.toDF("anchor", "second", "item_a"), "item_a")
-        .join(steps.drop("anchor").toDF("third", "item_b"), "item_b")
+        .join(steps.select(F.col("step").alias("item_a"), "first", "second"), "item_a")
+        .join(steps.select("step", "second").toDF("item_b", "third"), "item_b")
     )
-    movies = F.sort_array(F.array("anchor", "second", "third"))
+    movies = F.sort_array(F.array("first", "second", "third"))
     return triples.select(movies.alias("movies"), F.col("n_common").alias("n_users"))

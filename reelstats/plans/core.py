@@ -14,7 +14,7 @@ from reelstats.operators.aggregates import (
 from reelstats.operators.filters import MIN_RATINGS, filter_min_support, filter_titled
 from reelstats.operators.joins import dedupe_dimension, join_movies, join_users, label_with_fallback
 from reelstats.operators.ordering import top_k
-from reelstats.operators.skew import lookup
+from reelstats.operators.skew import Skew, lookup
 from reelstats.plans import inputs
 
 GENDER_COLUMNS = dict(zip(GENDERS, ("male_avg", "female_avg")))
@@ -99,8 +99,9 @@ def movie_age_group_stats(ratings: DataFrame, users: DataFrame) -> DataFrame:
 
 def enrich_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Every rating by a known user, with the rater's profile and the movie's label and genres."""
-    labelled = label_with_fallback(ratings, dedupe_dimension(movies, "movie_id", "title", "genres"))
-    enriched = lookup(labelled, inputs.user_profiles(users), "user_id", keys_like=ratings)
+    skew, listed = Skew.sampled(ratings), dedupe_dimension(movies, "movie_id", "title", "genres")
+    labelled = label_with_fallback(ratings, listed, skew=skew)
+    enriched = lookup(labelled, inputs.user_profiles(users), "user_id", skew=skew)
     return enriched.withColumnRenamed("title", "label").select(
         "user_id", "movie_id", "rating", "ts", "gender", "age_group", "label", "genres"
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.dates import utc_month
@@ -12,7 +12,8 @@ from reelstats.operators.ordering import with_rank
 from reelstats.operators.sets import union_shards
 from reelstats.operators.skew import lookup
 from reelstats.plans import inputs
-from reelstats.session import concurrently, shuffle_partitions
+from reelstats.session import shuffle_partitions
+from reelstats.sources.scratch import materialize
 
 # Sketches hold 2**14 entries, for a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -59,21 +60,32 @@ def approx_audience_overlap(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def approx_busiest_ids(ratings: DataFrame, min_share: float = 0.005) -> DataFrame:
     """The movies and users that hold at least ``min_share`` of the ratings.
 
-    A frequent-items summary of fixed size names every id that can qualify, and a second scan
-    counts just those.
+    One scan makes frequent-items summaries of fixed size, which name every id that can qualify,
+    and a second counts just those.
     """
-
-    def busiest(kind: str) -> DataFrame:
-        ids = filter_present(ratings.select(F.col(f"{kind}_id").alias("id")), "id")
-        (candidates,) = ids.stat.freqItems(["id"], min_share / 2).first()
-        counts = ids.groupBy(F.when(F.col("id").isin(candidates), F.col("id")).alias("id")).count()
-        total = counts.agg(F.sum("count")).scalar()
-        frequent = filter_present(counts, "id").where(F.col("count") / total >= min_share)
-        return frequent.select(F.lit(kind), "id", "count").toDF("kind", "id", "approx_ratings")
-
-    return union_shards(
-        *concurrently(ratings.sparkSession, lambda: busiest("movie"), lambda: busiest("user"))
-    )
+    kinds = ["movie", "user"]
+    ids = ratings.select(*(F.col(f"{kind}_id").alias(kind) for kind in kinds))
+    candidates = dict(zip(kinds, ids.stat.freqItems(kinds, min_share / 4).first()))
+
+    def counted(kind: str) -> Column:
+        candidate = F.when(F.col(kind).isin(candidates[kind]), F.col(kind))
+        return F.struct(F.lit(kind).alias("kind"), candidate.alias("id"), F.col(kind).alias("any"))
+
+    def count_candidates() -> DataFrame:
+        stacked = ids.select(F.inline(F.array(*map(counted, kinds)))).groupBy("kind", "id")
+        counts = stacked.agg(F.count("any").alias("approx_ratings"), F.count("*").alias("n_rows"))
+        totals = (F.sum(name).over(Window.partitionBy("kind")) for name in counts.columns[2:])
+        return materialize(counts.withColumns(dict(zip(("n_present", "n_rows"), totals))))
+
+    counts = count_candidates()
+    # A summary counts nulls too, so one of a column that is mostly null is made again without.
+    sparse = counts.where(2 * F.col("n_present") < F.col("n_rows")).select("kind").distinct()
+    if redone := [kind for (kind,) in sparse.collect()]:
+        for kind in redone:
+            (candidates[kind],) = filter_present(ids, kind).freqItems([kind], min_share / 2).first()
+        counts = count_candidates()
+    share = F.try_divide("approx_ratings", "n_present")
+    return filter_present(counts, "id").where(share >= min_share).drop("n_rows", "n_present")
 
 
 def approx_activity_quantiles(

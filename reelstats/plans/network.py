@@ -11,7 +11,7 @@ from reelstats.operators.graph import RatingGraph, iterate, rating_graph
 from reelstats.operators.ordering import best_first, number_rows
 from reelstats.operators.peeling import peel
 from reelstats.operators.sets import union_shards
-from reelstats.operators.skew import lookup
+from reelstats.operators.skew import Skew, lookup
 from reelstats.plans import inputs
 from reelstats.sources.scratch import materialize
 
@@ -94,9 +94,10 @@ def rating_graph_components(ratings: DataFrame) -> DataFrame:
     links = inputs.rating_links(ratings)
     popular_first = links.groupBy("movie_id").count().orderBy(*best_first("count", "movie_id"))
     movies, _ = number_rows(popular_first.drop("count"), "movie")
-    edges = lookup(links, movies, "movie_id")
+    skew = Skew.sampled(links)
+    edges = lookup(links, movies, "movie_id", skew=skew)
     hubs = materialize(edges.groupBy("user_id").agg(F.min("movie").alias("hub")))
-    ties = lookup(edges, hubs, "user_id", keys_like=links).select("movie", "hub").distinct()
+    ties = lookup(edges, hubs, "user_id", skew=skew).select("movie", "hub").distinct()
     labels = connected_components(ties.toDF("a", "b")).withColumnRenamed("node", "movie")
 
     users_at_hub = hubs.groupBy(F.col("hub").alias("movie")).count()

@@ -7,11 +7,11 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from reelstats.operators import aggregates, joins
-from reelstats.operators.components import connected_components
+from reelstats.operators import aggregates, joins, records
+from reelstats.operators.components import connected_components, connected_pieces
 from reelstats.operators.cooccurrence import shared_basket_counts
 from reelstats.operators.ordering import top_k_per_group, with_rank
-from reelstats.operators.skew import HotKeys, lookup, spread_by_key
+from reelstats.operators.skew import HotKeys, Skew, fan_out, lookup, spread_by_key
 from reelstats.operators.unseen import best_unseen
 from tests.comparing import assert_rows, rows_of
 from tests.conftest import settings
@@ -50,12 +50,43 @@ def test_hot_keys_do_not_fill_one_partition(spark, skewed, no_broadcast, fixed_p
     assert largest_share(spread_by_key(skewed, "key")) < 0.25
 
 
+def test_every_hot_key_is_found_however_many_partitions_there_are(spark):
+    counts = spark.range(50_000).selectExpr("id AS key", "if(id < 3000, 10000, 1) AS count")
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        assert len(Skew.counted({"key": counts}).hot_keys("key").hashes) == 3000
+
+
+def test_one_sample_serves_several_columns_and_wider_keys(skewed):
+    skew = Skew.sampled(skewed.withColumn("even", F.monotonically_increasing_id()), "even", "key")
+    assert not skew.hot_keys("even")
+    assert set(skew.hot_keys("day", "key").hashes) == set(HotKeys.of(skewed, "key").hashes)
+
+
+@pytest.mark.parametrize("n_left, n_right", [(3, 20_000), (20_000, 3), (400, 400)])
+def test_a_key_that_is_hot_on_either_side_fans_out_over_tasks(spark, no_broadcast, n_left, n_right):
+    def table(n_hot: int, name: str):
+        return spark.range(-n_hot, 50).selectExpr("greatest(id, -1) AS key", f"id AS {name}")
+
+    joined = fan_out(table(n_left, "a"), table(n_right, "b"), "key", side=50)
+    assert joined.count() == joined.distinct().count() == n_left * n_right + 50
+    assert largest_share(joined) < 0.3
+
+
 def test_one_version_of_a_repeated_id_is_chosen_by_value(frame):
     movies = frame("movies", [("1", "B", None), ("1", "A", "Z"), ("1", None, "Z"), (None, "C", "")])
     assert_rows(joins.dedupe_dimension(movies, "movie_id"), [("1", "B", None)])
     assert_rows(joins.dedupe_dimension(movies, "movie_id", "genres"), [("1", "Z")])
 
 
+def test_a_strict_cast_fails_on_a_bad_number_but_not_on_null(frame):
+    def cast(*texts):
+        return records.cast_strict(frame("rating string", list(zip(texts))), {"rating": "double"})
+
+    assert_rows(cast("4.5", None), [(4.5,), (None,)])
+    with pytest.raises(Exception, match="bad rating: '4 stars'"):
+        cast("4.5", "4 stars").collect()
+
+
 def test_both_wide_forms_keep_a_column_for_an_empty_segment(frame):
     rated = frame("movie string, side string, rating double", [("m", "a", 1.0), ("m", "a", 2.0)])
     columns = {"a": "mean_a", "b": "mean_b"}
@@ -79,8 +110,8 @@ def test_ranks_run_on_across_partitions(frame, fixed_partitions):
         assert_rows(top_k_per_group(table, ["kind"], order, k), first)
 
 
-@pytest.mark.parametrize("min_count, pairs_per_tile", [(1, 10**6), (5, 10**6), (5, 300), (2, 300)])
-def test_shared_basket_counts_are_exact(frame, min_count, pairs_per_tile):
+@pytest.mark.parametrize("min_count, piece_size", [(1, 1000), (5, 1000), (5, 7), (2, 7), (1, 7)])
+def test_shared_basket_counts_are_exact(frame, min_count, piece_size):
     rng = random.Random(min_count)
     items = ["", *map(str, range(80))]
     baskets = [{"0", *rng.sample(items, rng.randrange(9))} for _ in range(300)]
@@ -89,11 +120,18 @@ def test_shared_basket_counts_are_exact(frame, min_count, pairs_per_tile):
     rows = [(n, item) for n, basket in enumerate(baskets) for item in basket]
     memberships = frame("basket int, item string", rows + rows[:50])
     assert_rows(
-        shared_basket_counts(memberships, ["basket"], "item", min_count, pairs_per_tile),
+        shared_basket_counts(memberships, ["basket"], "item", min_count, piece_size=piece_size),
         [(*pair, n) for pair, n in counts.items() if n >= min_count],
     )
 
 
+def test_pairs_are_summed_before_their_only_shuffle(frame, capsys):
+    memberships = frame("basket int, item int", [(1, 1), (1, 2)])
+    shared_basket_counts(memberships, ["basket"], "item", 1).explain()
+    after_pairing = capsys.readouterr().out.partition("Generate")[0]
+    assert after_pairing.count("Exchange") == 1 and "partial_count" in after_pairing
+
+
 def test_a_basket_of_every_item_is_counted_without_forming_its_pairs(spark, frame):
     everything = spark.range(200_000).select(F.lit(0).alias("basket"), F.col("id").alias("item"))
     few = frame("basket int, item bigint", [(n, item) for n in (1, 2, 3, 4) for item in (10, 20)])
@@ -110,6 +148,14 @@ def test_components_of_long_chains_stars_and_loops(frame, remainder):
     assert list(groups.values()) == [[-1], list(range(501)), list(range(1000, 1200))]
 
 
+@pytest.mark.parametrize("remainder", [400, 100_000])
+def test_a_chain_is_cut_into_few_pieces_of_bounded_size(frame, remainder):
+    chain = frame("a bigint, b bigint", [(n, n + 1) for n in range(999)])
+    labels = dict(connected_pieces(chain, 100, remainder).collect())
+    assert len(labels) == 1000 and max(Counter(labels.values()).values()) <= 150
+    assert sum(labels[n] != labels[n + 1] for n in range(999)) < 30
+
+
 @pytest.mark.parametrize("head", [256, 20])
 def test_best_unseen_reaches_as_deep_as_a_user_needs(frame, head):
     rng = random.Random(2)
@@ -130,7 +176,10 @@ def test_best_unseen_reaches_as_deep_as_a_user_needs(frame, head):
     picks = best_unseen(
         frame("user_id string, segment string", list(members.items())),
         frame("segment string, movie_id string, score double", scores),
-        frame("user_id string, movie_id string", [(u, m) for u in seen for m in seen[u]]),
+        frame(
+            "user_id string, segment string, movie_id string",
+            [(user, members[user], movie) for user in seen for movie in seen[user]],
+        ),
         k=5,
         head=head,
     )
