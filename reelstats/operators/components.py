@@ -1,5 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections import defaultdict
 from itertools import count
 
 import pyarrow as pa
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.operators.reshape import both_ways
-from reelstats.operators.skew import fits_broadcast, lookup
+from reelstats.operators.skew import Skew, fits_broadcast, lookup
 from reelstats.sources.scratch import materialize
 
 
@@ -32,6 +33,28 @@ def connected_components(edges: DataFrame, remainder: int = 100_000) -> DataFram
         labels = _relabelled(labels, names)
 
 
+def connected_pieces(edges: DataFrame, max_nodes: int, remainder: int = 100_000) -> DataFrame:
+    """Like ``connected_components``, but cut into neighbourhoods of about ``max_nodes`` at most.
+
+    The contraction refuses merges that would be too large, and leaves half-full pieces alone.
+    """
+    edges = materialize(edges.select("a", "b"))
+    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    labels = materialize(nodes.withColumn("label", F.col("node")))
+    for seed in range(2 * max_nodes.bit_length()):
+        sizes = materialize(labels.groupBy("label").count().where(2 * F.col("count") <= max_nodes))
+        edges = lookup(edges.select("a", "b"), sizes.toDF("a", "size_a"), "a")
+        edges = materialize(lookup(edges, sizes.toDF("b", "size_b"), "b"))
+        if edges.count() <= remainder:
+            return materialize(_relabelled(labels, materialize(_runs(edges, max_nodes))))
+        wishes = materialize(_lowest_neighbours(edges, seed).join(sizes.toDF("node", "size"), "node"))
+        merges = wishes.groupBy("label").agg((F.sum("size") <= max_nodes).alias("fits"))
+        name = F.when(F.col("fits"), F.col("label")).otherwise(F.col("node"))
+        names = materialize(lookup(wishes, merges, "label").select("node", name.alias("label")))
+        labels, edges = materialize(_relabelled(labels, names)), _contracted(edges, names)
+    return labels
+
+
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     node, neighbour = F.col("node"), F.col("neighbour")
     priority = F.xxhash64(F.lit(seed), neighbour)
@@ -42,8 +65,9 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, names: DataFrame) -> DataFrame:
-    renamed = lookup(edges, names.toDF("a", "x"), "a")
-    renamed = lookup(renamed, names.toDF("b", "y"), "b", keys_like=edges)
+    skew = Skew.sampled(edges, "a", "b")
+    renamed = lookup(edges, names.toDF("a", "x"), "a", skew=skew)
+    renamed = lookup(renamed, names.toDF("b", "y"), "b", skew=skew)
     between = renamed.where(F.col("x") != F.col("y"))
     return between.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
@@ -72,3 +96,25 @@ def _roots(edges: DataFrame) -> DataFrame:
         return pa.table([nodes, [root(node) for node in nodes]], schema=table.schema)
 
     return edges.groupBy().applyInArrow(find_roots, edges.schema)
+
+
+def _runs(edges: DataFrame, max_nodes: int) -> DataFrame:
+    """Each node of a small graph with the first of its run, as a breadth-first walk is cut up."""
+
+    def find_runs(table: pa.Table) -> pa.Table:
+        sizes, neighbours, firsts = {}, defaultdict(list), {}
+        for edge in table.to_pylist():
+            for own, other in ("ab", "ba"):
+                sizes[edge[own]] = edge[f"size_{own}"]
+                neighbours[edge[own]].append(edge[other])
+        for start in sorted(neighbours, key=lambda node: len(neighbours[node])):
+            walk, first, room = [start], start, max_nodes
+            for node in walk:
+                if node not in firsts:
+                    if sizes[node] > room:
+                        first, room = node, max_nodes
+                    firsts[node], room = first, room - sizes[node]
+                    walk += neighbours[node]
+        return pa.table([list(firsts), list(firsts.values())], schema=table.select(["a", "b"]).schema)
+
+    return edges.groupBy().applyInArrow(find_runs, edges.select("a", "b").schema)

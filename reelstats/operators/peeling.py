@@ -8,71 +8,89 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.operators.components import connected_pieces
 from reelstats.operators.graph import RatingGraph
 from reelstats.operators.skew import lookup
-from reelstats.sources.scratch import materialize
+from reelstats.sources.scratch import materialize, materialize_all
 
 _PLAIN_PASSES = 4
 _FRAGILE_FACTOR = 3
-_EDGES_PER_SLICE = 1_000_000
 
 
-def peel(graph: RatingGraph, min_degree: int) -> tuple[DataFrame, DataFrame]:
+def peel(
+    graph: RatingGraph, min_degree: int, slice_nodes: int = 100_000
+) -> tuple[DataFrame, DataFrame]:
     """The users and the movies of the core, each with its ``degree`` inside it.
 
-    A pass drops all users below ``min_degree`` and then all such movies, which settles most graphs
-    within a few passes. A long chain would unravel by one link per pass, so later passes also
-    follow such cascades inside tasks. The passes end only when nothing is left to drop.
+    A pass drops all movies below ``min_degree`` and then all such users, and subtracts only their
+    edges from the degrees of the rest. That settles most graphs within a few passes. A long chain
+    would unravel by one link per pass, so later passes also follow such cascades inside tasks,
+    through connected slices of about ``slice_nodes`` nodes. They end when nothing is left to drop.
     """
-    degree = F.count("*").alias("degree")
-    qualifies = F.col("degree") >= min_degree
-    movies = materialize(graph.edges.groupBy("movie").agg(degree).where(qualifies))
-    n_movies = movies.count()
-    for passes in count(1):
-        users = materialize(graph.to_users(movies.select("movie"), degree).where(qualifies))
-        movies = materialize(graph.to_movies(users.select("user"), degree).where(qualifies))
-        # Movies only ever leave, so an unchanged count means that nothing more will.
-        n_before, n_movies = n_movies, movies.count()
-        if n_movies == n_before:
+    degree, lost = F.count("*").alias("degree"), F.count("*").alias("lost")
+    drops = F.col("degree") < min_degree
+    users, movies = materialize_all(*(graph.edges.groupBy(n).agg(degree) for n in ("user", "movie")))
+    slices = None
+    for passes in count():
+        # More nodes turn fragile as others drop, so the slices are renewed ever less often.
+        if passes >= _PLAIN_PASSES and passes.bit_count() == 1:
+            slices = _fragile_slices(graph, users, movies, min_degree, slice_nodes)
+        if slices is not None:
+            doomed = _follow_cascades(slices, users, movies, min_degree)
+            movies = _after_losses(movies, doomed, "movie")
+        if movies.where(drops).isEmpty() and users.where(drops).isEmpty():
             return users, movies
-        if passes >= _PLAIN_PASSES:
-            recounted = graph.to_users(movies.select("movie"), degree).join(users, "user", "semi")
-            doomed = _follow_cascades(graph.edges, recounted, movies, min_degree)
-            movies = materialize(movies.join(doomed, "movie", "anti"))
-            n_movies = movies.count()
+        users = _after_losses(users, graph.to_users(movies.where(drops), lost), "user")
+        losses = graph.to_movies(users.where(drops), lost)
+        users, movies = users.where(~drops), _after_losses(movies.where(~drops), losses, "movie")
+
+
+def _after_losses(nodes: DataFrame, losses: DataFrame, node: str) -> DataFrame:
+    degree = (F.col("degree") - F.zeroifnull("lost")).alias("degree")
+    return materialize(nodes.join(losses, node, "left").select(node, degree))
+
+
+def _fragile_slices(
+    graph: RatingGraph, users: DataFrame, movies: DataFrame, min_degree: int, slice_nodes: int
+) -> DataFrame:
+    """The edges between nodes of low degree, each with a ``slice`` that connected ones share."""
+    max_degree = _FRAGILE_FACTOR * min_degree
+    weak = graph.edges.select("user", "movie")
+    for node, nodes in (("movie", movies), ("user", users)):
+        weak = lookup(weak, nodes.where(F.col("degree") < max_degree), node, "semi", graph.skew)
+    weak = materialize(weak)
+    pieces = connected_pieces(weak.select(-F.col("user"), "movie").toDF("a", "b"), slice_nodes)
+    n_slices = max(math.ceil(pieces.count() / slice_nodes), 1)
+    placed = pieces.select("node", F.pmod(F.xxhash64("label"), n_slices)).toDF("movie", "slice")
+    return materialize(weak.join(placed, "movie"))
 
 
 def _follow_cascades(
-    edges: DataFrame, users: DataFrame, movies: DataFrame, min_degree: int
+    slices: DataFrame, users: DataFrame, movies: DataFrame, min_degree: int
 ) -> DataFrame:
-    """Movies that are sure to drop, found among the edges between nodes of low degree.
+    """Movies that are sure to drop, with all their edges as ``lost``.
 
-    Each task peels a bounded slice of those edges as if all others stayed. The degrees count the
-    edges between the given users and movies, so whatever it drops is really outside the core.
+    Each task peels its slice as if all other edges stayed. The degrees count the edges between
+    the given users and movies, so whatever it drops is really outside the core.
     """
 
-    def fragile(nodes: DataFrame, node: str) -> DataFrame:
-        weak = nodes.where(F.col("degree") < _FRAGILE_FACTOR * min_degree)
-        return weak.withColumnRenamed("degree", f"{node}_degree")
-
     def peel_slice(rows: pa.Table) -> pa.Table:
         degrees, partners = {}, defaultdict(list)
         for edge in rows.to_pylist():
-            user, movie = ("user", edge["user"]), ("movie", edge["movie"])
+            user, movie = -edge["user"], edge["movie"]
             degrees[user], degrees[movie] = edge["user_degree"], edge["movie_degree"]
             partners[user].append(movie)
             partners[movie].append(user)
-        dropped = [node for node, degree in degrees.items() if degree < min_degree]
+        left = dict(degrees)
+        dropped = [node for node, degree in left.items() if degree < min_degree]
         for node in dropped:
             for partner in partners[node]:
-                degrees[partner] -= 1
-                if degrees[partner] == min_degree - 1:
+                left[partner] -= 1
+                if left[partner] == min_degree - 1:
                     dropped.append(partner)
-        numbers = [number for kind, number in dropped if kind == "movie"]
-        return pa.table({"movie": pa.array(numbers, pa.int64())})
-
-    weak = lookup(edges, fragile(movies, "movie"), "movie")
-    weak = materialize(lookup(weak, materialize(fragile(users, "user")), "user", keys_like=edges))
-    n_slices = max(math.ceil(weak.count() / _EDGES_PER_SLICE), 1)
-    sliced = weak.withColumn("slice", F.col("movie") % n_slices)
-    return sliced.groupBy("slice").applyInArrow(peel_slice, "movie bigint")
+        doomed = [{"movie": node, "lost": degrees[node]} for node in dropped if node > 0]
+        return pa.Table.from_pylist(doomed, pa.schema({"movie": pa.int64(), "lost": pa.int64()}))
+
+    edges = slices.join(users.toDF("user", "user_degree"), "user")
+    edges = edges.join(movies.toDF("movie", "movie_degree"), "movie")
+    return edges.groupBy("slice").applyInArrow(peel_slice, "movie bigint, lost bigint")

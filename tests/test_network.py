@@ -1,6 +1,8 @@
 """Components and the dense core, against brute force."""
 
 from collections import Counter
+from functools import partial
+from unittest.mock import Mock
 
 import pytest
 
@@ -48,9 +50,11 @@ def test_dense_core(ratings):
     assert_rows(network.dense_rating_core(ratings), expected)
 
 
-@pytest.mark.parametrize("edges_per_slice, length", [(1_000_000, 5000), (100, 30)])
-def test_a_long_cascade_is_followed_to_its_end(frame, monkeypatch, edges_per_slice, length):
-    monkeypatch.setattr(peeling, "_EDGES_PER_SLICE", edges_per_slice)
+@pytest.mark.parametrize("slice_nodes, length", [(100_000, 5000), (3000, 5000), (30, 30)])
+def test_a_long_cascade_is_followed_to_its_end(frame, monkeypatch, slice_nodes, length):
+    follow = Mock(wraps=peeling._follow_cascades)
+    monkeypatch.setattr(peeling, "_follow_cascades", follow)
+    monkeypatch.setattr(network, "peel", partial(peeling.peel, slice_nodes=slice_nodes))
     loose_band = [(f"u{n}", f"m{n + step}") for n in range(length) for step in range(5)]
     closed_band = [(str(n), str((n + step) % 40)) for n in range(40) for step in range(5)]
     hubs = [(f"v{n}", str(movie)) for n in range(length) for movie in range(3)]
@@ -58,3 +62,4 @@ def test_a_long_cascade_is_followed_to_its_end(frame, monkeypatch, edges_per_sli
     chain = [(f"v{n}", f"w{n + step}") for n in range(length) for step in (0, 1)]
     core = network.dense_rating_core(frame("ratings", loose_band + closed_band + hubs + chain))
     assert_rows(core, [(kind, str(n), 5) for kind in ("user", "movie") for n in range(40)])
+    assert follow.call_count <= 8
