@@ -1,18 +1,17 @@
 """Estimating a rater's age group from which genres they rate, and how well."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions.audience import AGE_GROUPS, age_group_number
 from reelstats.functions.numbers import is_on_scale
 from reelstats.models.holdout import HOLDOUT_SUFFIX, evaluation, publish_evaluated
-from reelstats.models.profiles import common_genres, genre_flags, genre_mask
+from reelstats.models.profiles import genre_profiles, number_genres, with_sparse_features
 from reelstats.operators.filters import filter_present
 from reelstats.operators.joins import dedupe_dimension
 from reelstats.operators.reshape import bucketize
-from reelstats.operators.skew import lookup, spread_by_key
+from reelstats.operators.skew import Skew, lookup, spread_by_key
 from reelstats.plans import inputs
 from reelstats.sources.scratch import materialize
 
@@ -36,8 +35,7 @@ def predict_age_group(
     accounts = bucketize(dedupe_dimension(users, "user_id", "age"), "age").select(
         "user_id", "age_group", F.col("user_id").endswith(holdout_suffix).alias("held_out")
     )
-    points = materialize(_user_features(ratings, movies, min_movies).join(accounts, "user_id"))
-    points = points.withColumn("features", array_to_vector("features"))
+    points = _with_features(accounts, ratings, movies, min_movies)
 
     teaches = ~F.col("held_out") & F.col("age_group").isNotNull()
     label = age_group_number(F.col("age_group")).alias("label")
@@ -61,20 +59,23 @@ def predict_age_group(
     return publish_evaluated(output_dir, "predictions", predictions, result)
 
 
-def _user_features(ratings: DataFrame, movies: DataFrame, min_movies: int) -> DataFrame:
+def _with_features(
+    accounts: DataFrame, ratings: DataFrame, movies: DataFrame, min_movies: int
+) -> DataFrame:
     """A user's mean, each genre's share of their movies, and how far it lifts their ratings."""
-    listed = materialize(inputs.movie_genre_sets(movies))
-    common = common_genres(listed)
-    rating, n_movies = F.col("rating"), F.count("*")
+    _, listed, n_genres = number_genres(inputs.movie_genre_sets(movies))
     links = filter_present(ratings, "user_id", "movie_id").select("user_id", "movie_id", "rating")
-    vote = F.avg(F.when(is_on_scale(rating), rating).otherwise(_NEUTRAL_RATING))
-    votes = spread_by_key(links, "user_id").groupBy("user_id", "movie_id").agg(vote.alias("rating"))
-    masks = listed.select("movie_id", genre_mask(common))
-    votes = lookup(votes, masks, "movie_id", "left", keys_like=links).fillna(0, "mask")
+    rating, skew = F.col("rating"), Skew.sampled(links)
+    vote = F.avg(F.when(is_on_scale(rating), rating).otherwise(_NEUTRAL_RATING)).alias("rating")
+    votes = spread_by_key(links, "user_id", skew).groupBy("user_id", "movie_id").agg(vote)
+    rated = lookup(votes, listed, "movie_id", "left", skew)
+    profiles = genre_profiles(rated, F.sum(rating).alias("total"))
 
-    flags, mean = genre_flags(common), F.sum(rating) / n_movies
-    shares = [F.sum(flag) / n_movies for flag in flags]
-    lifts = [F.sum(flag * rating) / n_movies - share * mean for flag, share in zip(flags, shares)]
-    features = F.array(mean, *shares, *lifts).alias("features")
-    raters = votes.groupBy("user_id").agg(n_movies.alias("n_movies"), features)
-    return raters.where(F.col("n_movies") >= min_movies).drop("n_movies")
+    n_movies, numbers = F.col("overall.n"), F.col("genres.number")
+    mean = F.col("overall.total") / n_movies
+    shares = F.transform("genres", lambda genre: genre.n / n_movies)
+    lifts = F.transform("genres", lambda genre: (genre.total - genre.n * mean) / n_movies)
+    indices = F.concat(F.lit([0]), numbers, F.transform(numbers, lambda number: number + n_genres))
+    raters = profiles.where(n_movies >= min_movies).join(accounts, "user_id")
+    values = F.concat(F.array(mean), shares, lifts)
+    return with_sparse_features(raters, 2 * n_genres + 1, indices, values)

@@ -3,8 +3,7 @@
 import math
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.session import shuffle_partitions
@@ -12,18 +11,17 @@ from reelstats.session import shuffle_partitions
 _USERS_PER_TASK = 10_000
 
 
-def cluster_users(users: DataFrame, features: Column, k: int, iterations: int) -> DataFrame:
-    """Add each user's ``cluster``, from an array of numbers.
+def cluster_users(users: DataFrame, k: int, iterations: int) -> DataFrame:
+    """Replace each user's vector of ``features`` by their ``cluster``.
 
     The seeds of k-means depend on how rows are laid out, so they are laid out by user id first.
     The same users then give the same clusters, whatever files they came from.
     """
     n_users = users.count()
     if not n_users:
-        return users.withColumn("cluster", F.lit(0))
-    points = users.withColumn("features", array_to_vector(features))
+        return users.withColumn("cluster", F.lit(0)).drop("features")
     wanted = math.ceil(n_users / _USERS_PER_TASK)
-    by_id = points.repartition(min(wanted, shuffle_partitions(users.sparkSession)), "user_id")
+    by_id = users.repartition(min(wanted, shuffle_partitions(users.sparkSession)), "user_id")
     # Only the row solver copes with fewer distinct points than clusters.
     kmeans = KMeans(k=k, maxIter=iterations, solver="row", seed=0, predictionCol="cluster")
-    return kmeans.fit(by_id.sortWithinPartitions("user_id")).transform(points).drop("features")
+    return kmeans.fit(by_id.sortWithinPartitions("user_id")).transform(users).drop("features")

@@ -1,11 +1,11 @@
 """Suggesting a genre for a movie from what else its raters watch."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.models.holdout import HOLDOUT_SUFFIX, evaluation, publish_evaluated
-from reelstats.models.profiles import common_genres, genre_flags, genre_mask
-from reelstats.operators.skew import lookup, spread_by_key
+from reelstats.models.profiles import ANY_GENRE, genre_profiles, number_genres
+from reelstats.operators.skew import Skew, lookup, spread_by_key
 from reelstats.plans import inputs
 from reelstats.sources.scratch import materialize, materialize_all
 
@@ -22,49 +22,52 @@ def predict_movie_genres(
 ) -> DataFrame:
     """Predict a genre for each movie with ``min_users`` raters that has none or is held out.
 
-    The prediction is the genre that the movie's raters favour most, compared with all raters; it
-    is null only if no movie has a genre to learn from. Writes the ``predictions``, and an
-    ``evaluation`` of their hit rate on the held-out movies beside the best constant guess's.
+    The prediction is the genre that the movie's raters favour most, compared with all raters, or
+    the commonest if they rated no movie with a genre. It is null only if no movie has a genre to
+    learn from. Writes the ``predictions``, and an ``evaluation`` of their hit rate on the held-out
+    movies beside the best constant guess's.
     """
     listed = inputs.movie_genre_sets(movies)
     listed = materialize(listed.withColumn("held_out", F.col("movie_id").endswith(holdout_suffix)))
     teaches = ~F.col("held_out") & (F.size("genres") > 0)
     labelled, targets = listed.where(teaches), listed.where(~teaches)
-    genres, links = common_genres(labelled), inputs.rating_links(ratings)
+    links = inputs.rating_links(ratings)
+    skew = Skew.sampled(links)
+    names, numbered, _ = number_genres(labelled)
+    rated = spread_by_key(lookup(links, numbered, "movie_id", skew=skew), "user_id", skew)
     histories, raters = materialize_all(
-        _histories(links, labelled, genres), lookup(links, targets, "movie_id", "semi").distinct()
+        genre_profiles(rated), lookup(links, targets, "movie_id", "semi", skew).distinct()
     )
 
-    leanings = _leanings(histories)
-    totals = F.array(*(F.zeroifnull(F.sum(column)) for column in leanings.columns[1:]))
-    audiences = lookup(raters, leanings, "user_id", "left").groupBy("movie_id")
-    audiences = audiences.agg(F.count("*").alias("n"), totals.cast("array<double>").alias("totals"))
-    strongest = (F.array_position("totals", F.array_max("totals")) - 1).cast("int")
-    guess = F.get(F.lit(genres).cast("array<string>"), strongest).alias("predicted_genre")
-    guesses = audiences.where(F.col("n") >= min_users).select("movie_id", guess)
+    favourites = lookup(materialize(_favourites(raters, histories)), names, "number")
+    sizes = labelled.select(F.explode("genres").alias("genre")).groupBy("genre").count()
+    (commonest,) = sizes.agg(F.max_by("genre", F.struct("count", "genre"))).first()
+    guess = F.coalesce("genre", F.lit(commonest)).alias("predicted_genre")
+    audiences = raters.groupBy("movie_id").count().where(F.col("count") >= min_users)
+    guesses = audiences.join(favourites, "movie_id", "left").select("movie_id", guess)
     predicted = materialize(targets.join(guesses, "movie_id"))
     predictions = predicted.drop("genres")
     return publish_evaluated(output_dir, "predictions", predictions, _hit_rates(predicted))
 
 
-def _histories(links: DataFrame, labelled: DataFrame, genres: list[str]) -> DataFrame:
-    """Per user, ``n`` ratings of labelled movies, then a column per genre that counts its own."""
-    rated = lookup(links, labelled.select("movie_id", genre_mask(genres)), "movie_id")
-    counts = (F.sum(flag).alias(f"genre_{n}") for n, flag in enumerate(genre_flags(genres)))
-    by_user = spread_by_key(rated, "user_id", keys_like=links).groupBy("user_id")
-    return by_user.agg(F.count("*").alias("n"), *counts)
+def _favourites(raters: DataFrame, histories: DataFrame) -> DataFrame:
+    """Per movie, the ``number`` of the genre whose share among its raters most exceeds everyone's."""
+    cells = F.inline(F.array_append("genres", F.col("overall")))
+    totals = histories.select(cells).groupBy("number").agg(F.sum("n").alias("n_overall"))
+    weight = F.col("n") / (F.col("overall.n") + _USER_DAMPING)
+    audiences = lookup(raters, histories, "user_id").select("movie_id", "overall", cells)
+    weights = materialize(audiences.groupBy("movie_id", "number").agg(F.sum(weight).alias("weight")))
 
+    def of_any_genre(column: str) -> Column:
+        own = F.when(F.col("number") == ANY_GENRE, F.col(column))
+        return F.max(own).over(Window.partitionBy("movie_id"))
 
-def _leanings(histories: DataFrame) -> DataFrame:
-    """How much larger each genre's share is in a user's history than in everyone's."""
-    _, *counted = histories.columns
-    total, *totals = histories.agg(*(F.zeroifnull(F.sum(name)) for name in counted)).first()
-    n = F.col("n")
-    excess = (
-        ((F.col(name) - n * (overall / max(total, 1))) / (n + _USER_DAMPING)).alias(name)
-        for name, overall in zip(counted[1:], totals)
-    )
-    return histories.select("user_id", *excess)
+    expected = of_any_genre("weight") * F.col("n_overall") / of_any_genre("n_overall")
+    # Rounded, so that the order of addition cannot decide a tie.
+    leaning = F.round(F.col("weight") - expected, 9)
+    leanings = lookup(weights, materialize(totals), "number").withColumn("leaning", leaning)
+    by_movie = leanings.where(F.col("number") != ANY_GENRE).groupBy("movie_id")
+    return by_movie.agg(F.max_by("number", F.struct("leaning", "number")).alias("number"))
 
 
 def _hit_rates(predicted: DataFrame) -> DataFrame:

@@ -1,32 +1,52 @@
-"""What each user rates, summarised by genre."""
-
-from collections.abc import Sequence
+"""What each user rates, summarised over all genres, however many and however rare."""
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.operators.ordering import top_k
+from reelstats.operators.ordering import number_rows
+from reelstats.operators.skew import lookup
+from reelstats.sources.scratch import materialize, scratch_path
+
+# Every movie also has this genre number, so that one grouping gives overall figures as well.
+ANY_GENRE = 0
+
+
+def number_genres(genre_sets: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Each ``genre`` with its ``number`` from 1, each movie's ``numbers``, and how many there are.
 
-# The common genres are those of at least this share of the commonest one's movies, up to a number
-# that fits one bit mask. They are the columns of the models' feature vectors.
-_MIN_GENRE_SHARE = 0.01
-_MAX_COMMON_GENRES = 40
+    Movies without a genre drop.
+    """
+    entries = genre_sets.select("movie_id", F.explode("genres").alias("genre"))
+    names, n_genres = number_rows(entries.select("genre").distinct().orderBy("genre"), "number")
+    names = names.withColumn("number", F.col("number").cast("int"))
+    by_movie = lookup(entries, names, "genre").groupBy("movie_id")
+    return names, materialize(by_movie.agg(F.collect_list("number").alias("numbers"))), n_genres
 
 
-def common_genres(genre_sets: DataFrame) -> list[str]:
-    """The genres with enough movies to learn from, commonest first. Stray spellings fall out."""
-    counts = genre_sets.select(F.explode("genres").alias("genre")).groupBy("genre").count()
-    top = top_k(counts, "count", "genre", _MAX_COMMON_GENRES).collect()
-    return [genre for genre, count in top if count >= _MIN_GENRE_SHARE * top[0]["count"]]
+def genre_profiles(rated: DataFrame, *figures: Column) -> DataFrame:
+    """Per user, the count ``n`` and other ``figures``: ``overall``, and for each of their ``genres``.
 
+    ``rated`` has ``user_id`` and the ``numbers`` of a movie's genres, null for none.
+    """
+    numbers = F.array_append(F.coalesce("numbers", F.array().cast("array<int>")), ANY_GENRE)
+    by_genre = rated.withColumn("number", F.explode(numbers)).groupBy("user_id", "number")
+    cells = by_genre.agg(F.count("*").alias("n"), *figures)
+    listed = F.sort_array(F.collect_list(F.struct(*cells.columns[1:]))).alias("cells")
+    return cells.groupBy("user_id").agg(listed).select(
+        "user_id",
+        F.col("cells")[0].alias("overall"),
+        F.slice("cells", 2, F.size("cells")).alias("genres"),
+    )
 
-def genre_mask(genres: Sequence[str]) -> Column:
-    """``mask``, in which bit ``n`` says whether the row's ``genres`` hold ``genres[n]``."""
-    held = (F.array_contains("genres", name).cast("long") for name in genres)
-    bits = (F.shiftleft(flag, n) for n, flag in enumerate(held))
-    return sum(bits, F.lit(0).cast("long")).alias("mask")
 
+def with_sparse_features(rows: DataFrame, size: int, indices: Column, values: Column) -> DataFrame:
+    """Materialize ``rows`` with ``features``, a sparse vector whose ``indices`` must ascend.
 
-def genre_flags(genres: Sequence[str]) -> list[Column]:
-    """For each of ``genres``, 1 if the row's ``mask`` has it and 0 otherwise."""
-    return [F.getbit("mask", F.lit(n)) for n in range(len(genres))]
+    No function builds such a vector in the JVM, but Parquet reads one from its plain fields.
+    """
+    vector = VectorUDT()
+    fields = F.struct(F.lit(0), F.lit(size), indices, values).cast(vector.sqlType().simpleString())
+    spark, path = rows.sparkSession, scratch_path(rows.sparkSession, "features")
+    rows.withColumn("features", fields).write.parquet(path)
+    return spark.read.schema(rows.schema[:].add("features", vector)).parquet(path)

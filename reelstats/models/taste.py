@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.models.clustering import cluster_users
-from reelstats.models.profiles import common_genres, genre_flags, genre_mask
-from reelstats.operators.skew import lookup, spread_by_key
+from reelstats.models.profiles import genre_profiles, number_genres, with_sparse_features
+from reelstats.operators.skew import Skew, lookup, spread_by_key
 from reelstats.plans import inputs
 from reelstats.sources.outputs import publish_tables
-from reelstats.sources.scratch import materialize, materialize_all
+from reelstats.sources.scratch import materialize
 
 
 def taste_clusters(
@@ -17,49 +17,37 @@ def taste_clusters(
     """Each established rater's ``cluster``, and the ``distance`` to its mean genre profile.
 
     A profile gives each genre's share of the user's movies. Writes each cluster's size to
-    ``clusters`` and its mean profile to ``profiles``. Clusters are found on the common genres;
-    means and distances cover all genres.
+    ``clusters`` and its mean profile to ``profiles``.
     """
     links = inputs.rating_links(ratings)
-    listed = materialize(inputs.movie_genre_sets(movies)).where(F.size("genres") > 0)
-    common = common_genres(listed)
-    profiles, rare = materialize_all(
-        _common_shares(links, listed, common).where(F.col("n_movies") >= min_movies),
-        _rare_counts(links, listed, common),
+    skew = Skew.sampled(links)
+    names, listed, n_genres = number_genres(inputs.movie_genre_sets(movies))
+    distinct = spread_by_key(links, "user_id", skew).distinct()
+    counted = genre_profiles(lookup(distinct, listed, "movie_id", skew=skew))
+    n_movies = F.col("overall.n")
+    profiles = counted.where(n_movies >= min_movies).select(
+        "user_id",
+        n_movies.alias("n_movies"),
+        F.col("genres.number").alias("number"),
+        F.transform("genres.n", lambda n: n / n_movies).alias("share"),
     )
-    members = materialize(cluster_users(profiles, F.col("shares"), k, iterations=12))
+    points = with_sparse_features(profiles, n_genres + 1, F.col("number"), F.col("share"))
+    members = materialize(cluster_users(points, k, iterations=12))
     member = ["user_id", "n_movies", "cluster"]
-    by_name = F.map_from_arrays(F.lit(common).cast("array<string>"), "shares")
-    shares = members.select(*member, F.explode(by_name).alias("genre", "share")).union(
-        members.join(rare, "user_id").select(*member, "genre", F.col("count") / F.col("n_movies"))
-    )
+    shares = members.select(*member, F.inline(F.arrays_zip("number", "share")))
 
     sizes = members.groupBy("cluster").agg(F.count("*").alias("n_users"))
-    sums = shares.groupBy("cluster", "genre").agg(F.sum("share").alias("total"))
+    sums = shares.groupBy("cluster", "number").agg(F.sum("share").alias("total"))
     mean_share = (F.col("total") / F.col("n_users")).alias("mean_share")
-    means = sums.join(sizes, "cluster").select("cluster", "genre", mean_share)
-    means = publish_tables(output_dir, clusters=sizes, profiles=means)["profiles"]
+    means = materialize(sums.join(sizes, "cluster").select("cluster", "number", mean_share))
+    named = means.join(names, "number").select("cluster", "genre", "mean_share")
+    publish_tables(output_dir, clusters=sizes, profiles=named)
 
     # |p - c|² = |c|² + Σ p(p - 2c), where the sum needs only the genres that the user has.
     share, centre = F.col("share"), F.col("mean_share")
     lengths = means.groupBy("cluster").agg(F.sum(centre * centre).alias("centre_part"))
-    own = lookup(shares.where(share > 0), means, ["cluster", "genre"]).groupBy(*member)
+    own = lookup(shares, means, ["cluster", "number"]).groupBy(*member)
     own = own.agg(F.sum(share * (share - 2 * centre)).alias("own_part"))
     distance = F.sqrt(F.greatest(F.col("centre_part") + F.col("own_part"), F.lit(0.0)))
     # There is one length per cluster: k rows.
     return own.join(F.broadcast(lengths), "cluster").select(*member, distance.alias("distance"))
-
-
-def _common_shares(links: DataFrame, listed: DataFrame, common: list[str]) -> DataFrame:
-    masks = listed.select("movie_id", genre_mask(common))
-    rated = lookup(spread_by_key(links, "user_id").distinct(), masks, "movie_id", keys_like=links)
-    shares = F.array(*(F.sum(flag) / F.count("*") for flag in genre_flags(common)))
-    return rated.groupBy("user_id").agg(
-        F.count("*").alias("n_movies"), shares.cast("array<double>").alias("shares")
-    )
-
-
-def _rare_counts(links: DataFrame, listed: DataFrame, common: list[str]) -> DataFrame:
-    entries = listed.select("movie_id", F.explode("genres").alias("genre"))
-    rated = lookup(links, entries.where(~F.col("genre").isin(common)), "movie_id")
-    return rated.distinct().groupBy("user_id", "genre").count()

@@ -1,5 +1,6 @@
 """The models beat their baselines on held-out rows, which never influence them."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import datetime, timezone
 from itertools import islice
@@ -151,6 +152,25 @@ def test_age_predictions(spark, sample, out):
     assert_rows(predict_age_group(sample.ratings, altered, sample.movies, out), rows)
 
 
+@pytest.mark.parametrize("n_unrated, movies_each", [(40, 101), (1, 20_000)])
+def test_rated_genres_count_however_many_others_are_commoner(
+    spark, frame, tmp_path, n_unrated, movies_each
+):
+    rng, ages = random.Random(0), [10, 30, 40, 60]
+    movies = [(f"x{g}-{n}", None, f"Unrated {g}") for g in range(n_unrated) for n in range(movies_each)]
+    movies += [(f"m{g}-{n}", None, f"Rated {g}") for g in range(8) for n in range(100)]
+    links = [(str(u), f"m{u // 300}-{n}", 4.0) for u in range(2400) for n in rng.sample(range(100), 10)]
+    ratings, movies = frame("ratings", links), frame("movies", movies)
+    users = frame("users", [(str(u), None, ages[u // 600]) for u in range(2400)])
+
+    tastes = taste_clusters(ratings, movies, str(tmp_path / "tastes")).toPandas()
+    assert tastes.cluster.nunique() == 8 and tastes.distance.max() < 1e-6
+    genres = rows_of(predict_movie_genres(ratings, movies, str(tmp_path / "genres")))
+    assert len(genres) == 80 and all(guess == f"Rated {movie[1]}" for movie, _, guess in genres)
+    predict_age_group(ratings, users, movies, str(tmp_path / "ages"))
+    assert (1.0, 0.25) == reported(spark, tmp_path / "ages")
+
+
 def test_models_answer_for_odd_rows_without_broadcasts(awkward, no_broadcast, tmp_path):
     ratings, users, movies = awkward.ratings, awkward.users, awkward.movies
     for result in (
