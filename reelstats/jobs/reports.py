@@ -2,18 +2,20 @@
 
 However many reports are wanted, the ratings are joined to their raters at most once and summed
 once, into tallies per movie and segment. The reports and their quarantines come from the tallies.
+Sums are exact, so neither the order of the lines nor their partitioning changes a byte.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.operators.aggregates import pivot_means, stats_by_tag
+from reelstats.functions.exact import add_totals, as_total, exact_mean, mean_in_cents
 from reelstats.operators.filters import filter_present
-from reelstats.operators.skew import fits_broadcast, lookup
+from reelstats.operators.sets import append_footer
+from reelstats.operators.skew import Skew, lookup
 from reelstats.plans import core, inputs, reports
 from reelstats.session import concurrently
 from reelstats.sources.delivery import Delivery, accepted, rejected
@@ -34,25 +36,49 @@ class Report:
 
 
 def _render_movies(tallies: DataFrame, movies: DataFrame) -> DataFrame:
-    stats = core.titled_stats(stats_by_tag(tallies, "movie_id"), movies)
-    return reports.movie_report_with_footer(stats)
+    totals = core.with_titles(_totals(tallies, "movie_id"), movies)
+    footer = reports.top_movie_report(core.best_movie(_with_mean(totals, exact_mean)))
+    return append_footer(reports.movie_report(_with_mean(totals)), footer)
 
 
 def _render_genres(tallies: DataFrame, movies: DataFrame) -> DataFrame:
-    totals = stats_by_tag(tallies, "movie_id")
-    return reports.genre_report(core.genre_stats(totals, _with_three_fields(movies)))
+    genres = inputs.movie_genre_entries(_with_three_fields(movies))
+    entries = _totals(tallies, "movie_id").join(genres, "movie_id")
+    return reports.genre_report(_with_mean(_totals(entries, "genre")))
 
 
 def _render_genders(tallies: DataFrame, movies: DataFrame) -> DataFrame:
-    means = pivot_means(tallies, "movie_id", "gender", core.GENDER_COLUMNS)
+    means = _segment_means(tallies, "gender", core.GENDER_COLUMNS)
     return reports.gender_report(core.with_labels(means, _with_three_fields(movies)))
 
 
 def _render_ages(tallies: DataFrame, movies: DataFrame) -> DataFrame:
-    means = pivot_means(tallies, "movie_id", "age_group", core.AGE_COLUMNS)
+    means = _segment_means(tallies, "age_group", core.AGE_COLUMNS)
     return reports.age_report(core.with_labels(means, _with_three_fields(movies)))
 
 
+def _totals(tallies: DataFrame, *keys: str) -> DataFrame:
+    total = add_totals(F.col("total")).alias("total")
+    return tallies.groupBy(*keys).agg(total, F.sum("n_ratings").alias("n_ratings"))
+
+
+def _with_mean(
+    totals: DataFrame, mean: Callable[[Column, Column], Column] = mean_in_cents
+) -> DataFrame:
+    return totals.withColumn("avg_rating", mean(F.col("total"), F.col("n_ratings"))).drop("total")
+
+
+def _segment_means(tallies: DataFrame, segment: str, columns: Mapping[str, str]) -> DataFrame:
+    # A movie has a few tallies only, so both groupings can share this shuffle.
+    counted = tallies.where(F.col(segment).isin(*columns)).repartition("movie_id")
+    cells = _with_mean(_totals(counted, "movie_id", segment))
+    means = (
+        F.max(F.when(F.col(segment) == value, F.col("avg_rating"))).alias(name)
+        for value, name in columns.items()
+    )
+    return cells.groupBy("movie_id").agg(*means)
+
+
 def _with_three_fields(movies: DataFrame) -> DataFrame:
     """Only the movie report accepts a line that has a title but no genres."""
     return filter_present(movies, "genres")
@@ -87,10 +113,8 @@ def run_report(
     parsed = _parse(delivery, segments, strict)
     if segments:
         parsed["users"] = materialize(parsed["users"])
-        if not fits_broadcast(parsed["users"]):
-            # The search for hot users would parse all the text a second time.
-            parsed["ratings"] = materialize(parsed["ratings"])
-    tallies, parsed["movies"] = materialize_all(_tally(parsed, segments), parsed["movies"])
+    tallies = _tally(parsed, segments, delivery.rater_skew())
+    tallies, parsed["movies"] = materialize_all(tallies, parsed["movies"])
     return _publish(report, tallies, parsed, output_dir, overwrite)
 
 
@@ -132,7 +156,7 @@ def _segments(wanted: Sequence[Report]) -> list[str]:
 def _parse(delivery: Delivery, segments: Sequence[str], strict: bool) -> dict[str, DataFrame]:
     """Users are read only for a segment, and a bad age matters only to age groups."""
     parsed = {
-        "ratings": delivery.ratings(strict).drop("ts"),
+        "ratings": delivery.ratings(strict, spelled=True).drop("ts"),
         "movies": delivery.movies(min_fields=2),
     }
     if segments:
@@ -140,15 +164,18 @@ def _parse(delivery: Delivery, segments: Sequence[str], strict: bool) -> dict[st
     return parsed
 
 
-def _tally(parsed: Mapping[str, DataFrame], segments: Sequence[str]) -> DataFrame:
+def _tally(
+    parsed: Mapping[str, DataFrame], segments: Sequence[str], skew: Skew | None = None
+) -> DataFrame:
     """Sum the ratings per movie and segment. Each bad line stays a group of its own."""
     ratings = parsed["ratings"]
     if segments:
         raters = inputs.user_attributes(parsed["users"]).select("user_id", *segments)
-        ratings = lookup(ratings, raters, "user_id", "left")
+        ratings = lookup(ratings, raters, "user_id", "left", skew)
     bad_file = F.when(F.col("bad_line").isNotNull(), F.col("file_name")).alias("file_name")
+    ratings = ratings.withColumn("total", as_total(F.col("rating"), F.col("rating_text")))
     return ratings.groupBy("movie_id", *segments, bad_file, "bad_line").agg(
-        F.sum("rating").alias("sum_rating"), F.count("*").alias("n_ratings")
+        add_totals(F.col("total")).alias("total"), F.count("*").alias("n_ratings")
     )
 
 

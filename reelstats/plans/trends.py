@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelstats.functions.dates import month_number, utc_day, utc_month
+from reelstats.functions.exact import add_totals, as_total, exact_mean, mean_exceeds
 from reelstats.operators.aggregates import stats_by_key, stats_by_tag
 from reelstats.operators.filters import MIN_RATINGS, filter_present
 from reelstats.plans import inputs
@@ -73,34 +74,39 @@ def rating_bursts(
     min_history: int = MIN_RATINGS,
     min_shift: float = 1.0,
 ) -> DataFrame:
-    """Days with ``min_surge`` times a movie's recent volume and a mean far from its earlier one."""
+    """Days with ``min_surge`` times a movie's recent volume and a mean far from its earlier one.
+
+    Means are compared exactly, as decimals, so 2.2 and 3.2 are a whole star apart.
+    """
     recent_days = 30
     calendar = Window.partitionBy("movie_id").orderBy("day_number")
     earlier = calendar.rowsBetween(Window.unboundedPreceding, -1)
     recent = calendar.rangeBetween(-recent_days, -1)
-    days = daily_movie_totals(ratings).withColumn("day_number", F.unix_date("day"))
-    days = days.select(
+    by_day = inputs.finite_ratings(ratings, "ts").withColumn("total", as_total(F.col("rating")))
+    by_day = by_day.groupBy("movie_id", utc_day(F.col("ts")).alias("day"))
+    total, n, prior, n_prior = map(F.col, ("total", "n_ratings", "prior", "n_prior"))
+    days = by_day.agg(add_totals(total).alias("total"), F.count("*").alias("n_ratings"))
+    days = days.withColumn("day_number", F.unix_date("day")).select(
         "*",
-        F.zeroifnull(F.sum("n_ratings").over(recent)).alias("n_prior_30_days"),
-        F.sum("n_ratings").over(earlier).cast("double").alias("n_prior"),
-        F.sum("sum_rating").over(earlier).alias("sum_prior"),
+        F.zeroifnull(F.sum(n).over(recent)).alias("n_prior_30_days"),
+        F.sum(n).over(earlier).alias("n_prior"),
+        add_totals(total, over=earlier).alias("prior"),
     )
-    n, n_prior = F.col("n_ratings"), F.col("n_prior")
-    # Multiplied out, because dividing first could push a shift of exactly one star below one.
-    shift = F.abs(F.col("sum_rating") * n_prior - F.col("sum_prior") * n)
+    rises = mean_exceeds(total, n, prior, n_prior, min_shift)
+    falls = mean_exceeds(prior, n_prior, total, n, min_shift)
     bursts = days.where(
         (n >= min_ratings)
         & (n * recent_days >= min_surge * F.col("n_prior_30_days"))
         & (n_prior >= min_history)
-        & (shift >= min_shift * n * n_prior)
+        & (rises | falls)
     )
     return bursts.select(
         "movie_id",
         "day",
         "n_ratings",
-        F.col("avg_rating").alias("day_avg"),
+        exact_mean(total, n).alias("day_avg"),
         "n_prior_30_days",
-        (F.col("sum_prior") / n_prior).alias("prior_avg"),
+        exact_mean(prior, n_prior).alias("prior_avg"),
     )
 
 

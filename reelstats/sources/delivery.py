@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstats.functions.text import field_at, split_fields
 from reelstats.operators.records import (
     cast_lenient,
     cast_strict,
@@ -14,6 +15,7 @@ from reelstats.operators.records import (
     split_lines,
 )
 from reelstats.operators.sets import union_shards
+from reelstats.operators.skew import Skew
 from reelstats.sources.files import exists, join_path, refuse_to_replace
 
 # The file names of a delivery. Each may also be a folder of part files.
@@ -33,9 +35,13 @@ def scan_delimited(spark: SparkSession, paths: str | list[str], sep: str = ",")
     return split_lines(spark.read.text(paths).toDF("line"), sep)
 
 
-def parse_ratings(records: DataFrame, strict: bool = False) -> DataFrame:
-    """Type split rating lines; see ``Delivery`` for the treatment of bad numbers."""
-    return _parse(records, RATING_FIELDS, "rating", "double", strict)
+def parse_ratings(records: DataFrame, strict: bool = False, spelled: bool = False) -> DataFrame:
+    """Type split rating lines; see ``Delivery`` for the treatment of bad numbers.
+
+    ``spelled`` keeps the digits of each rating as ``rating_text``, for exact arithmetic.
+    """
+    fields = {**RATING_FIELDS, "rating_text": RATING_FIELDS["rating"]} if spelled else RATING_FIELDS
+    return _parse(records, fields, "rating", "double", strict)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -80,9 +86,15 @@ class Delivery:
             shards.append(scan_delimited(self.spark, path).withColumn("file_name", F.lit(name)))
         return union_shards(*shards)
 
-    def ratings(self, strict: bool = False) -> DataFrame:
+    def ratings(self, strict: bool = False, spelled: bool = False) -> DataFrame:
         """The rating lines of all rating files; ``ts`` stays unparsed text."""
-        return parse_ratings(self.records(*self.rating_files), strict)
+        return parse_ratings(self.records(*self.rating_files), strict, spelled)
+
+    def rater_skew(self) -> Skew:
+        """The hot users of the rating files. Only the sampled lines are parsed."""
+        lines = self.spark.read.text([join_path(self.folder, name) for name in self.rating_files])
+        rater = field_at(split_fields(F.col("value"), ","), RATING_FIELDS["user_id"])
+        return Skew.sampled(lines, "user_id", derive={"user_id": rater})
 
     def users(self, strict: bool = False) -> DataFrame:
         """The user lines, repeated ids included."""
