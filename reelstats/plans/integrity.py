@@ -3,20 +3,24 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.dates import utc_day
 from reelstats.operators.components import connected_components
 from reelstats.operators.cooccurrence import shared_basket_counts
 from reelstats.operators.filters import filter_present
-from reelstats.operators.skew import lookup, spread_by_key
+from reelstats.operators.skew import Skew, fan_out, lookup, spread_by_key
 from reelstats.plans import inputs
 from reelstats.sources.scratch import materialize
 
-# Ratings at the ends of the scale: the votes with which a movie is pushed down or up.
+# A vote pushes a movie down or up if it is at an end of the scale, or this far from the usual mean.
 LOW_VOTE = 1.0
 HIGH_VOTE = 5.0
+PUSH_DISTANCE = 1.0
+
+# The lengths of the spans of days in which pushes are sought.
+_SPAN_DAYS = (1, 3, 7, 14, 28)
 
 # A push has at least this many times the usual share of such votes. On a very popular movie a far
 # smaller rise would be beyond chance too, yet most of its voters would be ordinary ones.
@@ -24,19 +28,25 @@ _MIN_EXCESS = 2
 
 
 def approx_copycat_accounts(
-    ratings: DataFrame, min_similarity: float = 0.8, min_movies: int = 10, miss_rate: float = 0.01
+    ratings: DataFrame,
+    min_similarity: float = 0.8,
+    min_movies: int = 10,
+    miss_rate: float = 0.01,
+    band_length: int = 6,
 ) -> DataFrame:
     """Pairs of accounts whose sets of rated movies have a high Jaccard similarity.
 
     MinHash bands propose pairs and miss at most ``miss_rate`` of those at the threshold, fewer
-    above it. Every proposal is then checked against both accounts' whole histories.
+    above it. Every proposal is then checked against both accounts' whole histories. A greater
+    ``band_length`` makes unrelated accounts meet more rarely, at the price of more bands.
     """
     links = inputs.rating_links(ratings)
-    buckets = _shared_buckets(links, min_similarity, min_movies, miss_rate)
+    skew, n_bands = Skew.sampled(links, "user_id"), band_count(min_similarity, miss_rate, band_length)
+    buckets = _shared_buckets(links, skew, min_movies, n_bands, band_length)
     proposals = shared_basket_counts(buckets, ["bucket"], "user_id", min_count=1)
 
     suspects = buckets.select("user_id").distinct()
-    histories = materialize(lookup(links, suspects, "user_id").distinct())
+    histories = materialize(lookup(links, suspects, "user_id", skew=skew).distinct())
     sizes = histories.groupBy("user_id").count().where(F.col("count") >= min_movies)
     pairs = materialize(
         proposals.select(F.col("item_a").alias("user_a"), F.col("item_b").alias("user_b"))
@@ -45,7 +55,7 @@ def approx_copycat_accounts(
         .where(F.least("n_a", "n_b") / F.greatest("n_a", "n_b") >= min_similarity)
     )
     checked = (
-        lookup(histories.toDF("user_a", "movie_id"), pairs, "user_a")
+        fan_out(histories.toDF("user_a", "movie_id"), pairs, "user_a")
         .join(histories.toDF("user_b", "movie_id"), ["user_b", "movie_id"], "semi")
         .groupBy("user_a", "user_b", "n_a", "n_b")
         .agg(F.count("*").alias("n_common"))
@@ -55,31 +65,25 @@ def approx_copycat_accounts(
     return found.where(F.col("similarity") >= min_similarity)
 
 
-def band_shape(n_links: int, min_similarity: float, miss_rate: float) -> tuple[int, int]:
-    """The number of MinHash bands and of hashes in each.
-
-    Bands lengthen as the data grows, so that unrelated accounts keep meeting rarely, and their
-    number follows to hold the miss rate.
-    """
+def band_count(min_similarity: float, miss_rate: float, band_length: int) -> int:
+    """The number of MinHash bands, of ``band_length`` hashes each, that holds the miss rate."""
     if not (0 < min_similarity <= 1 and 0 < miss_rate < 1):
         raise ValueError("similarity and miss rate must lie between 0 and 1")
-    length = max(5, math.ceil(math.log(max(n_links, 1), 25)))
-    chance = min_similarity**length
-    return (math.ceil(math.log(miss_rate) / math.log1p(-chance)) if chance < 1 else 1), length
+    chance = min_similarity**band_length
+    return math.ceil(math.log(miss_rate) / math.log1p(-chance)) if chance < 1 else 1
 
 
 def _shared_buckets(
-    links: DataFrame, min_similarity: float, min_movies: int, miss_rate: float
+    links: DataFrame, skew: Skew, min_movies: int, n_bands: int, length: int
 ) -> DataFrame:
     """``user_id`` and ``bucket`` for the MinHash bands in which an account is not alone."""
-    n_bands, length = band_shape(links.count(), min_similarity, miss_rate)
 
     def band(number: int) -> Column:
         seeds = range(number * length, (number + 1) * length)
         return F.xxhash64(F.lit(number), *(F.min(F.xxhash64(F.lit(n), "movie")) for n in seeds))
 
     hashed = links.select("user_id", F.xxhash64("movie_id").alias("movie"))
-    hashed = spread_by_key(hashed, "user_id").distinct()
+    hashed = spread_by_key(hashed, "user_id", skew).distinct()
     accounts = hashed.groupBy("user_id").agg(
         F.count("*").alias("n_movies"), F.array(*map(band, range(n_bands))).alias("buckets")
     )
@@ -91,37 +95,48 @@ def _shared_buckets(
 
 @dataclass(frozen=True)
 class Rings:
-    """``pushes`` has a row per movie, day and direction; ``members`` one per account in a push."""
+    """``pushes`` has a row per push, and ``members`` one per account in a push.
+
+    ``votes`` has each account's ``sum_rating`` and ``n_ratings`` per movie.
+    """
 
     pushes: DataFrame
     members: DataFrame
+    votes: DataFrame
 
 
 def find_rings(ratings: DataFrame, min_accounts: int = 5, min_evidence: float = 12.0) -> Rings:
     """Find pushes, and join pushes that share ``min_accounts`` accounts into one ``ring``.
 
-    A push is a day on which at least ``min_accounts`` accounts gave a movie a rating at the same
-    end of the scale, far more of that day's raters than on the movie's other days. ``evidence``
-    is the log-likelihood ratio for that; chance reaches a value ``e`` less often than
-    ``exp(-e)``. A rush of ordinary raters, or one account voting often, is no push.
+    A push is a span of one day to four weeks in which at least ``min_accounts`` accounts voted a
+    movie well below, or well above, its usual mean, far more of its raters than at other times.
+    ``evidence`` is the log-likelihood ratio for that; chance reaches a value ``e`` in a given span
+    less often than ``exp(-e)``. An account counts once per movie, with its latest vote, so neither
+    a rush of ordinary raters nor one account voting often is a push. The ratings are read once.
     """
-    rating = F.col("rating")
-    direction = F.when(rating <= LOW_VOTE, "down").when(rating >= HIGH_VOTE, "up")
-    votes = inputs.finite_ratings(ratings, "user_id", "ts").select(
-        "movie_id", utc_day(F.col("ts")).alias("day"), direction.alias("direction"), "user_id"
+    by_account = inputs.finite_ratings(ratings).groupBy("movie_id", "user_id")
+    votes = materialize(
+        by_account.agg(
+            F.sum("rating").alias("sum_rating"),
+            F.count("*").alias("n_ratings"),
+            F.max(F.struct("ts", "rating")).alias("latest"),
+        )
     )
-    pushes = _push_evidence(votes, min_accounts).where(F.col("evidence") >= min_evidence)
-    name = F.concat_ws("/", "day", "direction", "movie_id")
+    skew = Skew.sampled(votes, "movie_id")
+    directed = _with_directions(votes, skew)
+    pushes = _strongest(_push_evidence(directed, min_accounts, min_evidence))
+    name = F.concat_ws("/", "first_day", "direction", "movie_id")
     pushes = materialize(pushes.withColumn("push", name))
-    members = lookup(votes, pushes, ["movie_id", "day", "direction"])
-    members = materialize(members.select("push", "user_id").distinct())
+    days = pushes.withColumn("day", F.explode(F.sequence("first_day", "last_day")))
+    members = lookup(directed, days, ["movie_id", "day", "direction"], skew=skew)
+    members = materialize(members.select("push", "user_id", "day"))
 
     overlaps = shared_basket_counts(members, ["user_id"], "push", min_accounts)
     ties = overlaps.select("item_a", "item_b").union(pushes.select("push", "push"))
     labels = materialize(connected_components(ties.toDF("a", "b")).toDF("push", "label"))
     first_push = labels.groupBy("label").agg(F.min("push").alias("ring"))
     pushes = materialize(pushes.join(lookup(labels, first_push, "label").drop("label"), "push"))
-    return Rings(pushes.drop("push"), lookup(members, pushes, "push").drop("push"))
+    return Rings(pushes.drop("push"), lookup(members, pushes, "push").drop("push"), votes)
 
 
 def detect_rating_rings(
@@ -132,7 +147,8 @@ def detect_rating_rings(
     A ring is named after its first push. ``n_unlisted`` counts its accounts that ``users`` lacks.
     ``avg_without_rings`` leaves out all ratings of the movie by the accounts that pushed it.
     """
-    members = find_rings(ratings, min_accounts, min_evidence).members
+    rings = find_rings(ratings, min_accounts, min_evidence)
+    members = rings.members
     listed = users.select("user_id").distinct().withColumn("listed", F.lit(True))
     unlisted = F.when(F.col("listed").isNull(), F.col("user_id"))
     targets = (
@@ -147,15 +163,17 @@ def detect_rating_rings(
         )
     )
     pushers = members.select("user_id", "movie_id", F.lit(True).alias("pushed")).distinct()
-    pushers = materialize(pushers)
-    counted = inputs.finite_ratings(ratings)
-    affected = lookup(counted, pushers.select("movie_id").distinct(), "movie_id", "semi")
-    flagged = lookup(affected, pushers, ["user_id", "movie_id"], "left", keys_like=counted)
+    pushed = lookup(rings.votes, rings.pushes.select("movie_id").distinct(), "movie_id", "semi")
+    flagged = pushed.join(pushers, ["user_id", "movie_id"], "left")
+
+    def total(column: str, of_pushers: bool) -> Column:
+        return F.sum(F.when(F.col("pushed").isNotNull() == of_pushers, F.col(column)))
+
     restated = flagged.groupBy("movie_id").agg(
-        F.count("*").alias("n_ratings"),
-        F.count("pushed").alias("n_removed"),
-        F.avg("rating").alias("avg_rating"),
-        F.avg(F.when(F.col("pushed").isNull(), F.col("rating"))).alias("avg_without_rings"),
+        F.sum("n_ratings").alias("n_ratings"),
+        total("n_ratings", of_pushers=True).alias("n_removed"),
+        (F.sum("sum_rating") / F.sum("n_ratings")).alias("avg_rating"),
+        (total("sum_rating", False) / total("n_ratings", False)).alias("avg_without_rings"),
     )
     return targets.join(restated, "movie_id")
 
@@ -172,30 +190,68 @@ def ring_accounts(
     )
 
 
-def _push_evidence(votes: DataFrame, min_accounts: int) -> DataFrame:
-    """Score each movie, day and direction with enough accounts against the movie's other days."""
-    extreme = filter_present(votes, "direction")
-    days = extreme.groupBy("movie_id", "day", "direction").agg(
-        F.count_distinct("user_id").alias("k"), F.count("*").alias("extreme_that_day")
-    )
-    days = materialize(days.where(F.col("k") >= min_accounts))
-    crowds = (
-        lookup(votes, days, ["movie_id", "day"], "semi")
-        .groupBy("movie_id", "day")
-        .agg(F.count_distinct("user_id").alias("n"), F.count("*").alias("votes_that_day"))
+def _with_directions(votes: DataFrame, skew: Skew) -> DataFrame:
+    """Each account's latest vote with its ``day``, and the ``direction`` in which it pushes, if any.
+
+    The usual mean is a mean of daily means, which one crowded day can hardly move.
+    """
+    day, rating, usual = utc_day(F.col("latest.ts")).alias("day"), F.col("rating"), F.col("usual")
+    dated = filter_present(votes.select("movie_id", "user_id", day, "latest.rating"), "user_id", "day")
+    daily = dated.groupBy("movie_id", "day").agg(F.avg(rating).alias("mean"))
+    means = materialize(daily.groupBy("movie_id").agg(F.round(F.avg("mean"), 6).alias("usual")))
+    direction = F.when(rating <= F.greatest(usual - PUSH_DISTANCE, F.lit(LOW_VOTE)), "down").when(
+        rating >= F.least(usual + PUSH_DISTANCE, F.lit(HIGH_VOTE)), "up"
     )
-    history = votes.groupBy("movie_id").agg(
-        F.count("*").alias("votes"),
-        *(F.count_if(F.col("direction") == side).alias(side) for side in ("down", "up")),
+    return lookup(dated, means, "movie_id", skew=skew).withColumn("direction", direction)
+
+
+def _push_evidence(votes: DataFrame, min_accounts: int, min_evidence: float) -> DataFrame:
+    """Score the spans that open with a pushing vote against all the movie's other days."""
+    sides = ("down", "up")
+    days = votes.groupBy("movie_id", "day").agg(
+        F.count("*").alias("voters"),
+        *(F.count_if(F.col("direction") == side).alias(side) for side in sides),
     )
-    days = days.join(crowds, ["movie_id", "day"]).join(history, "movie_id")
+    days = days.unpivot(["movie_id", "day", "voters"], list(sides), "direction", "pushers")
+    history = Window.partitionBy("movie_id", "direction")
+
+    def span(length: int) -> Column:
+        ahead = history.orderBy("day_number").rangeBetween(0, length - 1)
+        return F.struct(
+            F.sum("pushers").over(ahead).alias("k"),
+            F.sum("voters").over(ahead).alias("n"),
+            F.max(F.when(F.col("pushers") > 0, F.col("day"))).over(ahead).alias("last_day"),
+        )
 
     k, n = F.col("k"), F.col("n")
-    alike = F.when(F.col("direction") == "down", F.col("down")).otherwise(F.col("up"))
-    other_votes = F.col("votes") - F.col("votes_that_day")
-    # One extreme vote in ten is assumed in advance, for movies with little history.
-    usual = (alike - F.col("extreme_that_day") + 1) / (other_votes + 10)
+    totals = {f"all_{name}": F.sum(name).over(history) for name in ("pushers", "voters")}
+    spans = (
+        days.withColumns({"day_number": F.unix_date("day"), **totals})
+        .where(F.col("all_pushers") >= min_accounts)
+        .withColumn("spans", F.array(*map(span, _SPAN_DAYS)))
+        .where(F.col("pushers") > 0)
+        .select("*", F.inline("spans"))
+    )
+    # One pushing vote in ten is assumed in advance, for movies with little history.
+    usual = (F.col("all_pushers") - k + 1) / (F.col("all_voters") - n + 10)
     rest = F.when(k < n, (n - k) * F.log((n - k) / (n * (1 - usual)))).otherwise(0.0)
-    evidence = k * F.log(k / (n * usual)) + rest
-    unusual = days.where(k >= _MIN_EXCESS * n * usual)
-    return unusual.select("movie_id", "day", "direction", evidence.alias("evidence"))
+    evidence = (k * F.log(k / (n * usual)) + rest).alias("evidence")
+    unusual = spans.where((k >= min_accounts) & (k >= _MIN_EXCESS * n * usual))
+    first_day = F.col("day").alias("first_day")
+    scored = unusual.select("movie_id", "direction", first_day, "last_day", evidence)
+    return scored.where(F.col("evidence") >= min_evidence)
+
+
+def _strongest(spans: DataFrame) -> DataFrame:
+    """The spans that overlap no stronger one. The calendar bounds how many a movie can have."""
+
+    def is_unbeaten(span: Column) -> Column:
+        def beats(other: Column) -> Column:
+            overlaps = (other.first_day <= span.last_day) & (span.first_day <= other.last_day)
+            return overlaps & (other > span)
+
+        return ~F.exists("spans", beats)
+
+    found = F.collect_set(F.struct("evidence", "first_day", "last_day")).alias("spans")
+    by_movie = spans.groupBy("movie_id", "direction").agg(found)
+    return by_movie.select("movie_id", "direction", F.inline(F.filter("spans", is_unbeaten)))

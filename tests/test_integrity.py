@@ -37,10 +37,15 @@ def test_identical_accounts_are_paired_in_full_but_fans_of_one_movie_are_not(fra
     assert_rows(found, [(a, b, 10, 1.0) for a, b in combinations(sorted(clones), 2)])
 
 
-@pytest.mark.parametrize("n_links", [0, 10**6, 10**13])
-def test_bands_hold_the_miss_rate_at_any_size(n_links):
-    n_bands, length = integrity.band_shape(n_links, 0.8, 0.01)
-    assert (1 - 0.8**length) ** n_bands <= 0.01
+@pytest.mark.parametrize("length", [1, 6, 10])
+def test_bands_hold_the_miss_rate_at_any_length(length):
+    assert (1 - 0.8**length) ** integrity.band_count(0.8, 0.01, length) <= 0.01
+
+
+def test_repeated_ratings_change_no_copycat_pair(sample):
+    repeated = sample.ratings.selectExpr("*", "explode(sequence(1, 190))")
+    once, often = (integrity.approx_copycat_accounts(rows) for rows in (sample.ratings, repeated))
+    assert_rows(often, rows_of(once))
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +78,21 @@ def test_ring_accounts_are_the_planted_ones(pushed_ratings):
     assert_rows(accounts, [(f"foe{n}", 2) for n in range(20)] + [(f"fan{n}", 1) for n in range(12)])
 
 
+def test_slow_and_mild_rings_are_found_too(frame):
+    stars = [1.0, 2.5, 3.0, 3.0, 3.5, 3.5, 4.0, 4.0, 4.5, 5.0]
+    rows = []
+    for ring, vote, per_day in (("plain", 0.5, 40), ("slow", 0.5, 4), ("mild", 1.5, 40)):
+        for movie in (f"{ring}-{n}" for n in range(3)):
+            rows += [(f"u{n}", movie, stars[n % 10], on_day(n)) for n in range(300)]
+            rows += [(f"{ring}{n}", movie, vote, on_day(151 + n // per_day)) for n in range(40)]
+    accounts = defaultdict(set)
+    for row in integrity.ring_accounts(frame("ratings", rows)).where("n_pushes = 3").collect():
+        accounts[row.ring.split("/")[2].removesuffix("-0")].add(row.user_id)
+    assert sorted(accounts) == ["mild", "plain", "slow"]
+    for ring, found in accounts.items():
+        assert {f"{ring}{n}" for n in range(40)} <= found and len(found) <= 42
+
+
 def test_spellings_of_one_movie_match_but_sequels_and_remakes_do_not(frame):
     same = [
         [
