@@ -10,7 +10,7 @@ from reelstats.operators.filters import MIN_RATINGS, filter_min_support, filter_
 from reelstats.operators.history import lookup_as_of, validity_periods
 from reelstats.operators.joins import dedupe_dimension, join_users
 from reelstats.operators.reshape import bucketize
-from reelstats.operators.skew import lookup, spread_by_key
+from reelstats.operators.skew import Skew, lookup, spread_by_key
 from reelstats.plans import inputs
 from reelstats.sources.scratch import materialize
 
@@ -22,7 +22,8 @@ def user_rating_stats(ratings: DataFrame) -> DataFrame:
     counted = inputs.finite_ratings(ratings)
     movie_means = materialize(counted.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean")))
     by_users = filter_present(counted, "user_id")
-    rated = spread_by_key(lookup(by_users, movie_means, "movie_id"), "user_id", keys_like=by_users)
+    skew = Skew.sampled(by_users)
+    rated = spread_by_key(lookup(by_users, movie_means, "movie_id", skew=skew), "user_id", skew)
     return rated.groupBy("user_id").agg(
         F.count("*").alias("n_ratings"),
         F.count_distinct("movie_id").alias("n_movies"),
@@ -37,26 +38,35 @@ def user_rating_stats(ratings: DataFrame) -> DataFrame:
 def movie_rating_distribution(ratings: DataFrame) -> DataFrame:
     """Each movie's star histogram, exact median and sample standard deviation.
 
-    All are read from the count of each distinct value, so a movie's ratings never meet in a task.
+    All are read from the count of each distinct value. Those are sorted in ranges, so a movie
+    with very many values spans tasks, each of which counts on from the ranges before it.
     """
     rating, count = F.col("rating"), F.col("count")
-    movie = Window.partitionBy("movie_id")
     tallies = inputs.finite_ratings(ratings).groupBy("movie_id", "rating").count()
-    tallies = tallies.select(
-        "*",
-        F.sum(count).over(movie.orderBy(rating)).alias("up_to_here"),
-        F.sum(count).over(movie).alias("n_ratings"),
-        F.sum(count * rating).over(movie).alias("sum_rating"),
-    )
-    n, twice_up_to_here = F.col("n_ratings"), 2 * F.col("up_to_here")
-    lower_middle = F.min(F.when(twice_up_to_here >= n, rating))
-    upper_middle = F.min(F.when(twice_up_to_here > n, rating))
-    squares = F.sum(count * F.pow(rating - F.col("sum_rating") / n, 2))
+    in_order = tallies.orderBy("movie_id", "rating")
+    tallies = materialize(in_order.withColumn("range", F.spark_partition_id()))
 
     def count_where(condition: Column) -> Column:
         return F.sum(F.when(condition, count).otherwise(0))
 
-    return tallies.groupBy("movie_id", "n_ratings").agg(
+    movie, n = Window.partitionBy("movie_id"), F.col("n_ratings")
+    ranges = tallies.groupBy("movie_id", "range").agg(
+        F.sum(count).alias("n"), F.sum(count * rating).alias("total")
+    )
+    ranges = ranges.select(
+        "movie_id",
+        "range",
+        (F.sum("n").over(movie.orderBy("range")) - F.col("n")).alias("n_before"),
+        F.sum("n").over(movie).alias("n_ratings"),
+        (F.sum("total").over(movie) / F.sum("n").over(movie)).alias("mean"),
+    )
+    in_range = Window.partitionBy("movie_id", "range").orderBy(rating)
+    twice_up_to_here = 2 * (F.col("n_before") + F.sum(count).over(in_range))
+    placed = tallies.join(ranges, ["movie_id", "range"]).withColumn("place", twice_up_to_here)
+    lower_middle = F.min(F.when(F.col("place") >= n, rating))
+    upper_middle = F.min(F.when(F.col("place") > n, rating))
+    squares = F.sum(count * F.pow(rating - F.col("mean"), 2))
+    return placed.groupBy("movie_id", "n_ratings").agg(
         F.array(*(count_where(rating == stars) for stars in STAR_VALUES)).alias("histogram"),
         count_where(~rating.isin(*STAR_VALUES)).alias("n_off_scale"),
         (lower_middle / 2 + upper_middle / 2).alias("median_rating"),
@@ -107,8 +117,9 @@ def user_favorite_genre(
 def user_genre_stats(ratings: DataFrame, movie_genres: DataFrame) -> DataFrame:
     """Sum, count and mean per rater and genre, given each movie's ``genres`` as an array."""
     counted = inputs.finite_ratings(ratings, "user_id")
-    rated = lookup(counted, movie_genres, "movie_id").select("user_id", "rating", "genres")
-    rated = spread_by_key(rated, "user_id", keys_like=counted)
+    skew = Skew.sampled(counted)
+    rated = lookup(counted, movie_genres, "movie_id", skew=skew)
+    rated = spread_by_key(rated.select("user_id", "rating", "genres"), "user_id", skew)
     return stats_by_key(rated.withColumn("genre", F.explode("genres")), "user_id", "genre")
 
 
