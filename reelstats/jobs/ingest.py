@@ -21,16 +21,33 @@ from reelstats.sources.delivery import (
     accepted,
     rejected,
 )
+from reelstats.sources.files import exists, join_path, move, published, resolve
 from reelstats.sources.outputs import publish_tables
 from reelstats.sources.scratch import materialize
 
 
 def load_ratings(delivery: Delivery, output_dir: str, strict: bool = False) -> DataFrame:
-    """Load all rating files into ``ratings``, one row per good line, repeats included."""
+    """Load all rating files into ``ratings``, one row per good line, repeats included.
+
+    The lines are parsed and written once. Bad ones go to a partition of their own, with the whole
+    line in place of the time, and only those are written again, as the quarantine.
+    """
     delivery.refuse_to_replace(output_dir)
-    parsed = materialize(delivery.ratings(strict))
-    loaded = publish_tables(output_dir, ratings=accepted(parsed), quarantine=rejected(parsed))
-    return loaded["ratings"]
+    spark, parsed = delivery.spark, delivery.ratings(strict)
+    schema, is_bad = accepted(parsed).schema, F.col("bad_line").isNotNull()
+    judged = parsed.withColumns({"ts": F.coalesce("bad_line", "ts"), "bad": is_bad}).drop("bad_line")
+    with published(spark, output_dir, overwrite=True) as pending:
+        sorted_dir, table_dir = join_path(pending, "sorted"), join_path(pending, "ratings")
+        judged.write.parquet(sorted_dir, partitionBy="bad")
+        bad = spark.read.schema(judged.schema).parquet(sorted_dir).where("bad")
+        bad.select("file_name", bad.ts.alias("line")).write.parquet(join_path(pending, "quarantine"))
+        if exists(spark, good_dir := join_path(sorted_dir, "bad=false")):
+            move(spark, good_dir, table_dir)
+        else:
+            accepted(parsed).limit(0).write.parquet(table_dir)
+        store, leftovers = resolve(spark, sorted_dir)
+        store.delete(leftovers, True)
+    return spark.read.schema(schema).parquet(join_path(output_dir, "ratings"))
 
 
 def load_movies(delivery: Delivery, output_dir: str, min_fields: int = MIN_FIELDS) -> DataFrame:
@@ -79,10 +96,16 @@ def validate_input_files(delivery: Delivery, output_dir: str) -> DataFrame:
     )
     records = delivery.records(MOVIE_FILE, USER_FILE, *delivery.rating_files)
     judged = records.select("file_name", verdict.alias("verdict"), "line")
-    summary = judged.groupBy("file_name", "verdict").agg(
-        F.count("*").alias("n_lines"), F.min("line").alias("example")
+    # One pass: each finding stays a group of its own, per partition so that copies stay spread.
+    finding = F.when(F.col("verdict") != "ok", F.col("line"))
+    groups = judged.groupBy("file_name", "verdict", finding.alias("line"), F.spark_partition_id())
+    groups = groups.agg(F.count("*").alias("n_lines"), F.min("line").alias("example"))
+    groups = materialize(groups.select(*judged.columns, "n_lines", "example"))
+    summary = groups.groupBy("file_name", "verdict").agg(
+        F.sum("n_lines").alias("n_lines"), F.min("example").alias("example")
     )
-    findings = judged.where(F.col("verdict") != "ok")
+    copies = F.explode(F.sequence(F.lit(1), "n_lines"))
+    findings = groups.where(F.col("verdict") != "ok").select("*", copies).select(*judged.columns)
     return publish_tables(output_dir, summary=summary, findings=findings)["summary"]
 
 

@@ -4,7 +4,9 @@ Every job can be stopped and repeated. Merges take a ``label`` that names their
 an input whose label the table has recorded.
 """
 
+import logging
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +15,9 @@ from reelstats.functions.numbers import is_finite
 from reelstats.operators.aggregates import greatest_per_key, mean_of_totals
 from reelstats.operators.history import CHANGE_ORDER, DELETE, last_changes, validity_periods
 from reelstats.operators.joins import dedupe_dimension
-from reelstats.operators.skew import lookup
+from reelstats.operators.skew import Skew, lookup
 from reelstats.plans import core, estimates, inputs
-from reelstats.sources.files import join_path
+from reelstats.sources.files import finish_publishing, join_path, replaced_versions
 from reelstats.sources.outputs import publish_tables
 from reelstats.sources.scratch import materialize
 from reelstats.sources.stored_table import AppendTable, KeyedTable
@@ -26,6 +28,8 @@ VOTE_KEY = ("user_id", "movie_id")
 VOTE_ORDER = ("ts", "rating")
 VOTE_SCHEMA = "user_id string, movie_id string, rating double, ts timestamp"
 
+_log = logging.getLogger(__name__)
+
 
 def latest_votes(ratings: DataFrame) -> DataFrame:
     """Each user's latest finite rating of each movie; at one instant the higher one wins."""
@@ -120,6 +124,8 @@ class Dimension:
 
     def start_from(self, records: DataFrame) -> None:
         """Store the state before any change, as upserts older than every real one."""
+        if "start" in self.table.labels():
+            return
         unchanged = dedupe_dimension(records, self.key, *self.attributes).withColumns(
             {
                 "op": F.lit("upsert"),
@@ -155,23 +161,37 @@ def publish_profile_history(users: DataFrame, changes: DataFrame, output_dir: st
     return publish_tables(output_dir, history=history)["history"]
 
 
-def erase_closed_accounts(ratings: DataFrame, changes: DataFrame, output_dir: str) -> DataFrame:
+class Erasure(NamedTuple):
+    """How each movie's figures changed, and the replaced folders that still hold erased rows."""
+
+    effect: DataFrame
+    to_expire: list[str]
+
+
+def erase_in_place(changes: DataFrame, folder: str) -> Erasure:
+    """Erase closed accounts from ``folder/ratings``, also after a run was killed while it did so."""
+    spark = changes.sparkSession
+    finish_publishing(spark, folder)
+    return erase_closed_accounts(spark.read.parquet(join_path(folder, "ratings")), changes, folder)
+
+
+def erase_closed_accounts(ratings: DataFrame, changes: DataFrame, output_dir: str) -> Erasure:
     """Replace ``output_dir`` by ``ratings`` without closed accounts and its ``effect`` per movie.
 
     An account is closed if its last change is a delete. The written rows are checked before they
-    are published, and the effect is returned. The input and any replaced output still hold the
-    erased rows until their owner removes them.
+    are published. The input and any replaced output still hold the erased rows until their owner
+    removes them, so the replaced folders are returned and logged.
     """
     last = last_changes(changes.select("user_id", "op", *CHANGE_ORDER), "user_id")
     closed = last.where(F.col("op") == DELETE).select("user_id", F.lit(True).alias("closed"))
-    closed = materialize(closed)
+    closed, skew = materialize(closed), Skew.sampled(ratings, "user_id")
 
     def verify(written: dict[str, DataFrame]) -> None:
-        if remaining := lookup(written["ratings"], closed, "user_id", "semi").count():
+        if remaining := lookup(written["ratings"], closed, "user_id", "semi", skew).count():
             raise RuntimeError(f"{remaining} ratings of closed accounts were not erased")
 
-    kept = lookup(ratings, closed, "user_id", "anti").select(*ratings.columns)
-    flagged = lookup(inputs.finite_ratings(ratings), closed, "user_id", "left")
+    kept = lookup(ratings, closed, "user_id", "anti", skew).select(*ratings.columns)
+    flagged = lookup(inputs.finite_ratings(ratings), closed, "user_id", "left", skew)
     left = F.when(F.col("closed").isNull(), F.col("rating"))
     effect = flagged.groupBy("movie_id").agg(
         F.count("closed").alias("n_erased"),
@@ -180,4 +200,7 @@ def erase_closed_accounts(ratings: DataFrame, changes: DataFrame, output_dir: st
         F.avg(left).alias("avg_after"),
     )
     effect = effect.where(F.col("n_erased") > 0)
-    return publish_tables(output_dir, verify, ratings=kept, effect=effect)["effect"]
+    effect = publish_tables(output_dir, verify, ratings=kept, effect=effect)["effect"]
+    if to_expire := replaced_versions(ratings.sparkSession, output_dir):
+        _log.warning("erased rows remain until these are removed: %s", ", ".join(to_expire))
+    return Erasure(effect, to_expire)

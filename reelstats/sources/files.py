@@ -1,5 +1,6 @@
 """File handling on whichever Hadoop-compatible store a path names."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -110,6 +111,7 @@ def published(spark: SparkSession, path: str, overwrite: bool = False) -> Iterat
     path of its own, so the remains of a killed run never affect the next. Earlier output is
     not deleted: it is kept in ``_replaced`` beside ``path``.
     """
+    finish_publishing(spark, path)
     store, target = resolve(spark, path)
     parent, name = target.getParent().toString(), target.getName()
     attempt = f"{name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
@@ -132,6 +134,36 @@ def published(spark: SparkSession, path: str, overwrite: bool = False) -> Iterat
         raise
 
 
+def replaced_versions(spark: SparkSession, path: str) -> list[str]:
+    """The folders in which earlier output at ``path`` is still kept, oldest first."""
+    _, target = resolve(spark, path)
+    kept = join_path(target.getParent().toString(), REPLACED_FOLDER)
+    attempt = re.compile(rf"{re.escape(target.getName())}-\d{{8}}T\d{{6}}-[0-9a-f]{{12}}")
+    store, location = resolve(spark, kept)
+    statuses = store.listStatus(location) if store.exists(location) else []
+    names = sorted(status.getPath().getName() for status in statuses)
+    return [join_path(kept, name) for name in names if attempt.fullmatch(name)]
+
+
+def finish_publishing(spark: SparkSession, path: str) -> None:
+    """Complete a run that was killed after it had moved the earlier output away.
+
+    Its new output was whole by then, so that takes the vacant name.
+    """
+    store, target = resolve(spark, path)
+    for kept in [] if store.exists(target) else reversed(replaced_versions(spark, path)):
+        attempt = kept.rpartition("/")[2]
+        _, pending = resolve(spark, join_path(target.getParent().toString(), f"_pending-{attempt}"))
+        if store.exists(pending):
+            _move(store, pending, target)
+            return
+
+
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a file or folder within one store."""
+    _move(*resolve(spark, source), resolve(spark, destination)[1])
+
+
 def _move(store, source, destination) -> None:
     store.mkdirs(destination.getParent())
     if not store.rename(source, destination):
