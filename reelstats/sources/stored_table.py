@@ -7,15 +7,17 @@ stores. A table has one writer at a time.
 """
 
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelstats.operators.pruning import among_values
 from reelstats.operators.sets import union_shards
 from reelstats.operators.skew import estimated_bytes, fits_broadcast
 from reelstats.sources.files import count_entries, join_path, list_names, touch
@@ -27,12 +29,17 @@ Narrowing = Callable[[DataFrame], DataFrame]
 
 _COMMITS = "_commits"
 
-# A folder holds plain rows, the changes of one upsert, or all changes since the last full copy.
-_ROWS, _CHANGES, _MERGED = "rows", "changes", "merged"
+# A folder holds plain rows, the changes of one upsert, or what several earlier folders held.
+ROWS, CHANGES, MERGED = "rows", "changes", "merged"
 
 # A full copy is worth writing once the changes have grown to this share of the last one.
 _REWRITE_SHARE = 0.25
 
+# The least that a reader of sorted rows has to take from a file.
+_ROWS_PER_PAGE = 1000
+
+_FAN_IN = 16
+
 
 class _Commit(NamedTuple):
     folder: str
@@ -44,7 +51,9 @@ class _Commit(NamedTuple):
 
 
 @dataclass(frozen=True)
-class _StoredTable:
+class StoredTable:
+    """The steps of a table, and how one more is written and recorded."""
+
     spark: SparkSession
     path: str
     schema: str
@@ -54,10 +63,6 @@ class _StoredTable:
         """The labels of the steps applied so far, oldest first."""
         return [commit.label for commit in self._commits() if commit.label]
 
-    @property
-    def _change_schema(self) -> str:
-        return f"{self.schema}, {DELETED} boolean"
-
     def _commits(self) -> list[_Commit]:
         """All recorded steps. Their names are fetched again only when their number has changed."""
         log = join_path(self.path, _COMMITS)
@@ -68,12 +73,19 @@ class _StoredTable:
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         """Write the table's columns of ``rows``, ignoring any others, and record the step."""
-        earlier = self._commits()
-        schema = StructType.fromDDL(self.schema if kind == _ROWS else self._change_schema)
-        folder = f"{len(earlier):010d}-{kind}-{uuid.uuid4().hex}"
-        rows.to(schema).write.parquet(join_path(self.path, folder))
+        folder = self._new_folder(kind)
+        self._writer(rows, kind).parquet(join_path(self.path, folder))
+        self._record(folder, label)
+
+    def _writer(self, rows: DataFrame, kind: str) -> DataFrameWriter:
+        return rows.to(StructType.fromDDL(self.schema)).write
+
+    def _new_folder(self, kind: str) -> str:
+        return f"{len(self._commits()):010d}-{kind}-{uuid.uuid4().hex}"
+
+    def _record(self, folder: str, label: str) -> None:
         touch(self.spark, join_path(self.path, _COMMITS, f"{folder}_{quote(label, safe='')}"))
-        self._known[:] = [*earlier, _Commit(folder, label)]
+        self._known.append(_Commit(folder, label))
 
     def _scan(self, commits: Sequence[_Commit], schema: str) -> DataFrame:
         if not commits:
@@ -82,25 +94,54 @@ class _StoredTable:
         return self.spark.read.schema(schema).parquet(*folders)
 
 
-class AppendTable(_StoredTable):
-    """A table that only grows."""
+@dataclass(frozen=True)
+class _CompactedTable(StoredTable):
+    def superseded(self) -> list[str]:
+        """The folders that new readers no longer need, for a retention job to expire."""
+        old = set(self._commits()) - set(self._live_commits())
+        return sorted(join_path(self.path, commit.folder) for commit in old)
+
+    def _live_commits(self) -> list[_Commit]:
+        raise NotImplementedError
+
+
+class AppendTable(_CompactedTable):
+    """A table that only grows. Every sixteen folders of one generation are merged into one."""
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows``, unless a step with this label has been applied."""
-        if label not in self.labels():
-            self._commit(rows, _ROWS, label)
+        if label in self.labels():
+            return
+        while full := [alike for alike in self._generations() if len(alike) >= _FAN_IN]:
+            self._commit(self._scan(full[0], self.schema), MERGED, "")
+        self._commit(rows, ROWS, label)
 
     def read(self) -> DataFrame:
         """All rows appended so far."""
-        return self._scan(self._commits(), self.schema)
+        return self._scan(self._live_commits(), self.schema)
+
+    def _live_commits(self) -> list[_Commit]:
+        return [commit for alike in self._generations() for commit in alike]
+
+    def _generations(self) -> list[list[_Commit]]:
+        """The live folders by how often their rows were merged. A merge takes the first full set."""
+        generations = defaultdict(list)
+        for commit in self._commits():
+            merges = 0
+            if commit.kind == MERGED:
+                merges = 1 + min(n for n, alike in generations.items() if len(alike) >= _FAN_IN)
+                generations[merges - 1].clear()
+            generations[merges].append(commit)
+        return list(generations.values())
 
 
 @dataclass(frozen=True)
-class KeyedTable(_StoredTable):
+class KeyedTable(_CompactedTable):
     """A table with one row per value of its non-null ``keys``.
 
     An upsert writes only the changed rows, which readers lay over the last full copy. Once
-    ``compact_after`` folders of changes have piled up, they are compacted.
+    ``compact_after`` folders of changes have piled up, they are compacted. Files are sorted by the
+    keys, so a condition on the first key reads only the pages that can meet it.
     """
 
     keys: tuple[str, ...]
@@ -132,9 +173,9 @@ class KeyedTable(_StoredTable):
             rows = rows.withColumn(DELETED, F.lit(False))
         n_live = len(self._live_commits())
         if n_live == 0:
-            self._commit(rows.where(~F.col(DELETED)), _ROWS, label)
+            self._commit(rows.where(~F.col(DELETED)), ROWS, label)
             return
-        self._commit(rows, _CHANGES, label)
+        self._commit(rows, CHANGES, label)
         if n_live >= self.compact_after:
             self.compact()
 
@@ -142,11 +183,16 @@ class KeyedTable(_StoredTable):
         """Add ``stored``, a struct of the table's values for the row's key, null for a new key."""
         keys = list(self.keys)
         wanted = rows.select(*keys)
-        is_large = not fits_broadcast(self._scan(self._live_commits(), self.schema))
-        if is_large and fits_broadcast(rows):
-            table = self.read(lambda stored: stored.join(F.broadcast(wanted), keys, "semi"))
-        else:
+        if fits_broadcast(self._scan(self._live_commits(), self.schema)):
             table = self.read()
+        else:
+            may_match, are_few = among_values(wanted, keys[0]), fits_broadcast(rows)
+
+            def narrow(stored: DataFrame) -> DataFrame:
+                near = stored.where(may_match)
+                return near.join(F.broadcast(wanted), keys, "semi") if are_few else near
+
+            table = self.read(narrow)
         values = [column for column in table.columns if column not in keys]
         return rows.join(table.select(*keys, F.struct(*values).alias("stored")), keys, "left")
 
@@ -167,19 +213,23 @@ class KeyedTable(_StoredTable):
         if not steps:
             return
         if sum(map(estimated_bytes, steps)) < _REWRITE_SHARE * estimated_bytes(copy):
-            self._commit(self._latest(steps), _MERGED, "")
+            self._commit(self._latest(steps), MERGED, "")
         else:
-            self._commit(self.read(), _ROWS, "")
+            self._commit(self.read(), ROWS, "")
 
-    def superseded(self) -> list[str]:
-        """The folders that new readers no longer need, for a retention job to expire."""
-        old = set(self._commits()) - set(self._live_commits())
-        return sorted(join_path(self.path, commit.folder) for commit in old)
+    @property
+    def _change_schema(self) -> str:
+        return f"{self.schema}, {DELETED} boolean"
+
+    def _writer(self, rows: DataFrame, kind: str) -> DataFrameWriter:
+        schema = StructType.fromDDL(self.schema if kind == ROWS else self._change_schema)
+        in_order = rows.to(schema).sortWithinPartitions(*self.keys)
+        return in_order.write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
 
     def _live_commits(self) -> list[_Commit]:
         live = []
         for commit in self._commits():
-            still_needed = {_ROWS: 0, _MERGED: 1, _CHANGES: len(live)}[commit.kind]
+            still_needed = {ROWS: 0, MERGED: 1, CHANGES: len(live)}[commit.kind]
             live[still_needed:] = [commit]
         return live
 

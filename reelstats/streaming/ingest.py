@@ -1,15 +1,18 @@
 """Streams that take in rows: rating files, deduplicated ratings and profile changes."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstats.jobs.maintenance import VOTE_SCHEMA, Dimension
+from reelstats.operators.history import last_changes
 from reelstats.operators.records import split_lines
 from reelstats.session import cached
 from reelstats.sources.delivery import accepted, parse_ratings, rejected
 from reelstats.sources.files import join_path
-from reelstats.streaming.job import StatefulJob, StreamJob
+from reelstats.streaming.job import StatefulJob, StreamJob, thin_copies
 
 
 class LoadRatings(StreamJob):
@@ -36,8 +39,7 @@ class LoadRatings(StreamJob):
 class DedupeRatings(StatefulJob):
     """Passes each rating on once, however much later a copy arrives.
 
-    ``dropDuplicates`` would shuffle every copy of a rating to one task. An aggregate merges copies
-    before the shuffle, and a rating is new when its first batch is also its latest.
+    The state store remembers every rating that was passed on.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -45,31 +47,38 @@ class DedupeRatings(StatefulJob):
         self.table = self._append_table("ratings", VOTE_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        stamped = stream.withColumn("batch_time", F.current_timestamp())
-        copies = stamped.groupBy("user_id", "movie_id", "rating", "ts")
-        return copies.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        # The store compares bytes, and both zero and NaN can be written in more than one way.
+        rating = F.nanvl(F.col("rating") + 0.0, F.lit(math.nan)).alias("rating")
+        return thin_copies(stream.select("user_id", "movie_id", rating, "ts")).dropDuplicates()
 
     def write(self, changed: DataFrame, label: str) -> None:
-        self.table.append(changed.where("is_new"), label)
+        self.table.append(changed, label)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
-class UserUpserts(StreamJob):
-    """Keeps the user table current from changes that may arrive late or twice."""
+class UserUpserts(StatefulJob):
+    """Keeps the user table current from changes that may arrive late or twice.
+
+    The state store holds each user's deciding change, so a batch never reads the table.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame):
         super().__init__(spark, folder)
         self.users = users
         self.dimension = Dimension.users(spark, join_path(folder, "users"))
+        self.table = self.dimension.table
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         self.dimension.start_from(self.users)
         return super().start(stream, **trigger)
 
-    def store(self, batch: DataFrame, label: str) -> None:
-        self.dimension.merge(batch, label)
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return last_changes(stream, "user_id")
+
+    def write(self, changed: DataFrame, label: str) -> None:
+        self.table.upsert(changed, label)
 
     def read(self) -> DataFrame:
         return self.dimension.read()

@@ -1,22 +1,31 @@
 """Streams that keep counts and means current. A late rating simply corrects its cell."""
 
+import json
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelstats.functions.dates import utc_day
-from reelstats.jobs.maintenance import VOTE_KEY, VOTE_ORDER, VOTE_SCHEMA, latest_votes
+from reelstats.jobs.maintenance import VOTE_KEY, VOTE_ORDER
 from reelstats.operators.aggregates import mean_of_totals, stats_by_key, stats_by_segment
 from reelstats.operators.joins import join_users
+from reelstats.operators.pruning import among_values
 from reelstats.operators.skew import lookup
 from reelstats.plans import core, inputs
 from reelstats.session import cached
+from reelstats.sources.files import join_path, list_names, touch
 from reelstats.sources.scratch import materialize
-from reelstats.streaming.job import StatefulJob, StreamJob
+from reelstats.streaming.job import StatefulJob, StreamJob, thin_copies
 
 _TOTALS = ("sum_rating", "n_ratings")
 _TOTALS_SCHEMA = "sum_rating double, n_ratings bigint"
+_TALLY_SCHEMA = "movie_id string, rating double, n_votes bigint"
+_VOTES_PER_GROUP = 256
 
 
 class MovieStats(StatefulJob):
@@ -47,7 +56,7 @@ class GenreDaily(StreamJob):
         super().__init__(spark, folder)
         self.movies = movies
         schema = f"genre string, day date, {_TOTALS_SCHEMA}"
-        self.table = self._keyed_table("days", schema, ["genre", "day"])
+        self.table = self._keyed_table("days", schema, ["day", "genre"])
 
     def store(self, batch: DataFrame, label: str) -> None:
         entries = lookup(inputs.finite_ratings(batch, "ts"), self._genres, "movie_id")
@@ -72,7 +81,8 @@ class SegmentMeans(StreamJob):
         self.table = self._keyed_table("cells", schema, ["movie_id", "segment"])
 
     def store(self, batch: DataFrame, label: str) -> None:
-        rated = join_users(inputs.given_ratings(batch), self._raters)
+        raters = self._raters.where(among_values(batch, "user_id"))
+        rated = join_users(inputs.given_ratings(batch), raters)
         rated = rated.withColumn("segment", F.explode(F.array("gender", "age_group")))
         cells = stats_by_segment(rated, "movie_id", "segment")
         self.table.upsert(self.table.added_to_stored(cells, *_TOTALS), label)
@@ -82,42 +92,67 @@ class SegmentMeans(StreamJob):
 
     @cached_property
     def _raters(self) -> DataFrame:
-        return materialize(inputs.user_attributes(self.users))
+        return materialize(inputs.user_attributes(self.users).sortWithinPartitions("user_id"))
 
 
-class OneVoteMeans(StreamJob):
+class OneVoteMeans(StatefulJob):
     """Movie means in which only each user's latest rating counts.
 
+    The state store holds the votes in small hashed groups, so a batch reads only the groups that it
+    touches. Their number follows from ``expected_votes`` when the job first starts, and then stays.
     A movie's figures are stored as the number of votes for each value, so withdrawing a vote is
     exact and leaves no floating-point residue.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, expected_votes: int = 10**12):
         super().__init__(spark, folder)
-        self.votes = self._keyed_table("votes", VOTE_SCHEMA, VOTE_KEY)
-        schema = "movie_id string, rating double, n_votes bigint"
-        self.tallies = self._keyed_table("tallies", schema, ["movie_id", "rating"])
+        self.expected_votes = expected_votes
+        self.table = self._keyed_table("tallies", _TALLY_SCHEMA, ["movie_id", "rating"])
 
-    def store(self, batch: DataFrame, label: str) -> None:
-        def move(rating: str, votes: int) -> Column:
-            return F.struct(F.col(rating).alias("rating"), F.lit(votes).alias("n_votes"))
-
-        with cached(self.votes.newer_than_stored(latest_votes(batch), VOTE_ORDER)) as cast:
-            moves = cast.select(
-                "movie_id", F.inline(F.array(move("rating", 1), move("stored.rating", -1)))
-            ).where(F.col("rating").isNotNull())
-            net = moves.groupBy("movie_id", "rating").agg(F.sum("n_votes").alias("n_votes"))
-            # Tallies go first: after a stop in between, the old votes are still there to compare.
-            self.tallies.upsert(self.tallies.added_to_stored(net, "n_votes"), label)
-            self.votes.upsert(cast, label)
+    def transform(self, stream: DataFrame) -> DataFrame:
+        def revise(_, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+            stored = json.loads(state.get[0]) if state.exists else []
+            votes = {(user, movie): (micros, rating) for user, movie, micros, rating in stored}
+            moves = Counter()
+            for arrived in arrivals:
+                for user, movie, *vote in zip(*(arrived[name].tolist() for name in columns)):
+                    earlier = votes.get((user, movie))
+                    if earlier is None or tuple(vote) > earlier:
+                        votes[user, movie] = tuple(vote)
+                        moves[movie, vote[1]] += 1
+                        if earlier:
+                            moves[movie, earlier[1]] -= 1
+            state.update((json.dumps([(*key, *vote) for key, vote in votes.items()]),))
+            tallies = [(*tally, n) for tally, n in moves.items() if n]
+            yield pd.DataFrame(tallies, columns=["movie_id", "rating", "n_votes"])
+
+        columns = [*VOTE_KEY, *VOTE_ORDER]
+        micros = F.coalesce(F.unix_micros("ts"), F.lit(-(1 << 63)))
+        votes = inputs.finite_ratings(stream, "user_id").withColumn("ts", micros).select(*columns)
+        group = F.pmod(F.xxhash64(*VOTE_KEY), self._n_groups())
+        grouped = thin_copies(votes).withColumn("group", group).groupBy("group")
+        return grouped.applyInPandasWithState(
+            revise, _TALLY_SCHEMA, "votes string", "update", GroupStateTimeout.NoTimeout
+        )
+
+    def write(self, changed: DataFrame, label: str) -> None:
+        net = changed.groupBy("movie_id", "rating").agg(F.sum("n_votes").alias("n_votes"))
+        with cached(net):
+            self.table.upsert(self.table.added_to_stored(net, "n_votes"), label)
 
     def read(self) -> DataFrame:
         votes = F.col("n_votes")
         return (
-            self.tallies.read()
+            self.table.read()
             .groupBy("movie_id")
             .agg(
                 F.sum(votes).alias("n_voters"),
                 (F.sum(votes * F.col("rating")) / F.sum(votes)).alias("avg_vote"),
             )
         )
+
+    def _n_groups(self) -> int:
+        setting = join_path(self.folder, "vote-groups")
+        if not list_names(self.spark, setting):
+            touch(self.spark, join_path(setting, str(self.expected_votes // _VOTES_PER_GROUP + 1)))
+        return int(list_names(self.spark, setting)[0])

@@ -55,8 +55,9 @@ def stream_segment_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_one_vote_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep movie means in which a user's newer rating withdraws their older one."""
-    job = OneVoteMeans(spark, scratch_path(spark, "stream"))
-    return job.catch_up(replay_rows(Tables(spark, data_dir).ratings.drop("shard")))
+    ratings = Tables(spark, data_dir).ratings.drop("shard")
+    job = OneVoteMeans(spark, scratch_path(spark, "stream"), expected_votes=ratings.count())
+    return job.catch_up(replay_rows(ratings))
 
 
 def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:

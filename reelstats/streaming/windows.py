@@ -2,56 +2,57 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelstats.functions.dates import utc_day
 from reelstats.functions.numbers import is_finite
-from reelstats.operators.aggregates import greatest_per_key, mean_of_totals, stats_by_tag
+from reelstats.operators.aggregates import greatest_per_key, mean_of_totals
 from reelstats.operators.filters import filter_present
 from reelstats.operators.ordering import best_first, top_k_per_group
+from reelstats.operators.pruning import around_days
 from reelstats.plans import trends
 from reelstats.session import cached
 from reelstats.sources.stored_table import DELETED
 from reelstats.streaming.job import StreamJob
 
+_MICROS_PER_DAY = 86_400_000_000
+
 
 class TrendingMovies(StreamJob):
     """The ``k`` most rated movies of every window of ``days`` days that starts at UTC midnight.
 
     Counts only grow, so a window's new leaders are among its old ones and the movies that the
-    batch rated around that time. Only those are counted again, from stored daily totals.
+    batch rated around that time. Only those are counted again, from the daily totals stored around
+    those days, and only the places that change are written.
     """
 
     def __init__(self, spark: SparkSession, folder: str, k: int = 10, days: int = 7):
         super().__init__(spark, folder)
         self.k, self.days = k, days
         totals = "movie_id string, day date, sum_rating double, n_ratings bigint"
-        self.daily = self._keyed_table("daily", totals, ["movie_id", "day"])
+        self.daily = self._keyed_table("daily", totals, ["day", "movie_id"])
         schema = "window_start date, rank int, movie_id string, n_ratings bigint, avg_rating double"
         self.leaders = self._keyed_table("leaders", schema, ["window_start", "rank"])
 
     def store(self, batch: DataFrame, label: str) -> None:
         arrived = trends.daily_movie_totals(batch).drop("avg_rating")
-        stored = self._stored_days_near(arrived).withColumn("changed", F.lit(False))
-        days = (
-            stored.unionByName(arrived.withColumn("changed", F.lit(True)))
-            .repartition("movie_id")
-            .groupBy("movie_id", "day")
-            .agg(
-                F.sum("sum_rating").alias("sum_rating"),
-                F.sum("n_ratings").alias("n_ratings"),
-                F.bool_or("changed").alias("changed"),
-            )
-        )
+        in_spans, reach = around_days(arrived, F.col("day")), self.days - 1
+        is_near = in_spans(lambda first, last: F.col("day").between(first - reach, last + reach))
+        is_touched = in_spans(lambda first, last: F.col("window_start").between(first - reach, last))
+        leaders = self.leaders.read(lambda stored: stored.where(is_touched))
+        stored = self._stored_days_near(arrived, is_near).withColumn("changed", F.lit(False))
+        both = stored.unionByName(arrived.withColumn("changed", F.lit(True)))
+        days = _added_up(both.repartition("movie_id").groupBy("movie_id", "day"))
         with cached(days):
             # Leaders go first: after a stop in between, the batch is not yet in the daily totals.
-            self.leaders.upsert(self._new_leaders(days), label)
+            self.leaders.upsert(self._new_leaders(days, leaders).subtract(leaders), label)
             self.daily.upsert(days.where("changed"), label)
 
     def read(self) -> DataFrame:
         return self.leaders.read()
 
-    def _stored_days_near(self, arrived: DataFrame) -> DataFrame:
+    def _stored_days_near(self, arrived: DataFrame, is_near: Column) -> DataFrame:
         """At least the stored days that share a movie and a window with an arrived one."""
         stretch = F.floor(F.unix_date("day") / self.days)
         touched = arrived.select("movie_id", stretch.alias("own")).distinct()
@@ -59,39 +60,49 @@ class TrendingMovies(StreamJob):
         touched = touched.select("movie_id", around.alias("stretch"))
 
         def nearby(days: DataFrame) -> DataFrame:
-            near = days.withColumn("stretch", stretch).join(touched, touched.columns, "semi")
-            return near.drop("stretch")
+            near = days.where(is_near).withColumn("stretch", stretch)
+            return near.join(touched, touched.columns, "semi").drop("stretch")
 
         return self.daily.read(nearby)
 
-    def _new_leaders(self, days: DataFrame) -> DataFrame:
+    def _new_leaders(self, days: DataFrame, leaders: DataFrame) -> DataFrame:
         starts = F.array(*(F.date_sub("day", back) for back in range(self.days)))
         windows = days.withColumn("window_start", F.explode(starts))
-        recounted = stats_by_tag(windows, "window_start", "movie_id").drop("sum_rating")
-        # A window at the fringe is recounted only in part. It has not changed, so if it matters
-        # its full count is among the stored leaders and wins here.
-        candidates = self._best(recounted).unionByName(self.leaders.read()).drop("rank")
-        return self._best(greatest_per_key(candidates, ["window_start", "movie_id"], ["n_ratings"]))
+        cells = _added_up(windows.groupBy("window_start", "movie_id")).where("changed")
+        recounted = cells.select("window_start", "movie_id", "n_ratings", mean_of_totals())
+        candidates = self._best(recounted).unionByName(leaders).drop("rank")
+        current = greatest_per_key(candidates, ["window_start", "movie_id"], ["n_ratings"])
+        return self._best(current).select(*leaders.columns)
 
     def _best(self, cells: DataFrame) -> DataFrame:
         return top_k_per_group(cells, ["window_start"], best_first("n_ratings", "movie_id"), self.k)
 
 
+def _added_up(groups: GroupedData) -> DataFrame:
+    return groups.agg(
+        F.sum("sum_rating").alias("sum_rating"),
+        F.sum("n_ratings").alias("n_ratings"),
+        F.bool_or("changed").alias("changed"),
+    )
+
+
 class RatingSessions(StreamJob):
     """Each user's sittings: runs of ratings without a pause longer than ``gap``.
 
     Ratings within one slot of length ``gap`` always share a session, so they are summed first. A
     user's task then sees at most one row per slot and stored session, however much they rate.
+    Times are stored as microseconds, for which Parquet keeps the statistics that let a batch skip
+    the sessions of other days.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, folder)
         self.gap_micros = gap // timedelta(microseconds=1)
         schema = (
-            "user_id string, session_start timestamp, session_end timestamp, "
+            "user_id string, session_start bigint, session_end bigint, "
             "n_ratings bigint, sum_rating double"
         )
-        self.table = self._keyed_table("sessions", schema, ["user_id", "session_start"])
+        self.table = self._keyed_table("sessions", schema, ["session_start", "user_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         timed = filter_present(stream, "user_id", "ts").select("user_id", "ts", "rating")
@@ -101,8 +112,8 @@ class RatingSessions(StreamJob):
         micros = F.unix_micros("ts")
         slot = (micros - F.pmod(micros, F.lit(self.gap_micros))).alias("slot")
         arrived = batch.groupBy("user_id", slot).agg(
-            F.min("ts").alias("session_start"),
-            F.max("ts").alias("session_end"),
+            F.min(micros).alias("session_start"),
+            F.max(micros).alias("session_end"),
             F.count("*").alias("n_ratings"),
             F.sum("rating").alias("sum_rating"),
             F.lit(True).alias("is_new"),
@@ -112,11 +123,18 @@ class RatingSessions(StreamJob):
             (F.max(micros) + self.gap_micros).alias("until"),
         )
 
+        def overlaps(first: Column, last: Column) -> Column:
+            since, until = (F.unix_date(day) * _MICROS_PER_DAY for day in (first, last + 1))
+            ends_late = F.col("session_end") >= since - self.gap_micros
+            return ends_late & (F.col("session_start") <= until + self.gap_micros)
+
+        is_near = around_days(batch, utc_day(F.col("ts")))(overlaps)
+
         def within_reach(sessions: DataFrame) -> DataFrame:
             """A session's end only moves later, so this keeps later versions of what it keeps."""
-            ends_late = F.unix_micros("session_end") >= F.col("since")
-            starts_early = F.unix_micros("session_start") <= F.col("until")
-            near = sessions.join(reach, "user_id").where(ends_late & starts_early)
+            ends_late = F.col("session_end") >= F.col("since")
+            starts_early = F.col("session_start") <= F.col("until")
+            near = sessions.where(is_near).join(reach, "user_id").where(ends_late & starts_early)
             return near.drop("since", "until")
 
         stored = self.table.read(within_reach)
@@ -124,14 +142,15 @@ class RatingSessions(StreamJob):
         self.table.upsert(self._joined_up(pieces), label)
 
     def read(self) -> DataFrame:
-        return self.table.read().select("*", mean_of_totals()).drop("sum_rating")
+        ends = {name: F.timestamp_micros(name) for name in ("session_start", "session_end")}
+        return self.table.read().withColumns(ends).select("*", mean_of_totals()).drop("sum_rating")
 
     def _joined_up(self, pieces: DataFrame) -> DataFrame:
         """The sessions that gained a new piece, and a removal for each stored one they absorb."""
         is_new, opens = F.col("is_new"), F.col("opens")
         in_time = Window.partitionBy("user_id").orderBy("session_start", is_new)
         ended = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        pause = F.unix_micros("session_start") - F.unix_micros(ended)
+        pause = F.col("session_start") - ended
         pieces = pieces.withColumn("opens", F.coalesce(pause > self.gap_micros, F.lit(True)))
         so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
         pieces = pieces.withColumn("session", F.count_if(opens).over(so_far))

@@ -55,6 +55,17 @@ def test_an_append_is_applied_once(spark, frame, tmp_path):
     assert_rows(log.read(), [("a/b_c", 1), ("d", 1)])
 
 
+def test_appended_folders_are_merged_in_generations(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "_FAN_IN", 2)
+    rows = [(str(n), n) for n in range(7)]
+    for row in rows:
+        AppendTable(spark, str(tmp_path), SCHEMA).append(frame(SCHEMA, [row]), row[0])
+    log = AppendTable(spark, str(tmp_path), SCHEMA)
+    assert_rows(log.read(), rows)
+    assert len({Path(file).parent for file in log.read().inputFiles()}) == 3
+    assert log.labels() == [key for key, _ in rows] and len(log.superseded()) == 8
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10m", "5k", "-1"])
 def test_upserts_and_removals_survive_compaction(spark, table, frame, broadcast_limit):
     expected = {}
@@ -133,16 +144,22 @@ def test_erasure_leaves_all_other_rows_unchanged(spark, frame, tmp_path):
     ratings, out = frame("ratings", kept * 2 + erased), Path(tmp_path, "out")
     feed = frame("user_changes", changes)
     for _ in range(2):
-        effect = maintenance.erase_closed_accounts(ratings, feed, str(out))
+        effect, _ = maintenance.erase_closed_accounts(ratings, feed, str(out))
         assert_rows(spark.read.parquet(str(out / "ratings")), kept * 2)
     assert rows_of(effect) == [("m", 1, 4, 2.4, 1.5)]
 
 
-def test_erasure_can_replace_the_table_that_it_reads(spark, frame, tmp_path):
-    stored = str(tmp_path / "store" / "ratings")
+@pytest.mark.parametrize("killed", [False, True])
+def test_erasure_in_place_names_what_must_expire(spark, frame, tmp_path, killed):
+    store = tmp_path / "store"
+    stored = str(store / "ratings")
     frame("ratings", [("closed", "m", 1.0), ("open", "m", 3.0)]).write.parquet(stored)
     feed = frame("user_changes", [(1, "closed", "delete", None, None, day(2))])
-    ratings = spark.read.parquet(stored)
-    effect = maintenance.erase_closed_accounts(ratings, feed, str(tmp_path / "store"))
+    effect, (old,) = maintenance.erase_in_place(feed, str(store))
     assert_rows(effect, [("m", 1, 1, 2.0, 3.0)])
+    if killed:
+        # The state that a kill between the two renames leaves behind.
+        store.rename(tmp_path / f"_pending-{Path(old).name}")
+        assert old in maintenance.erase_in_place(feed, str(store)).to_expire
     assert_rows(spark.read.parquet(stored), [("open", "m", 3.0, None, None)])
+    assert spark.read.parquet(f"{old}/ratings").where("user_id = 'closed'").count() == 1

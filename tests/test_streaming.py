@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelstats import cli
-from reelstats.catalog import SQL, STREAMS
+from reelstats.catalog import STREAMS
+from reelstats.definitions import SQL
 from reelstats.sources import stored_table
 from reelstats.sources.tables import SCHEMAS
 from reelstats.streaming.ingest import LoadRatings
@@ -115,8 +116,9 @@ def test_late_ratings_join_and_extend_sessions(spark, frame, tmp_path):
 
 
 def test_a_withdrawn_vote_leaves_no_trace(spark, frame, tmp_path):
-    job = OneVoteMeans(spark, str(tmp_path))
-    job.store(frame("ratings", [("a", "m", 1e300), ("b", "m", 1.0)]), "first")
     newer = ("a", "m", 2.0, datetime(2023, 1, 1, tzinfo=timezone.utc))
-    job.store(frame("ratings", [newer]), "second")
+    for expected_votes, rows in ((10**3, [("a", "m", 1e300), ("b", "m", 1.0)]), (10**9, [newer])):
+        frame("ratings", rows).write.mode("append").parquet(inbox := str(tmp_path / "inbox"))
+        job = OneVoteMeans(spark, str(tmp_path / "job"), expected_votes)
+        job.catch_up(watch_parquet(spark, inbox, SCHEMAS["ratings"]))
     assert_rows(job.read(), [("m", 2, 1.5)])
