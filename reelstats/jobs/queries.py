@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.jobs import ingest, maintenance
+from reelstats.jobs.rating_archive import RatingArchive
 from reelstats.jobs.reports import REPORTS, run_report, run_reports
 from reelstats.sources.archive import ARCHIVED_FILES, restore_delivery
 from reelstats.sources.report_files import read_numbered_lines
@@ -128,7 +129,17 @@ def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     return maintenance.erase_closed_accounts(
         tables.ratings, tables.user_changes, scratch_path(spark, "erased")
-    )
+    ).effect
+
+
+def compact_rating_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File the deliveries in an archive by month, merge its small files, and list what it holds."""
+    archive = RatingArchive(spark, scratch_path(spark, "archive"))
+    for shard, ratings in Tables(spark, data_dir).deliveries():
+        archive.add(ratings, f"shard-{shard}")
+    archive.compact()
+    archive.expire()
+    return archive.inventory()
 
 
 def _report_job(tables: Tables, name: str, *line_tables: str) -> DataFrame:

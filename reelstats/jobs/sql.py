@@ -4,6 +4,7 @@ from reelstats.sql_parts import (
     ALL_LINES,
     FINITE,
     GIVEN,
+    MONTH,
     MOVIE_VERSIONS,
     PROFILES,
     USER_VERSIONS,
@@ -142,3 +143,10 @@ LEFT JOIN (SELECT user_id, op FROM {last_change("user_changes", "user_id")} WHER
     USING (user_id)
 GROUP BY movie_id HAVING count(op) > 0
 """
+
+MONTHLY_ARCHIVE_CONTENTS = f"""
+SELECT {MONTH} AS month, count(*) FILTER (shard = 1) AS n_first,
+       count(*) FILTER (shard <> 1) AS n_second, count(DISTINCT movie_id) AS n_movies,
+       count(DISTINCT user_id) AS n_users, sum(rating) FILTER (isfinite(rating)) AS sum_rating
+FROM ratings GROUP BY month
+"""
