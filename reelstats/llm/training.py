@@ -16,21 +16,22 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_per_label: int) ->
     """``key``, ``label`` and whole ``text`` of at most ``max_per_label`` documents per label.
 
     ``labels`` has ``doc_id`` and a ``label`` of 0 or 1; other rows, and ids with both labels, are
-    ignored. Ids are chosen by their hashes and broadcast, so the corpus is not shuffled. Copies
-    and most near copies share their lowest shingle hash, the ``key``, and count as one example.
+    ignored. Ids are chosen by their hashes and broadcast, so the corpus is not shuffled. An id
+    with several texts gives the least. Copies and most near copies share their lowest shingle
+    hash, the ``key``, and count as one example.
     """
     usable = labels.select("doc_id", "label").where(F.col("label").isin(0, 1))
-    agreed = usable.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("top"))
-    agreed = agreed.where(F.col("label") == F.col("top")).drop("top")
-    present = agreed.join(docs.select("doc_id"), "doc_id", "semi")
+    by_id = usable.groupBy("doc_id").agg(F.avg("label").alias("label"))
+    present = by_id.join(docs.select("doc_id").distinct(), "doc_id")
     zeros, ones = (
         present.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(max_per_label)
         for label in (0, 1)
     )
     chosen = docs.select("doc_id", "text").join(F.broadcast(zeros.union(ones)), "doc_id")
+    least_text, label = F.min("text").alias("text"), F.col("label").cast("int").alias("label")
+    texts = chosen.withColumn("text", readable("text")).groupBy("doc_id", label).agg(least_text)
     key = F.array_min(shingle_hashes("text")).alias("key")
-    distinct = chosen.groupBy(key, F.col("label").cast("int").alias("label"))
-    return materialize(distinct.agg(F.min(readable("text")).alias("text")))
+    return materialize(texts.groupBy(key, "label").agg(least_text))
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
