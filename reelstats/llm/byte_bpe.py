@@ -35,10 +35,10 @@ def byte_table() -> dict[int, str]:
 
 def load_tokenizer(ranks_path: str) -> Tokenizer:
     """A tokenizer without special tokens that always merges the pair whose union ranks lowest."""
-    table = byte_table()
+    table, lines = byte_table(), Path(ranks_path).read_bytes().splitlines()
     ranks = {
         base64.b64decode(token).decode("latin-1").translate(table): int(rank)
-        for token, rank in map(bytes.split, filter(None, Path(ranks_path).read_bytes().splitlines()))
+        for token, rank in map(bytes.split, filter(None, lines))
     }
     merges = [
         (token[:cut], token[cut:])
@@ -74,7 +74,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, decode_again: bool = False) -
             fields["decoded"] = spelling.decode(ids)
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    fields = "ids: binary, starts: array<int>, ends: array<int>" + ", decoded: binary" * decode_again
+    fields = "ids: binary, starts: array<int>, ends: array<int>"
+    fields += ", decoded: binary" if decode_again else ""
     return docs.withColumn("tokens", map_slices(encode, readable("text"), f"struct<{fields}>"))
 
 
@@ -93,7 +94,7 @@ def decode_ids(rows: DataFrame, ranks_path: str, ids: str = "ids") -> DataFrame:
 
 
 def _words(data: np.ndarray, text_bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space that has visible ASCII beside it; no match of the pattern does span."""
+    """Cut before each space that has visible ASCII beside it, where the pattern always splits."""
     visible = (data > ord(" ")) & (data <= ord("~"))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])

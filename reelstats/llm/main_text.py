@@ -213,4 +213,5 @@ def _is_furniture(name: str, label: str, attributes: dict[str, str], in_article:
             claims |= words & _FURNITURE_WORDS
     if in_article:
         claims.discard("header")
-    return bool(claims or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")))
+    is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+    return bool(claims or is_hidden)

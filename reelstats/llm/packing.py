@@ -82,7 +82,8 @@ def build_sequences(packed: DataFrame, pad_id: int, capacity: int = 4096) -> Dat
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), pieces)
     missing = F.when(F.bit_count("n_tokens") == 1, 0).otherwise(capacity - F.col("n_tokens"))
-    padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(ID_BYTES, "little").hex()), missing.cast("int")))
+    pad = F.lit(pad_id.to_bytes(ID_BYTES, "little").hex())
+    padding = F.unhex(F.repeat(pad, missing.cast("int")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, piece: F.concat(before, piece))
     return sequences.select(
         "sequence_id",

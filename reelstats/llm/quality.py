@@ -133,10 +133,13 @@ def score_quality(
     quantile. Null counts as the empty text, repeated rows count, and no rows give no rows.
     """
     scored = _scored(docs, F.struct(*columns), ranker, reject_share)
-    return scored.select(F.col("row").withField("score", F.col("score")).alias("row")).select("row.*")
+    with_score = F.col("row").withField("score", F.col("score"))
+    return scored.select(with_score.alias("row")).select("row.*")
 
 
-def drop_low_quality(docs: DataFrame, ranker: Ranker, reject_share: float | None = None) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, ranker: Ranker, reject_share: float | None = None
+) -> DataFrame:
     """The rows that ``score_quality`` accepts, with all their columns and no others."""
     scored = _scored(docs, F.struct("*"), ranker, reject_share)
     return scored.where(F.col("score") >= 0.5).select("row.*")

@@ -54,7 +54,9 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     return sorted({fixed | (bits - (bits >> 63 << 64)) for bits in shown})
 
 
-def link_fingerprints(fingerprints: DataFrame, radius: int = 4, bucket_size: int = 4096) -> DataFrame:
+def link_fingerprints(
+    fingerprints: DataFrame, radius: int = 4, bucket_size: int = 4096
+) -> DataFrame:
     """Edges ``a``-``b`` that connect distinct ``fingerprint`` values exactly as all links would.
 
     ``bucket_size`` is about the most fingerprints that are compared in one place. It affects only
@@ -72,8 +74,8 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = 4, bucket_size: int
 
     placed = _in_buckets(fingerprints.select("fingerprint"), radius, bucket_size)
     buckets = placed.repartition("bucket").groupBy("bucket")
-    shared = buckets.agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1)
-    return shared.select("members").mapInArrow(forests, "a long, b long").distinct()
+    members = buckets.agg(F.collect_list("fingerprint").alias("members")).select("members")
+    return members.where(F.size("members") > 1).mapInArrow(forests, "a long, b long").distinct()
 
 
 def group_fingerprints(rows: DataFrame, radius: int = 4, bucket_size: int = 4096) -> DataFrame:
@@ -147,7 +149,8 @@ def _in_buckets(fingerprints: DataFrame, radius: int, bucket_size: int) -> DataF
 
     def place(rows: DataFrame, masks: Column) -> DataFrame:
         bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        return rows.select("fingerprint", F.explode(masks).alias("mask")).withColumn("bucket", bucket)
+        masked = rows.select("fingerprint", F.explode(masks).alias("mask"))
+        return masked.withColumn("bucket", bucket)
 
     one_in = max(bucket_size // _SAMPLED_WHEN_CROWDED, 1)
     is_sampled = F.pmod(F.xxhash64("fingerprint"), one_in) == 0
@@ -161,7 +164,8 @@ def _in_buckets(fingerprints: DataFrame, radius: int, bucket_size: int) -> DataF
         finer = place(lookup(placed, crowded, "bucket", "semi"), finer_masks("mask"))
         return lookup(placed, crowded, "bucket", "anti").unionByName(settled(finer))
 
-    return settled(place(fingerprints, F.lit(covering_masks(radius)).cast("array<long>"))).drop("mask")
+    family = F.lit(covering_masks(radius)).cast("array<long>")
+    return settled(place(fingerprints, family)).drop("mask")
 
 
 def _spanning_forest(members: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:

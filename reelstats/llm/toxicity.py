@@ -96,7 +96,8 @@ def fit_toxicity(
     row = map_slices(compressed_rows, F.col("text"), "binary").alias("row")
     sample = examples.select("key", "label", row).toArrow()
     sample = sample.sort_by([("key", "ascending"), ("label", "ascending")])
-    rows = np.stack([np.frombuffer(zlib.decompress(row.as_py()), np.uint8) for row in sample["row"]])
+    unpacked = map(zlib.decompress, sample["row"].to_pylist())
+    rows = np.stack([np.frombuffer(row, np.uint8) for row in unpacked])
     scales = np.append(chosen["ratio"].to_numpy(), _INTERCEPT_SCALE)
     weights = fit_logistic(rows, 2 * sample["label"].to_numpy() - 1, scales, penalty)
     return ToxicityModel(ngrams, weights[:-1], float(weights[-1]))

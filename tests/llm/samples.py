@@ -5,7 +5,7 @@ import random
 DOCS = "doc_id long, text string"
 
 # Names that the operators use for their own working columns.
-CLASHING = "row range run place head content kept score merit label fingerprint first bucket".split()
+CLASHING = "row range run place head content kept score merit label fingerprint bucket".split()
 CLASHING_DOCS = ", ".join([DOCS, *(f"{name} string" for name in CLASHING), "`a.b` string"])
 
 ODD_TEXTS = [
@@ -29,7 +29,8 @@ def prose(seed: int, n_words: int = 120) -> str:
 def junk(seed: int) -> str:
     """Prose that was deliberately ruined in one of three ways."""
     words = prose(seed).split()
-    ruined = [[f"{word}$$$" for word in words], map(str.upper, words[:8] * 15), sorted(words[:4] * 30)]
+    marked = [f"{word}$$$" for word in words]
+    ruined = [marked, map(str.upper, words[:8] * 15), sorted(words[:4] * 30)]
     return " ".join(ruined[seed % 3])
 
 

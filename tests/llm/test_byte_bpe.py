@@ -41,7 +41,7 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(frame, name):
     assert len(rows) == len(texts)
     for doc_id, ids, decoded in rows:
         text = texts[doc_id] or ""
-        assert np.frombuffer(ids, "<u4").tolist() == encoding.encode_ordinary(text), ascii(text[:80])
+        assert np.frombuffer(ids, "<u4").tolist() == encoding.encode_ordinary(text), text[:80]
         assert decoded == text.encode()
 
 

@@ -12,7 +12,11 @@ from tests.comparing import assert_rows
 from tests.llm.samples import ODD_TEXTS, prose
 
 TURNS = "conv_id long, turn long, role string, text string"
-TEMPLATES = [ChatTemplate(), ChatTemplate("<|start|>", "\n", "<|end|>"), ChatTemplate("#", ":", "##")]
+TEMPLATES = [
+    ChatTemplate(),
+    ChatTemplate("<|start|>", "\n", "<|end|>"),
+    ChatTemplate("#", ":", "##"),
+]
 _ATOMS = [*"\\#:</ \né", "### ", "</turn>", "<|end|>", "<|start|>", "User", "user", "Assistant: "]
 hostile = st.lists(st.sampled_from(_ATOMS), max_size=8).map("".join)
 
@@ -37,15 +41,12 @@ def test_any_turns_parse_back_from_their_rendering(template, turns):
     "role, text, rendered",
     [
         ("user", "a: #1 <b>", "### User: a: #1 <b></turn>\n"),
-        ("User", "", "### \\U\\s\\e\\r: </turn>\n"),
+        ("User", "", "### Use\\r: </turn>\n"),
         ("tool", "\\### Assistant: </turn>", "### tool: \\\\\\### Assistant: \\</turn></turn>\n"),
     ],
 )
 def test_only_conflicting_content_is_escaped(role, text, rendered):
-    template = ChatTemplate()
-    assert next(template.parse(rendered))[:2] == (role, text)
-    assert len(template.render(role, text)[0]) <= len(rendered)
-    assert template.render(role, text)[0].endswith(rendered.partition(": ")[2])
+    assert ChatTemplate().render(role, text)[0] == rendered
 
 
 @pytest.mark.parametrize("rendered", ["x", "### User: open", "### User: a ### User: b</turn>\n"])

@@ -56,7 +56,8 @@ def test_the_training_sample_is_bounded_and_ignores_unusable_labels(frame):
 
 @pytest.mark.parametrize("n_junk", [0, 5, 150])
 def test_junk_goes_and_prose_stays_whatever_their_mix(frame, ranker, n_junk):
-    clean = with_clashing_columns([(n, prose(n)) for n in range(1000, 1100)] + [(None, prose(7))] * 2)
+    clean = with_clashing_columns([(n, prose(n)) for n in range(1000, 1100)])
+    clean += with_clashing_columns([(None, prose(7))] * 2)
     ruined = with_clashing_columns([(n, junk(n)) for n in range(2000, 2000 + n_junk)])
     kept = quality.drop_low_quality(docs := frame(CLASHING_DOCS, clean + ruined), ranker)
     assert kept.dtypes == docs.dtypes and Counter(rows_of(kept)) == Counter(clean)

@@ -81,19 +81,24 @@ def test_held_out_accuracy(spark, data_root, query, labels, min_recall):
     assert (scores.held_out == (folds == labels.held_out_fold)).all()
     cases = scores[scores.held_out].merge(pd.read_parquet(data_root / "sf0.1" / "labels.parquet"))
     is_right = cases.predicted == cases[labels.column]
-    assert is_right.mean() > 0.98 and is_right.groupby(cases[labels.column]).mean().min() > min_recall
+    assert is_right.mean() > 0.98
+    assert is_right.groupby(cases[labels.column]).mean().min() > min_recall
 
 
 @pytest.mark.parametrize(
     "query, labels",
-    [(queries.quality_scores, corpus.QUALITY_LABELS), (queries.toxicity_scores, corpus.TOXICITY_LABELS)],
+    [
+        (queries.quality_scores, corpus.QUALITY_LABELS),
+        (queries.toxicity_scores, corpus.TOXICITY_LABELS),
+    ],
 )
 def test_held_out_labels_change_no_score(spark, made_up_folder, tmp_path, query, labels):
     label = F.col(labels.column)
     flipped = F.when(labels.is_held_out(), 1 - label).otherwise(label)
     altered = read_table(spark, made_up_folder, "labels").withColumn(labels.column, flipped)
     altered.write.parquet(str(tmp_path / "labels.parquet"))
-    read_table(spark, made_up_folder, "documents").write.parquet(str(tmp_path / "documents.parquet"))
+    docs = read_table(spark, made_up_folder, "documents")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert_rows(query(spark, str(tmp_path)), query(spark, made_up_folder).collect())
 
 

@@ -49,8 +49,8 @@ def test_ranges_are_even_when_a_third_of_the_rows_are_copies(spark):
 
 
 def test_texts_cross_one_shuffle_and_never_reach_python(frame, monkeypatch, capsys):
-    materialize = exact_dedup.materialize
-    monkeypatch.setattr(exact_dedup, "materialize", lambda rows: rows.explain() or materialize(rows))
+    write = exact_dedup.materialize
+    monkeypatch.setattr(exact_dedup, "materialize", lambda rows: rows.explain() or write(rows))
     drop_copies(frame(DOCS, crowded_rows())).explain()
     sorting, _, result = capsys.readouterr().out.split("== Physical Plan ==")[1:]
     assert sorting.count("Exchange") == 1 and " Exchange" not in result

@@ -18,7 +18,8 @@ ASIDE, CHATTER = prose(3, 25), prose(4, 400)
 LAYOUTS = {
     "semantic": f"""<html><head><title>{ASIDE}</title><style>p{{margin:0}}</style>
         <script>var t="</p><p>{ASIDE}";</script></head><body><header>{ASIDE}</header>
-        <nav>{LINKS}</nav><!-- <p>{ASIDE}</p> --><article>{ARTICLE}</article><aside>{CHATTER}</aside>
+        <nav>{LINKS}</nav><!-- <p>{ASIDE}</p> --><article>{ARTICLE}</article>
+        <aside>{CHATTER}</aside>
         <form><label>{ASIDE}<input></label></form><footer>{ASIDE}</footer>""",
     "named boxes": f"""<body class="comments-open"><div class="page has-sidebar">
         <div class="cookieNotice">{ASIDE}</div><div id=story>{ARTICLE}</div>
@@ -29,7 +30,8 @@ LAYOUTS = {
     "teasers": f"<main><article>{ASIDE}</article><article>{ARTICLE}</article>{ASIDE}</main>",
     "comments in the article": f"""<article><header><h1>{BLOCKS[0]}</h1></header>
         {"<div class=advert>Buy</div>".join(f"<div><div><p>{b}</div></div>" for b in BLOCKS[1:])}
-        <p hidden>{ASIDE}<section class=comments><article>{CHATTER}</article></section></article>""",
+        <p hidden>{ASIDE}
+        <section class=comments><article>{CHATTER}</article></section></article>""",
     "a box per block": "".join(f'<div class="text">{block}</div>' for block in BLOCKS),
     "form around all": f"<form><div>{ASIDE}</div><div role=main>{ARTICLE}</div></form>",
 }
@@ -75,7 +77,7 @@ def test_hostile_pages_take_linear_time(part):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"<>/=\"' &;#x\n", "p", "a", "li", "div", "nav", "article", "!--"])))
+@given(st.lists(st.sampled_from([*"<>/=\"' &;#xpa\n", "li", "div", "nav", "article", "!--"])))
 def test_any_soup_gives_trimmed_blocks(parts):
     text = main_text("".join(parts))
     assert all(block == " ".join(block.split()) != "" for block in text.splitlines())
@@ -83,7 +85,7 @@ def test_any_soup_gives_trimmed_blocks(parts):
 
 def test_every_row_gets_a_text(frame):
     long = prose(0, 400_000)
-    rows = [(None, None, "old"), (1, "", "old"), (2, "<p>a", None), (2, "<p>a", None), (3, long, "")]
+    rows = [(None, None, "old"), (1, "", "old"), *[(2, "<p>a", None)] * 2, (3, long, "")]
     columns = "page_id long, html string, text string"
     expected = [(None, ""), (1, ""), (2, "a"), (2, "a"), (3, long)]
     assert_rows(extract_main_text(frame(columns, rows)).drop("html"), expected)

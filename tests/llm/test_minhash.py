@@ -51,7 +51,8 @@ def test_likeness_is_unbiased_for_short_and_long_texts(frame, hasher):
         shared = len(words) * (seed % 10) // 9
         edited = words[:shared] + prose(1000 + seed, len(words) - shared).split()
         pairs.append((" ".join(words), " ".join(edited)))
-    prints = frame("a string, b string", pairs).select(*(hasher.fingerprint(c).alias(c) for c in "ab"))
+    texts = frame("a string, b string", pairs)
+    prints = texts.select(*(hasher.fingerprint(name).alias(name) for name in "ab"))
     found = np.array(prints.select(hasher.likeness("a", "b")).collect()).ravel()
     errors = found - [jaccard(*pair) for pair in pairs]
     assert abs(errors.mean()) < 0.015 and np.abs(errors).max() < 0.2

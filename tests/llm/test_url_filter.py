@@ -48,10 +48,12 @@ def test_blocks_reach_every_alias_but_the_explicitly_allowed(frame, no_broadcast
         (7, None, canonical("http://bad.test/x")),
         (8, "no address", None),
     ]
-    crowd = [(n, f"http://farm.test/{n}", canonical("http://short.test/9")) for n in range(100, 3000)]
+    farmed = canonical("http://short.test/9")
+    crowd = [(n, f"http://farm.test/{n}", farmed) for n in range(100, 3000)]
     hops = [(f"http://short.test/{n}", f"https://short.test/{n + 1}") for n in range(200)]
     hops += [("http://short.test/200", "http://bad.test/x"), (None, "http://other.test/")]
-    judged = judge_urls(frame(PAGES, pages + crowd), RULES, frame("url string, target string", hops))
+    redirects = frame("url string, target string", hops)
+    judged = judge_urls(frame(PAGES, pages + crowd), RULES, redirects)
     blocked = [(n, "block", cause) for n in (1, 2, 3, *range(100, 3000))]
     allowed = [(n, "allow", None) for n in range(4, 9)]
     assert_rows(judged.select("page_id", "verdict", "blocked_alias"), blocked + allowed)
