@@ -19,7 +19,8 @@ _NOISE = 1e-12
 def as_total(value: Column, text: Column | None = None) -> Column:
     """The total of one double, read from its ``text`` or else as its shortest decimal form."""
     in_range = F.abs(value).between(10.0**-_PLACES, _LIMIT)
-    decimal = F.when(in_range, (value if text is None else text).try_cast(f"decimal(28, {_PLACES})"))
+    digits = value if text is None else text
+    decimal = F.when(in_range, digits.try_cast(f"decimal(28, {_PLACES})"))
     # Above 0.01, eighteen places hold all the digits of a double.
     fits = decimal.isNotNull() & ((F.abs(value) >= 0.01) | (decimal.cast("double") == value))
     units = F.when(fits, decimal * F.lit(Decimal(10**_PLACES))).otherwise(0).cast("decimal(28, 0)")
@@ -34,8 +35,8 @@ def add_totals(total: Column, over: WindowSpec | None = None) -> Column:
 
 def exact_mean(total: Column, count: Column) -> Column:
     """The double nearest to the mean, so equal means are equal doubles. Null without a count."""
-    digits = F.try_divide(total["units"], count).cast("string")
-    return F.concat(digits, F.lit(f"E-{_PLACES}")).cast("double") + F.try_divide(total["rest"], count)
+    digits = F.concat(F.try_divide(total["units"], count).cast("string"), F.lit(f"E-{_PLACES}"))
+    return digits.cast("double") + F.try_divide(total["rest"], count)
 
 
 def mean_in_cents(total: Column, count: Column) -> Column:
@@ -59,8 +60,8 @@ def mean_exceeds(
     other_whole, other_remainder = divided(other["units"], other_count)
     lead = whole - other_whole - F.lit(Decimal(round(Decimal(str(margin)).scaleb(_PLACES))))
     exactly = (lead > 0) | ((lead == 0) & (remainder * other_count >= other_remainder * count))
-    mean = exact_mean(total, count)
-    roughly = mean - exact_mean(other, other_count) >= F.greatest(F.lit(margin), F.abs(mean) * _NOISE)
+    mean, other_mean = exact_mean(total, count), exact_mean(other, other_count)
+    roughly = mean - other_mean >= F.greatest(F.lit(margin), F.abs(mean) * _NOISE)
     return F.when((total["rest"] == 0) & (other["rest"] == 0), exactly).otherwise(roughly)
 
 

@@ -35,12 +35,14 @@ def load_ratings(delivery: Delivery, output_dir: str, strict: bool = False) -> D
     delivery.refuse_to_replace(output_dir)
     spark, parsed = delivery.spark, delivery.ratings(strict)
     schema, is_bad = accepted(parsed).schema, F.col("bad_line").isNotNull()
-    judged = parsed.withColumns({"ts": F.coalesce("bad_line", "ts"), "bad": is_bad}).drop("bad_line")
+    judged = parsed.withColumns({"ts": F.coalesce("bad_line", "ts"), "bad": is_bad})
+    judged = judged.drop("bad_line")
     with published(spark, output_dir, overwrite=True) as pending:
         sorted_dir, table_dir = join_path(pending, "sorted"), join_path(pending, "ratings")
         judged.write.parquet(sorted_dir, partitionBy="bad")
         bad = spark.read.schema(judged.schema).parquet(sorted_dir).where("bad")
-        bad.select("file_name", bad.ts.alias("line")).write.parquet(join_path(pending, "quarantine"))
+        quarantine = bad.select("file_name", F.col("ts").alias("line"))
+        quarantine.write.parquet(join_path(pending, "quarantine"))
         if exists(spark, good_dir := join_path(sorted_dir, "bad=false")):
             move(spark, good_dir, table_dir)
         else:

@@ -169,7 +169,7 @@ class Erasure(NamedTuple):
 
 
 def erase_in_place(changes: DataFrame, folder: str) -> Erasure:
-    """Erase closed accounts from ``folder/ratings``, also after a run was killed while it did so."""
+    """Erase closed accounts from ``folder/ratings``, even after a run that was killed."""
     spark = changes.sparkSession
     finish_publishing(spark, folder)
     return erase_closed_accounts(spark.read.parquet(join_path(folder, "ratings")), changes, folder)

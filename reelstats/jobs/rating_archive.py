@@ -66,7 +66,7 @@ class RatingArchive(StoredTable):
         return [folder for folder in replaced if exists(self.spark, folder)]
 
     def inventory(self) -> DataFrame:
-        """Per month: the rows of the first and of later deliveries, their figures, and its files."""
+        """Per month: its rows from the first and from later deliveries, and its files."""
         rows = self.read().select("*", utc_month(F.col("ts")).alias("month"), "_metadata")
         is_first, rating = F.col("shard").eqNullSafe(1), F.col("rating")
         contents = rows.groupBy("month").agg(
@@ -76,8 +76,8 @@ class RatingArchive(StoredTable):
             F.count_distinct("user_id").alias("n_users"),
             F.sum(F.when(is_finite(rating), rating)).alias("sum_rating"),
         )
-        files = rows.select(F.col("month").alias("of"), "_metadata.file_path", "_metadata.file_size")
-        sizes = files.distinct().groupBy("of")
+        files = rows.select("month", "_metadata.file_path", "_metadata.file_size")
+        sizes = files.distinct().groupBy(F.col("month").alias("of"))
         sizes = sizes.agg(F.count("*").alias("n_files"), F.sum("file_size").alias("n_bytes"))
         return contents.join(sizes, F.col("month").eqNullSafe(F.col("of"))).drop("of")
 

@@ -51,12 +51,13 @@ def predict_movie_genres(
 
 
 def _favourites(raters: DataFrame, histories: DataFrame) -> DataFrame:
-    """Per movie, the ``number`` of the genre whose share among its raters most exceeds everyone's."""
+    """Per movie, the genre ``number`` whose share among its raters most exceeds everyone's."""
     cells = F.inline(F.array_append("genres", F.col("overall")))
     totals = histories.select(cells).groupBy("number").agg(F.sum("n").alias("n_overall"))
     weight = F.col("n") / (F.col("overall.n") + _USER_DAMPING)
     audiences = lookup(raters, histories, "user_id").select("movie_id", "overall", cells)
-    weights = materialize(audiences.groupBy("movie_id", "number").agg(F.sum(weight).alias("weight")))
+    by_genre = audiences.groupBy("movie_id", "number")
+    weights = materialize(by_genre.agg(F.sum(weight).alias("weight")))
 
     def of_any_genre(column: str) -> Column:
         own = F.when(F.col("number") == ANY_GENRE, F.col(column))

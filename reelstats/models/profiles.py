@@ -25,7 +25,7 @@ def number_genres(genre_sets: DataFrame) -> tuple[DataFrame, DataFrame, int]:
 
 
 def genre_profiles(rated: DataFrame, *figures: Column) -> DataFrame:
-    """Per user, the count ``n`` and other ``figures``: ``overall``, and for each of their ``genres``.
+    """Per user, the count ``n`` and other ``figures``: ``overall``, and in each of ``genres``.
 
     ``rated`` has ``user_id`` and the ``numbers`` of a movie's genres, null for none.
     """

@@ -47,7 +47,8 @@ def connected_pieces(edges: DataFrame, max_nodes: int, remainder: int = 100_000)
         edges = materialize(lookup(edges, sizes.toDF("b", "size_b"), "b"))
         if edges.count() <= remainder:
             return materialize(_relabelled(labels, materialize(_runs(edges, max_nodes))))
-        wishes = materialize(_lowest_neighbours(edges, seed).join(sizes.toDF("node", "size"), "node"))
+        wishes = _lowest_neighbours(edges, seed).join(sizes.toDF("node", "size"), "node")
+        wishes = materialize(wishes)
         merges = wishes.groupBy("label").agg((F.sum("size") <= max_nodes).alias("fits"))
         name = F.when(F.col("fits"), F.col("label")).otherwise(F.col("node"))
         names = materialize(lookup(wishes, merges, "label").select("node", name.alias("label")))
@@ -115,6 +116,7 @@ def _runs(edges: DataFrame, max_nodes: int) -> DataFrame:
                         first, room = node, max_nodes
                     firsts[node], room = first, room - sizes[node]
                     walk += neighbours[node]
-        return pa.table([list(firsts), list(firsts.values())], schema=table.select(["a", "b"]).schema)
+        columns = [list(firsts), list(firsts.values())]
+        return pa.table(columns, schema=table.select(["a", "b"]).schema)
 
     return edges.groupBy().applyInArrow(find_runs, edges.select("a", "b").schema)

@@ -67,14 +67,15 @@ def _pieces(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> Data
 def _with_probes(
     rows: DataFrame, basket: Sequence[str], large: DataFrame, n_probed: int
 ) -> DataFrame:
-    """Add ``n_pieces``, and replace the largest baskets by ``probes``: a bit on each of their items.
+    """Add ``n_pieces``, and replace the largest baskets by ``probes``: bits on their items.
 
     Fewer than ``min_count`` baskets cannot make a pair frequent, so they need form no pairs.
     """
     largest_first = [F.desc("n_pieces"), *basket]
     place = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*largest_first))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place - 1)
-    probed = materialize(large.orderBy(*largest_first).limit(n_probed).select(*basket, bit.alias("bit")))
+    largest = large.orderBy(*largest_first).limit(n_probed)
+    probed = materialize(largest.select(*basket, bit.alias("bit")))
     held = rows.join(F.broadcast(probed), list(basket))
     probes = materialize(held.groupBy("item").agg(F.bit_or("bit").alias("probes")))
     others = rows.join(F.broadcast(probed), list(basket), "anti")
@@ -85,13 +86,14 @@ def _with_probes(
 def _meetings(rows: DataFrame, basket: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """The items ``left`` and ``right`` for every two pieces of a basket, in either order."""
     pieced = rows.withColumn("piece", F.pmod(F.xxhash64("item"), "n_pieces"))
-    pieces, is_whole = _pieces(pieced, [*basket, "n_pieces", "piece"], fields), F.col("n_pieces") == 1
+    pieces = _pieces(pieced, [*basket, "n_pieces", "piece"], fields)
+    whole, parts = pieces.where(F.col("n_pieces") == 1), pieces.where(F.col("n_pieces") > 1)
     cell, partitions = [*basket, "row", "column"], shuffle_partitions(rows.sparkSession)
 
     def side(name: str, own: str, other: str) -> DataFrame:
         others = F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)).alias(other)
         named = F.col("items").alias(name), F.col("piece").alias(own)
-        return pieces.where(~is_whole).select(*basket, *named, others).repartition(partitions, *cell)
+        return parts.select(*basket, *named, others).repartition(partitions, *cell)
 
     met = side("left", "row", "column").join(side("right", "column", "row"), cell)
-    return met.select("left", "right").union(pieces.where(is_whole).select("items", "items"))
+    return met.select("left", "right").union(whole.select("items", "items"))

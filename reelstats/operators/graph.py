@@ -63,11 +63,11 @@ class RatingGraph:
 def rating_graph(
     links: DataFrame, distinct: bool = False, values_per_node: int = 1
 ) -> Iterator[RatingGraph]:
-    """Lay out rows of ``user_id``, ``movie_id`` and any edge columns as a graph.
+    """Lay out rows of ``user_id``, ``movie_id`` and any edge columns as a graph, in two scans.
 
     Where one side's values fit the broadcast limit they travel to the edges. Otherwise the edges
     are partitioned once by that side, with hot nodes salted, and cached for the block, so that a
-    pass shuffles only values. Materialize results before leaving the block. ``links`` is read twice.
+    pass shuffles only values. Materialize results before leaving the block.
     """
     spark = links.sparkSession
     ends = links.select(F.posexplode(F.array("user_id", "movie_id")).alias("end", "id"))

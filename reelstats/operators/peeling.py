@@ -29,7 +29,8 @@ def peel(
     """
     degree, lost = F.count("*").alias("degree"), F.count("*").alias("lost")
     drops = F.col("degree") < min_degree
-    users, movies = materialize_all(*(graph.edges.groupBy(n).agg(degree) for n in ("user", "movie")))
+    degrees = (graph.edges.groupBy(node).agg(degree) for node in ("user", "movie"))
+    users, movies = materialize_all(*degrees)
     slices = None
     for passes in count():
         # More nodes turn fragile as others drop, so the slices are renewed ever less often.

@@ -5,6 +5,7 @@ short condition. They decide how much is read, never what a job computes.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,18 +22,29 @@ def among_values(batch: DataFrame, column: str) -> Column:
     return _any_of([F.col(column) == value for (value,) in values])
 
 
-def around_days(
-    batch: DataFrame, day: Column
-) -> Callable[[Callable[[Column, Column], Column]], Column]:
-    """Cover the batch's days by spans; return what joins a condition on each first and last day."""
-    stretch = F.floor(F.unix_date(day) / _DAYS_PER_STRETCH)
-    stretches = {number for (number,) in batch.select(stretch).distinct().take(_MAX_TERMS + 1)}
-    if len(stretches) > _MAX_TERMS:
-        return lambda condition: F.lit(True)
-    firsts = sorted(n * _DAYS_PER_STRETCH for n in stretches if n - 1 not in stretches)
-    lasts = sorted((n + 1) * _DAYS_PER_STRETCH - 1 for n in stretches if n + 1 not in stretches)
-    spans = [[F.date_from_unix_date(F.lit(end)) for end in ends] for ends in zip(firsts, lasts)]
-    return lambda condition: _any_of([condition(*span) for span in spans])
+@dataclass(frozen=True)
+class DaySpans:
+    """The first and last days of a few spans that cover a batch, or None if it takes too many."""
+
+    ends: list[tuple[int, int]] | None
+
+    @classmethod
+    def of(cls, batch: DataFrame, day: Column) -> "DaySpans":
+        """Cover each ``day`` of the batch."""
+        stretch = F.floor(F.unix_date(day) / _DAYS_PER_STRETCH)
+        stretches = {number for (number,) in batch.select(stretch).distinct().take(_MAX_TERMS + 1)}
+        if len(stretches) > _MAX_TERMS:
+            return cls(None)
+        firsts = sorted(n * _DAYS_PER_STRETCH for n in stretches if n - 1 not in stretches)
+        lasts = sorted((n + 1) * _DAYS_PER_STRETCH - 1 for n in stretches if n + 1 not in stretches)
+        return cls(list(zip(firsts, lasts)))
+
+    def any(self, condition: Callable[[Column, Column], Column]) -> Column:
+        """True where ``condition`` holds for the first and last day of some span."""
+        if self.ends is None:
+            return F.lit(True)
+        dated = ([F.date_from_unix_date(F.lit(day)) for day in span] for span in self.ends)
+        return _any_of([condition(first, last) for first, last in dated])
 
 
 def _any_of(conditions: Sequence[Column]) -> Column:

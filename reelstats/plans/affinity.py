@@ -19,7 +19,8 @@ from reelstats.sources.scratch import materialize
 
 def similar_movies(ratings: DataFrame, k: int = 10, min_common: int = 5) -> DataFrame:
     """Each movie's ``k`` nearest by the Jaccard similarity of their whole audiences."""
-    movies, links = _frequent_movies(materialize(inputs.rating_links(ratings).distinct()), min_common)
+    links = materialize(inputs.rating_links(ratings).distinct())
+    movies, links = _frequent_movies(links, min_common)
     n_either = F.col("n_users_a") + F.col("n_users_b") - F.col("n_common")
     neighbours = _frequent_pairs(links, min_common).select(
         both_ways("item_a", "item_b").alias("movie", "other"),

@@ -41,7 +41,8 @@ def approx_copycat_accounts(
     ``band_length`` makes unrelated accounts meet more rarely, at the price of more bands.
     """
     links = inputs.rating_links(ratings)
-    skew, n_bands = Skew.sampled(links, "user_id"), band_count(min_similarity, miss_rate, band_length)
+    skew = Skew.sampled(links, "user_id")
+    n_bands = band_count(min_similarity, miss_rate, band_length)
     buckets = _shared_buckets(links, skew, min_movies, n_bands, band_length)
     proposals = shared_basket_counts(buckets, ["bucket"], "user_id", min_count=1)
 
@@ -191,12 +192,13 @@ def ring_accounts(
 
 
 def _with_directions(votes: DataFrame, skew: Skew) -> DataFrame:
-    """Each account's latest vote with its ``day``, and the ``direction`` in which it pushes, if any.
+    """Each account's latest vote with its ``day``, and any ``direction`` in which it pushes.
 
     The usual mean is a mean of daily means, which one crowded day can hardly move.
     """
     day, rating, usual = utc_day(F.col("latest.ts")).alias("day"), F.col("rating"), F.col("usual")
-    dated = filter_present(votes.select("movie_id", "user_id", day, "latest.rating"), "user_id", "day")
+    latest = votes.select("movie_id", "user_id", day, "latest.rating")
+    dated = filter_present(latest, "user_id", "day")
     daily = dated.groupBy("movie_id", "day").agg(F.avg(rating).alias("mean"))
     means = materialize(daily.groupBy("movie_id").agg(F.round(F.avg("mean"), 6).alias("usual")))
     direction = F.when(rating <= F.greatest(usual - PUSH_DISTANCE, F.lit(LOW_VOTE)), "down").when(

@@ -124,7 +124,7 @@ class AppendTable(_CompactedTable):
         return [commit for alike in self._generations() for commit in alike]
 
     def _generations(self) -> list[list[_Commit]]:
-        """The live folders by how often their rows were merged. A merge takes the first full set."""
+        """The live folders by how often they were merged. A merge takes the first full set."""
         generations = defaultdict(list)
         for commit in self._commits():
             merges = 0

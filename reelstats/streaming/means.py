@@ -110,11 +110,11 @@ class OneVoteMeans(StatefulJob):
         self.table = self._keyed_table("tallies", _TALLY_SCHEMA, ["movie_id", "rating"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        def revise(_, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        def revise(_, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
             stored = json.loads(state.get[0]) if state.exists else []
             votes = {(user, movie): (micros, rating) for user, movie, micros, rating in stored}
             moves = Counter()
-            for arrived in arrivals:
+            for arrived in chunks:
                 for user, movie, *vote in zip(*(arrived[name].tolist() for name in columns)):
                     earlier = votes.get((user, movie))
                     if earlier is None or tuple(vote) > earlier:

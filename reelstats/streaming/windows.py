@@ -10,7 +10,7 @@ from reelstats.functions.numbers import is_finite
 from reelstats.operators.aggregates import greatest_per_key, mean_of_totals
 from reelstats.operators.filters import filter_present
 from reelstats.operators.ordering import best_first, top_k_per_group
-from reelstats.operators.pruning import around_days
+from reelstats.operators.pruning import DaySpans
 from reelstats.plans import trends
 from reelstats.session import cached
 from reelstats.sources.stored_table import DELETED
@@ -37,9 +37,10 @@ class TrendingMovies(StreamJob):
 
     def store(self, batch: DataFrame, label: str) -> None:
         arrived = trends.daily_movie_totals(batch).drop("avg_rating")
-        in_spans, reach = around_days(arrived, F.col("day")), self.days - 1
-        is_near = in_spans(lambda first, last: F.col("day").between(first - reach, last + reach))
-        is_touched = in_spans(lambda first, last: F.col("window_start").between(first - reach, last))
+        day, start, reach = F.col("day"), F.col("window_start"), self.days - 1
+        spans = DaySpans.of(arrived, day)
+        is_near = spans.any(lambda first, last: day.between(first - reach, last + reach))
+        is_touched = spans.any(lambda first, last: start.between(first - reach, last))
         leaders = self.leaders.read(lambda stored: stored.where(is_touched))
         stored = self._stored_days_near(arrived, is_near).withColumn("changed", F.lit(False))
         both = stored.unionByName(arrived.withColumn("changed", F.lit(True)))
@@ -128,7 +129,7 @@ class RatingSessions(StreamJob):
             ends_late = F.col("session_end") >= since - self.gap_micros
             return ends_late & (F.col("session_start") <= until + self.gap_micros)
 
-        is_near = around_days(batch, utc_day(F.col("ts")))(overlaps)
+        is_near = DaySpans.of(batch, utc_day(F.col("ts"))).any(overlaps)
 
         def within_reach(sessions: DataFrame) -> DataFrame:
             """A session's end only moves later, so this keeps later versions of what it keeps."""

@@ -36,10 +36,10 @@ def test_means_are_the_nearest_doubles_and_round_half_up(frame):
     rng = random.Random(0)
     groups = [[str(rng.randint(-9, 50) / 10) for _ in range(rng.randint(1, 8))] for _ in range(500)]
     groups += [["3.22499999999999999"], ["+.5", "4.", "35e-1", "0", "1e-999999"], ["999999.995"]]
-    rows = frame("n int, text string", [(n, text) for n, texts in enumerate(groups) for text in texts])
+    rows = [(n, text) for n, texts in enumerate(groups) for text in texts]
     total = add_totals(as_total(F.col("text").cast("double"), F.col("text")))
-    means = rows.groupBy("n").agg(*(mean(total, F.count("*")) for mean in (exact_mean, mean_in_cents)))
-    for n, mean, rounded in means.collect():
+    means = (mean(total, F.count("*")) for mean in (exact_mean, mean_in_cents))
+    for n, mean, rounded in frame("n int, text string", rows).groupBy("n").agg(*means).collect():
         exact = sum(Fraction(text) for text in groups[n] if float(text)) / len(groups[n])
         assert mean == float(exact)
         assert rounded == math.copysign(math.floor(100 * abs(exact) + Fraction(1, 2)) / 100, exact)

@@ -157,9 +157,10 @@ def test_rated_genres_count_however_many_others_are_commoner(
     spark, frame, tmp_path, n_unrated, movies_each
 ):
     rng, ages = random.Random(0), [10, 30, 40, 60]
-    movies = [(f"x{g}-{n}", None, f"Unrated {g}") for g in range(n_unrated) for n in range(movies_each)]
+    movies = [(f"x{n}", None, f"Unrated {n % n_unrated}") for n in range(n_unrated * movies_each)]
     movies += [(f"m{g}-{n}", None, f"Rated {g}") for g in range(8) for n in range(100)]
-    links = [(str(u), f"m{u // 300}-{n}", 4.0) for u in range(2400) for n in rng.sample(range(100), 10)]
+    picks = {user: rng.sample(range(100), 10) for user in range(2400)}
+    links = [(str(user), f"m{user // 300}-{n}", 4.0) for user in picks for n in picks[user]]
     ratings, movies = frame("ratings", links), frame("movies", movies)
     users = frame("users", [(str(u), None, ages[u // 600]) for u in range(2400)])
 
