@@ -25,16 +25,23 @@ from reelstats.llm.word_encoder import ID_BYTES, ID_TYPE, WordEncoder
 from reelstats.operators.ordering import number_rows
 from reelstats.sources.scratch import materialize
 
-_PIECE_COLUMNS = "doc_id long, start long, length long, doc_tokens long, ids binary"
+_PIECE_COLUMNS = "doc_id long, start long, length long, doc_tokens long"
 _SLICE_BYTES = 6 << 20
 
 
-def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    capacity: int = 4096,
+    digest: Callable[[bytes], int] | None = None,
+) -> DataFrame:
     """``doc_id``, ``start``, ``length``, ``doc_tokens`` and packed ``ids`` of every piece.
 
     A document is the ids of its whole text and then ``end_id``, so a null or empty text is one
     token. It is cut after every ``capacity`` tokens. Every row is a document, whether its id is
-    null or repeated. Other columns are ignored.
+    null or repeated. Other columns are ignored. Where only a plan is wanted, ``digest`` replaces
+    the ids by a number before they leave the Python worker.
     """
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
@@ -50,10 +57,14 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"], _SLICE_BYTES):
-                yield _pieces(batch["doc_id"][rows], encode(batch["text"][rows]), end_id, capacity)
+                packed = encode(batch["text"][rows])
+                pieces = _pieces(batch["doc_id"][rows], packed, end_id, capacity)
+                if digest:
+                    pieces["ids"] = [digest(ids.as_buffer()) for ids in pieces["ids"]]
+                yield pa.record_batch(pieces)
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), readable("text").alias("text"))
-    return texts.mapInArrow(cut, _PIECE_COLUMNS)
+    texts = docs.select(F.col("doc_id").cast("long"), readable("text")).toDF("doc_id", "text")
+    return texts.mapInArrow(cut, f"{_PIECE_COLUMNS}, ids {'long' if digest else 'binary'}")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
@@ -165,7 +176,7 @@ def _fillings(
         yield filling, repeats
 
 
-def _pieces(doc_ids: pa.Array, packed: pa.Array, end_id: int, capacity: int) -> pa.RecordBatch:
+def _pieces(doc_ids: pa.Array, packed: pa.Array, end_id: int, capacity: int) -> dict:
     data, bounds = flat_bytes(packed)
     ids = np.insert(data.view(ID_TYPE), bounds[1:] // ID_BYTES, end_id)
     doc_tokens = np.diff(bounds) // ID_BYTES + 1
@@ -173,15 +184,13 @@ def _pieces(doc_ids: pa.Array, packed: pa.Array, end_id: int, capacity: int) ->
     start = (np.arange(len(doc)) - np.searchsorted(doc, doc)) * capacity
     length = np.minimum(doc_tokens[doc] - start, capacity)
     piece_ids = cut_bytes(ids.view(np.uint8), np.append(0, np.cumsum(length)) * ID_BYTES)
-    return pa.record_batch(
-        {
-            "doc_id": doc_ids.take(doc),
-            "start": start,
-            "length": length,
-            "doc_tokens": doc_tokens[doc],
-            "ids": piece_ids.cast(pa.binary()),
-        }
-    )
+    return {
+        "doc_id": doc_ids.take(doc),
+        "start": start,
+        "length": length,
+        "doc_tokens": doc_tokens[doc],
+        "ids": piece_ids.cast(pa.binary()),
+    }
 
 
 def _place(number: Column, counts: Mapping[int, int], capacity: int) -> Column:

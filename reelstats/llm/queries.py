@@ -1,5 +1,7 @@
 """The text operators, applied with the settings of ``corpus`` to the whole tables of a folder."""
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,11 +40,10 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """The place of each piece of ``docs``, with a checksum that stands for its ids."""
-    vocabulary = vocabulary_path(corpus.PACKING_VOCABULARY)
-    pieces = packing.cut_pieces(docs, vocabulary, corpus.END_OF_DOCUMENT_ID, corpus.SEQUENCE_TOKENS)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    listed = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
-    return packing.pack_pieces(listed, corpus.SEQUENCE_TOKENS)
+    vocabulary, capacity = vocabulary_path(corpus.PACKING_VOCABULARY), corpus.SEQUENCE_TOKENS
+    pieces = packing.cut_pieces(docs, vocabulary, corpus.END_OF_DOCUMENT_ID, capacity, zlib.crc32)
+    listed = pieces.select("doc_id", "start", "length", pieces.ids.alias("ids_crc32"), "doc_tokens")
+    return packing.pack_pieces(listed, capacity)
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Packing: the search against trying all subsets, and the round trip through sequences."""
 
 import random
+import zlib
 from collections import Counter, defaultdict
 from itertools import product
 
@@ -84,7 +85,15 @@ def test_a_common_length_packs_tightly_under_any_partitioning(frame):
 def test_null_and_repeated_ids_are_documents_too(frame):
     docs = frame(DOCS, [(None, None), (1, ""), (1, "")])
     packed = packing.pack_pieces(packing.cut_pieces(docs, vocabulary_path(WORDS), end_id=2))
-    assert_rows(packed.select("doc_id", "sequence_id", "offset"), [(None, 0, 0), (1, 0, 1), (1, 0, 2)])
+    places = packed.select("doc_id", "sequence_id", "offset")
+    assert_rows(places, [(None, 0, 0), (1, 0, 1), (1, 0, 2)])
+
+
+def test_a_digest_stands_for_the_ids(frame):
+    docs, path = frame(DOCS, [(1, prose(1)), (2, None)]), vocabulary_path(WORDS)
+    pieces = packing.cut_pieces(docs, path, 2, 64).collect()
+    expected = [(*piece[:4], zlib.crc32(piece.ids)) for piece in pieces]
+    assert_rows(packing.cut_pieces(docs, path, 2, 64, zlib.crc32), expected)
 
 
 def test_no_pieces_and_pieces_that_cannot_fit(frame):
