@@ -191,6 +191,25 @@ def ring_accounts(
     )
 
 
+def standing_rings(
+    ratings: DataFrame, min_movies: int = 3, min_accounts: int = 5, min_evidence: float = 6.0
+) -> DataFrame:
+    """The accounts that pushed ``min_movies`` movies with one ring, and that ring's size.
+
+    This leaves out one-off pile-ons and the bystanders of a push. Chance rarely brings the same
+    accounts together again, so each push needs less evidence here than it would alone.
+    """
+    members = find_rings(ratings, min_accounts, min_evidence).members
+    accounts = members.groupBy("ring", "user_id").agg(
+        F.count_distinct("movie_id").alias("n_movies"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+    )
+    regulars = materialize(accounts.where(F.col("n_movies") >= min_movies))
+    sizes = regulars.groupBy("ring").agg(F.count("*").alias("ring_size"))
+    return lookup(regulars, sizes.where(F.col("ring_size") >= min_accounts), "ring")
+
+
 def _with_directions(votes: DataFrame, skew: Skew) -> DataFrame:
     """Each account's latest vote with its ``day``, and any ``direction`` in which it pushes.
 

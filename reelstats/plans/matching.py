@@ -17,16 +17,19 @@ from reelstats.sources.scratch import materialize
 _MISSPELLABLE = r"^(?![ivxlc]+\z)\p{L}{5,}\z"
 
 
-def match_duplicate_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+def match_duplicate_movies(
+    movies: DataFrame, ratings: DataFrame, part_namesakes: bool = False
+) -> DataFrame:
     """One row per entry that has a duplicate, with the figures of its group pooled.
 
     Two entries match, and matches chain, if one of these holds:
 
     * they have the same year and the same ``plain_name``;
     * they have the same name, one has no year, and that name occurs with one year only;
-    * they have the same year and genres, and their names differ by one slip in a long word.
+    * they share their year and a genre, and their names differ by one slip in a long word.
 
-    So sequels and remakes stay apart. The group's most rated entry is its canonical one.
+    So sequels and remakes stay apart. With ``part_namesakes``, every match needs a shared genre.
+    The group's most rated entry is its canonical one.
     """
     listed = dedupe_dimension(movies, "movie_id", "title", "genres")
     entries = materialize(
@@ -35,10 +38,10 @@ def match_duplicate_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
             "title",
             plain_name(F.col("title")).alias("name"),
             release_year(F.col("title")).alias("year"),
-            genre_set(F.col("genres")).alias("genres"),
+            genre_set(F.lower("genres")).alias("genres"),
         )
     ).where(F.col("name") != "")
-    keys = materialize(union_shards(_name_keys(entries), _slip_keys(entries)))
+    keys = materialize(union_shards(_name_keys(entries, part_namesakes), _slip_keys(entries)))
     groups = connected_components(_ties(keys)).toDF("movie_id", "group")
 
     totals = stats_by_key(inputs.finite_ratings(ratings), "movie_id")
@@ -63,13 +66,14 @@ def match_duplicate_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
-def _name_keys(entries: DataFrame) -> DataFrame:
-    """One key per entry: its name without spaces, and its own year or its name's only one."""
-    entries = entries.withColumn("name", F.replace("name", F.lit(" ")))
+def _name_keys(entries: DataFrame, per_genre: bool) -> DataFrame:
+    """Keys of an entry's name without spaces, and its own year or its name's only one."""
+    genre = F.explode("genres") if per_genre else F.lit("")
+    entries = entries.withColumn("name", F.replace("name", F.lit(" "))).withColumn("genre", genre)
     only_year = F.when(F.min("year") == F.max("year"), F.min("year"))
-    years = entries.groupBy("name").agg(only_year.alias("only_year"))
-    dated = lookup(entries, years, "name")
-    return dated.select("movie_id", *_key("name", F.coalesce("year", "only_year")))
+    years = entries.groupBy("name", "genre").agg(only_year.alias("only_year"))
+    dated = lookup(entries, years, ["name", "genre"])
+    return dated.select("movie_id", *_key("name", "genre", F.coalesce("year", "only_year")))
 
 
 def _slip_keys(entries: DataFrame) -> DataFrame:
@@ -77,13 +81,13 @@ def _slip_keys(entries: DataFrame) -> DataFrame:
 
     Names that differ by an added, lost, changed or swapped letter have one of these in common.
     """
-    words = filter_present(entries, "year").where(F.size("genres") > 0)
+    words = filter_present(entries, "year").withColumn("genre", F.explode("genres"))
     words = words.withColumn("words", F.split("name", " "))
     words = words.select("*", F.posexplode("words").alias("place", "word"))
     place, word, cut = F.col("place"), F.col("word"), F.col("cut")
     others = (F.slice("words", 1, place), F.slice("words", place + 2, F.size("words")))
     words = words.where(word.rlike(_MISSPELLABLE)).select(
-        "movie_id", "word", F.xxhash64(place, *others, "year", "genres").alias("context")
+        "movie_id", "word", F.xxhash64(place, *others, "year", "genre").alias("context")
     )
     cuts = words.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(word))))
     shortened = F.concat(F.left(word, cut), F.substr(word, cut + 2))

@@ -269,3 +269,14 @@ def match_duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue entries that are one movie, with their ratings pooled."""
     tables = Tables(spark, data_dir)
     return matching.match_duplicate_movies(tables.movies, tables.ratings)
+
+
+def forum_rating_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forum accounts that push movie after movie together."""
+    return integrity.standing_rings(Tables(spark, data_dir).read("forum_ratings"))
+
+
+def forum_duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forum entries that are one movie, apart from namesakes, with their ratings pooled."""
+    movies, ratings = map(Tables(spark, data_dir).read, ("forum_movies", "forum_ratings"))
+    return matching.match_duplicate_movies(movies, ratings, part_namesakes=True)

@@ -21,6 +21,8 @@ SCHEMAS = {
     "user_changes": (
         "change_id bigint, user_id string, op string, gender string, age int, changed_at timestamp"
     ),
+    "forum_movies": "movie_id bigint, title string, genres string",
+    "forum_ratings": "user_id bigint, movie_id bigint, rating double, ts timestamp",
     "rating_lines": _LINES,
     "movie_lines": _LINES,
     "user_lines": _LINES,

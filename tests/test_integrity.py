@@ -78,6 +78,12 @@ def test_ring_accounts_are_the_planted_ones(pushed_ratings):
     assert_rows(accounts, [(f"foe{n}", 2) for n in range(20)] + [(f"fan{n}", 1) for n in range(12)])
 
 
+def test_standing_rings_leave_out_those_that_pushed_once(pushed_ratings):
+    accounts = integrity.standing_rings(pushed_ratings, min_movies=2)
+    expected = [(f"foe{n}", 2, 20) for n in range(20)]
+    assert_rows(accounts.select("user_id", "n_movies", "ring_size"), expected)
+
+
 def test_slow_and_mild_rings_are_found_too(frame):
     stars = [1.0, 2.5, 3.0, 3.0, 3.5, 3.5, 4.0, 4.0, 4.5, 5.0]
     rows = []
@@ -121,3 +127,16 @@ def test_spellings_of_one_movie_match_but_sequels_and_remakes_do_not(frame):
         groups[key].append(match.title)
     assert list(groups.values()) == same
     assert list(groups)[:2] == [("1", 4, 3, 4.0), ("4", 3, 0, None)]
+
+
+def test_namesakes_stay_apart_but_overlapping_genres_match(frame):
+    movies = [
+        (1, "Harbour (1999)", "Saga|Noir"),
+        (2**40, "The Harbor (1999)", "noir"),
+        (3, "Harbour", "Farce|Saga"),
+        (4, "Harbour (1999)", "Heist"),
+        (5, "Harbour (1999)", None),
+    ]
+    ratings = frame("forum_ratings", [(7, 3, 4.0), (7, 4, 1.0)])
+    found = matching.match_duplicate_movies(frame("forum_movies", movies), ratings, True)
+    assert_rows(found.select("movie_id", "canonical_id"), [(1, 3), (2**40, 3), (3, 3)])
