@@ -24,6 +24,7 @@ from reelstats.llm.markup import attributes_of, tags, unescape
 _PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 _ITEMS = set("li dt dd tr td th".split())
 _LAYOUT = set("div section article main center body".split())
+_BOXES = _LAYOUT | {"td"}
 _FURNITURE_BLOCKS = set("nav menu header footer aside form dialog".split())
 _FURNITURE = _FURNITURE_BLOCKS | set("button select svg template object video audio".split())
 _OTHER_BLOCKS = set("ul ol dl table caption figure figcaption details summary address hr".split())
@@ -38,20 +39,43 @@ _FURNITURE_WORDS = set(
     ad ads adsense advert adverts advertisement advertising banner promo sponsor sponsored
     signup login share sharing social comment comments reply replies disqus""".split()
 )
-_MENTION_WORDS = set("has with no without tag category".split())
+_MENTION_WORDS = set("has with no without open closed enabled disabled tag category".split())
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# How much more a character counts inside an element that claims to hold the content.
+# How much more a text counts in an element that claims to hold the content, or with a headline.
 _LANDMARK_WEIGHTS = {"main": 5, "article": 25}
+_HEADLINE_WEIGHT = 5
 _MENU_LINK_SHARE = 0.7
 
 
 class Line(NamedTuple):
-    """A block's text, empty for a blank line, and the weight of the landmark around it."""
+    """A block's text, empty for a blank line, with the landmark and the named box around it."""
 
     text: str = ""
     weight: int = 1
+    box: str = ""
+    is_headline: bool = False
+
+
+class _Stretch(NamedTuple):
+    """The lines between a surge and a dive, and the highest sliding sum among them."""
+
+    lines: list[Line]
+    peak: int
+
+    @property
+    def size(self) -> int:
+        return sum(len(line.text) for line in self.lines)
+
+    @property
+    def place(self) -> tuple[int, str]:
+        longest = max(self.lines, key=lambda line: len(line.text))
+        return longest.weight, longest.box
+
+    def heaviness(self) -> int:
+        has_headline = any(line.is_headline for line in self.lines)
+        return self.size * self.lines[0].weight * (_HEADLINE_WEIGHT if has_headline else 1)
 
 
 def extract_main_text(
@@ -75,24 +99,21 @@ def main_text(page: str, window: int = 3, surge: int = 80, min_share: float = 0.
 
     The heaviest stretch between a surge and a dive is the article, however short. Another stretch
     continues it if ``window`` of its lines reach ``surge`` characters, it is at least ``min_share``
-    as long, and it lies in the same kind of landmark.
+    as long, and it lies in the same kind of landmark and box.
     """
     lines = _LineMaker(window).read(page)
     lengths = [len(line.text) for line in lines]
-    found = [
-        (stretch, peak, sum(lengths[stretch]), lines[stretch.start].weight)
-        for stretch, peak in stretches(lengths, window)
-    ]
+    found = [_Stretch(lines[span], peak) for span, peak in stretches(lengths, window)]
     if not found:
         return ""
-    article, _, article_size, article_weight = max(found, key=lambda one: one[2] * one[3])
+    article = max(found, key=_Stretch.heaviness)
+    min_size, place = min_share * article.size, article.place
     kept = (
-        stretch
-        for stretch, peak, size, weight in found
-        if stretch == article
-        or (peak >= surge and size >= min_share * article_size and weight == article_weight)
+        one
+        for one in found
+        if one is article or (one.peak >= surge and one.size >= min_size and one.place == place)
     )
-    return "\n".join(line.text for stretch in kept for line in lines[stretch] if line.text)
+    return "\n".join(line.text for stretch in kept for line in stretch.lines if line.text)
 
 
 def stretches(lengths: Sequence[int], window: int) -> Iterator[tuple[slice, int]]:
@@ -114,6 +135,7 @@ class _Element(NamedTuple):
     label: str = ""
     block: int = 0
     weight: int = 1
+    box: str = ""
     in_furniture: bool = False
     in_link: bool = False
 
@@ -162,6 +184,7 @@ class _LineMaker:
             label,
             depth if name in _BLOCKS else parent.block,
             max(parent.weight, _LANDMARK_WEIGHTS.get(kind, 1)),
+            label if label and name in _BOXES else parent.box,
             is_furniture and kind not in ("html", "body", "main"),
             parent.in_link or (name == "a" and "href" in attributes),
         )
@@ -183,10 +206,15 @@ class _LineMaker:
             self._last_label = element.label
 
     def _leave_gap(self, element: _Element, parent: _Element) -> None:
-        """A landmark's edge is a whole blank window, a named box's two lines, a plain one's one."""
+        """A landmark's edge is a whole blank window, a named box's two lines, a plain one's one.
+
+        No box parts a headline from the text under it.
+        """
         if element.weight > parent.weight:
             self._lines += [Line()] * self._window
-        elif element.name in _LAYOUT and not element.in_furniture:
+        elif element.in_furniture or (self._lines and self._lines[-1].is_headline):
+            return
+        elif element.name in (_BOXES if element.label else _LAYOUT):
             self._add_blanks(2 if element.label else 1)
 
     def _add_blanks(self, count: int) -> None:
@@ -196,11 +224,11 @@ class _LineMaker:
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             element = self._open[-1]
-            is_prose = self._open[element.block].name in _PROSE
-            if self._linked > _MENU_LINK_SHARE * len(text) and not is_prose:
+            block = self._open[element.block].name
+            if self._linked > _MENU_LINK_SHARE * len(text) and block not in _PROSE:
                 self._add_blanks(1)
             else:
-                self._lines.append(Line(text, element.weight))
+                self._lines.append(Line(text, element.weight, element.box, block == "h1"))
         self._parts, self._linked = [], 0
 
 

@@ -26,6 +26,10 @@ LAYOUTS = {
         <div id="comments"><div><p>{CHATTER}</div></div><div class='ad-slot'>{ASIDE}</div></div>""",
     "nameless boxes": f"""<div class=a1>{ASIDE}</div><div class=a2>{LINKS}</div>
         <div class=a3>{ARTICLE}</div><div class=a4>{ASIDE}</div><div class=a5>Legal</div>""",
+    "nameless comments": f"""<div class=a1><h1>{BLOCKS[0]}</h1></div>
+        <div class=a2>{ARTICLE.partition("</h1>")[2]}</div>
+        <div class=a3>{f"<div class=a4><b>Someone</b><p>{ASIDE}</div>" * 15}</div>""",
+    "named cells": f"<table><tr><td id=a1>{ASIDE}<td id=a2>{ARTICLE}<td id=a3>{ASIDE}</table>",
     "table": f"<table><tr><td>Welcome{LINKS}<td>{ARTICLE}<td>{LINKS}Legal</table>",
     "teasers": f"<main><article>{ASIDE}</article><article>{ARTICLE}</article>{ASIDE}</main>",
     "comments in the article": f"""<article><header><h1>{BLOCKS[0]}</h1></header>
