@@ -40,7 +40,7 @@ class Labels:
     held_out_fold: int
 
     def is_held_out(self) -> Column:
-        """Whether the CRC-32 of ``doc_id``, as text, falls in the held-out fold."""
+        """Whether the CRC-32 of ``doc_id`` as text is in the held-out fold; null for a null id."""
         return F.crc32(F.col("doc_id").cast("string")) % self.folds == self.held_out_fold
 
     def for_training(self, spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ family over the bits that its mask hides, and a bucket gives a spanning forest,
 """
 
 from collections.abc import Iterator
-from itertools import islice, repeat
+from itertools import cycle, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -46,10 +46,10 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     Each other bit gets a non-zero vector over GF(2) of length ``radius + 1``. A mask, named by one
     more such vector, hides the bits orthogonal to it. Some vector is orthogonal to any ``radius``.
     """
-    vectors = range(1, 2 << radius)
-    spread = sorted(vectors, key=lambda v: (v.bit_count() > 1, xxhash.xxh64_intdigest(bytes(v))))
+    # Sparse vectors first, so that even a few free bits give every mask something to show.
+    vectors = sorted(range(1, 2 << radius), key=int.bit_count)
     free = [bit for bit in range(64) if not fixed >> bit & 1]
-    coded = [(bit, spread[n % len(spread)]) for n, bit in enumerate(free)]
+    coded = list(zip(free, cycle(vectors)))
     shown = (sum(((code & v).bit_count() & 1) << bit for bit, code in coded) for v in vectors)
     return sorted({fixed | (bits - (bits >> 63 << 64)) for bits in shown})
 
