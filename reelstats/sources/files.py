@@ -53,12 +53,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def count_entries(spark: SparkSession, folder: str) -> int:
-    """The number of entries in a folder; far cheaper than fetching their names."""
-    store, location = resolve(spark, folder)
-    return len(store.listStatus(location)) if store.exists(location) else 0
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; it is an error if it exists."""
     store, location = resolve(spark, path)

@@ -20,14 +20,14 @@ from pyspark.sql.types import StructType
 from reelstats.operators.pruning import among_values
 from reelstats.operators.sets import union_shards
 from reelstats.operators.skew import estimated_bytes, fits_broadcast
-from reelstats.sources.files import count_entries, join_path, list_names, touch
+from reelstats.sources.files import exists, join_path, list_names, touch
 
 # An upserted row with this column true removes its key.
 DELETED = "_deleted"
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
-_COMMITS = "_commits"
+_COMMITS, _ANNOUNCED = "_commits", "_announced"
 
 # A folder holds plain rows, the changes of one upsert, or what several earlier folders held.
 ROWS, CHANGES, MERGED = "rows", "changes", "merged"
@@ -64,9 +64,9 @@ class StoredTable:
         return [commit.label for commit in self._commits() if commit.label]
 
     def _commits(self) -> list[_Commit]:
-        """All recorded steps. Their names are fetched again only when their number has changed."""
-        log = join_path(self.path, _COMMITS)
-        if count_entries(self.spark, log) != len(self._known):
+        """All recorded steps. The log is listed again only once a further step was announced."""
+        if not self._known or exists(self.spark, self._announcement()):
+            log = join_path(self.path, _COMMITS)
             parts = (name.partition("_") for name in list_names(self.spark, log))
             self._known[:] = [_Commit(folder, unquote(label)) for folder, _, label in parts]
         return list(self._known)
@@ -83,7 +83,12 @@ class StoredTable:
     def _new_folder(self, kind: str) -> str:
         return f"{len(self._commits()):010d}-{kind}-{uuid.uuid4().hex}"
 
+    def _announcement(self) -> str:
+        return join_path(self.path, _ANNOUNCED, str(len(self._known)))
+
     def _record(self, folder: str, label: str) -> None:
+        if not exists(self.spark, self._announcement()):
+            touch(self.spark, self._announcement())
         touch(self.spark, join_path(self.path, _COMMITS, f"{folder}_{quote(label, safe='')}"))
         self._known.append(_Commit(folder, label))
 
