@@ -18,11 +18,11 @@ _NOISE = 1e-12
 
 def as_total(value: Column, text: Column | None = None) -> Column:
     """The total of one double, read from its ``text`` or else as its shortest decimal form."""
-    in_range = F.abs(value).between(10.0**-_PLACES, _LIMIT)
-    digits = value if text is None else text
-    decimal = F.when(in_range, digits.try_cast(f"decimal(28, {_PLACES})"))
-    # Above 0.01, eighteen places hold all the digits of a double.
-    fits = decimal.isNotNull() & ((F.abs(value) >= 0.01) | (decimal.cast("double") == value))
+    size = F.abs(value)
+    digits = F.when(size.between(10.0**-_PLACES, _LIMIT), value if text is None else text)
+    decimal = digits.try_cast(f"decimal(28, {_PLACES})")
+    # From 0.01 up, eighteen places hold all the digits of a double.
+    fits = (size < _LIMIT) & ((size >= 0.01) | (decimal.cast("double") == value))
     units = F.when(fits, decimal * F.lit(Decimal(10**_PLACES))).otherwise(0).cast("decimal(28, 0)")
     return _total(units, F.when(fits, 0.0).otherwise(value))
 
