@@ -6,9 +6,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 5 << 20
 _SLICE_BYTES = 2 << 20
 
 
@@ -27,6 +29,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def limit_batches() -> None:
+    """Keep Arrow batches small, unless the session sets their size itself.
+
+    By default a batch has 10,000 documents, and is held several times outside the executor's heap.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def slices(values: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
     """Cut texts or bytes into runs of about ``size`` bytes. A longer value is never cut."""
     steps = np.cumsum(pc.binary_length(values).to_numpy()) // size
@@ -38,6 +50,7 @@ def map_slices(
     function: Callable[[pa.Array], pa.Array], values: Column, result_type: str
 ) -> Column:
     """Apply ``function`` to non-null ``values`` a slice at a time, which bounds its memory."""
+    limit_batches()
 
     @F.arrow_udf(result_type)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -20,13 +20,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelstats.llm.columns import cut_bytes, flat_bytes, readable, slices
+from reelstats.llm.columns import (
+    BATCH_BYTES,
+    cut_bytes,
+    flat_bytes,
+    limit_batches,
+    readable,
+    slices,
+)
 from reelstats.llm.word_encoder import ID_BYTES, ID_TYPE, WordEncoder
 from reelstats.operators.ordering import number_rows
 from reelstats.sources.scratch import materialize
 
 _PIECE_COLUMNS = "doc_id long, start long, length long, doc_tokens long"
-_SLICE_BYTES = 6 << 20
 
 
 def cut_pieces(
@@ -43,6 +49,7 @@ def cut_pieces(
     null or repeated. Other columns are ignored. Where only a plan is wanted, ``digest`` replaces
     the ids by a number before they leave the Python worker.
     """
+    limit_batches()
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -56,7 +63,7 @@ def cut_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch["text"], _SLICE_BYTES):
+            for rows in slices(batch["text"], 2 * BATCH_BYTES):
                 packed = encode(batch["text"][rows])
                 pieces = _pieces(batch["doc_id"][rows], packed, end_id, capacity)
                 if digest:

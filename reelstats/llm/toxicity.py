@@ -23,8 +23,10 @@ from reelstats.llm.training import fit_logistic, labelled_examples, sigmoid
 _SHORTEST, _LONGEST = 3, 7
 _OFTEN = 3
 _HASH_BITS = 24
+_SIEVE_SHIFT = 5
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_CHARACTERS_AT_ONCE = 1 << 18
+_CHARACTERS_AT_ONCE = 1 << 16
+_COUNTS_AT_ONCE = 1 << 20
 # The G statistic that chance exceeds once in a thousand. Tiny samples get a lower bar.
 _BEYOND_CHANCE = 10.83
 # A large scale leaves the intercept almost free of the penalty.
@@ -33,22 +35,25 @@ _INTERCEPT_SCALE = 10.0
 
 @dataclass(frozen=True)
 class NgramSet:
-    """The hashed n-grams that a model looks for."""
+    """The hashed n-grams that a model looks for, in ascending order."""
 
     hashes: np.ndarray
 
     def features(self, text: str) -> np.ndarray:
         """For each n-gram, how often the text holds it, from 0 for never to 3 for often."""
-        counts = np.zeros(len(self.hashes) + 1, np.int64)
+        counts = np.zeros(len(self.hashes), np.int64)
         for hashes in _ngram_hashes(text):
-            counts += np.bincount(self._places.take(hashes), minlength=len(counts))
-        return np.minimum(counts[1:], _OFTEN).astype(np.uint8)
+            likely = hashes[self._sieve.take(hashes >> _SIEVE_SHIFT)]
+            places = np.searchsorted(self.hashes, likely)
+            np.add.at(counts, places[self.hashes.take(places, mode="clip") == likely], 1)
+        return np.minimum(counts, _OFTEN).astype(np.uint8)
 
     @cached_property
-    def _places(self) -> np.ndarray:
-        places = np.zeros(1 << _HASH_BITS, np.min_scalar_type(len(self.hashes)))
-        places[self.hashes] = np.arange(1, len(self.hashes) + 1)
-        return places
+    def _sieve(self) -> np.ndarray:
+        """A small table by leading bits, which rules out nearly all other n-grams."""
+        sieve = np.zeros(1 << _HASH_BITS - _SIEVE_SHIFT, bool)
+        sieve[self.hashes >> _SIEVE_SHIFT] = True
+        return sieve
 
 
 @dataclass(frozen=True)
@@ -87,6 +92,7 @@ def fit_toxicity(
     if len(sizes) < 2:
         return ToxicityModel(NgramSet(np.zeros(0, int)), np.zeros(0), -math.inf)
     chosen = _telling_ngrams(examples, sizes[1], sizes[0]).limit(max_features).toArrow()
+    chosen = chosen.sort_by("ngram")
     ngrams = NgramSet(chosen["ngram"].to_numpy())
 
     def compressed_rows(texts: pa.Array) -> pa.Array:
@@ -119,11 +125,11 @@ def _ngram_hashes(text: str) -> Iterator[np.ndarray]:
     for start in range(0, len(text), _CHARACTERS_AT_ONCE):
         part = text[start : start + _CHARACTERS_AT_ONCE + _LONGEST - 1]
         codes = np.maximum(np.frombuffer(part.encode("utf-32-le"), "<u4"), ord(" "))
-        rolling = codes * _MULTIPLIER
-        for n in range(2, _LONGEST + 1):
-            rolling = (rolling[:-1] ^ codes[n - 1 :]) * _MULTIPLIER
-            if n >= _SHORTEST:
-                yield rolling >> (32 - _HASH_BITS)
+        by_length = [codes * _MULTIPLIER]
+        for n in range(1, _LONGEST):
+            by_length.append((by_length[-1][:-1] ^ codes[n:]) * _MULTIPLIER)
+        begun_here = [hashes[:_CHARACTERS_AT_ONCE] for hashes in by_length[_SHORTEST - 1 :]]
+        yield np.concatenate(begun_here) >> (32 - _HASH_BITS)
 
 
 def _telling_ngrams(examples: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
@@ -136,9 +142,10 @@ def _telling_ngrams(examples: DataFrame, n_toxic: int, n_clean: int) -> DataFram
             for label, text in zip(batch["label"].to_pylist(), batch["text"]):
                 # An index that is repeated adds one only once.
                 counts[label][np.concatenate(list(_ngram_hashes(text.as_py())))] += 1
-        seen = np.flatnonzero(counts.any(axis=0))
-        clean, toxic = counts[:, seen].astype(np.int32)
-        yield pa.record_batch({"ngram": seen, "clean": clean, "toxic": toxic})
+        for start in range(0, 1 << _HASH_BITS, _COUNTS_AT_ONCE):
+            seen = start + np.flatnonzero(counts[:, start : start + _COUNTS_AT_ONCE].any(axis=0))
+            clean, toxic = counts[:, seen].astype(np.int32)
+            yield pa.record_batch({"ngram": seen, "clean": clean, "toxic": toxic})
 
     partial = examples.select("label", "text").mapInArrow(count, "ngram long, clean int, toxic int")
     totals = partial.groupBy("ngram").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic")))
