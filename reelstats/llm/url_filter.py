@@ -25,6 +25,8 @@ from reelstats.sources.scratch import materialize
 
 # The host, path and query that follow the first "://".
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
+# Query parameters that only track a visit, with the separator after them.
+_TRACKING = r"(?<=[?&])(?:utm_[a-z]+|gclid|fbclid)=[^&]*&?"
 _REFRESH = re.compile(r"""\s*[\d.]+\s*[;,]\s*(?:url\s*=\s*)?['"]?([^'"]+)""", re.IGNORECASE)
 
 
@@ -52,8 +54,8 @@ def judge_urls(
     The longest rule that fits the ``url`` decides, and allow wins a tie. Without one, a page is
     blocked if an alias is, and ``blocked_alias`` names the first such address; it need not be
     among the pages. Aliases come from the canonical links and refresh redirects in ``html``, and
-    from ``redirects``, a table of ``url`` and ``target``. Scheme and fragment are no part of an
-    address.
+    from ``redirects``, a table of ``url`` and ``target``. Scheme, fragment and tracking parameters
+    are no part of an address.
 
     A null url, or one without ``://``, has an empty host and path and no aliases, and is allowed.
     Repeated rows are judged alike, other columns are ignored, and no rows give no rows.
@@ -112,6 +114,7 @@ def _address(url: str) -> Column:
     """What names a resource, in a form that rules can still be applied to; null without a host."""
     host, path, query = _parts(url)
     path = F.when(path == "", "/").otherwise(path)
+    query = F.regexp_replace(F.regexp_replace(query, _TRACKING, ""), r"[?&]\z", "")
     return F.when(host != "", F.concat(F.lit("://"), host, path, query))
 
 

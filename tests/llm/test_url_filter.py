@@ -39,7 +39,7 @@ def test_the_longest_fitting_rule_decides(frame):
 def test_blocks_reach_every_alias_but_the_explicitly_allowed(frame, no_broadcast):
     cause = "bad.test/x"
     pages = [
-        (1, "http://short.test/1#top", None),
+        (1, "http://short.test/1?utm_source=feed&gclid=2#top", None),
         (2, "http://mirror.test/a/b", "<META HTTP-EQUIV=Refresh CONTENT='0; URL=../c'>"),
         (3, "https://mirror.test/c", "x" * 2_000_000 + canonical("//bad.test/x")),
         (4, "http://good.test/", canonical("http://bad.test/x")),
