@@ -1,6 +1,7 @@
 """The text operators, applied with the settings of ``corpus`` to the whole tables of a folder."""
 
 import zlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,10 +41,15 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """The place of each piece of ``docs``, with a checksum that stands for its ids."""
-    vocabulary, capacity = vocabulary_path(corpus.PACKING_VOCABULARY), corpus.SEQUENCE_TOKENS
-    pieces = packing.cut_pieces(docs, vocabulary, corpus.END_OF_DOCUMENT_ID, capacity, zlib.crc32)
+    pieces = _pieces(docs, zlib.crc32)
     listed = pieces.select("doc_id", "start", "length", pieces.ids.alias("ids_crc32"), "doc_tokens")
-    return packing.pack_pieces(listed, capacity)
+    return packing.pack_pieces(listed, corpus.SEQUENCE_TOKENS)
+
+
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The sequences that ``packing_manifest`` describes, padded with the end-of-document id."""
+    packed = packing.pack_pieces(_pieces(docs), corpus.SEQUENCE_TOKENS)
+    return packing.build_sequences(packed, corpus.END_OF_DOCUMENT_ID, corpus.SEQUENCE_TOKENS)
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,6 +83,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(read_table(spark, folder, "pages"), corpus.URL_RULES)
 
 
+def _pieces(docs: DataFrame, digest: Callable[[bytes], int] | None = None) -> DataFrame:
+    vocabulary, end_id = vocabulary_path(corpus.PACKING_VOCABULARY), corpus.END_OF_DOCUMENT_ID
+    return packing.cut_pieces(docs, vocabulary, end_id, corpus.SEQUENCE_TOKENS, digest)
+
+
 def _predictions(scored: DataFrame, labels: Labels) -> DataFrame:
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", labels.is_held_out().alias("held_out"), "score", predicted)
