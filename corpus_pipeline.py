@@ -1,6 +1,7 @@
-"""From raw documents to a packing plan: filter, deduplicate, pack.
+"""From raw documents to packed training data: filter, deduplicate, pack.
 
-    python corpus_pipeline.py tables/ packed/
+    python corpus_pipeline.py tables/ plan/                    # where each piece goes
+    python corpus_pipeline.py tables/ sequences/ --sequences   # the token ids themselves
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of
 tables, from whose labelled documents the two classifiers learn. All but the last return rows of
@@ -9,12 +10,13 @@ and no rows give no rows.
 """
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.llm import corpus, exact_dedup, quality, simhash, toxicity
 from reelstats.llm.corpus import read_table
-from reelstats.llm.queries import packing_manifest
+from reelstats.llm.queries import packing_manifest, training_sequences
 from reelstats.session import build_session
 from reelstats.sources.files import published
 from reelstats.sources.scratch import materialize
@@ -60,21 +62,30 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result to the shared folder as Parquet."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def _apply(stages: list[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
 
 
-def main() -> None:
+def main(argv: list[str] | None = None) -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the placed pieces")
-    arguments = parser.parse_args()
+    parser.add_argument("output", help="a new folder for the result")
+    parser.add_argument("--sequences", action="store_true", help="write padded sequences of ids")
+    arguments = parser.parse_args(argv)
     spark = build_session("corpus pipeline")
     with published(spark, arguments.output) as pending:
-        run(spark, arguments.tables).write.parquet(pending)
+        if arguments.sequences:
+            result = training_sequences(_apply(STAGES[:-1], spark, arguments.tables))
+        else:
+            result = run(spark, arguments.tables)
+        result.write.parquet(pending)
 
 
 if __name__ == "__main__":
