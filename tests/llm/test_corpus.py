@@ -127,6 +127,11 @@ def test_every_stage_takes_empty_tables_and_texts(spark, frame, made_up_folder,
         assert stage(spark, frame(DOCS, rows), made_up_folder).count() <= len(rows)
 
 
-def test_the_pipeline_packs_exactly_the_clean_documents(spark, made_up_folder):
+def test_the_pipeline_packs_exactly_the_clean_documents(spark, made_up_folder, tmp_path):
     pieces = corpus_pipeline.run(spark, made_up_folder)
     assert_rows(pieces.select("doc_id"), [(n,) for n in range(400) if n % 4 < 2])
+    corpus_pipeline.main([made_up_folder, str(tmp_path / "out"), "--sequences"])
+    written = dict(spark.read.parquet(str(tmp_path / "out")).select("sequence_id", "ids").collect())
+    for piece in pieces.collect():
+        ids = written[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]
+        assert zlib.crc32(ids) == piece.ids_crc32
