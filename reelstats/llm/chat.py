@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelstats.llm.chat_template import ChatTemplate, unescape
-from reelstats.llm.columns import readable, slices
+from reelstats.llm.columns import limit_batches, readable, slices
 
 _SPANS = "array<struct<start: long, end: long>>"
 _TURNS = f"conv_id long, turn long, role string, text string, loss_spans {_SPANS}"
@@ -117,6 +117,7 @@ def _parts(turns: Iterable[tuple], part_characters: int) -> Iterator[tuple[str,
 
 def _map_rows(rows: DataFrame, function, columns: str) -> DataFrame:
     """Stream each partition's rows through ``function``, in Arrow batches of bounded size."""
+    limit_batches()
     schema = StructType.fromDDL(columns)
     row_type = pa.struct(to_arrow_schema(schema))
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.llm.columns import or_empty, readable
+from reelstats.llm.columns import limit_batches, or_empty, readable
 from reelstats.llm.markup import attributes_of, tags
 from reelstats.operators.components import connected_components
 from reelstats.operators.skew import lookup
@@ -97,6 +97,8 @@ def declared_targets(url: str, page: str) -> Iterator[str]:
 
 
 def _declared_targets(url: Column, page: Column) -> Column:
+    limit_batches()
+
     @F.arrow_udf("array<string>")
     def targets(urls: pa.Array, pages: pa.Array) -> pa.Array:
         found = (declared_targets(url.as_py(), page.as_py()) for url, page in zip(urls, pages))
