@@ -76,11 +76,13 @@ class WordEncoder:
 
 def _drops_white_space(tokenizer: Tokenizer) -> bool:
     """Whether a text's ids are those of its words in turn, whatever white space parts them."""
+    if tokenizer.pre_tokenizer is None:
+        return False
     probe = " One  two,\tthree\n\n4 's\r\nfive\x0bsix\x0cseven "
-    whole, *words = (
-        tokenizer.encode(text, add_special_tokens=False).ids for text in (probe, *probe.split())
-    )
-    return tokenizer.pre_tokenizer is not None and whole == sum(words, [])
+    words = ("", *probe.split(), "", "eight")
+    ids, ends = _encode_singly(tokenizer, words)
+    whole = tokenizer.encode(f"{probe}eight", add_special_tokens=False).ids
+    return whole == list(ids) and np.array_equal(ends, _encode_joined(tokenizer, words)[1])
 
 
 def _encode_singly(tokenizer: Tokenizer, words: tuple[str, ...]) -> tuple[Iterator, np.ndarray]:
