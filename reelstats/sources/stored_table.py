@@ -7,6 +7,7 @@ stores. A table has one writer at a time.
 """
 
 import uuid
+from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -38,6 +39,7 @@ _REWRITE_SHARE = 0.25
 # The least that a reader of sorted rows has to take from a file.
 _ROWS_PER_PAGE = 1000
 
+# The number of appended folders that are merged into one.
 _FAN_IN = 16
 
 
@@ -65,7 +67,7 @@ class StoredTable:
 
     def _commits(self) -> list[_Commit]:
         """All recorded steps. The log is listed again only once a further step was announced."""
-        if not self._known or exists(self.spark, self._announcement()):
+        if not self._known or exists(self.spark, self._announcement(len(self._known))):
             log = join_path(self.path, _COMMITS)
             parts = (name.partition("_") for name in list_names(self.spark, log))
             self._known[:] = [_Commit(folder, unquote(label)) for folder, _, label in parts]
@@ -83,14 +85,16 @@ class StoredTable:
     def _new_folder(self, kind: str) -> str:
         return f"{len(self._commits()):010d}-{kind}-{uuid.uuid4().hex}"
 
-    def _announcement(self) -> str:
-        return join_path(self.path, _ANNOUNCED, str(len(self._known)))
+    def _announcement(self, step: int) -> str:
+        return join_path(self.path, _ANNOUNCED, str(step))
 
     def _record(self, folder: str, label: str) -> None:
-        if not exists(self.spark, self._announcement()):
-            touch(self.spark, self._announcement())
+        earlier = self._commits()
+        if not exists(self.spark, announcement := self._announcement(len(earlier))):
+            touch(self.spark, announcement)
         touch(self.spark, join_path(self.path, _COMMITS, f"{folder}_{quote(label, safe='')}"))
-        self._known.append(_Commit(folder, label))
+        # Not appended, as a reader in another thread may have listed this step already.
+        self._known[:] = [*earlier, _Commit(folder, label)]
 
     def _scan(self, commits: Sequence[_Commit], schema: str) -> DataFrame:
         if not commits:
@@ -100,14 +104,15 @@ class StoredTable:
 
 
 @dataclass(frozen=True)
-class _CompactedTable(StoredTable):
+class _CompactedTable(StoredTable, ABC):
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for a retention job to expire."""
         old = set(self._commits()) - set(self._live_commits())
         return sorted(join_path(self.path, commit.folder) for commit in old)
 
+    @abstractmethod
     def _live_commits(self) -> list[_Commit]:
-        raise NotImplementedError
+        """The steps that make up the table now."""
 
 
 class AppendTable(_CompactedTable):

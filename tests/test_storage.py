@@ -55,6 +55,13 @@ def test_an_append_is_applied_once(spark, frame, tmp_path):
     assert_rows(log.read(), [("a/b_c", 1), ("d", 1)])
 
 
+def test_a_read_during_a_commit_doubles_nothing(spark, frame, tmp_path, monkeypatch):
+    log, touch = AppendTable(spark, str(tmp_path), SCHEMA), stored_table.touch
+    monkeypatch.setattr(stored_table, "touch", lambda *marker: (touch(*marker), log.labels()))
+    log.append(frame(SCHEMA, [("a", 1)]), "a")
+    assert_rows(log.read(), [("a", 1)])
+
+
 def test_appended_folders_are_merged_in_generations(spark, frame, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_table, "_FAN_IN", 2)
     rows = [(str(n), n) for n in range(7)]
