@@ -119,8 +119,10 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -
     ).alias("doc_id")
     rows = docs.select(identity, simhash("text", shingle_words).alias("fingerprint"))
     leaders = group_fingerprints(rows, radius).where(F.col("doc_id") == F.col("component_id"))
-    distinct = docs.select(identity, F.struct("*").alias("row")).dropDuplicates(["doc_id"])
-    return distinct.join(leaders, "doc_id", "semi").select("row.*")
+    # Only as plain columns do the keys let both steps share one shuffle of the texts.
+    keyed = docs.select(identity, F.struct("*").alias("row")).select("doc_id.*", "row")
+    key = keyed.columns[:-1]
+    return keyed.dropDuplicates(key).join(leaders.select("doc_id.*"), key, "semi").select("row.*")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

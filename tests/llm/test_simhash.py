@@ -92,5 +92,10 @@ def test_one_unchanged_row_of_each_group_stays(frame):
     assert Counter(rows_of(left)) == Counter(with_clashing_columns(kept))
 
 
+def test_dropping_shuffles_the_texts_once(frame, no_broadcast, capsys):
+    simhash.drop_near_copies(frame(DOCS, [(1, "a"), (2, "b")])).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*(?:row|first)#", capsys.readouterr().out)) == 1
+
+
 def test_no_rows(frame):
     assert simhash.find_near_copies(frame(DOCS, [])).collect() == []
