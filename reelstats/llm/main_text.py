@@ -40,6 +40,8 @@ _FURNITURE_WORDS = set(
     signup login share sharing social comment comments reply replies disqus""".split()
 )
 _MENTION_WORDS = set("has with no without open closed enabled disabled tag category".split())
+# Words by which a box claims to hold the page itself.
+_PAGE_WORDS = set("content main page layout site".split())
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -151,6 +153,7 @@ class _LineMaker:
         self._open = [_Element()]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._last_label = ""
+        self._met_headline = False
 
     def read(self, page: str) -> list[Line]:
         for text, closes, name, attributes in tags(page):
@@ -174,6 +177,8 @@ class _LineMaker:
                     self._close(unclosed)
         if name in _VOID or (raw.endswith("/") and name not in _BLOCKS and name != "a"):
             return
+        if name == "h1" and not self._met_headline:
+            self._clear_wrappers()
         parent, depth, attributes = self._open[-1], len(self._open), attributes_of(raw)
         kind = attributes.get("role") if attributes.get("role") in _LANDMARK_WEIGHTS else name
         label = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
@@ -193,6 +198,18 @@ class _LineMaker:
         self._depths[name].append(depth)
         self._open.append(element)
 
+    def _clear_wrappers(self) -> None:
+        """A form or layout box around the first article with a headline is no furniture after all.
+
+        Layouts are often named after their furniture, as in ``content-sidebar-wrap``.
+        """
+        in_article, in_furniture = bool(self._depths["article"]), self._open[-1].in_furniture
+        self._met_headline = in_article or not in_furniture
+        if in_article and in_furniture:
+            wrapper = next(element for element in self._open if element.in_furniture)
+            if wrapper.name == "form" or _words_of(wrapper.label) & _PAGE_WORDS:
+                self._open = [element._replace(in_furniture=False) for element in self._open]
+
     def _close(self, name: str) -> None:
         if not self._depths[name]:
             return
@@ -232,11 +249,15 @@ class _LineMaker:
         self._parts, self._linked = [], 0
 
 
+def _words_of(label: str) -> set[str]:
+    return {word.lower() for word in _WORD.findall(label)}
+
+
 def _is_furniture(name: str, label: str, attributes: dict[str, str], in_article: bool) -> bool:
     """An article's own header holds its headline, so only a page's header is furniture."""
     claims = {name} & _FURNITURE
     for token in label.split():
-        words = {word.lower() for word in _WORD.findall(token)}
+        words = _words_of(token)
         if not words & _MENTION_WORDS:
             claims |= words & _FURNITURE_WORDS
     if in_article:

@@ -37,6 +37,12 @@ LAYOUTS = {
         <p hidden>{ASIDE}
         <section class=comments><article>{CHATTER}</article></section></article>""",
     "a box per block": "".join(f'<div class="text">{block}</div>' for block in BLOCKS),
+    "layout named after its sidebar": f"""<header><h1>Site</h1></header><p>Skip to content</p>
+        <div class="content-sidebar-wrap"><article>{ARTICLE}</article>
+        <div class=sidebar><article><h1>Teaser</h1><p>{CHATTER}</article></div></div>""",
+    "headline in a sidebar": f"""<div class=sidebar><article><h1>Teaser</h1><p>{CHATTER}</article>
+        </div><div>{ARTICLE}</div>""",
+    "form around an article": f"<form><nav>{LINKS}</nav><article>{ARTICLE}</article></form>",
     "form around all": f"<form><div>{ASIDE}</div><div role=main>{ARTICLE}</div></form>",
 }
 
@@ -73,7 +79,9 @@ def test_stretches_run_from_a_rise_to_the_dive():
     assert list(stretches(lengths, 3)) == [(slice(1, 4), 5), (slice(5, 12), 99)]
 
 
-@pytest.mark.parametrize("part", ["<a ", "<div>x", '<p a="', "<i></b>", "<!--", "<p>word "])
+@pytest.mark.parametrize(
+    "part", ["<a ", "<div>x", '<p a="', "<i></b>", "<!--", "<p>word ", "<article><h1>", "<nav><h1>"]
+)
 def test_hostile_pages_take_linear_time(part):
     started = time.process_time()
     main_text(part * 100_000)
