@@ -79,7 +79,7 @@ def fit_toxicity(
     labels: DataFrame,
     max_per_label: int = 10_000,
     max_features: int = 2048,
-    penalty: float = 5.0,
+    penalty: float = 2.0,
 ) -> ToxicityModel:
     """Learn from at most ``max_per_label`` documents each with ``label`` 1 (toxic) and 0.
 
@@ -156,7 +156,7 @@ def _telling_ngrams(examples: DataFrame, n_toxic: int, n_clean: int) -> DataFram
 
     apart = log_likelihood(toxic, n_toxic) + log_likelihood(clean, n_clean)
     dependence = 2 * (apart - log_likelihood(clean + toxic, n))
-    smoothing = 1 / min(n_toxic, n_clean)
-    ratio = F.log((toxic / n_toxic + smoothing) / (clean / n_clean + smoothing))
+    # One imagined occurrence, shared between the labels in proportion to their sizes.
+    ratio = F.log((toxic / n_toxic + 1 / n) / (clean / n_clean + 1 / n))
     telling = totals.where(dependence >= min(_BEYOND_CHANCE, 2 * min(n_toxic, n_clean)))
     return telling.orderBy(dependence.desc(), "ngram").select("ngram", ratio.alias("ratio"))
