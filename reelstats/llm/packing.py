@@ -1,16 +1,16 @@
 """Packing documents into training sequences by minimum bin slack (Gupta and Ho, 1999).
 
-A document is cut only where it is longer than a sequence. Each sequence then starts with the piece
-that is hardest to place (Fleszar and Hindi, 2002), and a subset-sum search picks the lengths that
-fill the rest most closely. The search needs only the number of pieces of each length: a table no
-longer than the capacity, whatever the size of the corpus. One plan thus covers all documents, and
-the pieces look up their places in it in parallel.
+A document is cut where it is longer than a sequence, and finer only if its pieces would otherwise
+lack partners. Each sequence then starts with the piece that is hardest to place (Fleszar and Hindi,
+2002), and a subset-sum search picks the lengths that fill the rest most closely. The search needs
+only the number of pieces of each length: a table no longer than the capacity, whatever the size of
+the corpus. One plan thus covers all documents, and the pieces look up their places in parallel.
 """
 
 from bisect import insort
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import accumulate
+from functools import partial
 from operator import mul
 
 import numpy as np
@@ -34,6 +34,29 @@ from reelstats.sources.scratch import materialize
 
 _PIECE_COLUMNS = "doc_id long, start long, length long, doc_tokens long"
 
+# Fillings, as pieces per length, each with the number of sequences that are filled so.
+Plan = list[tuple[Counter, int]]
+
+
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    capacity: int = 4096,
+    digest: Callable[[bytes], int] | None = None,
+    max_padding: float = 0.01,
+) -> DataFrame:
+    """The rows of ``cut_pieces``, placed as by ``pack_pieces``, with a bound on the padding.
+
+    All sequences but one together need at most ``max_padding`` pad tokens per token. Where the
+    lengths do not allow that, as when most are just over half a sequence, the documents are
+    encoded a second time and cut with the longest stride that does.
+    """
+    cut = partial(cut_pieces, docs, tokenizer_path, end_id, capacity, digest)
+    pieces = materialize(cut())
+    stride, plan = tight_plan(_length_counts(pieces, capacity), capacity, max_padding)
+    return _placed(pieces if stride == capacity else materialize(cut(stride)), plan)
+
 
 def cut_pieces(
     docs: DataFrame,
@@ -41,19 +64,21 @@ def cut_pieces(
     end_id: int,
     capacity: int = 4096,
     digest: Callable[[bytes], int] | None = None,
+    stride: int | None = None,
 ) -> DataFrame:
     """``doc_id``, ``start``, ``length``, ``doc_tokens`` and packed ``ids`` of every piece.
 
     A document is the ids of its whole text and then ``end_id``, so a null or empty text is one
-    token. It is cut after every ``capacity`` tokens. Every row is a document, whether its id is
-    null or repeated. Other columns are ignored. Where only a plan is wanted, ``digest`` replaces
-    the ids by a number before they leave the Python worker.
+    token. It is cut after every ``capacity`` tokens, and what remains after every ``stride``, if
+    one is given. Every row is a document, whether its id is null or repeated. Other columns are
+    ignored. Where only a plan is wanted, ``digest`` replaces the ids by a number before they leave
+    the Python worker.
     """
     limit_batches()
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    encoder = WordEncoder(docs.sparkSession, tokenizer)
+    encoder, stride = WordEncoder(docs.sparkSession, tokenizer), stride or capacity
 
     def encode(texts: pa.Array) -> pa.Array:
         if not encoder.drops_white_space:
@@ -65,7 +90,7 @@ def cut_pieces(
         for batch in batches:
             for rows in slices(batch["text"], 2 * BATCH_BYTES):
                 packed = encode(batch["text"][rows])
-                pieces = _pieces(batch["doc_id"][rows], packed, end_id, capacity)
+                pieces = _pieces(batch["doc_id"][rows], packed, end_id, capacity, stride)
                 if digest:
                     pieces["ids"] = [digest(ids.as_buffer()) for ids in pieces["ids"]]
                 yield pa.record_batch(pieces)
@@ -81,15 +106,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     result does not depend on partitioning. No pieces give no rows.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
-    length = F.when(F.col("length").between(1, capacity), F.col("length"))
-    counts = dict(pieces.groupBy(length).count().collect())
-    if None in counts:
-        raise ValueError(f"every piece must have a length from 1 to {capacity}")
-    numbered, _ = number_rows(pieces.orderBy("length", "doc_id", "start"), "offset")
-    placed = numbered.withColumn("sequence_id", _place(F.col("offset"), counts, capacity))
-    return placed.drop("offset").withColumns(
-        {name: F.col("sequence_id")[name] for name in ("sequence_id", "offset")}
-    )
+    return _placed(pieces, plan_sequences(_length_counts(pieces, capacity), capacity))
 
 
 def build_sequences(packed: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
@@ -111,20 +128,31 @@ def build_sequences(packed: DataFrame, pad_id: int, capacity: int = 4096) -> Dat
     )
 
 
-def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[tuple[Counter, int]]:
-    """Fillings, as pieces per length, each with the number of sequences that are filled so.
+def tight_plan(counts: Mapping[int, int], capacity: int, max_padding: float) -> tuple[int, Plan]:
+    """Halve the stride of ``cut_pieces`` until the padding is low enough; return it and its plan.
 
-    Long pieces should go first, while there is a choice of partners, but so should a length that
-    very many pieces have. Both orders are tried, unless the first cannot be bettered.
+    The counts of the finer pieces follow from the given ones, so no document is read for this.
     """
+    if max_padding < 0:
+        raise ValueError("max_padding must not be negative")
+    stride, allowed = capacity, _n_tokens(counts) * (1 + max_padding)
+    while True:
+        plan = plan_sequences(_cut_finer(counts, capacity, stride), capacity)
+        if stride == 1 or (_n_sequences(plan) - 1) * capacity < allowed:
+            return stride, plan
+        stride //= 2
+
 
-    def n_sequences(plan: list[tuple[Counter, int]]) -> int:
-        return sum(repeats for _, repeats in plan)
+def plan_sequences(counts: Mapping[int, int], capacity: int) -> Plan:
+    """A plan that uses each of the pieces, given as ``counts`` per length, exactly once.
 
+    Long pieces should go first, while there is a choice of partners, but so should a length that
+    very many pieces have. Both orders are tried, unless the first cannot be bettered.
+    """
     longest_first = list(_fillings(counts, capacity, lambda length, _: length))
-    if (n_sequences(longest_first) - 1) * capacity < sum(map(mul, counts, counts.values())):
+    if (_n_sequences(longest_first) - 1) * capacity < _n_tokens(counts):
         return longest_first
-    return min(longest_first, list(_fillings(counts, capacity, mul)), key=n_sequences)
+    return min(longest_first, list(_fillings(counts, capacity, mul)), key=_n_sequences)
 
 
 def fullest_filling(lengths: Iterable[int], counts: Mapping[int, int], room: int) -> Counter:
@@ -164,7 +192,7 @@ def _fillings(
         return -urgency(length, left[length]), -length
 
     left = Counter(counts)
-    lengths, tokens = sorted(left, key=order), sum(map(mul, left, left.values()))
+    lengths, tokens = sorted(left, key=order), _n_tokens(left)
     while lengths:
         first = lengths[0]
         share = min(-(-left[first] * capacity // tokens), capacity // first, left[first])
@@ -183,13 +211,34 @@ def _fillings(
         yield filling, repeats
 
 
-def _pieces(doc_ids: pa.Array, packed: pa.Array, end_id: int, capacity: int) -> dict:
+def _n_tokens(counts: Mapping[int, int]) -> int:
+    return sum(map(mul, counts, counts.values()))
+
+
+def _n_sequences(plan: Plan) -> int:
+    return sum(repeats for _, repeats in plan)
+
+
+def _cut_finer(counts: Mapping[int, int], capacity: int, stride: int) -> Counter:
+    finer = Counter()
+    for length, count in counts.items():
+        step = capacity if length == capacity else stride
+        finer[step] += length // step * count
+        finer[length % step] += count
+    del finer[0]
+    return +finer
+
+
+def _pieces(doc_ids: pa.Array, packed: pa.Array, end_id: int, capacity: int, stride: int) -> dict:
     data, bounds = flat_bytes(packed)
     ids = np.insert(data.view(ID_TYPE), bounds[1:] // ID_BYTES, end_id)
     doc_tokens = np.diff(bounds) // ID_BYTES + 1
-    doc = np.repeat(np.arange(len(doc_tokens)), -(-doc_tokens // capacity))
-    start = (np.arange(len(doc)) - np.searchsorted(doc, doc)) * capacity
-    length = np.minimum(doc_tokens[doc] - start, capacity)
+    n_full, remainder = np.divmod(doc_tokens, capacity)
+    doc = np.repeat(np.arange(len(doc_tokens)), n_full + (remainder + stride - 1) // stride)
+    past_full = np.arange(len(doc)) - np.searchsorted(doc, doc) - n_full[doc]
+    step = np.where(past_full < 0, capacity, stride)
+    start = n_full[doc] * capacity + past_full * step
+    length = np.minimum(doc_tokens[doc] - start, step)
     piece_ids = cut_bytes(ids.view(np.uint8), np.append(0, np.cumsum(length)) * ID_BYTES)
     return {
         "doc_id": doc_ids.take(doc),
@@ -200,26 +249,41 @@ def _pieces(doc_ids: pa.Array, packed: pa.Array, end_id: int, capacity: int) ->
     }
 
 
-def _place(number: Column, counts: Mapping[int, int], capacity: int) -> Column:
+def _length_counts(pieces: DataFrame, capacity: int) -> dict[int, int]:
+    length = F.when(F.col("length").between(1, capacity), F.col("length"))
+    counts = dict(pieces.groupBy(length).count().collect())
+    if None in counts:
+        raise ValueError(f"every piece must have a length from 1 to {capacity}")
+    return counts
+
+
+def _placed(pieces: DataFrame, plan: Plan) -> DataFrame:
+    numbered, _ = number_rows(pieces.orderBy("length", "doc_id", "start"), "offset")
+    placed = numbered.withColumn("sequence_id", _place(F.col("offset"), plan))
+    return placed.drop("offset").withColumns(
+        {name: F.col("sequence_id")[name] for name in ("sequence_id", "offset")}
+    )
+
+
+def _place(number: Column, plan: Plan) -> Column:
     """The sequence and offset of the piece with this ``number``, from 1 in order of length."""
-    lengths = sorted(counts)
-    next_piece = dict(zip(lengths, accumulate((counts[n] for n in lengths), initial=1)))
     slots, next_sequence = [], 0
-    for filling, repeats in plan_sequences(counts, capacity):
+    for filling, repeats in plan:
         offset = 0
         for length, copies in sorted(filling.items(), reverse=True):
-            slots.append((next_piece[length], next_sequence, offset, length, copies))
-            next_piece[length] += copies * repeats
+            slots.append((length, next_sequence, offset, copies, copies * repeats))
             offset += copies * length
         next_sequence += repeats
-    plan = np.array(sorted(slots), np.int64).reshape(-1, 5)
+    slots = np.array(sorted(slots), np.int64).reshape(-1, 5)
+    slots, sizes = slots[:, :-1], slots[:, -1]
+    first_pieces = np.cumsum(sizes) - sizes + 1
 
     @F.arrow_udf("struct<sequence_id: long, offset: long>")
     def place(pieces: pa.Array) -> pa.Array:
         numbers = pieces.to_numpy()
-        slot = np.searchsorted(plan[:, 0], numbers, side="right") - 1
-        first_piece, first_sequence, first_offset, length, copies = plan[slot].T
-        sequence, copy = np.divmod(numbers - first_piece, copies)
+        slot = np.searchsorted(first_pieces, numbers, side="right") - 1
+        length, first_sequence, first_offset, copies = slots[slot].T
+        sequence, copy = np.divmod(numbers - first_pieces[slot], copies)
         places = [first_sequence + sequence, first_offset + copy * length]
         return pa.StructArray.from_arrays(places, ["sequence_id", "offset"])
 

@@ -41,15 +41,15 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """The place of each piece of ``docs``, with a checksum that stands for its ids."""
-    pieces = _pieces(docs, zlib.crc32)
-    listed = pieces.select("doc_id", "start", "length", pieces.ids.alias("ids_crc32"), "doc_tokens")
-    return packing.pack_pieces(listed, corpus.SEQUENCE_TOKENS)
+    checksum = F.col("ids").alias("ids_crc32")
+    return _packed(docs, zlib.crc32).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def training_sequences(docs: DataFrame) -> DataFrame:
     """The sequences that ``packing_manifest`` describes, padded with the end-of-document id."""
-    packed = packing.pack_pieces(_pieces(docs), corpus.SEQUENCE_TOKENS)
-    return packing.build_sequences(packed, corpus.END_OF_DOCUMENT_ID, corpus.SEQUENCE_TOKENS)
+    return packing.build_sequences(_packed(docs), corpus.END_OF_DOCUMENT_ID, corpus.SEQUENCE_TOKENS)
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,9 +83,9 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(read_table(spark, folder, "pages"), corpus.URL_RULES)
 
 
-def _pieces(docs: DataFrame, digest: Callable[[bytes], int] | None = None) -> DataFrame:
+def _packed(docs: DataFrame, digest: Callable[[bytes], int] | None = None) -> DataFrame:
     vocabulary, end_id = vocabulary_path(corpus.PACKING_VOCABULARY), corpus.END_OF_DOCUMENT_ID
-    return packing.cut_pieces(docs, vocabulary, end_id, corpus.SEQUENCE_TOKENS, digest)
+    return packing.pack_documents(docs, vocabulary, end_id, corpus.SEQUENCE_TOKENS, digest)
 
 
 def _predictions(scored: DataFrame, labels: Labels) -> DataFrame:

@@ -82,6 +82,35 @@ def test_a_common_length_packs_tightly_under_any_partitioning(frame):
     assert_rows(packing.pack_pieces(pieces.repartition(7)), packed)
 
 
+@settings(deadline=None)
+@given(piece_counts, st.sampled_from([0, 0.01, 0.2]))
+def test_a_tight_plan_keeps_to_the_padding_bound(counts, max_padding):
+    counts = {length: 1000 * n for length, n in counts.items()}
+    _, plan = packing.tight_plan(counts, 40, max_padding)
+    tokens = sum(length * n for length, n in counts.items())
+    assert sum(sum(filling.elements()) * repeats for filling, repeats in plan) == tokens
+    assert (sum(repeats for _, repeats in plan) - 1) * 40 <= tokens * (1 + max_padding)
+
+
+def test_pieces_that_have_partners_stay_whole():
+    assert packing.tight_plan({2100: 500, 1996: 500, 4096: 7}, 4096, 0.01)[0] == 4096
+    assert packing.tight_plan({2100: 500, 4096: 7}, 4096, 0.01)[0] == 2048
+
+
+def test_copies_of_just_over_half_a_sequence_are_cut_finer(frame):
+    texts, path = ["a b c " * 22] * 300 + [None, prose(1, 300)], vocabulary_path(WORDS)
+    packed = packing.pack_documents(frame(DOCS, list(enumerate(texts))), path, 2, capacity=128)
+    read_back, offsets = defaultdict(list), defaultdict(list)
+    for piece in packed.orderBy("start").collect():
+        assert piece.start == len(read_back[piece.doc_id])
+        read_back[piece.doc_id] += unpacked(piece.ids)
+        offsets[piece.sequence_id] += range(piece.offset, piece.offset + piece.length)
+    encodings = Tokenizer.from_file(path).encode_batch([text or "" for text in texts])
+    assert read_back == {n: [*each.ids, 2] for n, each in enumerate(encodings)}
+    assert all(sorted(used) == list(range(128))[: len(used)] for used in offsets.values())
+    assert (len(offsets) - 1) * 128 < 1.01 * sum(map(len, read_back.values()))
+
+
 def test_null_and_repeated_ids_are_documents_too(frame):
     docs = frame(DOCS, [(None, None), (1, ""), (1, "")])
     packed = packing.pack_pieces(packing.cut_pieces(docs, vocabulary_path(WORDS), end_id=2))
@@ -98,5 +127,6 @@ def test_a_digest_stands_for_the_ids(frame):
 
 def test_no_pieces_and_pieces_that_cannot_fit(frame):
     assert packing.pack_pieces(frame(PIECES, [])).collect() == []
+    assert packing.pack_documents(frame(DOCS, []), vocabulary_path(WORDS), 2).collect() == []
     with pytest.raises(ValueError, match="length"):
         packing.pack_pieces(frame(PIECES, [(1, 0, 4097)]))
