@@ -80,16 +80,10 @@ def cut_pieces(
     tokenizer.no_padding()
     encoder, stride = WordEncoder(docs.sparkSession, tokenizer), stride or capacity
 
-    def encode(texts: pa.Array) -> pa.Array:
-        if not encoder.drops_white_space:
-            return encoder.encode(texts, np.arange(len(texts) + 1))
-        words = pc.ascii_split_whitespace(texts)
-        return encoder.encode(words.values, words.offsets.to_numpy())
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"], 2 * BATCH_BYTES):
-                packed = encode(batch["text"][rows])
+                packed = encoder.encode_whole(batch["text"][rows])
                 pieces = _pieces(batch["doc_id"][rows], packed, end_id, capacity, stride)
                 if digest:
                     pieces["ids"] = [digest(ids.as_buffer()) for ids in pieces["ids"]]

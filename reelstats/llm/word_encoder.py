@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from reelstats.llm.columns import cut_bytes, flat_bytes
 
@@ -38,9 +38,16 @@ class WordEncoder:
     """
 
     def __init__(self, spark: SparkSession, tokenizer: Tokenizer) -> None:
-        self.drops_white_space = _drops_white_space(tokenizer)
+        self._reads_words = _reads_words(tokenizer)
+        self._ends_word = _word_ends(tokenizer) if self._reads_words else None
         self._per_worker = spark.sparkContext.broadcast((tokenizer, []))
 
+    def encode_whole(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text, which is cut into words if the tokenizer reads it so."""
+        if self._reads_words:
+            return self.encode(*_words_and_marks(texts))
+        return self.encode(texts, np.arange(len(texts) + 1))
+
     def encode(self, words: pa.Array, text_bounds: np.ndarray) -> pa.Array:
         """The packed ids of each text; its ``words`` lie between consecutive ``text_bounds``."""
         coded = words.dictionary_encode()
@@ -54,6 +61,8 @@ class WordEncoder:
         wanted_at = pc.index_in(known["word"], distinct)
         found_at = wanted_at.drop_null().to_numpy()
         new_at = np.delete(np.arange(len(distinct)), found_at)
+        # Words of letters alone go together, so that most runs of new words need no offsets.
+        new_at = new_at[pc.array_sort_indices(pc.utf8_is_alpha(distinct.take(new_at))).to_numpy()]
         new_words = distinct.take(new_at)
         new = pa.record_batch([new_words, self._tokenize(tokenizer, new_words)], schema)
         if known.nbytes < _REMEMBERED_BYTES:
@@ -65,7 +74,7 @@ class WordEncoder:
     def _tokenize(self, tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = _encode_joined if self.drops_white_space else _encode_singly
+        encode = self._encode_run if self._reads_words else _encode_singly
         ids, bounds = [], [[0]]
         for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_AT_ONCE):
             new_ids, ends = encode(tokenizer, some)
@@ -73,18 +82,52 @@ class WordEncoder:
             ids += new_ids
         return cut_bytes(np.array(ids, ID_TYPE).view(np.uint8), np.concatenate(bounds) * ID_BYTES)
 
-
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether a text's ids are those of its words in turn, whatever white space parts them."""
-    if tokenizer.pre_tokenizer is None:
+    def _encode_run(self, tokenizer: Tokenizer, words: tuple[str, ...]) -> tuple[list, np.ndarray]:
+        """As ``_encode_joined``, but cheaper where the ids themselves show where words end."""
+        if self._ends_word is not None and all(map(str.isalpha, words)):
+            ids = tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(ends) == len(words):
+                return ids, ends
+        return _encode_joined(tokenizer, words)
+
+
+def _words_and_marks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut at ASCII white space, and before a word's last full stop or comma if it follows a-z."""
+    words = pc.ascii_split_whitespace(texts)
+    (data, bounds), text_bounds = flat_bytes(words.values), words.offsets.to_numpy()
+    marked = np.flatnonzero(np.diff(bounds) > 1)
+    last = data[bounds[marked + 1] - 1]
+    marked = marked[(last == ord(".")) | (last == ord(","))]
+    before = data[bounds[marked + 1] - 2]
+    marked = marked[(before >= ord("a")) & (before <= ord("z"))]
+    parts = cut_bytes(data, np.insert(bounds, marked + 1, bounds[marked + 1] - 1))
+    return parts.view(pa.large_string()), text_bounds + np.searchsorted(marked, text_bounds)
+
+
+def _reads_words(tokenizer: Tokenizer) -> bool:
+    """Whether a text's ids are those of its words and marks in turn, whatever space parts them."""
+    splitter = tokenizer.pre_tokenizer
+    if splitter is None or len(splitter.pre_tokenize_str("a. b,")) != 4:
         return False
-    probe = " One  two,\tthree\n\n4 's\r\nfive\x0bsix\x0cseven "
-    words = ("", *probe.split(), "", "eight")
+    probe = " One  two,\tthree.\n\n4 's\r\nfive\x0bsix\x0cseven eight"
+    words = tuple(_words_and_marks(pa.array([probe]))[0].to_pylist())
     ids, ends = _encode_singly(tokenizer, words)
-    whole = tokenizer.encode(f"{probe}eight", add_special_tokens=False).ids
+    whole = tokenizer.encode(probe, add_special_tokens=False).ids
     return whole == list(ids) and np.array_equal(ends, _encode_joined(tokenizer, words)[1])
 
 
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray | None:
+    """For each id, whether it ends a word; None unless the vocabulary can mark every word's end."""
+    suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    characters = pre_tokenizers.ByteLevel.alphabet()
+    if not suffix or any(character + suffix not in vocabulary for character in characters):
+        return None
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    return ends_word
+
+
 def _encode_singly(tokenizer: Tokenizer, words: tuple[str, ...]) -> tuple[Iterator, np.ndarray]:
     """The ids of all words in turn, and how many of them have gone by after each word."""
     encodings = tokenizer.encode_batch_fast(list(words), add_special_tokens=False)

@@ -48,7 +48,7 @@ def test_a_short_plan_uses_every_piece_once(counts, scale):
 @pytest.mark.parametrize("vocabulary", [WORDS, "byte_bpe_50k.json"])
 def test_documents_can_be_read_back_from_the_sequences(frame, vocabulary):
     rng, path = random.Random(0), vocabulary_path(vocabulary)
-    atoms = [*"  \n\xa0aİΣ1.'\u0301\u0323\u1100\u1161\u0958\ufb01🙂", "'s", "<|endoftext|>"]
+    atoms = [*"  \n\xa0aİΣ1.,'\u0301\u0323\u1100\u1161\u0958\ufb01🙂", "'s", "<|endoftext|>"]
     texts = [*ODD_TEXTS, *(prose(n, 3 * n) for n in range(60)), prose(0, 20_000), "a " * 127]
     texts += ["".join(rng.choices(atoms, k=12)) for _ in range(400)]
     docs = frame(f"{DOCS}, start string, ids string", list(enumerate(texts))).coalesce(2)
@@ -70,6 +70,14 @@ def test_documents_can_be_read_back_from_the_sequences(frame, vocabulary):
     assert sum(128 - row.n_tokens for row in sequences.values()) < 0.005 * 128 * len(sequences)
 
 
+@pytest.mark.parametrize("text", ["plain Words. Änd, marks.", "aİb plain", "it's. a.. a,. . , 1."])
+def test_word_ends_are_found_with_or_without_offsets(frame, text):
+    path = vocabulary_path(WORDS)
+    (piece,) = packing.cut_pieces(frame(DOCS, [(1, text)]), path, end_id=2).collect()
+    expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert unpacked(piece.ids) == [*expected, 2]
+
+
 def test_a_common_length_packs_tightly_under_any_partitioning(frame):
     rng = random.Random(1)
     # Cut from a thousand full sequences, so a packing without padding exists.
