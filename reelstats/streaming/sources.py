@@ -1,7 +1,6 @@
 """Streams of files that arrive in a folder, and replaying a stored table as such a stream."""
 
 import math
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from reelstats.sources.archive import write_lines
-from reelstats.sources.files import join_path, list_names, resolve
+from reelstats.sources.files import list_names
 from reelstats.sources.scratch import scratch_path
 
 _MIN_ROWS_PER_FILE, _MAX_ROWS_PER_FILE = 25_000, 5_000_000
@@ -32,14 +31,14 @@ def replay_rows(rows: DataFrame, batches: int = 3) -> DataFrame:
     """Stream all of ``rows``, unchanged, in about ``batches`` batches, to backfill a job."""
     spark, folder = rows.sparkSession, scratch_path(rows.sparkSession, "backlog")
     rows.write.option("maxRecordsPerFile", _rows_per_file(rows, batches)).parquet(folder)
-    return watch_parquet(spark, folder, rows.schema, _line_up_files(spark, folder, batches))
+    return watch_parquet(spark, folder, rows.schema, _files_per_batch(spark, folder, batches))
 
 
 def replay_lines(lines: DataFrame, batches: int = 3) -> DataFrame:
     """Stream the ``line`` column as text files, in about ``batches`` batches."""
     spark, folder = lines.sparkSession, scratch_path(lines.sparkSession, "backlog")
     write_lines(lines, folder, _rows_per_file(lines, batches))
-    return watch_text(spark, folder, _line_up_files(spark, folder, batches))
+    return watch_text(spark, folder, _files_per_batch(spark, folder, batches))
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -54,10 +53,6 @@ def _rows_per_file(rows: DataFrame, batches: int) -> int:
     return min(per_batch, max(per_core, _MIN_ROWS_PER_FILE), _MAX_ROWS_PER_FILE)
 
 
-def _line_up_files(spark: SparkSession, folder: str, batches: int) -> int:
-    """Date the files in row order, as a stream takes the oldest first; return files per batch."""
-    names, now = list_names(spark, folder), time.time_ns() // 1_000_000
-    for age, name in enumerate(reversed(names)):
-        store, file = resolve(spark, join_path(folder, name))
-        store.setTimes(file, now - age, -1)
-    return math.ceil(len(names) / batches)
+def _files_per_batch(spark: SparkSession, folder: str, batches: int) -> int:
+    """Files are taken in the order in which they were written; no job's result depends on it."""
+    return math.ceil(len(list_names(spark, folder)) / batches)
