@@ -9,8 +9,10 @@ Elements that say they are page furniture are stripped with the markup.
 """
 
 import re
-from collections import defaultdict
+import sys
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import accumulate, groupby
 from typing import NamedTuple
 
@@ -40,6 +42,7 @@ _FURNITURE_WORDS = set(
     signup login share sharing social comment comments reply replies disqus""".split()
 )
 _MENTION_WORDS = set("has with no without open closed enabled disabled tag category".split())
+_MENU_WORDS = set("nav navbar navigation menu menubar".split())
 # Words by which a box claims to hold the page itself.
 _PAGE_WORDS = set("content main page layout site".split())
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -51,33 +54,44 @@ _HEADLINE_WEIGHT = 5
 _MENU_LINK_SHARE = 0.7
 
 
+@dataclass(eq=False)
+class _Box:
+    """A layout element, the lines that it spans and the menus before it. The page has no parent."""
+
+    parent: "_Box | None" = None
+    kind: str = ""
+    label: str = ""
+    menus: int = 0
+    start: int = 0
+    stop: int = sys.maxsize
+
+
 class Line(NamedTuple):
-    """A block's text, empty for a blank line, with the landmark and the named box around it."""
+    """A block's text, empty for a blank line, with what lies around it and the menus before it."""
 
     text: str = ""
     weight: int = 1
-    box: str = ""
+    box_name: str = ""
     is_headline: bool = False
+    box: _Box | None = None
+    menus: int = 0
 
 
-class _Stretch(NamedTuple):
-    """The lines between a surge and a dive, and the highest sliding sum among them."""
-
-    lines: list[Line]
-    peak: int
+class _Stretch:
+    """The text lines between a surge and a dive, and the highest sliding sum among them."""
 
-    @property
-    def size(self) -> int:
-        return sum(len(line.text) for line in self.lines)
-
-    @property
-    def place(self) -> tuple[int, str]:
+    def __init__(self, lines: list[Line], span: slice, peak: int) -> None:
+        self.lines = [line for line in lines[span] if line.text]
+        self.start, self.peak = span.start, peak
+        self.size = sum(len(line.text) for line in self.lines)
+        self.has_headline = any(line.is_headline for line in self.lines)
         longest = max(self.lines, key=lambda line: len(line.text))
-        return longest.weight, longest.box
+        self.box, self.weight, self.menus = longest.box, longest.weight, longest.menus
+        self.place = longest.weight, longest.box_name
+        self.in_article = longest.weight == _LANDMARK_WEIGHTS["article"]
 
     def heaviness(self) -> int:
-        has_headline = any(line.is_headline for line in self.lines)
-        return self.size * self.lines[0].weight * (_HEADLINE_WEIGHT if has_headline else 1)
+        return self.size * self.weight * (_HEADLINE_WEIGHT if self.has_headline else 1)
 
 
 def extract_main_text(
@@ -99,23 +113,38 @@ def extract_main_text(
 def main_text(page: str, window: int = 3, surge: int = 80, min_share: float = 0.3) -> str:
     """The blocks of the article, one per line, decoded and with single spaces inside.
 
-    The heaviest stretch between a surge and a dive is the article, however short. Another stretch
-    continues it if ``window`` of its lines reach ``surge`` characters, it is at least ``min_share``
-    as long, and it lies in the same kind of landmark and box.
+    The heaviest stretch between a surge and a dive belongs to the article, however short. So does
+    every stretch in which ``window`` lines reach ``surge`` characters, whatever its share of the
+    article, if it lies in the article's container or in the same kind of landmark and box. A
+    headline or lead is joined to the body after it.
+
+    ``min_share`` of the article's length is asked only of text outside the container that looks
+    like something else: another ``<article>``, a box shorter than the lead before it, or a note of
+    under ``window * surge`` characters that a menu cuts off at the top or foot of the page.
     """
     lines = _LineMaker(window).read(page)
     lengths = [len(line.text) for line in lines]
-    found = [_Stretch(lines[span], peak) for span, peak in stretches(lengths, window)]
+    found = [_Stretch(lines, span, peak) for span, peak in stretches(lengths, window)]
     if not found:
         return ""
     article = max(found, key=_Stretch.heaviness)
-    min_size, place = min_share * article.size, article.place
-    kept = (
-        one
-        for one in found
-        if one is article or (one.peak >= surge and one.size >= min_size and one.place == place)
-    )
-    return "\n".join(line.text for stretch in kept for line in stretch.lines if line.text)
+    surging = [one for one in found if one is article or one.peak >= surge]
+    lead = _lead_of(article, found, surging)
+    inside = _container(lead, article, surging)
+    body = _body_after(article, inside, surging, surge, min_share)
+    inside = range(inside.start, max(inside.stop, _container(lead, body, surging).stop))
+
+    def belongs(one: _Stretch) -> bool:
+        if one.start in inside and not one.in_article:
+            return True
+        if one.place not in (article.place, body.place):
+            return False
+        is_cut_off = one.menus != body.menus and one.menus in (found[0].menus, found[-1].menus)
+        is_note = is_cut_off and not one.box.label and one.size < window * surge
+        return not (one.in_article or is_note) or one.size >= min_share * article.size
+
+    kept = {lead, article, body, *filter(belongs, surging)}
+    return "\n".join(line.text for one in found if one in kept for line in one.lines)
 
 
 def stretches(lengths: Sequence[int], window: int) -> Iterator[tuple[slice, int]]:
@@ -130,6 +159,60 @@ def stretches(lengths: Sequence[int], window: int) -> Iterator[tuple[slice, int]
         start += len(heights)
 
 
+def _lead_of(article: _Stretch, found: list[_Stretch], surging: list[_Stretch]) -> _Stretch:
+    """The stretch with the article's headline, or else the article.
+
+    A headline beyond a menu names the site, unless its text is the last before the article.
+    """
+    headed = [one for one in found if one.has_headline and one.start <= article.start]
+    if not headed or headed[-1].in_article:
+        return article
+    lead, earlier = headed[-1], surging[: surging.index(article)]
+    return lead if lead.menus == article.menus or lead in earlier[-1:] else article
+
+
+def _container(lead: _Stretch, body: _Stretch, surging: list[_Stretch]) -> range:
+    """The lines from ``lead`` to the end of the outermost box that holds only the article.
+
+    A box with a menu before the article, or with other text before the headline, lays out the page.
+    """
+    others = [one.start for one in surging if lead.has_headline and one.start < lead.start]
+    box, last_other = body.box, max(others, default=-1)
+    if not box.parent:
+        return range(lead.start, body.start + 1)
+    while box.parent.parent and box.kind not in _LANDMARK_WEIGHTS:
+        if box.parent.start <= last_other or box.parent.menus < lead.lines[0].menus:
+            break
+        box = box.parent
+    return range(min(lead.start, box.start), box.stop)
+
+
+def _body_after(
+    article: _Stretch, inside: range, surging: list[_Stretch], surge: int, min_share: float
+) -> _Stretch:
+    """The main stretch of a later box to which the lines ``inside`` are a lead, or the article.
+
+    A lead has the headline, and is one paragraph or shorter than its body. A thread, in which
+    boxes of one name each hold several lines, is no body to a text of several paragraphs.
+    """
+    lead = [line for one in surging if one.start in inside for line in one.lines]
+    later = [one for one in surging if one.start >= inside.stop and one.weight >= article.weight]
+    if article.in_article or not later or not any(line.is_headline for line in lead):
+        return article
+    body = max((one for one in later if one.menus == later[0].menus), key=lambda one: one.size)
+    box = body.box
+    while box.parent and box.parent.start >= inside.stop:
+        box = box.parent
+    parts = [one for one in later if one is body or box.start <= one.start < box.stop]
+    share = sum(one.size for one in parts) / sum(len(line.text) for line in lead)
+    if sum(len(line.text) >= surge for line in lead if not line.is_headline) <= 1:
+        return body if share >= min_share else article
+    boxes = (line.box for one in parts for line in one.lines)
+    posts = Counter(box for box in boxes if box.label == body.box.label and box.kind != "section")
+    is_thread = len(posts) > 1 and min(posts.values()) > 1
+    return body if share > 1 and not is_thread else article
+
+
 class _Element(NamedTuple):
     """An open element, with what it inherits; ``block`` is the depth of the nearest block."""
 
@@ -137,9 +220,10 @@ class _Element(NamedTuple):
     label: str = ""
     block: int = 0
     weight: int = 1
-    box: str = ""
+    box_name: str = ""
     in_furniture: bool = False
     in_link: bool = False
+    box: _Box | None = None
 
 
 class _LineMaker:
@@ -149,11 +233,12 @@ class _LineMaker:
         self._window = window
         self._lines: list[Line] = []
         self._parts: list[str] = []
-        self._linked = 0
-        self._open = [_Element()]
+        self._linked = self._links = 0
+        self._open = [_Element(box=_Box())]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._last_label = ""
         self._met_headline = False
+        self._menus = 0
 
     def read(self, page: str) -> list[Line]:
         for text, closes, name, attributes in tags(page):
@@ -184,14 +269,21 @@ class _LineMaker:
         label = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
         in_article = parent.weight == _LANDMARK_WEIGHTS["article"]
         is_furniture = parent.in_furniture or _is_furniture(name, label, attributes, in_article)
+        if is_furniture and not in_article:
+            self._menus += bool(_MENU_WORDS & {name, *_words_of(label)})
+        self._links += name == "a" and not is_furniture
+        box = parent.box
+        if kind in _BOXES and kind != "body":
+            box = _Box(box, kind, label, self._menus, len(self._lines))
         element = _Element(
             name,
             label,
             depth if name in _BLOCKS else parent.block,
             max(parent.weight, _LANDMARK_WEIGHTS.get(kind, 1)),
-            label if label and name in _BOXES else parent.box,
+            label if label and name in _BOXES else parent.box_name,
             is_furniture and kind not in ("html", "body", "main"),
             parent.in_link or (name == "a" and "href" in attributes),
+            box,
         )
         if not label or label != self._last_label:
             self._leave_gap(element, parent)
@@ -219,6 +311,8 @@ class _LineMaker:
         while len(self._open) > depth:
             element = self._open.pop()
             self._depths[element.name].pop()
+            if element.box is not self._open[-1].box:
+                element.box.stop = len(self._lines)
             self._leave_gap(element, self._open[-1])
             self._last_label = element.label
 
@@ -244,9 +338,11 @@ class _LineMaker:
             block = self._open[element.block].name
             if self._linked > _MENU_LINK_SHARE * len(text) and block not in _PROSE:
                 self._add_blanks(1)
+                self._menus += block == "li" or self._links > 1
             else:
-                self._lines.append(Line(text, element.weight, element.box, block == "h1"))
-        self._parts, self._linked = [], 0
+                around = element.weight, element.box_name, block == "h1", element.box, self._menus
+                self._lines.append(Line(text, *around))
+        self._parts, self._linked, self._links = [], 0, 0
 
 
 def _words_of(label: str) -> set[str]:

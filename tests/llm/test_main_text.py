@@ -57,6 +57,44 @@ def test_an_article_continues_after_a_gap():
     assert main_text(page) == f"{prose(1)}\n{prose(2)}"
 
 
+IMAGE = "<div class=image><img></div>"
+IN_ONE_CONTAINER = {
+    "image": f"<div class=post><h1>T</h1><p>%s</p>{IMAGE}<p>%s</p></div>",
+    "menu": f"<div><h1>T</h1><p>%s</p>{LINKS}<p>%s</p></div>",
+    "inner box": f"<div class=post><h1>T</h1><p>%s</p>{IMAGE}<div id=more><p>%s</p></div></div>",
+    "two boxes": "<div><div id=one><h1>T</h1><p>%s</p></div><div id=two><p>%s</p></div></div>",
+    "boxes of one name": f"<div class=text><h1>T</h1>%s</div>{IMAGE}<div class=text>%s</div>",
+}
+LEAD_AND_BODY = {
+    "lead box": "<div class=intro><h1>T</h1><p>%s</p></div><div class=story><p>%s</p></div>",
+    "headline box": f"<div id=top><h1>T</h1></div><div id=lead>%s</div>{IMAGE}<div id=s>%s</div>",
+    "links between": f"<div class=intro><h1>T</h1>%s</div>{LINKS}<div class=story>%s</div>",
+}
+SURROUNDINGS = ["%s", f"<div id=a><div id=a1>{ASIDE}</div>{LINKS}%s<div id=a2>{ASIDE}</div></div>"]
+
+
+@pytest.mark.parametrize("layout", IN_ONE_CONTAINER)
+@pytest.mark.parametrize("n_words", [(750, 180), (20_000, 20), (20, 20_000)])
+def test_a_part_of_the_article_is_kept_whatever_its_share(layout, n_words):
+    parts = tuple(map(prose, (1, 2), n_words))
+    for around in SURROUNDINGS:
+        assert main_text(around % IN_ONE_CONTAINER[layout] % parts).split("\n") == ["T", *parts]
+
+
+@pytest.mark.parametrize("layout", LEAD_AND_BODY)
+@pytest.mark.parametrize("n_words", [(60, 225), (60, 40), (60, 20_000)])
+def test_a_lead_is_joined_to_the_body_after_it(layout, n_words):
+    parts = tuple(map(prose, (1, 2), n_words))
+    for around in SURROUNDINGS:
+        assert main_text(around % LEAD_AND_BODY[layout] % parts).split("\n") == ["T", *parts]
+
+
+@pytest.mark.parametrize("gap", [IMAGE, LINKS], ids=["image", "menu"])
+def test_a_long_article_in_no_box_keeps_its_end(gap):
+    first, last = prose(1, 20_000), prose(2)
+    assert main_text(f"<p>{first}</p>{gap}<p>{last}</p>").split("\n") == [first, last]
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
