@@ -16,6 +16,11 @@ from reelstats.sources.scratch import materialize
 # A word in which one wrong letter is taken for a slip: long, and neither a number nor a numeral.
 _MISSPELLABLE = r"^(?![ivxlc]+\z)\p{L}{5,}\z"
 
+_KEY = ["high", "low"]
+_NO_YEAR = -1
+# How far apart the entries that share a key may be. A key that ignores genres adds _ANY_GENRE.
+_SAME_NAME, _SLIP, _ANY_GENRE = 0, 1, 2
+
 
 def match_duplicate_movies(
     movies: DataFrame, ratings: DataFrame, part_namesakes: bool = False
@@ -25,10 +30,13 @@ def match_duplicate_movies(
     Two entries match, and matches chain, if one of these holds:
 
     * they have the same year and the same ``plain_name``;
-    * they have the same name, one has no year, and that name occurs with one year only;
     * they share their year and a genre, and their names differ by one slip in a long word.
 
-    So sequels and remakes stay apart. With ``part_namesakes``, every match needs a shared genre.
+    So sequels and remakes stay apart. With ``part_namesakes``, equal names need a shared genre too.
+
+    An entry without a year takes that of its matches, if they have only one. An entry without
+    genres joins the group to which its name and year point, if there is only one. In both cases
+    equal names decide before slips, and entries that stay undecided match only each other.
     The group's most rated entry is its canonical one.
     """
     listed = dedupe_dimension(movies, "movie_id", "title", "genres")
@@ -41,8 +49,8 @@ def match_duplicate_movies(
             genre_set(F.lower("genres")).alias("genres"),
         )
     ).where(F.col("name") != "")
-    keys = materialize(union_shards(_name_keys(entries, part_namesakes), _slip_keys(entries)))
-    groups = connected_components(_ties(keys)).toDF("movie_id", "group")
+    keys = _filled(_shared_keys(entries, part_namesakes), "year", _KEY)
+    groups = _groups(keys.fillna(_NO_YEAR, "year"))
 
     totals = stats_by_key(inputs.finite_ratings(ratings), "movie_id")
     members = entries.join(groups, "movie_id").join(totals, "movie_id", "left")
@@ -66,44 +74,92 @@ def match_duplicate_movies(
     )
 
 
-def _name_keys(entries: DataFrame, per_genre: bool) -> DataFrame:
-    """Keys of an entry's name without spaces, and its own year or its name's only one."""
-    genre = F.explode("genres") if per_genre else F.lit("")
-    entries = entries.withColumn("name", F.replace("name", F.lit(" "))).withColumn("genre", genre)
-    only_year = F.when(F.min("year") == F.max("year"), F.min("year"))
-    years = entries.groupBy("name", "genre").agg(only_year.alias("only_year"))
-    dated = lookup(entries, years, ["name", "genre"])
-    return dated.select("movie_id", *_key("name", "genre", F.coalesce("year", "only_year")))
+def _shared_keys(entries: DataFrame, part_namesakes: bool) -> DataFrame:
+    """The keys, made without the year, that several entries have, and the ``distance`` of each.
+
+    Keys that ignore genres are kept only where an entry without genres has them.
+    """
+    genres = F.coalesce("genres", F.array().cast("array<string>"))
+    entries = entries.withColumns({"genres": genres, "has_genres": F.size(genres) > 0})
+    spellings = union_shards(_names(entries), _slips(entries))
+    keys = spellings.withColumn("genre", F.explode(F.array_append("genres", "")))
+    needs_genre, is_general = (F.col("distance") == _SLIP) | part_namesakes, F.col("genre") == ""
+    distance = F.col("distance") + F.when(needs_genre & is_general, _ANY_GENRE).otherwise(0)
+    keys = keys.where(needs_genre | is_general).withColumn("distance", distance)
+    key = _key("distance", "context", "spelling", "genre")
+    keys = materialize(keys.select("movie_id", "year", "has_genres", "distance", *key))
+    is_needed = F.bool_or((F.col("distance") < _ANY_GENRE) | ~F.col("has_genres"))
+    is_shared = F.min("movie_id") != F.max("movie_id")
+    shared = keys.groupBy(*_KEY).agg((is_needed & is_shared).alias("kept")).where("kept")
+    return materialize(lookup(keys, materialize(shared), _KEY, "semi"))
 
 
-def _slip_keys(entries: DataFrame) -> DataFrame:
-    """Keys for a name as it is and less any one letter of a long word.
+def _names(entries: DataFrame) -> DataFrame:
+    """Each entry's name without spaces."""
+    return _spellings(entries, _SAME_NAME, F.lit(0).cast("long"), F.replace("name", F.lit(" ")))
+
+
+def _slips(entries: DataFrame) -> DataFrame:
+    """Each long word of a name as it is and less any one letter, in the context of the others.
 
     Names that differ by an added, lost, changed or swapped letter have one of these in common.
     """
-    words = filter_present(entries, "year").withColumn("genre", F.explode("genres"))
-    words = words.withColumn("words", F.split("name", " "))
+    words = entries.withColumn("words", F.split("name", " "))
     words = words.select("*", F.posexplode("words").alias("place", "word"))
     place, word, cut = F.col("place"), F.col("word"), F.col("cut")
     others = (F.slice("words", 1, place), F.slice("words", place + 2, F.size("words")))
-    words = words.where(word.rlike(_MISSPELLABLE)).select(
-        "movie_id", "word", F.xxhash64(place, *others, "year", "genre").alias("context")
-    )
+    words = words.where(word.rlike(_MISSPELLABLE)).withColumn("context", F.xxhash64(place, *others))
     cuts = words.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(word))))
     shortened = F.concat(F.left(word, cut), F.substr(word, cut + 2))
-    return cuts.select("movie_id", *_key("context", shortened))
+    return _spellings(cuts, _SLIP, F.col("context"), shortened)
+
+
+def _spellings(entries: DataFrame, distance: int, context: Column, spelling: Column) -> DataFrame:
+    added = {"distance": F.lit(distance), "context": context, "spelling": spelling}
+    return entries.withColumns(added).select("movie_id", "year", "genres", "has_genres", *added)
 
 
 def _key(*parts: str | Column) -> list[Column]:
     """A 128-bit digest in two columns, wide enough that unrelated entries never meet."""
-    return [F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low")]
+    return [F.xxhash64(F.lit(half), *parts).alias(half) for half in _KEY]
+
+
+def _groups(keys: DataFrame) -> DataFrame:
+    """The ``group`` of each entry that has a duplicate. Those without genres link no two groups."""
+    on = [*_KEY, "year"]
+    groups = _linked(keys.where(F.col("distance") < _ANY_GENRE), on).toDF("movie_id", "group")
+    own = F.when(F.col("has_genres"), F.coalesce("group", "movie_id"))
+    keys = materialize(keys.join(groups, "movie_id", "left").withColumn("group", own))
+    placed = _filled(keys, "group", on).withColumn("group", F.coalesce("group", "circle"))
+    groups = materialize(placed.select("movie_id", "group").distinct())
+    several = groups.groupBy("group").count().where(F.col("count") > 1)
+    return lookup(groups, several, "group", "semi")
 
 
-def _ties(keys: DataFrame) -> DataFrame:
-    """Tie the entries that share a key to the first of them, instead of to each other."""
-    key = ["high", "low"]
-    repeated = materialize(keys.groupBy(*key).count().where(F.col("count") > 1))
-    keys = materialize(lookup(keys, repeated, key, "semi"))
-    first = keys.groupBy(*key).agg(F.min("movie_id").alias("b"))
-    ties = lookup(keys, first, key).withColumnRenamed("movie_id", "a")
-    return ties.where(F.col("a") != F.col("b")).select("a", "b").distinct()
+def _filled(keys: DataFrame, column: str, on: list[str]) -> DataFrame:
+    """Fill a null ``column`` from the nearest entries with the same ``on``, if those agree.
+
+    Entries still without a value are linked into a ``circle``, which then tries the same as one.
+    """
+
+    def fill(keys: DataFrame, unit: str) -> DataFrame:
+        ends = F.min(column).alias("least"), F.max(column).alias("greatest")
+        offers = filter_present(keys, column).groupBy(*on).agg(*ends)
+        offered = lookup(keys.where(F.isnull(column)), offers, on)
+        least = F.min(F.struct("distance", "least"))["least"]
+        greatest = F.max(F.struct(-F.col("distance"), "greatest"))["greatest"]
+        agreed = offered.groupBy(unit).agg(F.when(least == greatest, least).alias("agreed"))
+        keys = lookup(keys, agreed, unit, "left")
+        return materialize(keys.withColumn(column, F.coalesce(column, "agreed")).drop("agreed"))
+
+    keys = fill(keys.drop("circle"), "movie_id")
+    circles = _linked(keys.where(F.isnull(column)), on).toDF("movie_id", "circle")
+    keys = keys.join(circles, "movie_id", "left")
+    return fill(keys.withColumn("circle", F.coalesce("circle", "movie_id")), "circle")
+
+
+def _linked(keys: DataFrame, on: list[str]) -> DataFrame:
+    """The components of entries with the same ``on``, each tied to the first instead of to all."""
+    first = keys.groupBy(*on).agg(F.min("movie_id").alias("b"))
+    ties = lookup(keys, first, on).withColumnRenamed("movie_id", "a")
+    return connected_components(ties.where(F.col("a") != F.col("b")).select("a", "b").distinct())

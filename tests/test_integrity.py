@@ -140,3 +140,38 @@ def test_namesakes_stay_apart_but_overlapping_genres_match(frame):
     ratings = frame("forum_ratings", [(7, 3, 4.0), (7, 4, 1.0)])
     found = matching.match_duplicate_movies(frame("forum_movies", movies), ratings, True)
     assert_rows(found.select("movie_id", "canonical_id"), [(1, 3), (2**40, 3), (3, 3)])
+
+
+def duplicate_groups(frame, movies: list[tuple], part_namesakes: bool) -> list[list[int]]:
+    tables = frame("forum_movies", movies), frame("forum_ratings", [])
+    groups = defaultdict(list)
+    for match in matching.match_duplicate_movies(*tables, part_namesakes).collect():
+        groups[match.canonical_id].append(match.movie_id)
+    return sorted(map(sorted, groups.values()))
+
+
+@pytest.mark.parametrize("part_namesakes", [False, True])
+def test_a_slip_without_a_year_matches_but_links_no_remakes(frame, part_namesakes):
+    # The misspelt titles are made up for the test.
+    movies = [
+        *((1, "Harbour (1999)", "Saga"), (2, "Harbuor", "Saga|Noir"), (3, "Harbuors", "Noir")),
+        (4, "Harbuor", "Farce"),
+        *((5, "Lantern (1950)", "Saga"), (6, "Lantern (2020)", "Noir")),
+        *((7, "Lanterrn", "Saga|Noir"), (8, "Lantern", "Saga|Noir")),
+        *((9, "Meadow (1980)", "Saga"), (10, "Meadows (2001)", "Saga"), (11, "Meadow", "Saga")),
+        *((12, "Thistle", "Saga"), (13, "Thistel", "Saga")),
+    ]
+    harbour = [1, 2, 3] if part_namesakes else [1, 2, 3, 4]
+    assert duplicate_groups(frame, movies, part_namesakes) == [harbour, [7, 8], [9, 11], [12, 13]]
+
+
+@pytest.mark.parametrize("part_namesakes", [False, True])
+def test_an_entry_without_genres_joins_its_only_group(frame, part_namesakes):
+    # The misspelt titles are made up for the test.
+    movies = [
+        *((1, "Harbour (1999)", "Saga"), (2, "Harbour (1999)", None), (3, "Harbuor (1999)", "|")),
+        *((4, "Harbor", ""), (5, "Thistle (1970)", None), (6, "Thistle (1970)", "")),
+        (7, "Thistle (2010)", None),
+        *((8, "Stone (2005)", "Saga"), (9, "Store (2005)", "Noir"), (10, "Stove (2005)", None)),
+    ]
+    assert duplicate_groups(frame, movies, part_namesakes) == [[1, 2, 3, 4], [5, 6]]
