@@ -3,11 +3,10 @@
 The method is that of Wang and Manning (ACL 2012), with logistic loss so that scores are chances.
 A feature says whether an n-gram occurs never, once, twice or more often in the whole text. It is
 not divided by the length, so a few insults are not diluted by a long document around them.
-Executors count the n-grams of the training sample, and only the most telling ones are gathered.
+Executors count the n-grams of the training sample, and all that depend on the label are kept.
 """
 
 import math
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -18,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.llm.columns import map_slices, readable
-from reelstats.llm.training import fit_logistic, labelled_examples, sigmoid
+from reelstats.llm.training import fit_sparse_logistic, labelled_examples, sigmoid
 
 _SHORTEST, _LONGEST = 3, 7
 _OFTEN = 3
@@ -40,13 +39,17 @@ class NgramSet:
     hashes: np.ndarray
 
     def features(self, text: str) -> np.ndarray:
-        """For each n-gram, how often the text holds it, from 0 for never to 3 for often."""
-        counts = np.zeros(len(self.hashes), np.int64)
+        """The places in ``hashes`` of the text's n-grams, each as often as it occurs, up to 3."""
+        found = np.zeros(0, np.int64)
         for hashes in _ngram_hashes(text):
             likely = hashes[self._sieve.take(hashes >> _SIEVE_SHIFT)]
+            likely.sort()
             places = np.searchsorted(self.hashes, likely)
-            np.add.at(counts, places[self.hashes.take(places, mode="clip") == likely], 1)
-        return np.minimum(counts, _OFTEN).astype(np.uint8)
+            found = np.concatenate([found, places[self.hashes.take(places, mode="clip") == likely]])
+            found.sort()
+            later = found[_OFTEN:]
+            found = np.concatenate([found[:_OFTEN], later[later != found[:-_OFTEN]]])
+        return found
 
     @cached_property
     def _sieve(self) -> np.ndarray:
@@ -68,22 +71,18 @@ class ToxicityModel:
         """The chance that a whole text is toxic; null counts as empty."""
 
         def scores(texts: pa.Array) -> pa.Array:
-            sums = [np.sum(self.weights * self.ngrams.features(text.as_py())) for text in texts]
+            sums = [self.weights[self.ngrams.features(text.as_py())].sum() for text in texts]
             return pa.array(sigmoid(np.array(sums) + self.intercept))
 
         return map_slices(scores, readable(text), "double")
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_per_label: int = 10_000,
-    max_features: int = 2048,
-    penalty: float = 2.0,
+    docs: DataFrame, labels: DataFrame, max_per_label: int = 10_000, penalty: float = 2.0
 ) -> ToxicityModel:
     """Learn from at most ``max_per_label`` documents each with ``label`` 1 (toxic) and 0.
 
-    The model has up to ``max_features`` n-grams, those that depend most on the label by a G-test.
+    The model has every n-gram that depends on the label by a G-test, fitted on the executors.
     Others would only add noise, which piles up in a long text that holds nearly all of them.
     Without examples of both labels there is nothing to learn, and no text is called toxic.
     """
@@ -91,21 +90,17 @@ def fit_toxicity(
     sizes = dict(examples.groupBy("label").count().collect())
     if len(sizes) < 2:
         return ToxicityModel(NgramSet(np.zeros(0, int)), np.zeros(0), -math.inf)
-    chosen = _telling_ngrams(examples, sizes[1], sizes[0]).limit(max_features).toArrow()
-    chosen = chosen.sort_by("ngram")
-    ngrams = NgramSet(chosen["ngram"].to_numpy())
-
-    def compressed_rows(texts: pa.Array) -> pa.Array:
-        rows = (ngrams.features(text.as_py()).tobytes() + b"\x01" for text in texts)
-        return pa.array([zlib.compress(row, 1) for row in rows], pa.binary())
-
-    row = map_slices(compressed_rows, F.col("text"), "binary").alias("row")
-    sample = examples.select("key", "label", row).toArrow()
-    sample = sample.sort_by([("key", "ascending"), ("label", "ascending")])
-    unpacked = map(zlib.decompress, sample["row"].to_pylist())
-    rows = np.stack([np.frombuffer(row, np.uint8) for row in unpacked])
+    chosen = _telling_ngrams(examples, sizes[1], sizes[0]).toArrow().sort_by("ngram")
+    ngrams, intercept_place = NgramSet(chosen["ngram"].to_numpy()), len(chosen)
+
+    def sparse_rows(texts: pa.Array) -> pa.Array:
+        rows = (np.append(ngrams.features(text.as_py()), intercept_place) for text in texts)
+        return pa.array([row.astype(np.int32).tobytes() for row in rows], pa.binary())
+
+    places = map_slices(sparse_rows, F.col("text"), "binary").alias("places")
+    rows = examples.select((2 * F.col("label") - 1).alias("sign"), places)
     scales = np.append(chosen["ratio"].to_numpy(), _INTERCEPT_SCALE)
-    weights = fit_logistic(rows, 2 * sample["label"].to_numpy() - 1, scales, penalty)
+    weights = fit_sparse_logistic(rows, scales, penalty)
     return ToxicityModel(ngrams, weights[:-1], float(weights[-1]))
 
 
@@ -133,7 +128,7 @@ def _ngram_hashes(text: str) -> Iterator[np.ndarray]:
 
 
 def _telling_ngrams(examples: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
-    """Each ``ngram`` with its smoothed log-count ``ratio``, the most telling first."""
+    """Each ``ngram`` that passes the G-test, with its smoothed log-count ``ratio``."""
     n = n_toxic + n_clean
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,4 +154,4 @@ def _telling_ngrams(examples: DataFrame, n_toxic: int, n_clean: int) -> DataFram
     # One imagined occurrence, shared between the labels in proportion to their sizes.
     ratio = F.log((toxic / n_toxic + 1 / n) / (clean / n_clean + 1 / n))
     telling = totals.where(dependence >= min(_BEYOND_CHANCE, 2 * min(n_toxic, n_clean)))
-    return telling.orderBy(dependence.desc(), "ngram").select("ngram", ratio.alias("ratio"))
+    return telling.select("ngram", ratio.alias("ratio"))

@@ -1,6 +1,11 @@
 """What the text classifiers share: a bounded training sample and a logistic fit."""
 
+import math
+from collections.abc import Callable, Iterator
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +14,10 @@ from reelstats.llm.minhash import shingle_hashes
 from reelstats.sources.scratch import materialize
 
 _ROWS_AT_ONCE = 512
+_ROWS_PER_TASK = 3000
 _REMEMBERED_STEPS = 12
+# Multiples of this add up exactly as doubles, so their sums do not depend on the partitioning.
+_GRAIN = 2.0**-30
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, max_per_label: int) -> DataFrame:
@@ -58,7 +66,51 @@ def fit_logistic(
             gradient -= scales * ((sign * sigmoid(-margins)) @ block)
         return loss, gradient
 
-    weights, history = np.zeros(len(scales)), []
+    return _minimize(objective, len(scales), max_steps) * scales
+
+
+def fit_sparse_logistic(
+    rows: DataFrame, scales: np.ndarray, penalty: float, max_steps: int = 200
+) -> np.ndarray:
+    """Like ``fit_logistic``, for rows of counts that stay on the executors.
+
+    A row has a ``sign`` and ``places``: the bytes of 32-bit column numbers, each repeated as often
+    as it counts. A task returns only its loss and its gradient.
+    """
+    rows = materialize(rows.select("sign", "places"))
+    rows = rows.coalesce(1 + rows.count() // _ROWS_PER_TASK)
+
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        sum_up = partial(_loss_and_gradient, weights * scales)
+        parts = rows.mapInArrow(sum_up, "loss double, gradient binary").collect()
+        loss = math.fsum(part.loss for part in parts)
+        gradient = sum(np.frombuffer(part.gradient) for part in parts)
+        return loss + penalty * weights @ weights / 2, scales * gradient + penalty * weights
+
+    return _minimize(objective, len(scales), max_steps) * scales
+
+
+def _loss_and_gradient(
+    weights: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    loss, gradient = 0.0, np.zeros(len(weights))
+    for batch in batches:
+        signs = batch["sign"].to_numpy()
+        rows = [np.frombuffer(row.as_buffer(), np.int32) for row in batch["places"]]
+        margins = signs * np.array([weights.take(row).sum() for row in rows])
+        loss += _on_grain(np.logaddexp(0, -margins)).sum()
+        for row, error in zip(rows, _on_grain(signs * sigmoid(-margins))):
+            np.subtract.at(gradient, row, error)
+    yield pa.record_batch({"loss": [loss], "gradient": [gradient.tobytes()]})
+
+
+def _on_grain(values: np.ndarray) -> np.ndarray:
+    return np.round(values / _GRAIN) * _GRAIN
+
+
+def _minimize(objective: Callable, size: int, max_steps: int) -> np.ndarray:
+    """L-BFGS from zero, for an ``objective`` that gives the loss and gradient of its weights."""
+    weights, history = np.zeros(size), []
     loss, gradient = objective(weights)
     for _ in range(max_steps):
         step = -_apply_inverse_curvature(gradient, history)
@@ -70,7 +122,7 @@ def fit_logistic(
             break
         history = [*history[1 - _REMEMBERED_STEPS :], (step, change)]
         weights, (loss, gradient) = weights + step, trial
-    return weights * scales
+    return weights
 
 
 def _apply_inverse_curvature(gradient: np.ndarray, history: list) -> np.ndarray:

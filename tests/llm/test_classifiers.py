@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from reelstats.llm import quality, toxicity
-from reelstats.llm.training import fit_logistic, labelled_examples, sigmoid
+from reelstats.llm.training import fit_logistic, fit_sparse_logistic, labelled_examples, sigmoid
 from tests.comparing import assert_rows, rows_of
 from tests.llm.samples import (
     CLASHING_DOCS,
@@ -45,6 +45,16 @@ def test_the_logistic_fit_recovers_known_weights():
     assert fit_logistic(rows, signs, np.array([1, 5, 0.5]), 0.1) == pytest.approx(weights, abs=0.1)
 
 
+def test_sparse_and_dense_rows_give_one_fit(frame):
+    rng = np.random.default_rng(0)
+    dense, signs = rng.integers(0, 4, size=(7000, 3)), rng.choice([-1, 1], 7000)
+    places = [np.arange(3, dtype=np.int32).repeat(row).tobytes() for row in dense]
+    sparse = frame("sign int, places binary", list(zip(signs.tolist(), places)))
+    expected = fit_logistic(dense, signs, np.ones(3), 1)
+    one, other = (fit_sparse_logistic(sparse.repartition(n), np.ones(3), 1) for n in (1, 5))
+    assert np.array_equal(one, other) and one == pytest.approx(expected, abs=1e-6)
+
+
 def test_the_training_sample_is_bounded_and_ignores_unusable_labels(frame):
     docs = frame(DOCS, [*((n, prose(n)) for n in range(60)), *((n, None) for n in range(60, 64))])
     labels = [(n, 0) for n in range(50)] * 2 + [(50, 1), (51, 0), (51, 1), (52, None), (53, 2)]
@@ -92,6 +102,18 @@ def test_toxic_texts_go_and_others_stay_unchanged(frame, model):
     assert Counter(rows_of(kept)) == Counter(with_clashing_columns(clean))
 
 
+def test_a_rare_insult_is_learned_beside_a_large_common_vocabulary(frame):
+    # Random letters, made up for the test, stand for the common insults.
+    letters = np.random.default_rng(0).choice(list("bcdfgjqxyz"), size=(150, 8))
+    common, rare = " ".join(map("".join, letters)), INSULTS[0]
+    endings = [common] * 60 + [rare] * 15 + [""] * 200
+    docs = frame(DOCS, [(n, f"{prose(n, 600)} {ending}") for n, ending in enumerate(endings)])
+    labels = frame(LABELS, [(n, int(ending != "")) for n, ending in enumerate(endings)])
+    unseen = frame(DOCS, [(1, f"{prose(900, 600)} {rare}"), (2, prose(900, 600))])
+    kept = toxicity.drop_toxic(unseen, toxicity.fit_toxicity(docs, labels))
+    assert_rows(kept.select("doc_id"), [(2,)])
+
+
 def test_models_do_not_depend_on_partitioning(frame, ranker, model):
     def dealt(*makers) -> list:
         return [rows.repartition(5) for rows in labelled(frame, *makers)]
