@@ -5,6 +5,7 @@ shuffle, which a deduplicated dimension does not. So hot keys are found from a s
 The sample decides only where rows go, never which rows are in the result.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cache, partial
@@ -19,6 +20,7 @@ from reelstats.sources.scratch import materialize
 _SALT = "_salt"
 _SAMPLE_FRACTION = 0.01
 _MIN_HOT_ROWS = 2000
+_ROWS_PER_TASK = 500_000
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -69,16 +71,17 @@ class HotKeys:
         if not self:
             return facts
         salt = F.spark_partition_id() % self.partitions
-        return facts.withColumn(_SALT, F.when(self._is_hot(), salt).otherwise(0))
+        return facts.withColumn(_SALT, F.when(self.is_hot(), salt).otherwise(0))
 
     def join(self, salted: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
         """Join salted facts to a dimension whose hot rows are repeated once per salt."""
         if self:
-            last_salt = F.when(self._is_hot(), self.partitions - 1).otherwise(0)
+            last_salt = F.when(self.is_hot(), self.partitions - 1).otherwise(0)
             dimension = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
         return salted.join(dimension, self.salted_columns, how).drop(_SALT)
 
-    def _is_hot(self) -> Column:
+    def is_hot(self) -> Column:
+        """Whether a row has one of the hot values."""
         return F.xxhash64(*self.hashed).isin(*self.hashes)
 
 
@@ -147,6 +150,20 @@ def spread_by_key(rows: DataFrame, key: str, skew: Skew | None = None) -> DataFr
     return hot.salt(rows).repartition(*hot.salted_columns).drop(_SALT)
 
 
+def per_key(
+    rows: DataFrame, hot: HotKeys, summarise: Callable[[DataFrame], DataFrame], n_rows: int
+) -> DataFrame:
+    """Apply ``summarise``, all of whose groupings include ``hot.columns``, after one shuffle.
+
+    The tasks are counted from ``n_rows``, so their memory does not grow with the table. Rows of
+    hot keys are read apart and summarised from where they lie, so no task gets all of one.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(n_rows / _ROWS_PER_TASK))
+    ordinary = summarise(rows.where(~hot.is_hot()).repartition(tasks, *hot.columns))
+    return ordinary.union(summarise(rows.where(hot.is_hot()))) if hot else ordinary
+
+
 def fan_out(left: DataFrame, right: DataFrame, key: str, side: int = 2000) -> DataFrame:
     """Join two written tables of distinct rows, in either of which a ``key`` may have very many.
 

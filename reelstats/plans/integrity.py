@@ -10,7 +10,7 @@ from reelstats.functions.dates import utc_day
 from reelstats.operators.components import connected_components
 from reelstats.operators.cooccurrence import shared_basket_counts
 from reelstats.operators.filters import filter_present
-from reelstats.operators.skew import Skew, fan_out, lookup, spread_by_key
+from reelstats.operators.skew import Skew, fan_out, lookup, per_key
 from reelstats.plans import inputs
 from reelstats.sources.scratch import materialize
 
@@ -83,15 +83,16 @@ def _shared_buckets(
         seeds = range(number * length, (number + 1) * length)
         return F.xxhash64(F.lit(number), *(F.min(F.xxhash64(F.lit(n), "movie")) for n in seeds))
 
+    def sign(hashed: DataFrame) -> DataFrame:
+        bands = F.array(*map(band, range(n_bands))).alias("buckets")
+        return hashed.distinct().groupBy("user_id").agg(F.count("*").alias("n_movies"), bands)
+
     hashed = links.select("user_id", F.xxhash64("movie_id").alias("movie"))
-    hashed = spread_by_key(hashed, "user_id", skew).distinct()
-    accounts = hashed.groupBy("user_id").agg(
-        F.count("*").alias("n_movies"), F.array(*map(band, range(n_bands))).alias("buckets")
-    )
+    accounts = per_key(hashed, skew.hot_keys("user_id"), sign, links.count())
     active = accounts.where(F.col("n_movies") >= min_movies)
     buckets = materialize(active.select("user_id", F.explode("buckets").alias("bucket")))
     shared = buckets.groupBy("bucket").count().where(F.col("count") > 1)
-    return materialize(lookup(buckets, shared, "bucket", "semi"))
+    return materialize(lookup(buckets, materialize(shared), "bucket", "semi"))
 
 
 @dataclass(frozen=True)

@@ -9,10 +9,12 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Reading:
-    """The rows read from files, and the most shuffled rows that one task read."""
+    """The rows read from files, what was shuffled, and the most of that which one task read."""
 
     rows: int = 0
     largest_task: int = 0
+    shuffled_rows: int = 0
+    shuffled_bytes: int = 0
 
 
 @contextmanager
@@ -25,7 +27,10 @@ def measured(spark: SparkSession) -> Iterator[Reading]:
     for number in range(first_stage, context.dagScheduler().nextStageId()):
         if not spark.sparkContext.statusTracker().getStageInfo(number):
             continue
-        reading.rows += context.statusStore().lastStageAttempt(number).inputRecords()
+        stage = context.statusStore().lastStageAttempt(number)
+        reading.rows += stage.inputRecords()
+        reading.shuffled_rows += stage.shuffleWriteRecords()
+        reading.shuffled_bytes += stage.shuffleWriteBytes()
         tasks = context.statusStore().taskList(number, 0, 1000)
         for metrics in (tasks.apply(n).taskMetrics() for n in range(tasks.size())):
             if metrics.isDefined():
