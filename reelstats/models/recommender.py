@@ -45,7 +45,7 @@ def recommend_movies(
     hits of recommending the most popular movies.
     """
     earlier, later = map(inputs.rating_links, split_by_time(ratings, holdout_start))
-    with rating_graph(earlier, distinct=True, values_per_node=len(_AXES)) as graph:
+    with rating_graph(earlier, distinct=True) as graph:
         tastes = materialize(graph.users.join(_user_tastes(graph, min_movies), "user"))
         points = tastes.withColumn("features", array_to_vector(_direction()))
         clustered = cluster_users(points, n_segments, iterations=10)

@@ -1,7 +1,8 @@
 """The network of users and movies, laid out for passing values along it many times."""
 
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,26 +10,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.operators.ordering import number_rows
-from reelstats.operators.skew import HotKeys, Skew, broadcast_limit, lookup, spread_by_key
+from reelstats.operators.skew import HotKeys, Skew, lookup
 from reelstats.session import cached, concurrently
 from reelstats.sources.scratch import materialize
 
-_BYTES_PER_NUMBER = 8
-_STEPS_PER_TABLE = 3
+# The number of an edge's block, which salts the joins on both of its ends.
+_BLOCK = "_salt"
+_MIN_BLOCK_EDGES, _MAX_BLOCK_EDGES = 100_000, 16_000_000
 
 
 @dataclass(frozen=True)
-class _Side:
-    """The edges, ready to be joined to one value row per user or per movie."""
+class _Blocks:
+    """The ``edges`` in ``count`` partitions that each hold whole users, except the ``hot`` ones.
+
+    ``routes`` lists the blocks in which each movie occurs.
+    """
 
     edges: DataFrame
-    node: str
-    hot: HotKeys | None
+    routes: DataFrame
+    hot: HotKeys
+    count: int
+
+    def join_movies(self, edges: DataFrame, values: DataFrame) -> DataFrame:
+        routed = self.routes.join(values.hint("shuffle_hash"), "movie")
+        return self._join(edges, routed, "movie")
 
-    def join(self, values: DataFrame) -> DataFrame:
-        if self.hot is None:
-            return self.edges.join(F.broadcast(values), self.node)
-        return self.hot.join(self.edges, values)
+    def join_users(self, edges: DataFrame, values: DataFrame) -> DataFrame:
+        everywhere = F.sequence(F.lit(0), F.lit(self.count - 1))
+        blocks = F.when(self.hot.is_hot(), everywhere).otherwise(F.array(_home_block(self.count)))
+        return self._join(edges, values.withColumn(_BLOCK, blocks), "user")
+
+    def _join(self, edges: DataFrame, routed: DataFrame, node: str) -> DataFrame:
+        sent = routed.withColumn(_BLOCK, F.explode(_BLOCK)).repartitionById(self.count, _BLOCK)
+        return edges.join(sent.hint("shuffle_hash"), [_BLOCK, node])
 
 
 @dataclass(frozen=True)
@@ -39,16 +53,34 @@ class RatingGraph:
     movies: DataFrame
     edges: DataFrame
     skew: Skew
-    _by_user: _Side
-    _by_movie: _Side
+    _blocks: _Blocks
 
     def to_users(self, movie_values: DataFrame, *aggregates: Column) -> DataFrame:
         """Give each edge its movie's values and aggregate per user."""
-        return self._by_movie.join(movie_values).groupBy("user").agg(*aggregates)
+        blocks = self._blocks
+        return blocks.join_movies(blocks.edges, movie_values).groupBy("user").agg(*aggregates)
 
     def to_movies(self, user_values: DataFrame, *aggregates: Column) -> DataFrame:
         """Give each edge its user's values and aggregate per movie."""
-        return self._by_user.join(user_values).groupBy("movie").agg(*aggregates)
+        blocks = self._blocks
+        return blocks.join_users(blocks.edges, user_values).groupBy("movie").agg(*aggregates)
+
+    def via_users(
+        self, movie_values: DataFrame, per_user: Sequence[Column], per_movie: Sequence[Column]
+    ) -> DataFrame:
+        """``to_users`` and then ``to_movies``, with the users' values staying in their blocks.
+
+        ``movie_values`` may be read twice, so it should come from a written table.
+        """
+        edges, hot = self._blocks.edges, self._blocks.hot
+        valued = self._blocks.join_movies(edges, movie_values)
+        users = valued.where(~hot.is_hot()).groupBy(_BLOCK, "user").agg(*per_user)
+        returned = edges.join(users.hint("shuffle_hash"), [_BLOCK, "user"])
+        if hot:
+            # Fewer than two users per shuffle partition are hot.
+            split = F.broadcast(valued.where(hot.is_hot()).groupBy("user").agg(*per_user))
+            returned = returned.unionByName(edges.join(split, "user"))
+        return returned.groupBy("movie").agg(*per_movie)
 
     def name_users(self, values: DataFrame) -> DataFrame:
         """Replace ``user`` by ``user_id``."""
@@ -60,49 +92,67 @@ class RatingGraph:
 
 
 @contextmanager
-def rating_graph(
-    links: DataFrame, distinct: bool = False, values_per_node: int = 1
-) -> Iterator[RatingGraph]:
+def rating_graph(links: DataFrame, distinct: bool = False) -> Iterator[RatingGraph]:
     """Lay out rows of ``user_id``, ``movie_id`` and any edge columns as a graph, in two scans.
 
-    Where one side's values fit the broadcast limit they travel to the edges. Otherwise the edges
-    are partitioned once by that side, with hot nodes salted, and cached for the block, so that a
-    pass shuffles only values. Materialize results before leaving the block.
+    The edges are cached in a few large blocks of users and never move again. A pass shuffles a
+    movie's values once per block that rated it, however many of its users did. Materialize results
+    before leaving the ``with`` statement.
     """
     spark = links.sparkSession
     ends = links.select(F.posexplode(F.array("user_id", "movie_id")).alias("end", "id"))
     counts = materialize(ends.groupBy("end", "id").count())
 
-    def number(end: int, node: str) -> tuple[DataFrame, int]:
+    def number(end: int, node: str) -> DataFrame:
         ids = counts.where(F.col("end") == end).select(F.col("id").alias(f"{node}_id"), "count")
-        return number_rows(ids.sortWithinPartitions(f"{node}_id"), node)
+        return number_rows(ids.sortWithinPartitions(f"{node}_id"), node)[0]
 
-    numbering = concurrently(spark, partial(number, 0, "user"), partial(number, 1, "movie"))
-    (users, n_users), (movies, n_movies) = numbering
+    users, movies = concurrently(spark, partial(number, 0, "user"), partial(number, 1, "movie"))
     skew = Skew.counted({"user_id": users, "user": users, "movie_id": movies, "movie": movies})
     users, movies = users.drop("count"), movies.drop("count")
     edges = lookup(links, movies, "movie_id", skew=skew).drop("movie_id")
-    edges = spread_by_key(edges, "user_id", skew)
-    edges = lookup(edges.distinct() if distinct else edges, users, "user_id", skew=skew)
-    edges = materialize(edges.drop("user_id").sortWithinPartitions("user"))
-    with ExitStack() as caches:
-
-        def side(node: str, n_nodes: int) -> _Side:
-            if n_nodes * (1 + values_per_node) * _BYTES_PER_NUMBER <= broadcast_limit(spark):
-                return _Side(edges, node, None)
-            hot = skew.hot_keys(node)
-            placed = hot.salt(edges).repartition(hot.partitions, *hot.salted_columns)
-            placed = caches.enter_context(cached(placed.sortWithinPartitions(*hot.salted_columns)))
-            # Spark knows the layout of a cached table only once the cache is filled.
-            placed.count()
-            return _Side(placed, node, hot)
-
-        sides = side("user", n_users), side("movie", n_movies)
-        yield RatingGraph(users, movies, edges, skew, *sides)
+    if distinct:
+        edges = _distinct_edges(edges, users, skew)
+    else:
+        edges = materialize(lookup(edges, users, "user_id", skew=skew).drop("user_id"))
+    with _in_blocks(edges, skew.hot_keys("user")) as blocks:
+        yield RatingGraph(users, movies, edges, skew, blocks)
 
 
 def iterate(values: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
-    """Apply ``step`` repeatedly. The result is materialized, as is every third one before it."""
-    for done in range(times):
-        values = step(materialize(values) if done and done % _STEPS_PER_TABLE == 0 else values)
+    """Apply ``step`` repeatedly. The result is materialized, as is every one before it."""
+    for _ in range(times):
+        values = step(materialize(values))
     return materialize(values)
+
+
+def _distinct_edges(links: DataFrame, users: DataFrame, skew: Skew) -> DataFrame:
+    """Drop repeats and number the users in one shuffle. Only hot users need a second."""
+    hot = skew.hot_keys("user_id")
+    thinned = hot.salt(links).repartition(*hot.salted_columns).distinct()
+    edges = hot.join(thinned, users).withColumn("_hot", hot.is_hot()).drop("user_id")
+    edges = materialize(edges)
+    if hot:
+        edges = edges.where(~F.col("_hot")).union(materialize(edges.where("_hot").distinct()))
+    return edges.drop("_hot")
+
+
+@contextmanager
+def _in_blocks(edges: DataFrame, hot: HotKeys) -> Iterator[_Blocks]:
+    """Use as few blocks as keep all cores busy and bound a task's memory."""
+    n_edges, cores = edges.count(), edges.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(n_edges / (cores * _MAX_BLOCK_EDGES))
+    count = max(min(waves * cores, n_edges // _MIN_BLOCK_EDGES), 2)
+    anywhere = F.pmod(F.hash("movie", F.spark_partition_id()), count)
+    placed = edges.withColumn(_BLOCK, F.when(hot.is_hot(), anywhere).otherwise(_home_block(count)))
+    with cached(placed.repartitionById(count, _BLOCK)) as placed:
+        # Spark knows the layout of a cached table only once the cache is filled.
+        placed.count()
+        stops = placed.select("movie", _BLOCK).distinct().repartition(count, "movie")
+        with cached(stops.groupBy("movie").agg(F.collect_list(_BLOCK).alias(_BLOCK))) as routes:
+            routes.count()
+            yield _Blocks(placed, routes, hot, count)
+
+
+def _home_block(count: int) -> Column:
+    return F.pmod(F.hash("user"), count)

@@ -31,17 +31,18 @@ def fit_offsets(graph: RatingGraph, iterations: int, damping: float) -> Offsets:
         raise ValueError("at least one iteration is needed")
     mean = graph.edges.agg(F.zeroifnull(F.avg("rating"))).first()[0]
     offset = F.sum(F.col("rating") - mean - F.col("offset")) / (F.count("*") + damping)
-    figures = (offset.alias("offset"), *_plain_figures())
+    offset = offset.alias("offset")
 
-    def user_offsets(movies: DataFrame) -> DataFrame:
-        return graph.to_users(movies.select("movie", "offset"), offset.alias("offset"))
+    def step(movies: DataFrame, *figures: Column) -> DataFrame:
+        return graph.via_users(movies.select("movie", "offset"), [offset], [offset, *figures])
 
-    def step(movies: DataFrame) -> DataFrame:
-        return graph.to_movies(user_offsets(movies), *figures)
-
-    first = graph.edges.withColumn("offset", F.lit(0.0)).groupBy("movie").agg(*figures)
-    movies = iterate(first, step, iterations - 1)
-    return Offsets(mean, movies, user_offsets(movies))
+    unbiased = graph.edges.withColumn("offset", F.lit(0.0))
+    movies = unbiased.groupBy("movie").agg(offset, *_plain_figures())
+    if iterations > 1:
+        movies = iterate(movies.select("movie", "offset"), step, iterations - 2)
+        movies = step(movies, *_plain_figures())
+    movies = materialize(movies)
+    return Offsets(mean, movies, graph.to_users(movies.select("movie", "offset"), offset))
 
 
 def bias_adjusted_scores(ratings: DataFrame, iterations: int = 10, damping: float = 5) -> DataFrame:
@@ -78,8 +79,8 @@ def movie_centrality(ratings: DataFrame, iterations: int = 10, restart: float =
 
         def step(movies: DataFrame) -> DataFrame:
             shares = movies.select("movie", (F.col("score") / F.col("n_fans")).alias("share"))
-            users = graph.to_users(shares, F.avg("share").alias("share"))
-            return graph.to_movies(users, n_links, score.alias("score"))
+            passed_on = F.avg("share").alias("share")
+            return graph.via_users(shares, [passed_on], [n_links, score.alias("score")])
 
         even = graph.edges.groupBy("movie").agg(n_links, F.lit(even_score).alias("score"))
         return graph.name_movies(iterate(even, step, iterations))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from reelstats.plans import integrity
+from reelstats.plans import integrity, network
 from reelstats.sources.scratch import materialize
 from tests.conftest import settings
 from tests.measuring import measured
@@ -36,3 +36,31 @@ def test_a_busy_account_does_not_make_all_signatures_travel(spark, ratings, fixe
     with measured(spark) as reading:
         assert integrity.approx_copycat_accounts(ratings).collect() == []
     assert reading.shuffled_bytes < 80 * N_RATINGS
+
+
+def rows_per_further_iteration(spark, query, ratings) -> float:
+    with measured(spark) as short:
+        query(ratings, iterations=1).collect()
+    with measured(spark) as long:
+        query(ratings, iterations=3).collect()
+    return (long.shuffled_rows - short.shuffled_rows) / 2
+
+
+def test_user_offsets_are_not_shuffled(spark, ratings):
+    assert 0 < rows_per_further_iteration(spark, network.bias_adjusted_scores, ratings) < 4000
+
+
+def test_offsets_are_exact_with_an_account_split_over_blocks(ratings):
+    rows = ratings.toPandas()
+    residual, of_user = rows.rating - rows.rating.mean(), 0
+
+    def damped(values, key):
+        groups = values.groupby(rows[key])
+        return groups.transform("sum") / (groups.transform("size") + 5)
+
+    for _ in range(3):
+        of_movie = damped(residual - of_user, "movie_id")
+        of_user = damped(residual - of_movie, "user_id")
+    scores = network.bias_adjusted_scores(ratings, iterations=3).select("movie_id", "score")
+    expected = dict(zip(rows.movie_id, rows.rating.mean() + of_movie))
+    assert dict(scores.collect()) == pytest.approx(expected, rel=1e-12)
