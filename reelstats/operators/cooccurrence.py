@@ -1,22 +1,30 @@
 """Counting how many baskets two items share.
 
-Pairs are formed where a basket lies, summed there, and cross one shuffle; they are never stored.
-A large basket is cut into pieces, and every two of its pieces meet in a task of their own. No
-basket is capped or left out. Pairs are cheapest to count when the items are integers.
+Where items are integers and rare pairs are not wanted, baskets travel instead of pairs: the items
+are dealt into blocks, and each block's task counts its pairs to the end and keeps the frequent
+ones. Otherwise pairs are formed where a basket lies, summed there, and cross one shuffle.
+A large basket is cut into pieces, every two of which meet. No basket is capped or left out.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from reelstats.operators.skew import lookup
+from reelstats.operators.skew import Skew, lookup
 from reelstats.session import shuffle_partitions
 from reelstats.sources.scratch import materialize
 
 # The baskets that are only probed each take a bit of one 64-bit integer.
 _MAX_PROBED = 63
 
+# About how many items one block's task holds, and how many pairs it forms at a time.
+_ITEMS_PER_BLOCK = 32_000_000
+_PAIRS_AT_ONCE = 2_000_000
+
 
 def shared_basket_counts(
     memberships: DataFrame,
@@ -32,30 +40,145 @@ def shared_basket_counts(
     ``memberships`` has no nulls and is read more than once, so it should be a written table.
     """
     rows = memberships.select(*basket, F.col(item).alias("item"), *carry)
-    sizes = rows.groupBy(*basket).agg(F.ceil(F.count("*") / piece_size).alias("n_pieces"))
-    large = materialize(sizes.where(F.col("n_pieces") > 1))
-    fields = ["item", *carry]
+    sizes = materialize(rows.groupBy(*basket).count())
+    large = sizes.select(*basket, F.ceil(F.col("count") / piece_size).alias("n_pieces"))
+    large = materialize(large.where(F.col("n_pieces") > 1))
+    by_block = min_count > 1 and isinstance(rows.schema["item"].dataType, IntegralType)
+    fields = ["item"] if by_block else ["item", *carry]
     if large.isEmpty():
-        whole = _pieces(rows, basket, fields)
+        rows = rows.withColumn("probes", F.lit(0))
+        whole = _pieces(rows, basket, [*fields, "probes"])
         meetings = whole.select(F.col("items").alias("left"), F.col("items").alias("right"))
-        probed_count = F.lit(0)
     else:
         rows = _with_probes(rows, basket, large, min(min_count - 1, _MAX_PROBED))
-        fields.append("probes")
-        meetings = _meetings(rows, basket, fields)
-        probed_count = F.bit_count(F.col("probes_a").bitwiseAND(F.col("probes_b")))
+        meetings = _meetings(rows, basket, [*fields, "probes"])
 
+    if by_block:
+        items = materialize(rows.groupBy("item", *carry, "probes").count())
+        counts = _count_by_block(meetings, items, _block_count(sizes), min_count)
+    else:
+        counts = _count_in_place(meetings, [*fields, "probes"])
+    n_common = F.col("count") + F.bit_count(F.col("probes_a").bitwiseAND(F.col("probes_b")))
+    carried = (f"{name}_{side}" for name in carry for side in "ab")
+    return counts.where(n_common >= min_count).select(
+        "item_a", "item_b", n_common.alias("n_common"), *carried
+    )
+
+
+def _count_in_place(meetings: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The ``count`` of every pair, with the ``fields`` of both items."""
     lower, upper = ([f"{name}_{side}" for name in fields] for side in "ab")
     pairs = (
         meetings.select("right", F.inline("left").alias(*lower))
         .select(*lower, F.inline("right").alias(*upper))
         .where(F.col("item_a") < F.col("item_b"))
     )
-    counts = pairs.groupBy(*lower, *upper).agg((F.count("*") + probed_count).alias("n_common"))
-    carried = (f"{name}_{side}" for name in carry for side in "ab")
-    return counts.where(F.col("n_common") >= min_count).select(
-        "item_a", "item_b", "n_common", *carried
+    return pairs.groupBy(*lower, *upper).count()
+
+
+def _block_count(sizes: DataFrame) -> int:
+    """An odd number of blocks: about one per core, doubled until a block's items fit a task."""
+    cores, size = sizes.sparkSession.sparkContext.defaultParallelism, F.col("count")
+    options = [((cores << doublings) - 1) | 1 for doublings in range(16)]
+    # A block receives half of each basket that has one of its items.
+    loads = (F.sum(size / 2 * (1 - F.pow(1 - 1 / n, size))) for n in options)
+    loads = sizes.agg(*map(F.zeroifnull, loads)).first()
+    return next((n for n, load in zip(options, loads) if load <= _ITEMS_PER_BLOCK), options[-1])
+
+
+def _count_by_block(
+    meetings: DataFrame, items: DataFrame, n_blocks: int, min_count: int
+) -> DataFrame:
+    """The ``count`` of the pairs that may be frequent, with the columns of both ``items``.
+
+    The blocks form a circle, and each counts its pairs with the half that follows it. A hot item
+    would draw most baskets to one task, so it has no block: its partners count for it, and pairs
+    of two hot items are counted in parts by all tasks.
+    """
+    even_share = items.agg(F.sum("count") / n_blocks).scalar()
+    # Fewer than two items per block.
+    hot = [row.item for row in items.where(2 * F.col("count") > even_share).collect()]
+    block, no_block = F.col("block"), -1
+
+    def block_of(item: Column) -> Column:
+        return F.when(item.isin(hot), no_block).otherwise(F.pmod(F.hash(item), n_blocks))
+
+    def marked(member: Column) -> Column:
+        return member.withField("block", block_of(member["item"]))
+
+    def is_counted(other: Column) -> Column:
+        follows = F.pmod(other["block"] - block, n_blocks) <= n_blocks // 2
+        return (other["block"] == no_block) | ((block != no_block) & follows)
+
+    def least_count(member: Column) -> Column:
+        return F.when(block == no_block, 1).otherwise(min_count - F.bit_count(member["probes"]))
+
+    dealt = meetings.select(*(F.transform(side, marked).alias(side) for side in ("left", "right")))
+    dealt = dealt.withColumn("block", F.explode_outer(F.array_distinct("left.block")))
+    own = F.filter("left", lambda member: member["block"] == block)
+    sent = dealt.withColumn("own", own).select(
+        F.when(block == no_block, F.spark_partition_id()).otherwise(block).alias("task"),
+        F.col("own.item").alias("anchors"),
+        F.transform("own", least_count).alias("needs"),
+        F.filter("right", is_counted)["item"].alias("partners"),
     )
+    found = _count_partners(sent.repartitionById(n_blocks, "task").drop("task"))
+
+    a, b = F.col("anchor"), F.col("partner")
+    once = found.where((block_of(a) != block_of(b)) | (a < b))
+    pairs = once.groupBy(F.least(a, b).alias("item_a"), F.greatest(a, b).alias("item_b"))
+    counts = pairs.agg(F.sum("count").alias("count"))
+    skew = Skew.counted({key: items.withColumnRenamed("item", key) for key in ("item_a", "item_b")})
+    described = items.drop("count")
+    if described.columns == ["item", "probes"]:
+        described = materialize(described.where(F.col("probes") != 0))
+    for side in "ab":
+        named = described.toDF(*(f"{name}_{side}" for name in described.columns))
+        counts = lookup(counts, named, f"item_{side}", "left", skew).fillna(0, f"probes_{side}")
+    return counts
+
+
+def _count_partners(sent: DataFrame) -> DataFrame:
+    """Per partition, how often each anchor meets each partner, if as often as the anchor needs."""
+    at_once = _PAIRS_AT_ONCE
+
+    def tally(partners: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple:
+        ends = np.cumsum(lengths)
+        if ends[-1] <= at_once or len(starts) == 1:
+            places = np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1])
+            return np.unique(partners[places], return_counts=True)
+        halves = (tally(partners, starts[half::2], lengths[half::2]) for half in (0, 1))
+        values, counts = map(np.concatenate, zip(*halves))
+        values, places = np.unique(values, return_inverse=True)
+        return values, np.bincount(places, counts).astype(np.int64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [
+            [batch[name].flatten().to_numpy() for name in ("anchors", "needs", "partners")]
+            + [batch[name].value_lengths().to_numpy() for name in ("anchors", "partners")]
+            for batch in batches
+        ]
+        if not parts:
+            return
+        anchors, needs, partners, n_anchors, lengths = map(np.concatenate, zip(*parts))
+        parts.clear()
+        starts, order = np.cumsum(lengths) - lengths, np.argsort(anchors)
+        baskets = np.repeat(np.arange(len(lengths)), n_anchors)[order]
+        names, firsts = np.unique(anchors[order], return_index=True)
+        found, n_found = [], 0
+        for anchor, first, end in zip(names, firsts, [*firsts[1:], len(order)]):
+            own = baskets[first:end]
+            values, counts = tally(partners, starts[own], lengths[own])
+            kept = np.flatnonzero(counts >= needs[order[first]])
+            found.append((np.full(len(kept), anchor), values[kept], counts[kept]))
+            n_found += len(kept)
+            if n_found >= at_once or end == len(order):
+                columns = [np.concatenate(column) for column in zip(*found)]
+                yield pa.record_batch(columns, names=["anchor", "partner", "count"])
+                found, n_found = [], 0
+
+    kind = sent.schema["anchors"].dataType.elementType.simpleString()
+    return sent.mapInArrow(count, f"anchor {kind}, partner {kind}, count bigint")
 
 
 def _pieces(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:

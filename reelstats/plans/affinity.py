@@ -11,7 +11,7 @@ from reelstats.operators.filters import MIN_RATINGS, filter_min_support, filter_
 from reelstats.operators.ordering import best_first, number_rows, top_k_per_group
 from reelstats.operators.reshape import both_ways
 from reelstats.operators.sets import union_shards
-from reelstats.operators.skew import Skew, fan_out, lookup
+from reelstats.operators.skew import Skew, fan_out, lookup, per_key
 from reelstats.operators.unseen import best_unseen
 from reelstats.plans import inputs
 from reelstats.sources.scratch import materialize
@@ -19,10 +19,9 @@ from reelstats.sources.scratch import materialize
 
 def similar_movies(ratings: DataFrame, k: int = 10, min_common: int = 5) -> DataFrame:
     """Each movie's ``k`` nearest by the Jaccard similarity of their whole audiences."""
-    links = materialize(inputs.rating_links(ratings).distinct())
-    movies, links = _frequent_movies(links, min_common)
+    movies, links = _frequent_movies(inputs.rating_links(ratings), min_common)
     n_either = F.col("n_users_a") + F.col("n_users_b") - F.col("n_common")
-    neighbours = _frequent_pairs(links, min_common).select(
+    neighbours = _frequent_pairs(movies, links, min_common).select(
         both_ways("item_a", "item_b").alias("movie", "other"),
         "n_common",
         (F.col("n_common") / n_either).alias("similarity"),
@@ -40,12 +39,12 @@ def liked_together_rules(
 
     A rule needs ``min_users`` users, and one in ``one_user_in`` of all who like anything.
     """
-    likes = materialize(inputs.like_links(ratings).distinct())
+    likes = materialize(inputs.like_links(ratings))
     n_likers = likes.select("user_id").distinct().count()
     support = max(min_users, math.ceil(n_likers / one_user_in))
     movies, likes = _frequent_movies(likes, support)
     audiences = movies.select("movie_id", "n_users")
-    pairs = materialize(_frequent_pairs(likes, support))
+    pairs = materialize(_frequent_pairs(movies, likes, support))
     for side in "ab":
         ids = movies.select("movie", "movie_id").toDF(f"item_{side}", f"id_{side}")
         pairs = materialize(lookup(pairs, ids, f"item_{side}"))
@@ -89,17 +88,33 @@ def unseen_segment_picks(
 
 
 def _frequent_movies(links: DataFrame, min_users: int) -> tuple[DataFrame, DataFrame]:
-    """The movies with enough ``n_users``, numbered as ``movie`` in id order, and their links."""
-    audiences = materialize(links.groupBy("movie_id").count())
+    """The movies with enough ``n_users``, numbered as ``movie`` in id order, and their links.
+
+    The links are distinct, and include those of movies that only repeats lift to ``min_users``.
+    Each user's are stored together, so that they shuffle compactly.
+    """
+    skew = Skew.sampled(links)
+    rated = materialize(links.groupBy("movie_id").count().where(F.col("count") >= min_users))
+    ids, n_movies = number_rows(rated.select("movie_id").orderBy("movie_id"), "movie")
+    ids = ids.withColumn("movie", F.col("movie").cast("int" if n_movies < 2**31 else "bigint"))
+    numbered = lookup(links, ids, "movie_id", skew=skew).drop("movie_id")
+    (n_links,) = rated.agg(F.zeroifnull(F.sum("count"))).first()
+    distinct = per_key(numbered, skew.hot_keys("user_id"), lambda rows: rows.distinct(), n_links)
+    distinct = materialize(distinct.sortWithinPartitions("user_id"))
+    audiences = materialize(distinct.groupBy("movie").count())
     frequent = audiences.where(F.col("count") >= min_users).withColumnRenamed("count", "n_users")
-    movies, _ = number_rows(frequent.orderBy("movie_id"), "movie")
-    numbered = lookup(links, movies, "movie_id", skew=Skew.counted({"movie_id": audiences}))
-    return movies, materialize(numbered.drop("movie_id"))
+    return materialize(ids.join(frequent, "movie")), distinct
 
 
-def _frequent_pairs(links: DataFrame, min_users: int) -> DataFrame:
+def _frequent_pairs(movies: DataFrame, links: DataFrame, min_users: int) -> DataFrame:
     """Pairs of movie numbers that share ``min_users`` users, with the audience of each."""
-    return shared_basket_counts(links, ["user_id"], "movie", min_users, carry=["n_users"])
+    pairs = shared_basket_counts(links, ["user_id"], "movie", min_users)
+    audiences = movies.select("movie", "n_users")
+    skew = Skew.counted({key: audiences.toDF(key, "count") for key in ("item_a", "item_b")})
+    for side in "ab":
+        named = audiences.toDF(f"item_{side}", f"n_users_{side}")
+        pairs = lookup(pairs, named, f"item_{side}", skew=skew)
+    return pairs
 
 
 def _frequent_triples(likes: DataFrame, pairs: DataFrame, min_users: int) -> DataFrame:

@@ -1,9 +1,15 @@
 """How much queries shuffle and hold, when nothing is small enough to broadcast."""
 
+import random
+from collections import Counter
+from itertools import combinations
+
 import pytest
 
-from reelstats.plans import integrity, network
+from reelstats.operators import cooccurrence
+from reelstats.plans import affinity, integrity, network
 from reelstats.sources.scratch import materialize
+from tests.comparing import assert_rows
 from tests.conftest import settings
 from tests.measuring import measured
 
@@ -64,3 +70,29 @@ def test_offsets_are_exact_with_an_account_split_over_blocks(ratings):
     scores = network.bias_adjusted_scores(ratings, iterations=3).select("movie_id", "score")
     expected = dict(zip(rows.movie_id, rows.rating.mean() + of_movie))
     assert dict(scores.collect()) == pytest.approx(expected, rel=1e-12)
+
+
+def test_rare_movie_pairs_are_not_shuffled(spark):
+    n_users, each = 200, 150
+    links = spark.range(n_users * each).selectExpr(
+        f"string(id % {n_users}) user_id", "string(pmod(hash(id), 3000)) movie_id"
+    )
+    with measured(spark) as reading:
+        assert affinity.similar_movies(links).collect()
+    assert reading.shuffled_rows < n_users * each**2 / 2 / 5
+
+
+@pytest.mark.parametrize("kind, piece_size", [("int", 1000), ("bigint", 16)])
+def test_counts_by_block_equal_brute_force(frame, monkeypatch, kind, piece_size):
+    monkeypatch.setattr(cooccurrence, "_ITEMS_PER_BLOCK", 900)
+    monkeypatch.setattr(cooccurrence, "_PAIRS_AT_ONCE", 50)
+    rng = random.Random(1)
+    baskets = [{0, 1, *rng.sample(range(-5, 80), rng.randrange(9))} for _ in range(400)]
+    baskets += [set(rng.sample(range(-5, 80), 50)) for _ in range(7)]
+    rows = [(n, item, -item) for n, basket in enumerate(baskets) for item in basket]
+    memberships = frame(f"basket int, item {kind}, note int", rows + rows[:50])
+    counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    assert_rows(
+        cooccurrence.shared_basket_counts(memberships, ["basket"], "item", 5, ["note"], piece_size),
+        [(a, b, n, -a, -b) for (a, b), n in counts.items() if n >= 5],
+    )
