@@ -63,11 +63,12 @@ def reputation_weighted_means(
     with rating_graph(_rated_links(ratings)) as graph:
 
         def step(movies: DataFrame) -> DataFrame:
-            users = graph.to_users(movies.select("movie", "score"), reputation.alias("weight"))
-            return graph.to_movies(users, *_plain_figures(), weighted_mean.alias("score"))
+            per_user, per_movie = reputation.alias("weight"), weighted_mean.alias("score")
+            return graph.via_users(movies, [per_user], [per_movie])
 
-        plain = graph.edges.groupBy("movie").agg(*_plain_figures(), F.avg(rating).alias("score"))
-        return graph.name_movies(iterate(plain, step, iterations))
+        plain = materialize(graph.edges.groupBy("movie").agg(*_plain_figures()))
+        start = plain.select("movie", F.col("avg_rating").alias("score"))
+        return graph.name_movies(plain.join(iterate(start, step, iterations), "movie"))
 
 
 def movie_centrality(ratings: DataFrame, iterations: int = 10, restart: float = 0.15) -> DataFrame:

@@ -96,3 +96,7 @@ def test_counts_by_block_equal_brute_force(frame, monkeypatch, kind, piece_size)
         cooccurrence.shared_basket_counts(memberships, ["basket"], "item", 5, ["note"], piece_size),
         [(a, b, n, -a, -b) for (a, b), n in counts.items() if n >= 5],
     )
+
+
+def test_user_weights_are_not_shuffled(spark, ratings):
+    assert 0 < rows_per_further_iteration(spark, network.reputation_weighted_means, ratings) < 4000
