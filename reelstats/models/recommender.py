@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelstats.models.clustering import cluster_users
 from reelstats.models.holdout import HOLDOUT_START, evaluation, publish_evaluated, split_by_time
 from reelstats.operators.graph import RatingGraph, rating_graph
-from reelstats.operators.skew import Skew, lookup
+from reelstats.operators.skew import Skew
 from reelstats.operators.unseen import best_unseen
 from reelstats.plans import inputs
 from reelstats.session import concurrently
@@ -53,8 +53,7 @@ def recommend_movies(
         members = materialize(clustered.select("user", "user_id", segment))
         audiences = materialize(graph.edges.groupBy("movie").agg(F.count("*").alias("n_users")))
         scores = materialize(graph.name_movies(_segment_shares(graph, members, audiences)))
-    seen = lookup(graph.edges, members, "user", skew=graph.skew)
-    seen = materialize(lookup(seen, graph.movies, "movie", skew=graph.skew).drop("user", "movie"))
+        seen = materialize(graph.with_values(members, graph.movies).drop("user", "movie"))
     members = members.drop("user")
     picks, baseline = concurrently(
         ratings.sparkSession,
@@ -91,8 +90,8 @@ def _user_tastes(graph: RatingGraph, min_movies: int) -> DataFrame:
     noise = ((F.xxhash64(F.lit(axis), "movie_id") / 2.0**63).alias(axis) for axis in _AXES)
     movies = graph.movies.select("movie", *noise)
     for _ in range(_SMOOTHING_PASSES):
-        users = graph.to_users(movies, *damped_means(_USER_DAMPING)).drop("degree")
-        movies = materialize(graph.to_movies(users, *damped_means(_MOVIE_DAMPING)))
+        per_user, per_movie = damped_means(_USER_DAMPING), damped_means(_MOVIE_DAMPING)
+        movies = materialize(graph.via_users(movies, per_user, per_movie))
         # What all audiences share would otherwise drown out what separates them.
         shared = movies.agg(*(_weighted_by_degree(axis) for axis in _AXES)).first()
         movies = movies.select("movie", *((F.col(a) - shared[a]).alias(a) for a in _AXES))

@@ -82,6 +82,12 @@ class RatingGraph:
             returned = returned.unionByName(edges.join(split, "user"))
         return returned.groupBy("movie").agg(*per_movie)
 
+    def with_values(self, user_values: DataFrame, movie_values: DataFrame) -> DataFrame:
+        """The edges whose user and movie both have values, with those values."""
+        blocks = self._blocks
+        valued = blocks.join_movies(blocks.join_users(blocks.edges, user_values), movie_values)
+        return valued.drop(_BLOCK)
+
     def name_users(self, values: DataFrame) -> DataFrame:
         """Replace ``user`` by ``user_id``."""
         return self.users.join(values, "user").drop("user")

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from reelstats.models.recommender import recommend_movies
 from reelstats.operators import cooccurrence
 from reelstats.plans import affinity, integrity, network
 from reelstats.sources.scratch import materialize
@@ -100,3 +101,9 @@ def test_counts_by_block_equal_brute_force(frame, monkeypatch, kind, piece_size)
 
 def test_user_weights_are_not_shuffled(spark, ratings):
     assert 0 < rows_per_further_iteration(spark, network.reputation_weighted_means, ratings) < 4000
+
+
+def test_recommending_shuffles_neither_tastes_per_link_nor_seen_links(spark, ratings, tmp_path):
+    with measured(spark) as reading:
+        assert recommend_movies(ratings, str(tmp_path / "out")).count() == 4000 * 10
+    assert reading.shuffled_bytes < 130 * N_RATINGS
