@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelstats.models.clustering import cluster_users
 from reelstats.models.profiles import genre_profiles, number_genres, with_sparse_features
-from reelstats.operators.skew import Skew, lookup, spread_by_key
+from reelstats.operators.skew import Skew, lookup, per_key
 from reelstats.plans import inputs
 from reelstats.sources.outputs import publish_tables
 from reelstats.sources.scratch import materialize
@@ -22,8 +22,8 @@ def taste_clusters(
     links = inputs.rating_links(ratings)
     skew = Skew.sampled(links)
     names, listed, n_genres = number_genres(inputs.movie_genre_sets(movies))
-    distinct = spread_by_key(links, "user_id", skew).distinct()
-    counted = genre_profiles(lookup(distinct, listed, "movie_id", skew=skew))
+    rated, hot = lookup(links, listed, "movie_id", skew=skew), skew.hot_keys("user_id")
+    counted = per_key(rated, hot, lambda rows: genre_profiles(rows.distinct()), ratings.count())
     n_movies = F.col("overall.n")
     profiles = counted.where(n_movies >= min_movies).select(
         "user_id",

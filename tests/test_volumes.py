@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from reelstats.models import taste
 from reelstats.models.recommender import recommend_movies
 from reelstats.operators import cooccurrence
 from reelstats.plans import affinity, integrity, network
@@ -107,3 +108,39 @@ def test_recommending_shuffles_neither_tastes_per_link_nor_seen_links(spark, rat
     with measured(spark) as reading:
         assert recommend_movies(ratings, str(tmp_path / "out")).count() == 4000 * 10
     assert reading.shuffled_bytes < 130 * N_RATINGS
+
+
+@pytest.fixture(scope="module")
+def movies(spark):
+    """Made-up movies with a long title and eight genres out of twelve."""
+    genres = "array_join(transform(sequence(id, id + 7), n -> concat('g', n % 12)), '|') genres"
+    return materialize(
+        spark.range(300).selectExpr("string(id) movie_id", "sha2(string(id), 512) title", genres)
+    )
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr("reelstats.operators.skew._ROWS_PER_TASK", 5000, raising=False)
+
+
+def profile_tasks(monkeypatch, module) -> list[int]:
+    """A list that receives the number of tasks in which ``module`` builds its profiles."""
+    counts, write = [], module.with_sparse_features
+
+    def counted(*arguments):
+        points = write(*arguments)
+        counts.append(len(points.inputFiles()))
+        return points
+
+    monkeypatch.setattr(module, "with_sparse_features", counted)
+    return counts
+
+
+def test_taste_profiles_are_built_in_tasks_of_bounded_size(
+    ratings, movies, small_tasks, monkeypatch, tmp_path
+):
+    tasks = profile_tasks(monkeypatch, taste)
+    members = taste.taste_clusters(ratings, movies, str(tmp_path / "out"))
+    assert members.where("user_id = 'busy'").first().n_movies == 300
+    assert tasks[0] >= N_RATINGS / 5000
