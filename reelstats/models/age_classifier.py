@@ -11,7 +11,7 @@ from reelstats.models.profiles import genre_profiles, number_genres, with_sparse
 from reelstats.operators.filters import filter_present
 from reelstats.operators.joins import dedupe_dimension
 from reelstats.operators.reshape import bucketize
-from reelstats.operators.skew import Skew, lookup, spread_by_key
+from reelstats.operators.skew import Skew, lookup, per_key
 from reelstats.plans import inputs
 from reelstats.sources.scratch import materialize
 
@@ -67,15 +67,19 @@ def _with_features(
     links = filter_present(ratings, "user_id", "movie_id").select("user_id", "movie_id", "rating")
     rating, skew = F.col("rating"), Skew.sampled(links)
     vote = F.avg(F.when(is_on_scale(rating), rating).otherwise(_NEUTRAL_RATING)).alias("rating")
-    votes = spread_by_key(links, "user_id", skew).groupBy("user_id", "movie_id").agg(vote)
-    rated = lookup(votes, listed, "movie_id", "left", skew)
-    profiles = genre_profiles(rated, F.sum(rating).alias("total"))
+
+    def summarise(rated: DataFrame) -> DataFrame:
+        votes = rated.groupBy("user_id", "movie_id", "numbers").agg(vote)
+        return genre_profiles(votes, F.sum(rating).alias("total")).join(accounts, "user_id")
+
+    rated = lookup(links, listed, "movie_id", "left", skew)
+    profiles = per_key(rated, skew.hot_keys("user_id"), summarise, ratings.count())
 
     n_movies, numbers = F.col("overall.n"), F.col("genres.number")
     mean = F.col("overall.total") / n_movies
     shares = F.transform("genres", lambda genre: genre.n / n_movies)
     lifts = F.transform("genres", lambda genre: (genre.total - genre.n * mean) / n_movies)
     indices = F.concat(F.lit([0]), numbers, F.transform(numbers, lambda number: number + n_genres))
-    raters = profiles.where(n_movies >= min_movies).join(accounts, "user_id")
+    raters = profiles.where(n_movies >= min_movies)
     values = F.concat(F.array(mean), shares, lifts)
     return with_sparse_features(raters, 2 * n_genres + 1, indices, values)

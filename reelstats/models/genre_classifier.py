@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelstats.models.holdout import HOLDOUT_SUFFIX, evaluation, publish_evaluated
 from reelstats.models.profiles import ANY_GENRE, genre_profiles, number_genres
-from reelstats.operators.skew import Skew, lookup, spread_by_key
+from reelstats.operators.skew import Skew, lookup, per_key
 from reelstats.plans import inputs
 from reelstats.sources.scratch import materialize, materialize_all
 
@@ -34,9 +34,10 @@ def predict_movie_genres(
     links = inputs.rating_links(ratings)
     skew = Skew.sampled(links)
     names, numbered, _ = number_genres(labelled)
-    rated = spread_by_key(lookup(links, numbered, "movie_id", skew=skew), "user_id", skew)
+    rated = lookup(links, numbered, "movie_id", skew=skew)
+    profiles = per_key(rated, skew.hot_keys("user_id"), genre_profiles, ratings.count())
     histories, raters = materialize_all(
-        genre_profiles(rated), lookup(links, targets, "movie_id", "semi", skew).distinct()
+        profiles, lookup(links, targets, "movie_id", "semi", skew).distinct()
     )
 
     favourites = lookup(materialize(_favourites(raters, histories)), names, "number")

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from reelstats.models import taste
+from reelstats.models import age_classifier, taste
 from reelstats.models.recommender import recommend_movies
 from reelstats.operators import cooccurrence
 from reelstats.plans import affinity, integrity, network
@@ -144,3 +144,18 @@ def test_taste_profiles_are_built_in_tasks_of_bounded_size(
     members = taste.taste_clusters(ratings, movies, str(tmp_path / "out"))
     assert members.where("user_id = 'busy'").first().n_movies == 300
     assert tasks[0] >= N_RATINGS / 5000
+
+
+@pytest.fixture(scope="module")
+def users(spark):
+    columns = "string(id) user_id", "'F' gender", "int(10 + id % 60) age"
+    return materialize(spark.range(4000).selectExpr(*columns))
+
+
+def test_age_features_are_built_in_tasks_of_bounded_size(
+    ratings, users, movies, small_tasks, monkeypatch, tmp_path
+):
+    tasks = profile_tasks(monkeypatch, age_classifier)
+    predicted = age_classifier.predict_age_group(ratings, users, movies, str(tmp_path / "out"))
+    assert predicted.count() == 400
+    assert tasks[0] >= N_RATINGS / 5000
