@@ -1,11 +1,11 @@
 """Streams that keep counts and means current. A late rating simply corrects its cell."""
 
-import json
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -25,7 +25,9 @@ from reelstats.streaming.job import StatefulJob, StreamJob, thin_copies
 _TOTALS = ("sum_rating", "n_ratings")
 _TOTALS_SCHEMA = "sum_rating double, n_ratings bigint"
 _TALLY_SCHEMA = "movie_id string, rating double, n_votes bigint"
-_VOTES_PER_GROUP = 256
+
+# Enough votes to outweigh the fixed cost of calling Python for a group.
+_VOTES_PER_GROUP = 4096
 
 
 class MovieStats(StatefulJob):
@@ -100,6 +102,7 @@ class OneVoteMeans(StatefulJob):
 
     The state store holds the votes in small hashed groups, so a batch reads only the groups that it
     touches. Their number follows from ``expected_votes`` when the job first starts, and then stays.
+    A group is one Arrow table, which is merged with the arriving votes column by column.
     A movie's figures are stored as the number of votes for each value, so withdrawing a vote is
     exact and leaves no floating-point residue.
     """
@@ -111,28 +114,33 @@ class OneVoteMeans(StatefulJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         def revise(_, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            stored = json.loads(state.get[0]) if state.exists else []
-            votes = {(user, movie): (micros, rating) for user, movie, micros, rating in stored}
-            moves = Counter()
-            for arrived in chunks:
-                for user, movie, *vote in zip(*(arrived[name].tolist() for name in columns)):
-                    earlier = votes.get((user, movie))
-                    if earlier is None or tuple(vote) > earlier:
-                        votes[user, movie] = tuple(vote)
-                        moves[movie, vote[1]] += 1
-                        if earlier:
-                            moves[movie, earlier[1]] -= 1
-            state.update((json.dumps([(*key, *vote) for key, vote in votes.items()]),))
-            tallies = [(*tally, n) for tally, n in moves.items() if n]
-            yield pd.DataFrame(tallies, columns=["movie_id", "rating", "n_votes"])
-
-        columns = [*VOTE_KEY, *VOTE_ORDER]
+            held = pa.ipc.open_stream(state.get[0]).read_all() if state.exists else no_votes
+            for chunk in chunks:
+                arrived = pa.table([chunk[name].to_numpy() for name in columns], schema=schema)
+                votes = pa.concat_tables([held, arrived])
+                # The sort is stable, so a copy never displaces the vote that is held.
+                ranked = votes.append_column("row", [np.arange(len(votes))]).sort_by(latest_first)
+                by_voter = ranked.group_by(key, use_threads=False)
+                winners = by_voter.aggregate([("row", "first")])["row_first"].to_numpy()
+                moves = np.bincount(winners, minlength=len(votes))
+                moves[: len(held)] -= 1
+                held = votes.take(winners)
+                tallies = votes.select(["movie_id", "rating"]).append_column("n_votes", [moves])
+                yield tallies.filter(moves != 0).to_pandas(use_threads=False)
+            packed = pa.BufferOutputStream()
+            with pa.ipc.new_stream(packed, schema) as writer:
+                writer.write_table(held)
+            state.update((packed.getvalue().to_pybytes(),))
+
+        key, columns = list(VOTE_KEY), [*VOTE_KEY, *VOTE_ORDER]
+        schema = pa.schema(zip(columns, [pa.string(), pa.string(), pa.int64(), pa.float64()]))
+        no_votes, latest_first = schema.empty_table(), [(name, "descending") for name in VOTE_ORDER]
         micros = F.coalesce(F.unix_micros("ts"), F.lit(-(1 << 63)))
         votes = inputs.finite_ratings(stream, "user_id").withColumn("ts", micros).select(*columns)
         group = F.pmod(F.xxhash64(*VOTE_KEY), self._n_groups())
         grouped = thin_copies(votes).withColumn("group", group).groupBy("group")
         return grouped.applyInPandasWithState(
-            revise, _TALLY_SCHEMA, "votes string", "update", GroupStateTimeout.NoTimeout
+            revise, _TALLY_SCHEMA, "votes binary", "update", GroupStateTimeout.NoTimeout
         )
 
     def write(self, changed: DataFrame, label: str) -> None:

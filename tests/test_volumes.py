@@ -11,6 +11,8 @@ from reelstats.models.recommender import recommend_movies
 from reelstats.operators import cooccurrence
 from reelstats.plans import affinity, integrity, network
 from reelstats.sources.scratch import materialize
+from reelstats.streaming.means import OneVoteMeans
+from reelstats.streaming.sources import replay_rows
 from tests.comparing import assert_rows
 from tests.conftest import settings
 from tests.measuring import measured
@@ -159,3 +161,13 @@ def test_age_features_are_built_in_tasks_of_bounded_size(
     predicted = age_classifier.predict_age_group(ratings, users, movies, str(tmp_path / "out"))
     assert predicted.count() == 400
     assert tasks[0] >= N_RATINGS / 5000
+
+
+def test_a_backlog_of_votes_is_merged_in_few_state_updates(spark, ratings, tmp_path):
+    job = OneVoteMeans(spark, str(tmp_path / "job"), N_RATINGS)
+    query = job.start(replay_rows(ratings, batches=2), availableNow=True)
+    query.awaitTermination()
+    n_votes = ratings.select("user_id", "movie_id").distinct().count()
+    assert sum(row.n_voters for row in job.read().collect()) == n_votes
+    updates = sum(batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress)
+    assert 0 < updates < N_RATINGS / 500
