@@ -100,8 +100,9 @@ def movie_age_group_stats(ratings: DataFrame, users: DataFrame) -> DataFrame:
 def enrich_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Every rating by a known user, with the rater's profile and the movie's label and genres."""
     skew, listed = Skew.sampled(ratings), dedupe_dimension(movies, "movie_id", "title", "genres")
-    labelled = label_with_fallback(ratings, listed, skew=skew)
-    enriched = lookup(labelled, inputs.user_profiles(users), "user_id", skew=skew)
+    # Movies come last, so that their long texts cross no shuffle with each rating.
+    known = lookup(ratings, inputs.user_profiles(users), "user_id", skew=skew)
+    enriched = label_with_fallback(known, listed, skew=skew)
     return enriched.withColumnRenamed("title", "label").select(
         "user_id", "movie_id", "rating", "ts", "gender", "age_group", "label", "genres"
     )

@@ -9,7 +9,7 @@ import pytest
 from reelstats.models import age_classifier, taste
 from reelstats.models.recommender import recommend_movies
 from reelstats.operators import cooccurrence
-from reelstats.plans import affinity, integrity, network
+from reelstats.plans import affinity, core, integrity, network
 from reelstats.sources.scratch import materialize
 from reelstats.streaming.means import OneVoteMeans
 from reelstats.streaming.sources import replay_rows
@@ -171,3 +171,13 @@ def test_a_backlog_of_votes_is_merged_in_few_state_updates(spark, ratings, tmp_p
     assert sum(row.n_voters for row in job.read().collect()) == n_votes
     updates = sum(batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress)
     assert 0 < updates < N_RATINGS / 500
+
+
+def test_titles_are_not_shuffled_with_each_rating(spark, ratings, users, movies):
+    def shuffled_bytes(catalogue) -> int:
+        with measured(spark) as reading:
+            materialize(core.enrich_ratings(ratings, users, catalogue))
+        return reading.shuffled_bytes
+
+    untitled = movies.selectExpr("movie_id", "left(title, 1) title", "left(genres, 1) genres")
+    assert shuffled_bytes(movies) - shuffled_bytes(untitled) < N_RATINGS
