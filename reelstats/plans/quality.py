@@ -8,7 +8,7 @@ from reelstats.functions.catalogue import genre_entries
 from reelstats.operators.aggregates import collapse_by_label
 from reelstats.operators.filters import filter_present
 from reelstats.operators.sets import union_shards
-from reelstats.operators.skew import lookup
+from reelstats.operators.skew import HotKeys, lookup, per_key
 from reelstats.plans import core
 from reelstats.sources.scratch import materialize
 
@@ -72,9 +72,15 @@ def movies_hidden_by_title(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def duplicate_ratings(ratings: DataFrame) -> DataFrame:
     """Ratings received more than once, counted in the first delivery and in later ones."""
     first = F.col("shard") == 1
-    copies = ratings.groupBy("user_id", "movie_id", "rating", "ts").agg(
-        F.count_if(first).alias("n_first"), F.count_if(~first).alias("n_second")
-    )
+
+    def count_copies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id", "movie_id", "rating", "ts").agg(
+            F.count_if(first).alias("n_first"), F.count_if(~first).alias("n_second")
+        )
+
+    # Nearly all rows are unique, so counting before the shuffle would only hold them in memory.
+    hot = HotKeys.of(ratings, "user_id", "movie_id", "ts")
+    copies = per_key(ratings, hot, count_copies, ratings.count())
     repeated = copies.where(F.col("n_first") + F.col("n_second") > 1)
     return repeated.withColumn("across_shards", F.least("n_first", "n_second") > 0)
 

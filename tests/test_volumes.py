@@ -9,7 +9,7 @@ import pytest
 from reelstats.models import age_classifier, taste
 from reelstats.models.recommender import recommend_movies
 from reelstats.operators import cooccurrence
-from reelstats.plans import affinity, core, integrity, network
+from reelstats.plans import affinity, core, integrity, network, quality
 from reelstats.sources.scratch import materialize
 from reelstats.streaming.means import OneVoteMeans
 from reelstats.streaming.sources import replay_rows
@@ -181,3 +181,11 @@ def test_titles_are_not_shuffled_with_each_rating(spark, ratings, users, movies)
 
     untitled = movies.selectExpr("movie_id", "left(title, 1) title", "left(genres, 1) genres")
     assert shuffled_bytes(movies) - shuffled_bytes(untitled) < N_RATINGS
+
+
+def test_copies_are_counted_in_tasks_of_bounded_size(spark, ratings, small_tasks):
+    flood = spark.range(60_000).selectExpr("'a'", "'b'", "3d", "timestamp(0)", "int(1 + id % 3)")
+    with measured(spark) as reading:
+        (found,) = quality.duplicate_ratings(ratings.union(flood)).collect()
+    assert (found.n_first, found.n_second) == (20_000, 40_000)
+    assert reading.largest_task < 10_000
