@@ -22,6 +22,8 @@ PUSH_DISTANCE = 1.0
 # The lengths of the spans of days in which pushes are sought.
 _SPAN_DAYS = (1, 3, 7, 14, 28)
 
+_SIDES = ("down", "up")
+
 # A push has at least this many times the usual share of such votes. On a very popular movie a far
 # smaller rise would be beyond chance too, yet most of its voters would be ordinary ones.
 _MIN_EXCESS = 2
@@ -227,14 +229,43 @@ def _with_directions(votes: DataFrame, skew: Skew) -> DataFrame:
     return lookup(dated, means, "movie_id", skew=skew).withColumn("direction", direction)
 
 
-def _push_evidence(votes: DataFrame, min_accounts: int, min_evidence: float) -> DataFrame:
-    """Score the spans that open with a pushing vote against all the movie's other days."""
-    sides = ("down", "up")
+def _busy_days(votes: DataFrame, min_accounts: int) -> DataFrame:
+    """``voters`` and ``pushers`` per movie, day and direction, beside the movie's totals.
+
+    A push lies inside the longest span that opens on its first day. So only the days in such a
+    span with ``min_accounts`` pushers are returned, while the totals cover all days.
+    """
     days = votes.groupBy("movie_id", "day").agg(
         F.count("*").alias("voters"),
-        *(F.count_if(F.col("direction") == side).alias(side) for side in sides),
+        *(F.count_if(F.col("direction") == side).alias(side) for side in _SIDES),
+    )
+    today, reach = F.col("day_number"), max(_SPAN_DAYS) - 1
+    calendar = Window.partitionBy("movie_id").orderBy(today)
+    always = calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = calendar.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ahead = calendar.rangeBetween(0, reach)
+    days = days.withColumn("day_number", F.unix_date("day")).withColumns(
+        {f"all_{name}": F.sum(name).over(always) for name in ("voters", *_SIDES)}
+        | {f"coming_{side}": F.sum(side).over(ahead) for side in _SIDES}
     )
-    days = days.unpivot(["movie_id", "day", "voters"], list(sides), "direction", "pushers")
+
+    def seen_from(side: str) -> Column:
+        opens = (F.col(side) > 0) & (F.col(f"coming_{side}") >= min_accounts)
+        return F.struct(
+            F.lit(side).alias("direction"),
+            F.col(side).alias("pushers"),
+            F.col(f"all_{side}").alias("all_pushers"),
+            F.max(F.when(opens, today)).over(so_far).alias("opened"),
+        )
+
+    days = days.where(F.greatest(*(f"all_{side}" for side in _SIDES)) >= min_accounts)
+    sides = days.withColumn("sides", F.array(*map(seen_from, _SIDES)))
+    sides = sides.select("movie_id", "day", today, "voters", "all_voters", F.inline("sides"))
+    return sides.where(today - F.col("opened") <= reach).drop("opened")
+
+
+def _push_evidence(votes: DataFrame, min_accounts: int, min_evidence: float) -> DataFrame:
+    """Score the spans that open with a pushing vote against all the movie's other days."""
     history = Window.partitionBy("movie_id", "direction")
 
     def span(length: int) -> Column:
@@ -246,10 +277,8 @@ def _push_evidence(votes: DataFrame, min_accounts: int, min_evidence: float) ->
         )
 
     k, n = F.col("k"), F.col("n")
-    totals = {f"all_{name}": F.sum(name).over(history) for name in ("pushers", "voters")}
     spans = (
-        days.withColumns({"day_number": F.unix_date("day"), **totals})
-        .where(F.col("all_pushers") >= min_accounts)
+        _busy_days(votes, min_accounts)
         .withColumn("spans", F.array(*map(span, _SPAN_DAYS)))
         .where(F.col("pushers") > 0)
         .select("*", F.inline("spans"))

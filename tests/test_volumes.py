@@ -189,3 +189,14 @@ def test_copies_are_counted_in_tasks_of_bounded_size(spark, ratings, small_tasks
         (found,) = quality.duplicate_ratings(ratings.union(flood)).collect()
     assert (found.n_first, found.n_second) == (20_000, 40_000)
     assert reading.largest_task < 10_000
+
+
+def test_only_days_that_can_hold_a_push_are_scored(spark):
+    columns = "'m' movie_id", "date_from_unix_date(int(id)) day"
+    steady = spark.range(1000).selectExpr(*columns, "if(id % 100 = 0, 'up', null) direction")
+    push = spark.range(510, 538).where("id < 514 OR id = 537").selectExpr(*columns, "'down'")
+    days = integrity._busy_days(steady.union(push), min_accounts=5)
+    assert_rows(
+        days.select("day_number", "direction", "all_pushers", "all_voters"),
+        [(day, "down", 5, 1005) for day in range(510, 538)],
+    )
