@@ -81,12 +81,13 @@ def _shared_keys(entries: DataFrame, part_namesakes: bool) -> DataFrame:
     """
     genres = F.coalesce("genres", F.array().cast("array<string>"))
     entries = entries.withColumns({"genres": genres, "has_genres": F.size(genres) > 0})
-    spellings = union_shards(_names(entries), _slips(entries))
+    spellings = _linking(union_shards(_names(entries), _slips(entries)))
+    spellings = spellings.join(entries.drop("title", "name"), "movie_id")
     keys = spellings.withColumn("genre", F.explode(F.array_append("genres", "")))
     needs_genre, is_general = (F.col("distance") == _SLIP) | part_namesakes, F.col("genre") == ""
     distance = F.col("distance") + F.when(needs_genre & is_general, _ANY_GENRE).otherwise(0)
     keys = keys.where(needs_genre | is_general).withColumn("distance", distance)
-    key = _key("distance", "context", "spelling", "genre")
+    key = _key("distance", *_KEY, "genre")
     keys = materialize(keys.select("movie_id", "year", "has_genres", "distance", *key))
     is_needed = F.bool_or((F.col("distance") < _ANY_GENRE) | ~F.col("has_genres"))
     is_shared = F.min("movie_id") != F.max("movie_id")
@@ -94,6 +95,26 @@ def _shared_keys(entries: DataFrame, part_namesakes: bool) -> DataFrame:
     return materialize(lookup(keys, materialize(shared), _KEY, "semi"))
 
 
+def _linking(spellings: DataFrame) -> DataFrame:
+    """The spellings that can link entries, and only one of those that link the same entries.
+
+    A spelling links nothing if all its entries have years and no two of these are the same.
+    """
+    member, n_entries = F.xxhash64("movie_id"), F.col("n_entries")
+    year_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("year", 64))
+    holders = spellings.groupBy("distance", "high").agg(
+        F.count("*").alias("n_entries"),
+        F.min(member).alias("first"),
+        F.bit_xor(member).alias("members"),
+        F.bool_or(F.isnull("year")).alias("undated"),
+        F.bit_count(F.bit_or(year_bit)).alias("min_years"),
+    )
+    may_link = (n_entries > 1) & (F.col("undated") | (F.col("min_years") < n_entries))
+    alike = holders.where(may_link).groupBy("distance", "n_entries", "first", "members")
+    kept = materialize(alike.agg(F.min("high").alias("high")).select("high"))
+    return lookup(spellings.drop("year"), kept, "high", "semi")
+
+
 def _names(entries: DataFrame) -> DataFrame:
     """Each entry's name without spaces."""
     return _spellings(entries, _SAME_NAME, F.lit(0).cast("long"), F.replace("name", F.lit(" ")))
@@ -110,13 +131,16 @@ def _slips(entries: DataFrame) -> DataFrame:
     others = (F.slice("words", 1, place), F.slice("words", place + 2, F.size("words")))
     words = words.where(word.rlike(_MISSPELLABLE)).withColumn("context", F.xxhash64(place, *others))
     cuts = words.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(word))))
+    # Either of two equal neighbours leaves the same spelling, which an entry must have only once.
+    letter, before = (F.substr(word, at, F.lit(1)) for at in (cut + 1, cut))
+    cuts = cuts.where((cut == 0) | (letter != before))
     shortened = F.concat(F.left(word, cut), F.substr(word, cut + 2))
     return _spellings(cuts, _SLIP, F.col("context"), shortened)
 
 
 def _spellings(entries: DataFrame, distance: int, context: Column, spelling: Column) -> DataFrame:
     added = {"distance": F.lit(distance), "context": context, "spelling": spelling}
-    return entries.withColumns(added).select("movie_id", "year", "genres", "has_genres", *added)
+    return entries.withColumns(added).select("movie_id", "year", "distance", *_key(*added))
 
 
 def _key(*parts: str | Column) -> list[Column]:

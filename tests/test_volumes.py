@@ -9,7 +9,7 @@ import pytest
 from reelstats.models import age_classifier, taste
 from reelstats.models.recommender import recommend_movies
 from reelstats.operators import cooccurrence
-from reelstats.plans import affinity, core, integrity, network, quality
+from reelstats.plans import affinity, core, integrity, matching, network, quality
 from reelstats.sources.scratch import materialize
 from reelstats.streaming.means import OneVoteMeans
 from reelstats.streaming.sources import replay_rows
@@ -200,3 +200,15 @@ def test_only_days_that_can_hold_a_push_are_scored(spark):
         days.select("day_number", "direction", "all_pushers", "all_voters"),
         [(day, "down", 5, 1005) for day in range(510, 538)],
     )
+
+
+def test_spellings_that_link_nothing_are_not_repeated_per_genre(spark, frame):
+    # Made-up titles: one word of 32 letters, which only entries 0 and 1000 share.
+    word = "translate(md5(string(id % 1000)), '0123456789', 'ghjkmnpqrs')"
+    catalogue = spark.range(1001).selectExpr(
+        "string(id) movie_id", f"concat({word}, ' (1999)') title", "'a|b|c|d|e|f' genres"
+    )
+    with measured(spark) as reading:
+        found = matching.match_duplicate_movies(catalogue, frame("ratings", []), True).collect()
+    assert sorted(row.movie_id for row in found) == ["0", "1000"]
+    assert reading.shuffled_rows < 3 * 34 * 1001
